@@ -48,6 +48,12 @@ def text_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def trim_blanks_sql(text: str) -> str:
+    """SQL for ``trim_blanks``."""
+    escaped = "".join(f"\\u{ord(blank):04x}" for blank in BLANKS)
+    return f"btrim({text}, '{escaped}')"
+
+
 def is_blank_sql(text: str) -> str:
     """SQL for whether a text is null, empty or nothing but characters up to U+0020."""
     return rf"({text} RLIKE r'[^\x00-\x20]') IS NOT TRUE"

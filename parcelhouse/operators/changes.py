@@ -28,6 +28,11 @@ def exists_after_sql(op: str) -> str:
     )
 
 
+def as_upserts(changes: DataFrame, op: str = "op") -> DataFrame:
+    """Make updates store their row whether or not it exists, as inserts do."""
+    return changes.withColumn(op, F.expr(f"IF({op} = '{UPDATE}', '{INSERT}', {op})"))
+
+
 def _last_row_sql(changes: DataFrame, skipped: Sequence[str], order: str) -> str:
     values = [name_sql(column) for column in changes.columns if column not in skipped]
     return f"max_by(struct({', '.join(values)}), struct({name_sql(order)})) AS _last"

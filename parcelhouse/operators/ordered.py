@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,12 +17,18 @@ from pyspark.sql.types import ArrayType
 
 from parcelhouse.functions.text import as_column
 from parcelhouse.operators.joins import join_on_keys
+from parcelhouse.workspace import checkpoint
 
 SMALLEST_SLICE_ROWS = 50_000
 MOST_SLICES = 4096
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
 
+# Spark numbers output files with five digits, so more of them would not sort by name.
+_MOST_ORDERED_FILES = 100_000
+# ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -183,3 +190,18 @@ def _slice_of(place: Column, cuts: Column, count: int) -> Column:
 
     steps = [2**power for power in reversed(range(count.bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), advance, if_cut)
+
+
+def in_global_order(rows: DataFrame, order: Sequence[str], name: str, parts: int | None = None) -> DataFrame:
+    """Sort all rows into consecutive partitions and number them from 1 in the leading column ``name``.
+
+    Only the size of each partition is gathered. Written as it is, the result gives files whose names sort in
+    row order. ``order`` should end in a unique column, which also spreads ties over partitions.
+    """
+    parts = min(parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_ORDERED_FILES)
+    ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    placed = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"))
+    sizes = dict(placed.groupBy("_part").count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(parts)), initial=1)
+    number = f"array({', '.join(f'{first}L' for first in firsts)})[_part] + _serial % {2**_ROW_BITS}"
+    return placed.select(F.expr(number).alias(name), *rows.columns)

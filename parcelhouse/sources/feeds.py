@@ -169,7 +169,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def may_concern(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Drop, without parsing them, the freight messages that open by naming a table other than ``tables``."""
     named = r"""regexp_extract(substring_index(value, ',', 1), r'^\{"table":"([^"\\]+)"\z', 1)"""
-    return messages.where(f"{freight_table_sql(named)} IN {_listed(['', *tables])}")
+    return messages.where(f"topic != '{FREIGHT}' OR {freight_table_sql(named)} IN {_listed(['', *tables])}")
 
 
 def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None) -> DataFrame:

@@ -74,6 +74,10 @@ class Table:
         latest = self._log.latest()
         return latest.notes.get(name, default) if latest else default
 
+    def record(self, notes: Notes) -> None:
+        """Store notes without changing any row."""
+        self._publish(self.version(), notes)
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes do not change the frame."""
         version = self.version() if number is None else self._log.load(number)
@@ -168,7 +172,7 @@ class Table:
         markers = [name_sql(name) if name in kept else f"NULL AS {name_sql(name)}" for name in hit.columns]
         return self._add(version, hit.selectExpr(*markers, f"false AS {EXISTS}"))
 
-    def apply(self, changes: DataFrame, op: str = "op", order: str | None = None, notes: Notes = None) -> int:
+    def apply(self, changes: DataFrame, op: str = "op", order: str | None = None, notes: Notes = None, check_unique: bool = True) -> int:
         """Apply inserts, updates and deletes all at once. Returns the number of keys they name.
 
         An insert stores its row whether or not the key is taken, an update replaces only a row that exists,
@@ -179,12 +183,14 @@ class Table:
         own_order = (self.version() if self.exists() else self._design).order_by
         if own_order and order not in (None, own_order):
             raise ValueError(f"changes to {self.path} are ordered by {own_order}")
-        unstored = [op] if order in (None, own_order) else [op, order]
+        unstored = [op] if own_order or not order else [op, order, EXISTS_SINCE]
         version = self._version_for(StructType([field for field in changes.schema if field.name not in unstored]))
-        if order or own_order:
-            return self._add(version, net_changes(changes, version.keys, op, order or own_order).drop(*unstored), notes)
-        entries = changes.withColumn(EXISTS, F.expr(exists_after_sql(name_sql(op)))).drop(op)
-        return self._add(version, entries, notes, check_unique=True)
+        order = order or own_order
+        if order:
+            entries = net_changes(changes, version.keys, op, order)
+        else:
+            entries = changes.withColumn(EXISTS, F.expr(exists_after_sql(name_sql(op))))
+        return self._add(version, entries.drop(*unstored), notes, check_unique=check_unique and not order)
 
     def compact(self) -> None:
         """Rewrite the table as one segment, after which a read is a plain scan."""
@@ -332,10 +338,8 @@ def _as_entries(version: Version, rows: DataFrame) -> DataFrame:
         found, wanted = given.get(field.name), field.dataType.simpleString()
         if found == wanted:
             return name_sql(field.name)
-        if field.name in implied:
-            return f"{implied[field.name]} AS {field.name}"
-        if found == "void":
-            return f"CAST(NULL AS {wanted}) AS {name_sql(field.name)}"
+        if field.name in implied or found == "void":
+            return f"CAST({implied.get(field.name, 'NULL')} AS {wanted}) AS {name_sql(field.name)}"
         if found is None and field.name in version.defaults:
             return _default_sql(version, field)
         raise ValueError(f"the column {field.name} must be {wanted}, but is {found or 'missing'}")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +37,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_count(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and count the rows that meet ``condition`` as they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS rows")), label)
+    return stored, seen.get["rows"]
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage under the shared root, keeping the partitions and the order of their rows."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, to rebuild lost parts."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
