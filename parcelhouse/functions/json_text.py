@@ -9,7 +9,7 @@ from parcelhouse.functions.text import as_column
 
 TEXT_FIELDS = "map<string,string>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # Steps over strings, punctuation and integers up to the next number with a fraction or an exponent.
 _NEXT_FRACTION = (
@@ -22,21 +22,20 @@ _HAS_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
 def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
     """Add the struct column ``name`` with ``fields``; it is null unless ``text`` is one complete JSON object.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed inside a wrapper
-    whose last field is only reached through well-formed JSON. The parse sits in a generator, because
-    Catalyst would repeat a plain projection in every filter on its result.
+    ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first of two array
+    elements, and the second must be reached. It also skips over faults, which is wanted for a field of the wrong
+    type but not for broken syntax, so a text with a fault is checked again without types. The parse sits in a
+    generator, because Catalyst would repeat a plain projection in every filter on its result.
     """
-    wrapped = F.concat(F.lit('{"found":['), as_column(text), F.lit('],"well_formed":true}'))
-    parsed = F.from_json(wrapped, f"found array<struct<{fields}>>, well_formed boolean", _STRICT)
-    return (
-        rows.withColumn(name, F.explode(F.array(parsed)))
-        .withColumn(name, F.expr(f"IF({name}.well_formed AND size({name}.found) = 1, {name}.found[0], NULL)"))
-    )
+    wrapped = F.concat(F.lit('{"pair":['), as_column(text), F.lit(',{"_is_end":true}]}'))
 
+    def parsed(element: str) -> Column:
+        return F.from_json(wrapped, f"pair array<{element}>, fault string", _STRICT)
 
-def text_fields_sql(value: str) -> str:
-    """SQL for the fields of a JSON value as a map of texts: null for null, empty for what is no object."""
-    return f"IF({value} IS NULL, NULL, coalesce(from_json({value}, '{TEXT_FIELDS}'), map()))"
+    is_whole = F.expr(f"size({name}.pair) = 2 AND get({name}.pair, 1)._is_end")
+    is_well_formed = F.expr(f"{name}.fault IS NULL") | parsed("string")["fault"].isNull()
+    rows = rows.withColumn(name, F.explode(F.array(parsed(f"struct<{fields}, _is_end boolean>"))))
+    return rows.withColumn(name, F.explode(F.array(F.when(is_whole & is_well_formed, F.expr(f"{name}.pair[0]")))))
 
 
 def keep_digits(text: Column | str) -> Column:

@@ -6,6 +6,8 @@ tables in each micro-batch, where building ``Column`` objects one call at a time
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def text_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def list_sql(texts: Iterable[str]) -> str:
+    """Texts as an SQL list in parentheses."""
+    return f"({', '.join(map(text_sql, texts))})"
+
+
 def trim_blanks_sql(text: str) -> str:
     """SQL for ``trim_blanks``."""
     escaped = "".join(f"\\u{ord(blank):04x}" for blank in BLANKS)
@@ -59,7 +66,7 @@ def is_blank_sql(text: str) -> str:
     return rf"({text} RLIKE r'[^\x00-\x20]') IS NOT TRUE"
 
 
-def typed_sql(text: str, data_type: str) -> str:
+def typed_sql(text: str, data_type: str, decimal: str = DECIMAL) -> str:
     """SQL that reads the text expression ``text`` as ``data_type``, giving null where it does not fit."""
     if data_type == "string":
         return text
@@ -67,5 +74,5 @@ def typed_sql(text: str, data_type: str) -> str:
     if data_type in ("int", "bigint"):
         return f"CASE WHEN {text} RLIKE r'{INTEGER}' THEN {value} END"
     if data_type == "double":
-        return f"CASE WHEN {text} RLIKE r'{DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
+        return f"CASE WHEN {text} RLIKE r'{decimal}' AND abs({value}) < double('inf') THEN {value} END"
     return value

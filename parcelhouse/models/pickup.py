@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import seconds_between, valid_time
-from parcelhouse.models.training import ModelFolder, with_prior
+from parcelhouse.models.training import ModelFolder, weighted, with_prior
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.workspace import new_folder
 
@@ -42,9 +42,9 @@ def train(bills: DataFrame, before: date, folder: ModelFolder) -> None:
     examples = _bills(bills).where(f"label IS NOT NULL AND day < DATE '{before}'").select("label", *FEATURES)
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16),
-        LogisticRegression(regParam=2e-4, standardization=False, maxIter=25),
+        LogisticRegression(weightCol="weight", regParam=2e-4, standardization=False, maxIter=25),
     ]
-    folder.train(Pipeline(stages=stages), with_prior(examples, 0, 1))
+    folder.train(Pipeline(stages=stages), weighted(with_prior(examples, 0, 1), "label", *FEATURES))
 
 
 def score(bills: DataFrame, since: date, folder: ModelFolder) -> DataFrame:

@@ -58,3 +58,13 @@ def with_prior(examples: DataFrame, *labels: float) -> DataFrame:
     blanks = [F.lit("" if kind == "string" else 0).cast(kind).alias(name) for name, kind in examples.drop("label").dtypes]
     prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias("label"), *blanks)
     return examples.unionByName(prior)
+
+
+def weighted(examples: DataFrame, *alike: str) -> DataFrame:
+    """One example with a ``weight`` and their mean ``label`` for all that are equal in the columns ``alike``.
+
+    A linear model fits the same either way, but its iterations then run over the combinations of features that
+    occur and no longer over every row of history.
+    """
+    mean_label = [] if "label" in alike else [F.avg("label").alias("label")]
+    return examples.groupBy(*alike).agg(F.count("*").alias("weight"), *mean_label)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import seconds_between
-from parcelhouse.models.training import ModelFolder, with_prior
+from parcelhouse.models.training import ModelFolder, weighted, with_prior
 from parcelhouse.plans.dates import legs_with_times
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.workspace import new_folder
@@ -61,9 +61,10 @@ def train(records: DataFrame, before: date, folder: ModelFolder) -> None:
     overrun = _limited(F.log(F.col("actual_minutes") / F.col("expected_minutes")))
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16),
-        LinearRegression(regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25),
+        LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25),
     ]
-    folder.train(Pipeline(stages=stages), with_prior(finished.select(overrun.alias("label"), *FEATURES), -0.1, 0.1))
+    examples = with_prior(finished.select(overrun.alias("label"), *FEATURES), 0.0)
+    folder.train(Pipeline(stages=stages), weighted(examples, *FEATURES))
 
 
 def score(records: DataFrame, since: date, folder: ModelFolder) -> DataFrame:

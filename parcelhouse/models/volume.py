@@ -21,8 +21,8 @@ from parcelhouse.workspace import materialize, new_folder
 HISTORY_DAYS = 364
 BASELINE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 120
-# A day counts as a peak or a closure when it misses the fit by this many times the median miss.
-UNUSUAL_MISS = 4
+# The square root of a count varies by about this much from chance alone.
+COUNTING_NOISE = 0.5
 
 
 def daily_legs(sources: Sources) -> DataFrame:
@@ -35,8 +35,8 @@ def daily_legs(sources: Sources) -> DataFrame:
 def network_forecast(totals: dict[int, int], horizon: int) -> list[float]:
     """Continue daily totals, keyed by day (-1 is the last), over the days 0 to ``horizon`` - 1.
 
-    Fits a level per weekday and a common trend to their square roots, which evens out the noise of counts,
-    and fits again without the unusual days.
+    Fits a level per weekday and a common trend to their square roots, which evens out the noise of counts. The fit
+    minimizes absolute misses (by reweighted least squares), so that peak days and closed days do not bend it.
     """
     if len(totals) < BASELINE_DAYS:
         return [sum(totals.values()) / -min(totals, default=-1)] * horizon
@@ -45,12 +45,11 @@ def network_forecast(totals: dict[int, int], horizon: int) -> list[float]:
         return np.column_stack([np.ones(len(days)), days / HISTORY_DAYS, np.eye(7)[days % 7]])
 
     known, roots = terms(np.array(list(totals))), np.sqrt(list(totals.values()))
-    usual = np.ones(len(roots), dtype=bool)
-    for _ in range(3):
-        weights = np.linalg.lstsq(known[usual], roots[usual])[0]
-        misses = np.abs(known @ weights - roots)
-        usual = misses <= UNUSUAL_MISS * np.median(misses) + 1e-9
-    return (np.maximum(terms(np.arange(horizon)) @ weights, 0) ** 2).tolist()
+    trust = np.ones(len(roots))
+    for _ in range(30):
+        fitted = np.linalg.lstsq(known * trust[:, None], roots * trust)[0]
+        trust = np.maximum(np.abs(known @ fitted - roots), COUNTING_NOISE) ** -0.5
+    return (np.maximum(terms(np.arange(horizon)) @ fitted, 0) ** 2).tolist()
 
 
 def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:

@@ -22,7 +22,10 @@ _TERM = rf"\p{{IsHan}}|{_WORD_CHARACTER}+"
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
-_FRAGMENT_CONTEXT = 40
+# What a highlight shows of one field: a few passages, each with a few hits and some characters around them.
+_FRAGMENTS = 3
+_HITS_PER_FRAGMENT = 4
+_FRAGMENT_CONTEXT = 20
 
 
 def _is_set(value: Any) -> bool:
@@ -73,12 +76,12 @@ def search_terms(text: Column) -> Column:
 
 
 def _fragments(field: str, terms: Sequence[str]) -> Column:
-    """The passages of a field around its hits, which are wrapped in ``<em>``."""
+    """The first passages of a field around its hits, which are wrapped in ``<em>``."""
     edge = f"(?:(?<!{_WORD_CHARACTER})|(?!{_WORD_CHARACTER}))"
     hits = f"(?iu)(?:{edge}(?:{'|'.join(terms)}){edge})++"
-    context = f"(?:(?!<em>).){{0,{_FRAGMENT_CONTEXT}}}+"
-    passage = f"(?s){context}(?:<em>.*?</em>{context})++"
-    return F.regexp_extract_all(F.regexp_replace(field, hits, "<em>$0</em>"), F.lit(passage), 0)
+    context = f"(?:(?!</?em>).){{0,{_FRAGMENT_CONTEXT}}}+"
+    passage = f"(?s){context}(?:<em>.*?</em>{context}){{1,{_HITS_PER_FRAGMENT}}}+"
+    return F.slice(F.regexp_extract_all(F.regexp_replace(field, hits, "<em>$0</em>"), F.lit(passage), 0), 1, _FRAGMENTS)
 
 
 def ranked_search(rows: DataFrame, fields: Sequence[str], text: str, size: int = 10) -> DataFrame:

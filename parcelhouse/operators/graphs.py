@@ -1,13 +1,16 @@
-"""Graph algorithms as repeated joins. Every step is written to the shared work folder before the next."""
+"""Graph algorithms as repeated joins. Their progress is written to the shared work folder as they go."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import lookup
+from parcelhouse.operators.joins import Skewed, lookup
+from parcelhouse.sizing import is_small, shuffle_partitions
 from parcelhouse.workspace import materialize, materialize_and_count
 
+_STEPS_PER_WRITE = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected edges ``(a, b)``: one row per ``node``, with one member as ``component``.
@@ -25,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         chosen = F.expr(f"min_by(preferred, xxhash64(preferred, {len(merges)})) AS component")
         merged = materialize(ends.groupBy("node").agg(chosen), "merged-nodes")
         merges.append(merged)
-        edges = lookup(lookup(edges, "a", merged, "node", one="component"), "b", merged, "node", other="component")
-        edges = edges.where("one != other").selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+        renamed = lookup(edges, Skewed(edges, "a", spread_by="b"), merged, "node", one="component")
+        renamed = lookup(renamed, Skewed(edges, "b", spread_by="a"), merged, "node", other="component")
+        edges = renamed.where("one != other").selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
         edges, remaining = materialize_and_count(edges.distinct(), "edges")
 
     labels = merges.pop()
@@ -42,15 +46,26 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` lead from ``source`` to ``target`` and have a positive ``length``. Each step extends only the paths
     that the step before improved, which are exactly those with as many hops as there have been steps.
     """
-    edges = materialize(edges.groupBy("source", "target").agg(F.min("length").alias("length")), "edges")
+    moves = edges.groupBy("source", "target").agg(F.min("length").alias("length"), F.lit(1).alias("hop"))
+    # Staying put is a move of no length, so that a step reads the paths so far only once.
+    nodes = edges.select("target").union(origins).distinct()
+    moves = materialize(moves.union(nodes.selectExpr("target AS source", "target", "0", "0")), "moves")
     best = origins.distinct().selectExpr("origin", "origin AS node", "0L AS distance", "0 AS hops")
+    fits_every_task = is_small(moves)
     steps, improved = 0, True
     while improved:
-        extended = best.where(f"hops = {steps}").join(edges, F.expr("node = source"))
-        extended = extended.selectExpr("origin", "target AS node", "distance + length AS distance", "hops + 1 AS hops")
-        best = best.unionByName(extended).groupBy("origin", "node").agg(F.expr("min(struct(distance, hops)) AS least"))
-        steps += 1
-        best, improved = materialize_and_count(best.select("origin", "node", "least.*"), "paths", f"hops = {steps}")
+        if fits_every_task:
+            # Each task then follows its own origins over the whole network, with no shuffle between the steps.
+            best, moves = best.repartition(shuffle_partitions(best), "origin"), F.broadcast(moves)
+        for _ in range(_STEPS_PER_WRITE):
+            best = (
+                best.join(moves, F.expr(f"node = source AND (hop = 0 OR hops = {steps})"))
+                .groupBy("origin", "target")
+                .agg(F.expr("min(struct(distance + length AS distance, hops + hop AS hops)) AS least"))
+                .selectExpr("origin", "target AS node", "least.*")
+            )
+            steps += 1
+        best, improved = materialize_and_count(best, "paths", f"hops = {steps}")
     return best
 
 

@@ -1,22 +1,48 @@
 """Joins that add columns to rows without ever multiplying them.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under the session's
-threshold, and shuffles otherwise. The shuffle joins are shaped so that adaptive execution can split the
-partition of a hot key over many tasks.
+Nothing here forces a broadcast: Spark broadcasts a side whose measured size is under the session's threshold, and
+shuffles otherwise. A shuffle has two defences against hot keys. Those that a sample reveals are salted over all
+tasks, and every join is shaped so that adaptive execution can split a partition that still turns out too large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import name_sql
+from parcelhouse.sizing import input_bytes, is_small, shuffle_partitions
+
+MOST_HOT_VALUES = 1000
+MOST_SALTS = 4096
+_SAMPLE_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class Skewed:
+    """A join key that may have hot values, such as one customer or a default number on a third of all rows.
+
+    They are looked for in ``rows``, which should be a plain scan, and spread by the columns ``spread_by``.
+    """
+
+    rows: DataFrame
+    column: str
+    spread_by: str = "id"
+
+    def hot_values(self) -> list:
+        """The values, null included, that by themselves would fill half a shuffle partition."""
+        sample = self.rows.select(self.column).sample(min(1.0, _SAMPLE_BYTES / (input_bytes(self.rows) or 1)), seed=0)
+        counts = sample.rollup(self.column).agg(F.grouping(self.column).alias("is_total"), F.count("*").alias("rows"))
+        largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(MOST_HOT_VALUES + 1)
+        partitions = shuffle_partitions(self.rows)
+        return [found[0] for found in largest[1:] if found.rows > max(1, largest[0].rows / (2 * partitions))]
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns, joined pairwise so that planning stays quick."""
+    """All rows of frames that have the same columns, united pairwise so that planning stays quick."""
     frames = list(frames)
     if len(frames) <= 1:
         return frames[0]
@@ -37,22 +63,31 @@ def newest_per(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 def _unpartitioned(key: str) -> str:
     """The value of ``key`` in a form that Spark cannot trace to an existing partitioning.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight out of a shuffle
-    of their own. A side that was just grouped or joined by the same key would go without.
+    Adaptive execution splits a hot partition only if both sides of the join come straight out of a shuffle of
+    their own. A side that was just grouped or joined by the same key would go without.
     """
     return f"greatest({key}, {key})"
 
 
-def lookup(rows: DataFrame, key: str, source: DataFrame, on: str = "id", /, **columns: str) -> DataFrame:
+def lookup(rows: DataFrame, key: str | Skewed, source: DataFrame, on: str = "id", /, **columns: str) -> DataFrame:
     """Add ``columns`` (new name = expression over ``source``) from the row whose ``on`` equals ``key``.
 
     ``on`` must be unique in ``source``. A null key matches nothing, and a miss gives nulls.
     """
-    found = source.selectExpr(
-        f"{_unpartitioned(on)} AS _found", *[f"{value} AS {name_sql(name)}" for name, value in columns.items()]
-    )
-    probes = rows.selectExpr("*", f"{_unpartitioned(key)} AS _sought")
-    return probes.join(found, F.expr("_sought = _found"), "left").drop("_sought", "_found")
+    added = [f"{value} AS {name_sql(name)}" for name, value in columns.items()]
+    found = source.selectExpr(f"{_unpartitioned(on)} AS _found", *added)
+    probes = rows.selectExpr("*", f"{_unpartitioned(key.column if isinstance(key, Skewed) else key)} AS _sought")
+    worth_sampling = isinstance(key, Skewed) and not is_small(key.rows) and not is_small(source)
+    hot = key.hot_values() if worth_sampling else []
+    if not hot:
+        return probes.join(found, F.expr("_sought = _found"), "left").drop("_sought", "_found")
+
+    salts = min(8 * shuffle_partitions(rows), MOST_SALTS)
+    is_spread = F.col("_sought").isin(hot) | F.col("_sought").isNull()
+    probes = probes.withColumn("_salt", F.when(is_spread, F.expr(f"pmod(hash({key.spread_by}), {salts})")).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(F.col("_found").isin(hot), salts - 1).otherwise(0))
+    joined = probes.join(found.withColumn("_copy", F.explode(copies)), F.expr("_sought = _found AND _salt = _copy"), "left")
+    return joined.drop("_sought", "_found", "_salt", "_copy")
 
 
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark.sql.types import ArrayType
 
 from parcelhouse.functions.text import as_column
 from parcelhouse.operators.joins import join_on_keys
-from parcelhouse.workspace import checkpoint
+from parcelhouse.sizing import is_small, shuffle_partitions
+from parcelhouse.workspace import checkpoint, materialize
 
-SMALLEST_SLICE_ROWS = 50_000
+SMALLEST_SLICE_ROWS = 10_000
 MOST_SLICES = 4096
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 
 # Spark numbers output files with five digits, so more of them would not sort by name.
 _MOST_ORDERED_FILES = 100_000
@@ -106,13 +108,14 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-    ) -> OrderedGroups:
-        """Slice the large groups. ``rows`` is read several times, so it should be stored or cached."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_stored: bool = False) -> OrderedGroups:
+        """Slice the large groups. That reads ``rows`` several times, so they are written first unless ``is_stored``."""
+        if is_small(rows):
+            return cls(rows, keys, order)
+        rows = rows if is_stored else materialize(rows, "ordered")
         place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
-        cuts = _cut_points(rows.select(place.alias("place")), slice_rows)
-        return cls(rows if cuts is None else rows.withColumn(_SLICE, _slice_of(place, *cuts)), keys, order)
+        cuts = _cut_points(rows.select(place.alias("place")))
+        return cls(rows if cuts is None else _with_slices(rows, place, *cuts), keys, order)
 
     @property
     def is_sliced(self) -> bool:
@@ -120,7 +123,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_SLICE, _IS_CUT)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep some rows. Later running values see only those, and need no further shuffle."""
@@ -144,7 +147,7 @@ class OrderedGroups:
         order = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return (
-            self.frame.where(F.col(_SLICE).isNotNull())
+            self.frame.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*[value.of_slice(order).alias(name) for name, value in values.items()])
             .select(
@@ -155,16 +158,14 @@ class OrderedGroups:
         )
 
 
-def _cut_points(places: DataFrame, slice_rows: int | None) -> tuple[Column, int] | None:
+def _cut_points(places: DataFrame) -> tuple[Column, int] | None:
     """A sorted constant array of the places at which large groups are cut, and its length.
 
     The sample only chooses where to cut, so it affects balance and never results. Fixing the cuts as a
     constant keeps them the same when a task is retried.
     """
     total = places.count()
-    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = slice_rows or max(SMALLEST_SLICE_ROWS, total // (2 * tasks))
-    slices = min(total // slice_rows, MOST_SLICES)
+    slices = min(total // SMALLEST_SLICE_ROWS, 4 * shuffle_partitions(places), MOST_SLICES)
     if slices < 2:
         return None
     sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
@@ -178,18 +179,18 @@ def _cut_points(places: DataFrame, slice_rows: int | None) -> tuple[Column, int]
     return F.sort_array(listed), len(cuts)
 
 
-def _slice_of(place: Column, cuts: Column, count: int) -> Column:
-    """How many cuts lie at or before the row, by binary search; null if its group is not cut at all."""
+def _with_slices(rows: DataFrame, place: Column, cuts: Column, count: int) -> DataFrame:
+    """Give the rows of groups that are cut the number of cuts at or before them, and all others 0.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def if_cut(passed: Column) -> Column:
-        key = place["key"]
-        return F.when((F.get(cuts, passed - 1)["key"] == key) | (F.get(cuts, passed)["key"] == key), passed)
-
-    steps = [2**power for power in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_cut)
+    This is a binary search with one projection per step, which stays in generated code where a loop would not.
+    """
+    is_cut = F.array_contains(F.array_distinct(cuts["key"]), place["key"])
+    rows = rows.withColumns({"_place": place, _IS_CUT: is_cut, _SLICE: F.lit(0)})
+    passed = F.col(_SLICE)
+    for power in reversed(range(count.bit_length())):
+        is_beyond = F.col(_IS_CUT) & (F.get(cuts, passed + (2**power - 1)) <= F.col("_place"))
+        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**power).otherwise(0))
+    return rows.drop("_place")
 
 
 def in_global_order(rows: DataFrame, order: Sequence[str], name: str, parts: int | None = None) -> DataFrame:
@@ -198,7 +199,7 @@ def in_global_order(rows: DataFrame, order: Sequence[str], name: str, parts: int
     Only the size of each partition is gathered. Written as it is, the result gives files whose names sort in
     row order. ``order`` should end in a unique column, which also spreads ties over partitions.
     """
-    parts = min(parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_ORDERED_FILES)
+    parts = min(parts or shuffle_partitions(rows), _MOST_ORDERED_FILES)
     ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     placed = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"))
     sizes = dict(placed.groupBy("_part").count().collect())

@@ -38,7 +38,7 @@ LINKS = {
 def reconcile(snapshot_ids: DataFrame, messages: DataFrame) -> DataFrame:
     """Per registered table, and for ``ALL``: its rows in the snapshot, and what the feeds add and remove."""
     row = ["table_name", "id"]
-    changes = feeds.accepted(feeds.parse_messages(messages, list(TABLES_OF))).select(*row, "op", "change_order")
+    changes = feeds.accepted(feeds.parse_messages(messages, list(TABLES_OF), fields=[])).select(*row, "op", "change_order")
     fates = latest_per_key(changes, row, "change_order").selectExpr(*row, f"op = '{DELETE}' AS is_gone")
     fates = materialize(fates, "fates")
 

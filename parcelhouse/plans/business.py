@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import valid_day, valid_month
 from parcelhouse.operators.graphs import roll_up
-from parcelhouse.operators.joins import lookup
+from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.operators.sketches import rolling_distinct
 from parcelhouse.plans.lookups import with_courier_dot, with_newest_leg, with_warehouse
 from parcelhouse.plans.summaries import ACTIVE_UP_TO, RETAINED_UP_TO
@@ -21,10 +21,11 @@ def company_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Snapshot(spark, data_dir)
     waybills = sources.table("tbl_waybill").withColumn("month", valid_month("cdt")).where("month IS NOT NULL")
-    waybills = with_newest_leg(waybills, sources, "sw_id")
-    waybills = lookup(waybills, "pkg_id", sources.table("tbl_express_package"), weight="weight", paid="actual_amount")
+    packages = sources.table("tbl_express_package")
+    rows = with_newest_leg(waybills, sources, "sw_id")
+    rows = lookup(rows, Skewed(waybills, "pkg_id"), packages, weight="weight", paid="actual_amount")
     per_customer = (
-        with_warehouse(waybills, "sw", sources)
+        with_warehouse(rows, "sw", sources)
         .groupBy(F.col("sw_company_id").alias("company_id"), "month", "cid")
         .agg(F.count("*").alias("waybills"), F.sum("weight").alias("weight"), F.sum("paid").alias("paid"))
     )

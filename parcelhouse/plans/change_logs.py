@@ -33,16 +33,16 @@ def _digest() -> Column:
 def change_log(messages: DataFrame, topic: str, fields: Sequence[str] = ("udt", "remark")) -> DataFrame:
     """Every change of a feed with some text ``fields`` of its image, numbered per row in ``seq``."""
     texts = [F.col("image")[field].alias(field) for field in fields]
-    found = feeds.changes(messages, topic).select(*ROW, "op", "known_op", "change_order", *texts)
+    found = feeds.changes(messages, topic, fields=fields).select(*ROW, "op", "known_op", "change_order", *texts)
     found = materialize(found, f"{topic}-changes")
     log.info("%s: %d changes have an unknown operation code", topic, found.where("NOT known_op").count())
-    return OrderedGroups.of(found.drop("known_op"), ROW, ["change_order"]).with_columns(seq=position()).rows
+    return OrderedGroups.of(found.drop("known_op"), ROW, ["change_order"], is_stored=True).with_columns(seq=position()).rows
 
 
 def typed_changes(messages: DataFrame, table: str) -> DataFrame:
     """Every change of one table as a typed row, with ``msg_id``, ``op`` and its number of ``unfit_values``."""
     schema = schema_of(table)
-    found = feeds.typed_rows(feeds.changes(messages, topic_of(table), [table]), schema, "msg_id", "op", "image")
+    found = feeds.typed_rows(feeds.changes(messages, topic_of(table), [table], schema.names), schema, "msg_id", "op", "image")
     unfit = [
         f"int({name_sql(field.name)} IS NULL AND image['{field.name}'] IS NOT NULL)"
         for field in schema
@@ -55,7 +55,7 @@ def signed_log(messages: DataFrame) -> DataFrame:
     """Freight changes as an append-only log: each adds the version (``udt``) it makes and cancels the one it ends."""
     before = F.when(F.col("op") == UPDATE, F.get_json_object("value", "$.before"))
     once = (
-        feeds.changes(messages, FREIGHT)
+        feeds.changes(messages, FREIGHT, fields=["udt"])
         .select(*ROW, "op", F.expr("coalesce(image['udt'], '') AS version"), _digest(), before.alias("before"))
         .withColumn("before", F.expr("IF(before IS NULL, NULL, coalesce(get_json_object(before, '$.udt'), ''))"))
         .distinct()
@@ -66,16 +66,17 @@ def signed_log(messages: DataFrame) -> DataFrame:
 
 def changed_columns(messages: DataFrame) -> DataFrame:
     """Per freight table and column, how often updates change it, fill it and clear it."""
-    updates = feeds.changes(messages.where("value RLIKE '\"U' OR contains(value, '\\\\u')"), FREIGHT)
+    updates = feeds.changes(messages, FREIGHT, fields=[])
     images = f"before {TEXT_FIELDS}, after {TEXT_FIELDS}"
-    differences = """transform(
-        filter(array_union(map_keys(before), map_keys(after)), name -> NOT before[name] <=> after[name]),
-        name -> struct(name AS column_name, before[name] IS NULL AS filled, after[name] IS NULL AS cleared)
+    differences = """map_filter(
+        map_zip_with(before, after, (name, old, new) -> IF(old <=> new, NULL, struct(old IS NULL, new IS NULL))),
+        (name, difference) -> difference IS NOT NULL
     )"""
     return (
         with_json_object(updates.where(f"op = '{UPDATE}'"), "images", keep_digits("value"), images)
         .select(*ROW, _digest(), "images.*")
-        .selectExpr(*ROW, "digest", f"inline({differences})")
+        .selectExpr(*ROW, "digest", f"explode({differences}) AS (column_name, difference)")
+        .selectExpr(*ROW, "digest", "column_name", "difference.col1 AS filled", "difference.col2 AS cleared")
         .distinct()
         .groupBy("table_name", "column_name")
         .agg(
@@ -116,7 +117,7 @@ def replication_lag(messages: DataFrame) -> DataFrame:
     op_ts = F.col("change_order.op_ts")
     is_exact = op_ts.rlike(r"^.{19}\.[0-9]{6}\z") & valid_time(F.substring(op_ts, 1, 19)).isNotNull()
     lag = F.col("arrived_at").cast("timestamp_ntz") - F.when(is_exact, op_ts.try_cast("timestamp_ntz"))
-    found = feeds.changes(messages, FREIGHT).select(
+    found = feeds.changes(messages, FREIGHT, fields=[]).select(
         *ROW,
         "msg_id",
         "change_order",
@@ -133,7 +134,7 @@ def replication_lag(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("first_count"))
     )
     figures = (
-        OrderedGroups.of(found, ROW, ["msg_id"])
+        OrderedGroups.of(found, ROW, ["msg_id"], is_stored=True)
         .with_columns(newest=running_max("change_order"))
         .rows.groupBy(*day)
         .agg(
@@ -168,7 +169,7 @@ def crm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return every message that yields no change, with the reason."""
     quarantine = quarantine_table(spark, new_folder(spark, "quarantine"))
-    quarantine.upsert(feeds.rejected(feeds.parse_messages(Snapshot(spark, data_dir).messages())))
+    quarantine.upsert(feeds.rejected(feeds.parse_messages(Snapshot(spark, data_dir).messages(), fields=[])))
     return quarantine.read()
 
 

@@ -11,7 +11,7 @@ from parcelhouse.functions.periods import days_from, month_number
 from parcelhouse.functions.text import trim_blanks
 from parcelhouse.functions.times import valid_day, valid_month
 from parcelhouse.operators.graphs import connected_components
-from parcelhouse.operators.joins import join_on_keys, lookup
+from parcelhouse.operators.joins import Skewed, join_on_keys, lookup
 from parcelhouse.plans.details import with_package, with_totals
 from parcelhouse.plans.summaries import ACTIVE_UP_TO, ASLEEP_FROM, LOST_FROM, RETAINED_UP_TO, customer_figures
 from parcelhouse.plans.warehouse import CUSTOMERS, Warehouse
@@ -91,15 +91,15 @@ def account_links(sources: Sources) -> DataFrame:
     """
     customers = sources.table("tbl_customer")
     mobiles = customers.select("id", trim_blanks("mobile").alias("shared")).where("shared != ''")
-    homes = sources.table("tbl_consumer_address_map").selectExpr("consumer_id AS id", "address_id AS shared")
-    homes = join_on_keys(homes, customers.select("id"), ["id"], "left_semi")
+    mapped = sources.table("tbl_consumer_address_map").selectExpr("consumer_id AS id", "address_id AS shared")
+    homes = join_on_keys(mapped, customers.select("id"), ["id"], "left_semi")
     homes = join_on_keys(homes, sources.table("tbl_address").selectExpr("id AS shared"), ["shared"], "left_semi")
 
-    def star(holders: DataFrame) -> DataFrame:
+    def star(holders: DataFrame, shared: str | Skewed) -> DataFrame:
         hubs = holders.groupBy("shared").agg(F.min("id").alias("hub"), F.max("id").alias("rim")).where("hub < rim")
-        return lookup(holders, "shared", hubs, "shared", hub="hub").where("id != hub").selectExpr("hub AS a", "id AS b")
+        return lookup(holders, shared, hubs, "shared", hub="hub").where("id != hub").selectExpr("hub AS a", "id AS b")
 
-    return star(mobiles).union(star(homes))
+    return star(mobiles, Skewed(mobiles, "shared")).union(star(homes, Skewed(mapped, "shared")))
 
 
 def customer_summary_backfill(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, days: int = 30) -> DataFrame:

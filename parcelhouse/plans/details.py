@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import whole_part
 from parcelhouse.functions.times import day_label, time_text, valid_time
-from parcelhouse.operators.joins import join_on_keys, lookup, newest_per
+from parcelhouse.operators.joins import Skewed, join_on_keys, lookup, newest_per
 from parcelhouse.plans.lookups import (
     same_names,
     with_code,
@@ -87,8 +87,8 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
     scans = newest_per(sources.table("tbl_pkg"), "pw_bill", "pw_dot_id")
 
     rows = bills.drop("type").withColumnRenamed("order_terminal_type", "terminal")
-    rows = lookup(rows, "express_number", scans, "pw_bill", scanned_at="pw_dot_id")
-    rows = lookup(rows, "cid", customers, cname="name", type="type", caddress="address")
+    rows = lookup(rows, Skewed(bills, "express_number"), scans, "pw_bill", scanned_at="pw_dot_id")
+    rows = lookup(rows, Skewed(bills, "cid"), customers, cname="name", type="type", caddress="address")
     rows = lookup(rows, "eid", sources.table("tbl_courier"), ename="name")
     rows = lookup(rows, "scanned_at", sources.table("tbl_dot"), dot_id="id", dot_name="dot_name")
     rows = with_company(rows, "dot_id", sources, "dot", company_name="company_name")
@@ -101,7 +101,7 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
 def widen_waybills(waybills: DataFrame, sources: Sources) -> DataFrame:
     """Waybills with their customer, courier and area, and the warehouses, vehicle and route of the newest leg."""
     rows = with_newest_leg(waybills, sources, "sw_id", "ew_id", "route_id", "transport_tool_id")
-    rows = lookup(rows, "cid", sources.table("tbl_customer"), cname="name", ctype="type")
+    rows = lookup(rows, Skewed(waybills, "cid"), sources.table("tbl_customer"), cname="name", ctype="type")
     vehicles = sources.table("tbl_transport_tool")
     rows = lookup(rows, "transport_tool_id", vehicles, tt_id="id", tt_name="license_plate")
     rows = with_courier_dot(rows, sources)
@@ -130,7 +130,8 @@ def _senders_by_waybill_number(sources: Sources) -> DataFrame:
 def widen_transport_records(records: DataFrame, sources: Sources) -> DataFrame:
     """Legs with their start warehouse, its company, city and receiving dot, and the sender and package."""
     sender = same_names("package_id", "package_name", "cid", "cname", "type")
-    rows = lookup(records, "pw_waybill_number", _senders_by_waybill_number(sources), "waybill_number", **sender)
+    senders = _senders_by_waybill_number(sources)
+    rows = lookup(records, Skewed(records, "pw_waybill_number"), senders, "waybill_number", **sender)
 
     receipts = newest_per(sources.table("tbl_push_warehouse"), "warehouse_id", "pw_dot_id")
     rows = lookup(rows, "sw_id", sources.table("tbl_warehouse"), warehouse_id="id", sw_name="name")
@@ -147,7 +148,7 @@ def widen_transport_records(records: DataFrame, sources: Sources) -> DataFrame:
 def with_package(sender_rows: DataFrame, sources: Sources) -> DataFrame:
     """Sender rows with their package's ``sent_at`` (its ``cdt``, if a valid time) and ``amount`` paid."""
     packages = sources.table("tbl_express_package").withColumn("sent_at", valid_time("cdt"))
-    return lookup(sender_rows, "pkg_id", packages, sent_at="sent_at", amount="actual_amount")
+    return lookup(sender_rows, Skewed(sender_rows, "pkg_id"), packages, sent_at="sent_at", amount="actual_amount")
 
 
 def sending_totals(sender_rows: DataFrame, sources: Sources) -> DataFrame:

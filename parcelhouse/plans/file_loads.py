@@ -7,20 +7,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructType
 
-from parcelhouse.operators.joins import join_on_keys
+from parcelhouse.operators.joins import stack
 from parcelhouse.session import concurrently
 from parcelhouse.sources import csv_exports, order_files
 from parcelhouse.sources.order_files import ORDER_COLUMNS
+from parcelhouse.sources.registry import schema_of
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES, Snapshot
 from parcelhouse.storage.table import Table
-from parcelhouse.workspace import materialize, new_folder
+from parcelhouse.workspace import cached, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 LINE = ["file_path", "line_no"]
 
+LEDGER_SCHEMA = (
+    StructType()
+    .add("file_path", "string")
+    .add("line_no", "long")
+    .add("table_name", "string")
+    .add("status", "string")
+    .add("id", "long")
+    .add("cdt", "string")
+    .add("remark", "string")
+    .add("null_count", "integer")
+)
+
 
 def archived_exports(file_lines: DataFrame, table: str | None = None) -> DataFrame:
     """The lines of the files ``export/<table>/*.csv`` among archived lines, for one table or all."""
@@ -29,20 +42,17 @@ def archived_exports(file_lines: DataFrame, table: str | None = None) -> DataFra
     return file_lines.where(path.startswith(folder) & path.rlike(r"^export/[^/]+/[^/]*\.csv\z"))
 
 
-def with_status(parsed: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Give each parsed line its ``status``: its problem, or ``loaded`` for the first line of an id, or ``duplicate``.
+def with_status(parsed: DataFrame, taken_ids: DataFrame | None = None) -> DataFrame:
+    """Give one table's parsed lines a ``status``: their problem, else ``loaded`` or ``duplicate``.
 
-    Ids that ``ledger`` shows as loaded in earlier runs come before all lines.
+    The first line of an id is loaded, unless the id is among ``taken_ids``. The verdicts are joined back by line,
+    which is unique, and not by id, which any number of lines may share.
     """
-    row = ["table_name", "id"]
-    claims = parsed.where("problem IS NULL").selectExpr(*row, "struct(true AS is_new, file_path, line_no) AS claim")
-    if ledger is not None:
-        earlier = ledger.where("status = 'loaded'")
-        claims = claims.unionByName(earlier.selectExpr(*row, "struct(false AS is_new, file_path, line_no) AS claim"))
-    winners = claims.groupBy(*row).agg(F.min("claim").alias("winner"))
-    is_first = "winner.is_new AND winner.file_path = file_path AND winner.line_no = line_no"
-    status = F.expr(f"coalesce(problem, IF({is_first}, 'loaded', 'duplicate'))")
-    return join_on_keys(parsed, winners, row, "left").withColumn("status", status).drop("winner")
+    claims = parsed.where("problem IS NULL").groupBy("row.id").agg(F.min(F.struct(*LINE)).alias("first"))
+    if taken_ids is not None:
+        claims = claims.join(taken_ids, "id", "left_anti")
+    status = F.expr("coalesce(problem, IF(is_first, 'loaded', 'duplicate'))")
+    return parsed.join(claims.selectExpr("first.*", "true AS is_first"), LINE, "left").withColumn("status", status)
 
 
 class ExportLoader:
@@ -57,35 +67,56 @@ class ExportLoader:
         self.folder = folder
         self.tables = tables
         self.ledger = Table(spark, f"{folder}/export_lines", LINE)
-        self.quarantine = Table(spark, f"{folder}/refused_lines", LINE)
+        self.quarantine = Table(spark, f"{folder}/refused_export_lines", LINE)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
     def load(self, lines: DataFrame) -> None:
-        parsed, earlier = csv_exports.parse_exports(lines, self.tables), None
-        if self.ledger.exists():
-            earlier = self.ledger.read()
-            parsed = parsed.join(earlier, LINE, "left_anti")
-        judged = materialize(with_status(materialize(parsed, "export-lines"), earlier), "export-status")
-        loaded = judged.where("status = 'loaded'")
-        refused = judged.where("status != 'loaded'").selectExpr(*LINE, "status AS reason", "line_text")
-
-        names = [row.table_name for row in judged.select("table_name").distinct().collect()]
-        writes = [(self.quarantine, refused), *[(self.table(name), csv_exports.typed_rows(loaded, name)) for name in names]]
-        concurrently(self.spark, lambda write: write[0].upsert(write[1], check_unique=False), writes)
-
-        texts = {name: csv_exports.field_sql(StructField(name, StringType())) for name in ("cdt", "remark")}
-        shown = {"id": "id", **texts, "null_count": "null_count"}
-        if_loaded = [f"IF(status = 'loaded', {value}, NULL) AS {name}" for name, value in shown.items()]
-        self.ledger.append(judged.selectExpr(*LINE, "table_name", "status", *if_loaded))
+        """Load the lines that the ledger does not know yet."""
+        self.ledger.create(LEDGER_SCHEMA)
+        files = materialize(csv_exports.headers(lines, self.tables), "export-headers")
+        names = [row.table_name for row in files.select("table_name").distinct().collect()]
+        if names:
+            judged = stack(concurrently(self.spark, lambda name: self._load_table(name, lines, files), names))
+            refused = judged.where("status != 'loaded'").selectExpr(*LINE, "status AS reason", "line_text")
+            self.quarantine.upsert(refused, check_unique=False)
+            self.ledger.append(judged.drop("line_text"))
+
+    def _load_table(self, name: str, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Write one table's rows, and return its ledger entries with the text of the refused lines."""
+        parsed, taken_ids = csv_exports.parse_export(lines, files, name), None
+        if self.ledger.version().segments:
+            known = self.ledger.read().where(f"table_name = '{name}'")
+            parsed, taken_ids = parsed.join(known, LINE, "left_anti"), known.select("id")
+        judged = with_status(materialize(parsed, "export-lines"), taken_ids).selectExpr(
+            *LINE,
+            "status",
+            "IF(status = 'loaded', row, NULL) AS row",
+            "IF(status = 'loaded', NULL, line_text) AS line_text",
+        )
+        judged = materialize(judged, "export-verdicts")
+        self.table(name).upsert(judged.where("status = 'loaded'").select("row.*"), check_unique=False)
+
+        columns = schema_of(name).names
+        shown = [f"{f'row.{text}' if text in columns else 'string(NULL)'} AS {text}" for text in ("cdt", "remark")]
+        nulls = " + ".join(f"int(row.{column} IS NULL)" for column in columns)
+        return judged.selectExpr(
+            *LINE,
+            f"'{name}' AS table_name",
+            "status",
+            "row.id",
+            *shown,
+            f"IF(status = 'loaded', {nulls}, NULL) AS null_count",
+            "line_text",
+        )
 
 
 def insert_exports(stored: Table, rejects: Table, lines: DataFrame, table: str) -> None:
     """Insert the loadable export lines of ``table`` with origin ``csv``; those whose id is taken go to ``rejects``."""
-    parsed = materialize(csv_exports.parse_exports(lines, [table]), "export-lines")
-    rows = csv_exports.typed_rows(with_status(parsed).where("status = 'loaded'"), table)
-    refused = rejects.upsert(stored.insert(rows.withColumn("origin", F.lit("csv"))), check_unique=False)
+    parsed = materialize(csv_exports.parse_export(lines, csv_exports.headers(lines, [table]), table), "export-lines")
+    rows = with_status(parsed).where("status = 'loaded'").selectExpr("row.*", "'csv' AS origin")
+    refused = rejects.upsert(stored.insert(rows), check_unique=False)
     log.info("%s: %d rows refused because their id is taken", table, refused)
 
 
@@ -98,7 +129,7 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._orders = Table(spark, f"{folder}/orders", ["load_no", "row_no"])
-        self.quarantine = Table(spark, f"{folder}/refused_lines", keys=[])
+        self.quarantine = Table(spark, f"{folder}/refused_order_lines", keys=[])
         self.file_schema = Table(spark, f"{folder}/file_schema", keys=[])
         self.category_counts = Table(spark, f"{folder}/category_counts", ["category"], null_keys=True)
 
@@ -111,15 +142,17 @@ class OrderBook:
         missing = order_files.missing_fields(self.file_schema.read())
         if missing:
             log.warning("orders: no line has the fields %s", ", ".join(missing))
-        parsed = order_files.parse_orders(lines)
-        write_refused = self.quarantine.replace if recreate else self.quarantine.append
-        write_refused(parsed.where("reason IS NOT NULL").select("file_path", "reason", "line_text"))
 
         load_no = self._orders.version().number if self._orders.exists() else 0
-        rows = parsed.where("reason IS NULL").selectExpr(
-            f"{load_no}L AS load_no", "monotonically_increasing_id() AS row_no", *ORDER_COLUMNS, "1 AS sign", "1 AS version"
-        )
-        return self._orders.replace(rows, check_unique=False) if recreate else self._orders.append(rows)
+        place = [f"{load_no}L AS load_no", "monotonically_increasing_id() AS row_no"]
+        with cached(order_files.parse_orders(lines)) as parsed:
+            refused = parsed.where("reason IS NOT NULL").select("file_path", "reason", "line_text")
+            orders = parsed.where("reason IS NULL").selectExpr(*place, *ORDER_COLUMNS, "1 AS sign", "1 AS version")
+            if recreate:
+                self.quarantine.replace(refused)
+                return self._orders.replace(orders, check_unique=False)
+            self.quarantine.append(refused)
+            return self._orders.append(orders)
 
     def update(self, corrections: DataFrame) -> int:
         """Set the given columns in every stored row with the correction's ``id``. Returns the rows hit."""

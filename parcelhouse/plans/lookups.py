@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelhouse.operators.joins import lookup, newest_per
+from parcelhouse.operators.joins import Skewed, lookup, newest_per
 from parcelhouse.sources.registry import CodeList
 from parcelhouse.sources.snapshot import Sources
 
@@ -44,7 +44,7 @@ def with_courier_dot(rows: DataFrame, sources: Sources) -> DataFrame:
 def with_newest_leg(waybills: DataFrame, sources: Sources, *columns: str) -> DataFrame:
     """Add ``columns`` of the transport record that was entered last under each ``waybill_number``."""
     legs = newest_per(sources.table("tbl_transport_record"), "pw_waybill_number", *columns)
-    return lookup(waybills, "waybill_number", legs, "pw_waybill_number", **same_names(*columns))
+    return lookup(waybills, Skewed(waybills, "waybill_number"), legs, "pw_waybill_number", **same_names(*columns))
 
 
 def with_warehouse(rows: DataFrame, end: str, sources: Sources) -> DataFrame:

@@ -49,7 +49,7 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fill(name: str) -> DataFrame:
         indexes.load(name, snapshot.table(name))
-        changes = feeds.table_changes(snapshot.messages(), name).select("id", "op", "change_order")
+        changes = feeds.table_changes(snapshot.messages(), name, ["id"])
         indexes.remove(name, latest_per_key(changes, ["id"], "change_order").where(f"op = '{DELETE}'"))
         return indexes.documents(name)
 

@@ -32,14 +32,14 @@ def replay_changes(stored: Table, messages: DataFrame, table: str) -> None:
 
 def delete_deleted(stored: Table, messages: DataFrame, table: str) -> int:
     """Remove every row that the feed ever deletes, whatever follows. Returns the number removed."""
-    removed = stored.delete(feeds.table_changes(messages, table).where(f"op = '{DELETE}'"))
+    removed = stored.delete(feeds.table_changes(messages, table, ["id"]).where(f"op = '{DELETE}'"))
     log.info("%s: %d rows deleted", table, removed)
     return removed
 
 
 def patch_columns(stored: Table, messages: DataFrame, table: str) -> int:
     """Set just the columns that CRM updates say they changed. Returns the number of updates without a row."""
-    updates = feeds.changes(messages, CRM, [table]).where(f"op = '{UPDATE}'")
+    updates = feeds.changes(messages, CRM, [table], schema_of(table).names).where(f"op = '{UPDATE}'")
     updates = feeds.typed_rows(updates, schema_of(table), "given", "change_order")
     patches = materialize(net_partial_updates(updates, ["id"], "given", "change_order"), "patches")
     stored.update(patches.drop("update_count"), given="given")
@@ -66,7 +66,7 @@ def version_history(rows: DataFrame, changes: DataFrame, tracked: Sequence[str])
     changed = changes.select("id", "change_order", F.when(F.col("op") != DELETE, state).alias("tracked"))
     events = changed.unionByName(rows.select("id", state.alias("tracked")), allowMissingColumns=True)
     return (
-        OrderedGroups.of(materialize(events, "events"), ["id"], ["change_order"])
+        OrderedGroups.of(events, ["id"], ["change_order"])
         .with_columns(earlier=previous("tracked"))
         .where("NOT tracked <=> earlier")
         .with_columns(version_no=running_sum(F.expr("int(tracked IS NOT NULL)")), closing=following("change_order"))
@@ -121,7 +121,7 @@ def transport_point_in_time(spark: SparkSession, data_dir: str, instant: str = "
     """The transport records as they stood at a past instant, rebuilt from the snapshot and the feed."""
     snapshot, table = Snapshot(spark, data_dir), "tbl_transport_record"
     shown = "pw_waybill_number sw_id ew_id transport_tool_id state actual_arrivals_dt udt".split()
-    changes = feeds.table_changes(snapshot.messages(), table).select("id", "op", "change_order", *shown)
+    changes = feeds.table_changes(snapshot.messages(), table, ["id", *shown])
     return table_as_of(snapshot.table(table).select("id", *shown), changes, instant).select("id", "msg_id", *shown)
 
 

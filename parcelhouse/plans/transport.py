@@ -36,7 +36,7 @@ def journeys(records: DataFrame) -> DataFrame:
         .groupBy(F.col("pw_waybill_number").alias("waybill_number"), "started", "sw_id", "ew_id")
         .agg(*[F.max_by(column, "id").alias(column) for column in ("id", "arrived", "distance")])
     )
-    in_order = OrderedGroups.of(materialize(legs, "legs"), ["waybill_number"], ["started", "id"])
+    in_order = OrderedGroups.of(legs, ["waybill_number"], ["started", "id"])
     linked = in_order.with_columns(place=position(), onward=following(F.struct("sw_id", "started"))).rows
     return linked.groupBy("waybill_number").agg(
         F.count("*").alias("leg_count"),
@@ -70,7 +70,7 @@ def punctuality(records: DataFrame) -> DataFrame:
         F.expr("sum(IF(delay > 0, legs, 0))").alias("late_count"),
         F.expr("try_divide(sum(double(delay) * legs), sum(IF(delay IS NULL, 0, legs)))").alias("avg_delay_seconds"),
     )
-    ascending = OrderedGroups.of(delays, group, ["delay"])
+    ascending = OrderedGroups.of(delays, group, ["delay"], is_stored=True)
     placed = ascending.with_columns(through=running_sum(F.expr("IF(delay IS NULL, 0, legs)"))).rows
     is_middle = "measured_count BETWEEN 2 * (through - legs) AND 2 * through"
     median = F.expr(f"avg(IF({is_middle}, delay, NULL))").alias("median_delay_seconds")

@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A mirror generates code for dozens of table schemas in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods beyond this size, which is far slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

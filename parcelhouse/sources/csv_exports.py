@@ -1,8 +1,7 @@
 """CSV exports of source tables, in files ``<table>/<name>.csv`` whose first line names the columns.
 
-Spark's CSV reader wants one column order for all files and does not say why it refuses a line. Exports vary
-their headers and every line has to be accounted for, so they are split as plain lines. Fields are never
-quoted.
+Spark's CSV reader wants one column order for all files and does not say why it refuses a line. Exports vary their
+headers and every line has to be accounted for, so they are split as plain lines. Fields are never quoted.
 """
 
 from __future__ import annotations
@@ -13,105 +12,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from parcelhouse.functions.text import INTEGER, PLAIN_DECIMAL, is_blank_sql, name_sql, trim_blanks
+from parcelhouse.functions.text import PLAIN_DECIMAL, is_blank_sql, list_sql, trim_blanks_sql, typed_sql
 from parcelhouse.functions.times import slashed_time, time_text, valid_time
 from parcelhouse.operators.joins import lookup
 from parcelhouse.sources.registry import schema_of
 
-BYTE_ORDER_MARK = "\ufeff"
+_TABLE_OF_FILE = r"regexp_extract(file_path, r'([^/]+)/[^/]*\.csv\z', 1)"
+_NUMBERS = ("int", "bigint", "double")
 
 
-def _kind(field: StructField) -> str:
-    return "time" if field.name.endswith("dt") else field.dataType.simpleString()
-
-
-def _split(line: Column) -> Column:
-    """The trimmed fields of a line, without the empty ones at its end."""
-    return F.transform(F.split(F.rtrim(line, F.lit(",")), ","), lambda field: trim_blanks(field))
-
-
-def _cleaned(field: Column, kind: Column) -> Column:
-    """A field as text that is sure to cast to its column's type; null if it is missing or unreadable."""
-    fits = (
-        F.when(kind == "int", field.rlike(INTEGER) & field.try_cast("int").isNotNull())
-        .when(kind == "bigint", field.rlike(INTEGER) & field.try_cast("bigint").isNotNull())
-        .when(kind == "double", field.rlike(PLAIN_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf")))
-        .when(kind == "time", valid_time(field).isNotNull())
-        .otherwise(True)
-    )
-    return (
-        F.when(field == "", F.when(kind.isin("int", "bigint", "double"), "0"))
-        .when(fits, field)
-        .when(kind == "time", time_text(slashed_time(field)))
-    )
-
-
-def _headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Per file: its table, and the name and kind of each field. The kind is null for an unknown name."""
+def _fields_sql(line: str) -> str:
+    """The fields of a line, without the empty ones at its end."""
+    return f"split(TRIM(TRAILING ',' FROM {line}), ',')"
 
-    def declared(table: str) -> str:
-        pairs = ", ".join(f"'{field.name}', '{_kind(field)}'" for field in schema_of(table))
-        return f"'{table}', map({pairs})"
 
+def headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """For each file of one of ``tables`` that has a header: its ``table_name`` and column ``names``."""
+    unquoted = _fields_sql(r"""translate(line_text, '\ufeff"', '')""")
     return (
         lines.where(f"line_no = 1 AND NOT {is_blank_sql('line_text')}")
-        .select(
+        .selectExpr(
             "file_path",
-            F.regexp_extract("file_path", r"([^/]+)/[^/]*\.csv\z", 1).alias("table_name"),
-            _split(F.translate("line_text", BYTE_ORDER_MARK + '"', "")).alias("names"),
+            f"{_TABLE_OF_FILE} AS table_name",
+            f"transform({unquoted}, name -> {trim_blanks_sql('name')}) AS names",
         )
-        .where(F.col("table_name").isin(*tables))
-        .withColumn("declared", F.expr(f"map({', '.join(map(declared, tables))})[table_name]"))
+        .where(f"table_name IN {list_sql(tables)}")
     )
 
 
-def parse_exports(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """One row per line after a header, for the files of ``tables``.
+def _kind(field: StructField) -> str:
+    return "time" if field.name.endswith("dt") else field.dataType.simpleString()
+
+
+def parse_export(lines: DataFrame, files: DataFrame, table: str) -> DataFrame:
+    """The lines after the header in one table's ``files`` (see ``headers``), each with its ``problem`` and ``row``.
 
-    ``problem`` is ``blank``, ``too_many_fields``, ``bad_value`` or null. A line without a problem has an ``id``
-    and a ``null_count``, and ``field_sql`` reads its other values: empty fields are 0 in number columns and
-    null elsewhere, and times are brought to the standard form.
+    ``problem`` is ``blank``, ``too_many_fields``, ``bad_value`` or null. In the typed ``row``, an empty field is 0 in
+    a number column and null elsewhere, a missing field is null, and times have the standard form.
     """
-    header = {
-        "table_name": "table_name",
-        "names": "names",
-        "kinds": "transform(names, (name, place) -> IF(array_position(names, name) = place + 1, declared[name], NULL))",
-        "column_count": "size(declared)",
+    schema = schema_of(table)
+    # Columns of one kind are read together as an array, which keeps the generated code small for wide tables.
+    names_of = {kind: [field.name for field in schema if _kind(field) == kind] for kind in map(_kind, schema)}
+    places = {
+        f"{kind}_places": f"transform(array{list_sql(names)}, name -> int(array_position(names, name)) - 1)"
+        for kind, names in names_of.items()
     }
-    unreadable = "exists(zip_with(fields, cleaned, (raw, clean) -> raw != '' AND clean IS NULL), bad -> bad)"
-    filled = "size(array_compact(zip_with(cleaned, kinds, (clean, kind) -> IF(kind IS NULL, NULL, clean))))"
+    own_lines = lines.where(f"line_no != 1 AND contains(file_path, '{table}/')")
+    own_files = files.where(f"table_name = '{table}'")
+    rows = lookup(own_lines, "file_path", own_files, "file_path", width="size(names)", **places)
+    rows = rows.where("width IS NOT NULL").withColumn("fields", F.expr(_fields_sql("line_text")))
+
+    texts, values, unreadable = {}, {}, []
+    for kind in names_of:
+        texts[f"{kind}_texts"] = F.expr(f"transform({kind}_places, place -> {trim_blanks_sql('get(fields, place)')})")
+        values[f"{kind}_values"] = _read(kind, f"{kind}_texts")
+        unreadable.append(f"zip_with({kind}_texts, {kind}_values, (text, read) -> text != '' AND read IS NULL)")
+    row = [f"{_kind(field)}_values[{names_of[_kind(field)].index(field.name)}] AS {field.name}" for field in schema]
     return (
-        lookup(lines.where("line_no != 1"), "file_path", _headers(lines, tables), "file_path", **header)
-        .where("table_name IS NOT NULL")
-        .withColumn("fields", _split(F.col("line_text")))
-        .withColumn("cleaned", F.zip_with("fields", "kinds", _cleaned))
-        .selectExpr("*", f"{field_sql(schema_of(tables[0])['id'])} AS id")
+        rows.withColumns(texts)
+        .withColumns(values)
         .selectExpr(
             *lines.columns,
-            "table_name",
             f"""CASE
                 WHEN {is_blank_sql("line_text")} THEN 'blank'
-                WHEN size(fields) > size(names) THEN 'too_many_fields'
-                WHEN {unreadable} OR id IS NULL OR {_by_name("fields", "id")} = '' THEN 'bad_value'
+                WHEN size(fields) > width THEN 'too_many_fields'
+                WHEN coalesce(bigint_texts[{names_of["bigint"].index("id")}], '') = '' THEN 'bad_value'
+                WHEN array_contains(concat({", ".join(unreadable)}), true) THEN 'bad_value'
             END AS problem""",
-            "id",
-            f"column_count - {filled} AS null_count",
-            "names",
-            "cleaned",
+            f"struct({', '.join(row)}) AS row",
         )
     )
 
 
-def _by_name(values: str, name: str) -> str:
-    return f"get({values}, int(array_position(names, '{name}')) - 1)"
-
-
-def field_sql(field: StructField) -> str:
-    """SQL for one typed value of a parsed line."""
-    return f"CAST({_by_name('cleaned', field.name)} AS {field.dataType.simpleString()})"
-
-
-def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """The parsed lines of one table as its rows."""
-    columns = [f"{field_sql(field)} AS {name_sql(field.name)}" for field in schema_of(table)]
-    return parsed.where(f"table_name = '{table}' AND problem IS NULL").selectExpr(*columns)
+def _read(kind: str, texts: str) -> Column:
+    """The values of an array of trimmed fields; null where one is unreadable."""
+    if kind in _NUMBERS:
+        return F.expr(f"transform({texts}, text -> IF(text = '', {kind}(0), {typed_sql('text', kind, PLAIN_DECIMAL)}))")
+    if kind == "time":
+        return F.transform(
+            texts, lambda text: F.when(valid_time(text).isNotNull(), text).otherwise(time_text(slashed_time(text)))
+        )
+    return F.expr(f"transform({texts}, text -> IF(text = '', NULL, text))")

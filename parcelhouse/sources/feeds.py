@@ -1,15 +1,15 @@
 """The two change feeds: from queue messages to row changes.
 
-A message has ``msg_id``, ``topic`` and the JSON text ``value``. An *image* is a source row inside it. A
-*change* is an image with an integer id, in a complete JSON object that names a registered table. Changes keep
-their message's columns and gain:
+A message has ``msg_id``, ``topic`` and the JSON text ``value``. An *image* is a source row inside it. A *change* is
+an image with an integer id, in a complete JSON object that names a registered table. Changes keep their message's
+columns and gain:
 
 ``table_name``, ``id``
     the row that changed;
 ``op``, ``known_op``
     insert, update or delete, and whether the source's code was recognised (any other counts as an insert);
 ``image``
-    the row's fields as text, to be typed with ``typed_rows``;
+    the row's fields as text: a struct of the fields that were asked for, or else a map of all of them;
 ``change_order``
     a struct that sorts the changes of a row by commit, which is not the order in which they arrive.
 """
@@ -19,15 +19,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from parcelhouse.functions.json_text import TEXT_FIELDS, text_fields_sql, with_json_object
-from parcelhouse.functions.text import is_blank_sql, name_sql, text_sql, typed_sql
+from parcelhouse.functions.json_text import TEXT_FIELDS, with_json_object
+from parcelhouse.functions.text import is_blank_sql, list_sql, name_sql, text_sql, typed_sql
 from parcelhouse.operators.changes import DELETE, INSERT, UPDATE
 from parcelhouse.operators.joins import stack
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, schema_of, topic_of
 
+Fields = Sequence[str] | None
+
 # The operation codes of both source systems.
 OP_CODES = {INSERT: ("I", "INSERT"), UPDATE: ("U", "UPDATE"), DELETE: ("D", "DELETE")}
 
@@ -43,14 +44,6 @@ CHANGE_ORDER = StructField(
     .add("row_no", IntegerType()),
 )
 
-# The envelope fields that jobs need. ``before`` doubles the size of an update and is read only on demand.
-_FREIGHT_ENVELOPE = f"table string, op_type string, op_ts string, pos string, after {TEXT_FIELDS}"
-_CRM_ENVELOPE = "table string, type string, es string, id string, data array<string>, old array<string>, sql string"
-
-
-def _listed(texts: Iterable[str]) -> str:
-    return f"({', '.join(map(text_sql, texts))})"
-
 
 def freight_table_sql(named: str) -> str:
     """SQL for a freight table name without its owner prefixes, which are written in capitals."""
@@ -63,21 +56,26 @@ def crm_table_sql(named: str) -> str:
 
 
 def _op_sql(code: str) -> list[str]:
-    cases = " ".join(f"WHEN {code} IN {_listed(OP_CODES[op])} THEN '{op}'" for op in (UPDATE, DELETE))
-    known = _listed(known_code for codes in OP_CODES.values() for known_code in codes)
-    return [f"CASE {cases} ELSE '{INSERT}' END AS op", f"coalesce({code} IN {known}, false) AS known_op"]
+    cases = " ".join(f"WHEN {code} IN {list_sql(OP_CODES[op])} THEN '{op}'" for op in (UPDATE, DELETE))
+    known = list_sql(known_code for codes in OP_CODES.values() for known_code in codes)
+    return [f"CASE {cases} ELSE '{INSERT}' END AS op", f"({code} IN {known}) IS TRUE AS known_op"]
+
+
+def _image_type(fields: Fields) -> str:
+    if fields is None:
+        return TEXT_FIELDS
+    return f"struct<{', '.join(f'{name_sql(name)} string' for name in dict.fromkeys(['id', *fields]))}>"
 
 
 def _id_sql(image: str) -> str:
     return typed_sql(f"{image}['id']", "bigint")
 
 
-def _reason_sql(topic: str, has_image: str, has_id: str) -> str:
+def _reason_sql(topic: str, has_image: str) -> str:
     return f"""CASE
         WHEN envelope IS NULL THEN IF({is_blank_sql("value")}, 'blank', 'malformed')
-        WHEN (table_name IN {_listed(TABLES_OF[topic])}) IS NOT TRUE THEN 'unknown_table'
-        WHEN ({has_image}) IS NOT TRUE THEN 'no_image'
-        WHEN ({has_id}) IS NOT TRUE THEN 'no_id'
+        WHEN (table_name IN {list_sql(TABLES_OF[topic])}) IS NOT TRUE THEN 'unknown_table'
+        WHEN id IS NULL THEN IF({has_image}, 'no_id', 'no_image')
     END AS reason"""
 
 
@@ -89,70 +87,73 @@ def _order_sql(**values: str) -> str:
     return f"struct({', '.join(fields)}) AS {CHANGE_ORDER.name}"
 
 
-def _parse_freight(messages: DataFrame) -> DataFrame:
-    fallback = text_fields_sql("coalesce(get_json_object(value, '$.after'), get_json_object(value, '$.before'))")
+def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
+    """``before`` doubles the size of an update, so it is parsed only where there is no ``after``."""
+    image_type = _image_type(fields)
+    envelope = f"table string, op_type string, op_ts string, pos string, after {image_type}"
+    either = "coalesce(get_json_object(value, '$.after'), get_json_object(value, '$.before'))"
+    image = f"IF(envelope IS NULL, NULL, coalesce(envelope.after, from_json({either}, '{image_type}')))"
     return (
-        with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", "value", _FREIGHT_ENVELOPE)
-        .selectExpr(
-            "*",
-            f"""inline(array(struct(
-                {freight_table_sql("envelope.table")} AS table_name,
-                IF(envelope IS NULL, NULL, coalesce(envelope.after, {fallback})) AS image
-            )))""",
-        )
+        with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", "value", envelope)
+        .selectExpr("*", f"inline(array(struct({freight_table_sql('envelope.table')}, {image}))) AS (table_name, image)")
+        .selectExpr("*", f"{_id_sql('image')} AS id")
         .selectExpr(
             *messages.columns,
             "table_name",
-            f"{_id_sql('image')} AS id",
+            "id",
             *_op_sql("envelope.op_type"),
             "image",
             _order_sql(op_ts="envelope.op_ts", pos="envelope.pos", msg_id="msg_id"),
-            _reason_sql(FREIGHT, "image IS NOT NULL", f"{_id_sql('image')} IS NOT NULL"),
+            _reason_sql(FREIGHT, f"{either} IS NOT NULL"),
         )
     )
 
 
-def _crm_envelopes(messages: DataFrame) -> DataFrame:
-    parsed = with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", "value", _CRM_ENVELOPE)
+def _crm_envelopes(messages: DataFrame, envelope: str) -> DataFrame:
+    parsed = with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", "value", f"table string, {envelope}")
     return parsed.selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name")
 
 
-def _parse_crm(messages: DataFrame) -> DataFrame:
-    images = f"transform(envelope.data, (item, row_no) -> struct(row_no, {text_fields_sql('item')} AS image))"
+def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
+    """Each image is parsed by itself, so that one bad element does not cost a message its others."""
+    envelope = "type string, es string, id string, data array<string>, old array<string>"
+    images = f"""transform(
+        envelope.data,
+        (item, row_no) -> struct(row_no, from_json(item, '{_image_type(fields)}') AS image, get(envelope.old, row_no))
+    )"""
+    with_id = f"filter({images}, found -> {_id_sql('found.image')} IS NOT NULL)"
     es, batch_id = typed_sql("envelope.es", "bigint"), typed_sql("envelope.id", "bigint")
     return (
-        _crm_envelopes(messages)
+        _crm_envelopes(messages, envelope)
         .selectExpr(
-            "*",
-            f"""inline_outer(IF(
-                table_name IN {_listed(TABLES_OF[CRM])},
-                filter({images}, found -> {_id_sql("found.image")} IS NOT NULL),
-                NULL
-            )) AS (row_no, image)""",
+            "*", f"inline_outer(IF(table_name IN {list_sql(TABLES_OF[CRM])}, {with_id}, NULL)) AS (row_no, image, old)"
         )
+        .selectExpr("*", f"{_id_sql('image')} AS id")
         .selectExpr(
             *messages.columns,
             "table_name",
-            f"{_id_sql('image')} AS id",
+            "id",
             *_op_sql("envelope.type"),
             "image",
             _order_sql(es=es, batch_id=batch_id, msg_id="msg_id", row_no="row_no"),
-            _reason_sql(CRM, "size(envelope.data) > 0", "image IS NOT NULL"),
-            "json_object_keys(get(envelope.old, row_no)) AS given",
+            _reason_sql(CRM, "size(envelope.data) > 0"),
+            "json_object_keys(old) AS given",
         )
     )
 
 
-def parse_messages(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
+_PARSERS = {FREIGHT: _parse_freight, CRM: _parse_crm}
+
+
+def parse_messages(messages: DataFrame, topics: Sequence[str] | None = None, fields: Fields = None) -> DataFrame:
     """Account for every message of ``topics`` (of any topic by default) with one parse.
 
     A message gives its changes, with a null ``reason``, or else one row with the ``reason`` why it has none.
     """
-    parsers = {FREIGHT: _parse_freight, CRM: _parse_crm}
-    parsed = stack(parsers[topic](messages).drop("given") for topic in topics or parsers)
+    parsed = stack(_PARSERS[topic](messages, fields).drop("given") for topic in topics or _PARSERS)
     if topics:
         return parsed
-    strays = messages.where(f"(topic IN {_listed(parsers)}) IS NOT TRUE").withColumn("reason", F.lit("unknown_topic"))
+    strays = messages.where(f"(topic IN {list_sql(_PARSERS)}) IS NOT TRUE").selectExpr("*", "'unknown_topic' AS reason")
     return parsed.unionByName(strays, allowMissingColumns=True)
 
 
@@ -166,43 +167,50 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("msg_id", "topic", "reason", "value")
 
 
-def may_concern(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
+def may_concern(messages: DataFrame, tables: Iterable[str]) -> DataFrame:
     """Drop, without parsing them, the freight messages that open by naming a table other than ``tables``."""
     named = r"""regexp_extract(substring_index(value, ',', 1), r'^\{"table":"([^"\\]+)"\z', 1)"""
-    return messages.where(f"topic != '{FREIGHT}' OR {freight_table_sql(named)} IN {_listed(['', *tables])}")
+    return messages.where(f"topic != '{FREIGHT}' OR {freight_table_sql(named)} IN {list_sql(['', *tables])}")
 
 
-def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None) -> DataFrame:
-    """The changes in one feed, or those to some of its ``tables``.
+def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None, fields: Fields = None) -> DataFrame:
+    """The changes in one feed, or those to some of its ``tables``. Asking for few ``fields`` speeds up the parse.
 
     CRM changes also have ``given``: the names of the columns that an update says it has changed.
     """
-    if topic == FREIGHT:
-        found = accepted(_parse_freight(may_concern(messages, tables) if tables else messages))
-    else:
-        found = accepted(_parse_crm(messages))
-    return found.where(f"table_name IN {_listed(tables)}") if tables else found
+    if tables is None:
+        return accepted(_PARSERS[topic](messages, fields))
+    return accepted(_PARSERS[topic](may_concern(messages, tables), fields)).where(f"table_name IN {list_sql(tables)}")
 
 
 def schema_statements(messages: DataFrame) -> DataFrame:
     """The SQL ``statement`` of each CRM message that announces a schema change, with its ``table_name``."""
     return (
-        _crm_envelopes(messages.where("value RLIKE r'\"isDdl\"\\s*:\\s*true'"))
-        .where(f"table_name IN {_listed(TABLES_OF[CRM])} AND envelope.sql != ''")
+        _crm_envelopes(messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'"""), "sql string")
+        .where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND envelope.sql != ''")
         .selectExpr("msg_id", "table_name", "envelope.sql AS statement")
     )
 
 
-def field_sql(field: StructField) -> str:
-    """SQL for one typed value of ``image``: null if it is absent or does not fit the type."""
-    return typed_sql(f"image[{text_sql(field.name)}]", field.dataType.simpleString())
-
-
 def typed_rows(found: DataFrame, schema: Iterable[StructField], *kept: str) -> DataFrame:
-    """Turn the images of changes into typed columns, after the ``kept`` columns of the changes themselves."""
-    return found.selectExpr(*kept, *[f"{field_sql(field)} AS {name_sql(field.name)}" for field in schema])
+    """Turn images into typed columns, null where absent or unfit, after the ``kept`` columns of their changes."""
+    columns = list(schema)
+    texts = [f"image.{name_sql(column.name)}" for column in columns]
+    if isinstance(found.schema["image"].dataType, MapType):
+        # One loop over the names. A map lookup per column would generate a method too large to be JIT-compiled.
+        names = list_sql(column.name for column in columns)
+        found = found.selectExpr("*", f"transform(array{names}, name -> image[name]) AS texts")
+        texts = [f"get(texts, {place})" for place in range(len(columns))]
+    typed = [
+        f"{typed_sql(text, column.dataType.simpleString())} AS {name_sql(column.name)}"
+        for text, column in zip(texts, columns)
+    ]
+    return found.selectExpr(*kept, *typed)
 
 
-def table_changes(messages: DataFrame, table: str) -> DataFrame:
-    """The changes to one table as its typed rows, with ``op`` and ``change_order``."""
-    return typed_rows(changes(messages, topic_of(table), [table]), schema_of(table), "op", CHANGE_ORDER.name)
+def table_changes(messages: DataFrame, table: str, columns: Fields = None) -> DataFrame:
+    """The changes to one table as its typed rows, or some ``columns`` of them, with ``op`` and ``change_order``."""
+    schema = schema_of(table)
+    columns = columns or schema.names
+    found = changes(messages, topic_of(table), [table], columns)
+    return typed_rows(found, [schema[name] for name in columns], "op", CHANGE_ORDER.name)

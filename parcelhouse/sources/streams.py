@@ -44,6 +44,11 @@ def watch_messages(spark: SparkSession, folder: str, files_per_batch: int = 1000
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def watch_texts(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of the text files in a folder as the column ``text``, following new files."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).toDF("text")
+
+
 def _landing(rows: DataFrame, order: Sequence[str], batches: int) -> tuple[DataFrame, int]:
     """Cut rows into consecutive files for at least ``batches`` batches, and say how many files make one.
 

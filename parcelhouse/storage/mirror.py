@@ -34,6 +34,11 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/rejected_messages", ["msg_id", "topic"], null_keys=True)
 
 
+def _or_null(rows: DataFrame, columns: Mapping[str, str]) -> list[str]:
+    present = rows.columns
+    return [name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+
+
 class Mirror:
     """One stored table in ``folder`` for each of ``tables``: inserts and updates store a row, deletes remove it.
 
@@ -95,16 +100,16 @@ class Mirror:
             table.apply(self.rows_for(name, parsed.where(f"table_name = '{name}'")))
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of a source table, with its declared columns."""
-        return self.stored[name].read().selectExpr(*schema_of(name).names)
+        """The current rows of a source table with its declared columns; one that the source has dropped is null."""
+        rows = self.stored[name].read()
+        return rows.selectExpr(*_or_null(rows, {field.name: field.dataType.simpleString() for field in schema_of(name)}))
 
     def overview(self, columns: Mapping[str, str]) -> DataFrame:
         """``table_name``, ``id`` and ``msg_id`` of all stored rows, with ``columns`` (name: type) where they exist."""
 
         def listed(name: str) -> DataFrame:
             rows = self.stored[name].read()
-            shown = [f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}" for column, kind in columns.items()]
-            return rows.selectExpr(f"'{name}' AS table_name", "id", f"{CHANGE_ORDER.name}.msg_id", *shown)
+            return rows.selectExpr(f"'{name}' AS table_name", "id", "change_order.msg_id", *_or_null(rows, columns))
 
         filled = [name for name, table in self.stored.items() if table.version().segments]
         return stack(concurrently(self.spark, listed, filled or list(self.stored)[:1]))

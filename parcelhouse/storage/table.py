@@ -294,9 +294,14 @@ class Table:
             return _resolve(version, self._scan(version, segments))
         settled, changed = self._scan(version, older), self._scan(version, newer)
         changed_keys = changed.select(*version.keys)
-        contested = join_on_keys(settled, changed_keys, version.keys, "left_semi").unionByName(changed)
-        untouched = join_on_keys(settled, changed_keys, version.keys, "left_anti")
-        return untouched.unionByName(_resolve(version, contested))
+
+        def settled_rows(how: str) -> DataFrame:
+            if any(version.schema[key].nullable for key in version.keys):
+                return join_on_keys(settled, changed_keys, version.keys, how)
+            return settled.join(changed_keys, version.keys, how)
+
+        contested = settled_rows("left_semi").unionByName(changed)
+        return settled_rows("left_anti").unionByName(_resolve(version, contested))
 
 
 def _rows_in(segments: Sequence[Segment]) -> int:

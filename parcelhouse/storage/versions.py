@@ -47,7 +47,7 @@ class VersionLog:
     """The version files of one table, numbered from 1 without gaps."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        self.folder = folder
         self._seen: Version | None = None
 
     @staticmethod
@@ -55,7 +55,7 @@ class VersionLog:
         return f"_versions/{number:012d}.json"
 
     def load(self, number: int) -> Version:
-        stored = json.loads(self._folder.read_text(self._file(number)))
+        stored = json.loads(self.folder.read_text(self._file(number)))
         stored["schema"] = StructType.fromJson(stored["schema"])
         stored["segments"] = [Segment(**segment) for segment in stored["segments"]]
         return Version(**stored)
@@ -65,7 +65,7 @@ class VersionLog:
         known = number = self._seen.number if self._seen else 0
         step = 1
         while step:
-            if self._folder.has(self._file(number + step)):
+            if self.folder.has(self._file(number + step)):
                 number += step
                 step *= 2
             else:
@@ -82,6 +82,6 @@ class VersionLog:
             "schema": version.schema.jsonValue(),
             "segments": [asdict(segment) for segment in version.segments],
         }
-        self._folder.publish_text(self._file(version.number), json.dumps(stored))
+        self.folder.publish_text(self._file(version.number), json.dumps(stored))
         self._seen = version
         return version

@@ -43,7 +43,8 @@ def follow_bills(
         rows = with_code(rows, "order_channel_id", sources, CodeList.ORDER_CHANNEL, order_channel_name="code_desc")
         return rows.selectExpr(*LIVE_BILL_COLUMNS, "change_order", "op")
 
-    changes = as_upserts(feeds.table_changes(messages, "tbl_express_bill"))
+    needed = "id express_number cid eid order_channel_id is_collect_package_timeout cdt".split()
+    changes = as_upserts(feeds.table_changes(messages, "tbl_express_bill", needed))
     table = live_bills(sources.spark, folder).create(enriched(changes).drop("op").schema)
     return start(changes, lambda batch: table.apply(enriched(batch.rows)), progress, every)
 
@@ -75,7 +76,8 @@ def follow_legs(messages: DataFrame, folder: str, progress: str, every: str | No
     in a narrow table of their own. A batch works out again only the waybills that its legs join or leave.
     """
     spark = messages.sparkSession
-    changes = legs_with_times(as_upserts(feeds.table_changes(messages, "tbl_transport_record"))).selectExpr(
+    needed = "id pw_waybill_number sw_id ew_id start_vehicle_dt predict_arrivals_dt actual_arrivals_dt".split()
+    changes = legs_with_times(as_upserts(feeds.table_changes(messages, "tbl_transport_record", needed))).selectExpr(
         "IF(started IS NULL, NULL, pw_waybill_number) AS waybill_number",
         *"id started arrived sw_id ew_id change_order op".split(),
     )
@@ -107,7 +109,7 @@ def match_waybills(papers: DataFrame, within_seconds: int = SECONDS_PER_DAY) ->
         "*", "explode(IF(is_bill, array(-1, 1), array(0))) AS side"
     )
     events = events.withColumn("ago", F.expr(f"-created - IF(side = -1, {within_seconds}, 0)"))
-    passed = OrderedGroups.of(events, ["number"], ["ago", "side", "id"]).with_columns(
+    passed = OrderedGroups.of(events, ["number"], ["ago", "side", "id"], is_stored=True).with_columns(
         waybills=running_sum(F.expr("int(NOT is_bill)")),
         nearest=running_min(F.expr("IF(is_bill, NULL, struct(created, id))")),
     )
@@ -143,12 +145,13 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
     That table is written last, so a replayed batch finds it as it was.
     """
     spark = messages.sparkSession
-    inserts = feeds.changes(messages, FREIGHT, ["tbl_express_bill", "tbl_waybill"]).where(f"op = '{INSERT}'")
+    needed = ["express_number", "express_bill_number", "cdt"]
+    inserts = feeds.changes(messages, FREIGHT, ["tbl_express_bill", "tbl_waybill"], needed).where(f"op = '{INSERT}'")
     inserts = inserts.withColumn("is_bill", F.expr("table_name = 'tbl_express_bill'")).select(
         "id",
         "is_bill",
         "change_order",
-        F.expr("image[IF(is_bill, 'express_number', 'express_bill_number')] AS number"),
+        F.expr("IF(is_bill, image.express_number, image.express_bill_number) AS number"),
         clock_seconds(valid_time(F.col("image")["cdt"])).alias("created"),
     )
     paper = ["id", "is_bill"]

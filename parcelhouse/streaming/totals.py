@@ -74,7 +74,7 @@ def hourly_bill_counts(spark: SparkSession, folder: str) -> Table:
 
 def follow_new_bills(messages: DataFrame, folder: str, progress: str, every: str | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep ``hourly_bill_counts`` current: the distinct inserted bills per hour of creation and order channel."""
-    inserts = feeds.table_changes(messages, "tbl_express_bill").where(f"op = '{INSERT}'")
+    inserts = feeds.table_changes(messages, "tbl_express_bill", ["id", "order_channel_id", "cdt"]).where(f"op = '{INSERT}'")
     bills = inserts.where(valid_time("cdt").isNotNull())
     bills = bills.selectExpr("concat(left(cdt, 13), ':00:00') AS hour_start", "order_channel_id", "id")
 

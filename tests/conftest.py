@@ -2,10 +2,27 @@ import pytest
 
 from parcelhouse.session import build_session
 
+pytest.register_assert_rewrite("tests.support")
+
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from the data's own zone and with daylight saving, to expose any result that depends on it.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("parcelhouse-tests", "local[*]", {**local, "spark.driver.memory": "4g"})
+    session = build_session("parcelhouse-tests", "local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture(scope="session")
+def dirty_folder(tmp_path_factory) -> str:
+    from tests.dirty_data import write_dirty_folder
+
+    return write_dirty_folder(tmp_path_factory.mktemp("dirty"))

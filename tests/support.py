@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +18,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from parcelhouse import sizing
+from parcelhouse.operators import ordered
 from parcelhouse.sources.registry import schema_of
 from parcelhouse.sources.snapshot import DATASET_OF
+from parcelhouse.sources.streams import MESSAGE_SCHEMA
+from parcelhouse.storage.versions import VersionLog
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -90,7 +97,7 @@ def write_data_folder(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def freight(table: str, op: str | None, second: int, after=None, before=None, **envelope) -> tuple[str, str]:
+def freight(table: str, op: str | None, second: int, /, after=None, before=None, **envelope) -> tuple[str, str]:
     """A freight message committed ``second`` seconds into 2024-03-15."""
     committed = datetime(2024, 3, 15) + timedelta(seconds=second)
     fields = {"table": f"FREIGHT.{table}", "op_type": op, "op_ts": f"{committed}.000000", "pos": f"{second:020d}"}
@@ -98,7 +105,7 @@ def freight(table: str, op: str | None, second: int, after=None, before=None, **
     return "freight", json.dumps(message, separators=(",", ":"), ensure_ascii=False)
 
 
-def crm(table: str, op: str | None, es: int | None, data, old=None, **envelope) -> tuple[str, str]:
+def crm(table: str, op: str | None, es: int | None, /, data, old=None, **envelope) -> tuple[str, str]:
     """A CRM message committed at ``es``."""
     return "crm", json.dumps({"data": data, "es": es, "id": 1, "old": old, "table": table, "type": op, **envelope})
 
@@ -131,3 +138,51 @@ def settings(spark: SparkSession, changed: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def message_frame(spark: SparkSession, messages: list[tuple[str, str | None]], first: int = 1) -> DataFrame:
+    return spark.createDataFrame(numbered(messages, first), MESSAGE_SCHEMA)
+
+
+def land_messages(folder: Path, rows: list[dict]) -> None:
+    """Add one file of messages to a folder that a stream watches."""
+    folder.mkdir(exist_ok=True)
+    table = pa.Table.from_pylist(rows, pa.schema(OTHER_DATASETS["cdc_messages"].items()))
+    name = f"{len(list(folder.iterdir())):06d}.parquet"
+    # A running stream must not see the file half written, and ignores names that start with a dot.
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan; the final one once the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def treated_as_large():
+    """Send even a few rows down the paths meant for large inputs: salted joins and sliced groups."""
+    with patch.object(sizing, "SMALL_INPUT_BYTES", -1), patch.object(ordered, "SMALLEST_SLICE_ROWS", 3):
+        yield
+
+
+class Stop(Exception):
+    """A failure that a test injects."""
+
+
+@contextmanager
+def failing_publish(table_name: str, after: bool = False, times_spared: int = 0):
+    """Make one publication of rows to the named table fail, just before it or just after."""
+    publish, calls = VersionLog.publish, count(-times_spared)
+
+    def interrupted(log: VersionLog, version):
+        is_hit = log.folder.path.endswith(f"/{table_name}") and version.segments and next(calls) == 0
+        published = publish(log, version) if after or not is_hit else None
+        if is_hit:
+            raise Stop(table_name)
+        return published
+
+    with patch.object(VersionLog, "publish", interrupted):
+        yield
