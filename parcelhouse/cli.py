@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.models import churn, pickup, segments, transit, volume
-from parcelhouse.plans import audits, business, change_logs, customers, dates, nightly, search, table_changes, transport, users
+from parcelhouse.plans import (
+    audits,
+    business,
+    change_logs,
+    customers,
+    dates,
+    nightly,
+    search,
+    table_changes,
+    transport,
+    users,
+)
 from parcelhouse.plans.feed_refresh import refresh_bills
 from parcelhouse.plans.file_loads import ExportLoader, OrderBook
 from parcelhouse.plans.warehouse import SUBJECTS, Warehouse

@@ -21,12 +21,15 @@ from parcelhouse.plans.summaries import ASLEEP_FROM, RETAINED_UP_TO
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.workspace import new_folder
 
+_TENURE = f"least(known_days, {RETAINED_UP_TO})"
+_USUAL_SENDINGS_PER_DAY = f"lasting_sendings / (greatest({_TENURE} - idle_days, 0) + 30)"
+
 FEATURES = {
     "idle": f"ln(least(idle_days, {RETAINED_UP_TO}))",
-    "tenure": f"ln(least(known_days, {RETAINED_UP_TO}))",
+    "tenure": f"ln({_TENURE})",
     "recent": "ln(1 + recent_sendings)",
     "lasting": "ln(1 + lasting_sendings)",
-    "missed": f"ln(1 + lasting_sendings * idle_days / (greatest(least(known_days, {RETAINED_UP_TO}) - idle_days, 0) + 30))",
+    "missed": f"ln(1 + idle_days * {_USUAL_SENDINGS_PER_DAY})",
 }
 
 
@@ -47,7 +50,10 @@ def senders_on(sources: Sources, cut_off: date) -> DataFrame:
 def train(sources: Sources, before: date, folder: ModelFolder) -> None:
     """Learn from the sendings before a day."""
     examples = senders_on(sources, before - timedelta(days=ASLEEP_FROM)).drop("id")
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=1e-3, maxIter=25)]
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(regParam=1e-3, maxIter=25),
+    ]
     folder.train(Pipeline(stages=stages), with_prior(examples, 0, 1))
 
 
@@ -60,7 +66,9 @@ def score(sources: Sources, cut_off: date, folder: ModelFolder) -> DataFrame:
     return scores
 
 
-def customer_churn_model(spark: SparkSession, data_dir: str, cut_off: date = date(2023, 12, 15), target: str | None = None) -> DataFrame:
+def customer_churn_model(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2023, 12, 15), target: str | None = None
+) -> DataFrame:
     """Each sender's risk of falling asleep after the cut-off, beside whether they did."""
     sources, folder = Snapshot(spark, data_dir), ModelFolder(spark, target or new_folder(spark, "churn-model"))
     train(sources, cut_off, folder)

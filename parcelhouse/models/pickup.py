@@ -9,7 +9,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import seconds_between, valid_time
 from parcelhouse.models.training import ModelFolder, weighted, with_prior
@@ -28,7 +27,9 @@ FEATURES = {
 
 def _bills(bills: DataFrame) -> DataFrame:
     ordered = valid_time("order_dt")
-    timed = bills.withColumns({"ordered": ordered, "notice_seconds": seconds_between(ordered, valid_time("reserve_dt"))})
+    timed = bills.withColumns(
+        {"ordered": ordered, "notice_seconds": seconds_between(ordered, valid_time("reserve_dt"))}
+    )
     return timed.where("ordered IS NOT NULL").selectExpr(
         "id",
         "date(ordered) AS day",
@@ -50,12 +51,16 @@ def train(bills: DataFrame, before: date, folder: ModelFolder) -> None:
 def score(bills: DataFrame, since: date, folder: ModelFolder) -> DataFrame:
     """Score the bills ordered on or after a day with the saved model, and report the quality."""
     scored = folder.model().transform(_bills(bills).where(f"day >= DATE '{since}'"))
-    scores = folder.store_scores(scored.select("id", "label", vector_to_array("probability")[1].alias("timeout_probability")))
+    scores = folder.store_scores(
+        scored.select("id", "label", vector_to_array("probability")[1].alias("timeout_probability"))
+    )
     folder.report_classifier("label", "timeout_probability")
     return scores
 
 
-def pickup_timeout_model(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1), target: str | None = None) -> DataFrame:
+def pickup_timeout_model(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1), target: str | None = None
+) -> DataFrame:
     """The risk of a late pickup for the bills from the cut-off on, learned from those before it."""
     bills = Snapshot(spark, data_dir).table("tbl_express_bill")
     folder = ModelFolder(spark, target or new_folder(spark, "pickup-model"))

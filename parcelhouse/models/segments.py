@@ -44,10 +44,16 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, target: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, target: str | None = None
+) -> DataFrame:
     """Each dated sender's segment. The segments' centres and sizes are stored in the table ``target``."""
     senders = with_idle_days(Snapshot(spark, data_dir), run_date).where("idle_days IS NOT NULL")
-    senders = senders.selectExpr("id", "greatest(idle_days, 0) AS idle_days", "total_count", "greatest(total_amount, 0) AS spend")
+    senders = senders.selectExpr(
+        "id", "greatest(idle_days, 0) AS idle_days", "total_count", "greatest(total_amount, 0) AS spend"
+    )
     segmented = with_segments(materialize(senders, "senders"))
-    Table(spark, target or new_folder(spark, "segments"), ["segment"]).replace(describe_segments(segmented), check_unique=False)
+    Table(spark, target or new_folder(spark, "segments"), ["segment"]).replace(
+        describe_segments(segmented), check_unique=False
+    )
     return segmented.drop("point")

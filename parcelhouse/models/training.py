@@ -50,13 +50,19 @@ class ModelFolder:
         count, mean_label, mean_probability = labelled.agg(F.count("*"), F.avg(label), F.avg(probability)).first()
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label)
         area = evaluator.evaluate(labelled) if count and 0 < mean_label < 1 else None
-        self.report({"rows": count, "area_under_roc": area, "mean_label": mean_label, "mean_probability": mean_probability})
+        self.report(
+            {"rows": count, "area_under_roc": area, "mean_label": mean_label, "mean_probability": mean_probability}
+        )
 
 
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:
     """Add one example without features for each label: a weak prior that keeps a fit on little history defined."""
-    blanks = [F.lit("" if kind == "string" else 0).cast(kind).alias(name) for name, kind in examples.drop("label").dtypes]
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias("label"), *blanks)
+    blanks = [
+        F.lit("" if kind == "string" else 0).cast(kind).alias(name) for name, kind in examples.drop("label").dtypes
+    ]
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(labels))).alias("label"), *blanks
+    )
     return examples.unionByName(prior)
 
 

@@ -71,7 +71,9 @@ def score(records: DataFrame, since: date, folder: ModelFolder) -> DataFrame:
     """Predict the legs that start on or after a day with the saved model, and report the error against the plan's."""
     legs = folder.model().transform(_legs(records).where(f"date(started) >= DATE '{since}'"))
     predicted = F.col("expected_minutes") * F.exp(_limited(F.col("prediction")))
-    scores = folder.store_scores(legs.select("id", "actual_minutes", "planned_minutes", predicted.alias("predicted_minutes")))
+    scores = folder.store_scores(
+        legs.select("id", "actual_minutes", "planned_minutes", predicted.alias("predicted_minutes"))
+    )
     errors = scores.dropna().selectExpr(
         "count(1) AS rows",
         "avg(abs(predicted_minutes - actual_minutes)) AS mean_error",
@@ -81,7 +83,9 @@ def score(records: DataFrame, since: date, folder: ModelFolder) -> DataFrame:
     return scores.drop("planned_minutes")
 
 
-def transit_time_model(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1), target: str | None = None) -> DataFrame:
+def transit_time_model(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1), target: str | None = None
+) -> DataFrame:
     """The actual and predicted minutes of the legs from the cut-off on, learned from those before it."""
     records = Snapshot(spark, data_dir).table("tbl_transport_record")
     folder = ModelFolder(spark, target or new_folder(spark, "transit-model"))

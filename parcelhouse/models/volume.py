@@ -64,7 +64,8 @@ def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:
         F.expr(f"sum(IF({recent}, legs * pow(2, offset / {SHARE_HALF_LIFE_DAYS}), 0)) AS weighted"),
         F.expr(f"sum(IF(offset >= -{BASELINE_DAYS}, legs, 0)) / {BASELINE_DAYS} AS baseline"),
     )
-    return companies.select("*", F.posexplode(F.lit(network_forecast(totals, horizon))).alias("ahead", "network")).select(
+    days_ahead = F.posexplode(F.lit(network_forecast(totals, horizon))).alias("ahead", "network")
+    return companies.select("*", days_ahead).select(
         "company_id",
         F.date_add(F.lit(str(start)), "ahead").alias("day"),
         (F.col("network") * F.col("weighted") / (weighted_total or 1.0)).alias("forecast_count"),
@@ -79,9 +80,12 @@ def company_volume_forecast(
     daily = materialize(daily_legs(Snapshot(spark, data_dir)), "daily-legs")
     compared = forecast(daily, cut_off, horizon).join(daily, ["company_id", "day"], "left")
     folder = ModelFolder(spark, target or new_folder(spark, "volume-forecast"))
-    stored = folder.store_scores(compared.selectExpr("company_id", "day", "coalesce(legs, 0) AS actual_count", "forecast_count", "baseline"))
+    stored = folder.store_scores(
+        compared.selectExpr("company_id", "day", "coalesce(legs, 0) AS actual_count", "forecast_count", "baseline")
+    )
     errors = stored.selectExpr(
-        "sum(abs(forecast_count - actual_count)) AS total_error", "sum(abs(baseline - actual_count)) AS total_error_of_baseline"
+        "sum(abs(forecast_count - actual_count)) AS total_error",
+        "sum(abs(baseline - actual_count)) AS total_error_of_baseline",
     )
     folder.report(errors.first().asDict())
     return stored.drop("baseline")

@@ -104,7 +104,9 @@ def ranked_search(rows: DataFrame, fields: Sequence[str], text: str, size: int =
     ).first()
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))
     rarities = [math.log(1 + (row_count - having + 0.5) / (having + 0.5)) for having in rows_with]
-    score = sum(rarity * (_SATURATION + 1) * F.col(name) / (F.col(name) + damping) for rarity, name in zip(rarities, names))
+    score = sum(
+        rarity * (_SATURATION + 1) * F.col(name) / (F.col(name) + damping) for rarity, name in zip(rarities, names)
+    )
 
     ranking = [F.desc("score"), F.asc("id")]
     best = counted.where(is_hit).select("id", score.alias("score")).orderBy(*ranking).limit(size)

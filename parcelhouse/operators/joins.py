@@ -86,7 +86,9 @@ def lookup(rows: DataFrame, key: str | Skewed, source: DataFrame, on: str = "id"
     is_spread = F.col("_sought").isin(hot) | F.col("_sought").isNull()
     probes = probes.withColumn("_salt", F.when(is_spread, F.expr(f"pmod(hash({key.spread_by}), {salts})")).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(F.col("_found").isin(hot), salts - 1).otherwise(0))
-    joined = probes.join(found.withColumn("_copy", F.explode(copies)), F.expr("_sought = _found AND _salt = _copy"), "left")
+    joined = probes.join(
+        found.withColumn("_copy", F.explode(copies)), F.expr("_sought = _found AND _salt = _copy"), "left"
+    )
     return joined.drop("_sought", "_found", "_salt", "_copy")
 
 

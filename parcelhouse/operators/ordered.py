@@ -201,7 +201,9 @@ def in_global_order(rows: DataFrame, order: Sequence[str], name: str, parts: int
     """
     parts = min(parts or shuffle_partitions(rows), _MOST_ORDERED_FILES)
     ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    placed = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"))
+    placed = checkpoint(
+        ranged.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+    )
     sizes = dict(placed.groupBy("_part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(parts)), initial=1)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[_part] + _serial % {2**_ROW_BITS}"

@@ -30,7 +30,9 @@ def rolling_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int]
 
     def of_window(aggregate, column: str) -> tuple[Column, Column]:
         is_own = F.col("is_own")
-        return aggregate(F.when(is_own, F.col(column))).over(begun), aggregate(F.when(~is_own, F.col(column))).over(not_dropped)
+        return aggregate(F.when(is_own, F.col(column))).over(begun), aggregate(
+            F.when(~is_own, F.col(column))
+        ).over(not_dropped)
 
     own_rows, earlier_rows = of_window(F.sum, "rows")
     own, earlier = of_window(F.hll_union_agg, "sketch")

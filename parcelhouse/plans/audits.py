@@ -1,4 +1,4 @@
-"""Reports that check the source tables: row counts, days covered and the links between them."""
+"""Reports that check the source tables: row counts, days covered, codes used and the links between them."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from parcelhouse.functions.periods import days_from
 from parcelhouse.functions.times import valid_day
 from parcelhouse.operators.changes import DELETE, latest_per_key
 from parcelhouse.operators.joins import stack
+from parcelhouse.plans.lookups import with_code
 from parcelhouse.sources import feeds
-from parcelhouse.sources.registry import TABLES, TABLES_OF
+from parcelhouse.sources.registry import TABLES, TABLES_OF, CodeList
 from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from parcelhouse.storage.table import Table
 from parcelhouse.workspace import materialize, new_folder
@@ -34,11 +35,23 @@ LINKS = {
     "sender_package": ("tbl_consumer_sender_info.pkg_id", "tbl_express_package.id"),
 }
 
+# The columns whose values the detail jobs look up in a code list.
+CODED_COLUMNS = {
+    "tbl_express_bill.order_channel_id": CodeList.ORDER_CHANNEL,
+    "tbl_express_bill.order_terminal_type": CodeList.ORDER_TERMINAL,
+    "tbl_waybill.order_channel_id": CodeList.ORDER_CHANNEL,
+    "tbl_customer.type": CodeList.CUSTOMER_TYPE,
+    "tbl_transport_tool.type": CodeList.VEHICLE_TYPE,
+    "tbl_transport_tool.state": CodeList.VEHICLE_STATE,
+}
+
 
 def reconcile(snapshot_ids: DataFrame, messages: DataFrame) -> DataFrame:
     """Per registered table, and for ``ALL``: its rows in the snapshot, and what the feeds add and remove."""
     row = ["table_name", "id"]
-    changes = feeds.accepted(feeds.parse_messages(messages, list(TABLES_OF), fields=[])).select(*row, "op", "change_order")
+    changes = feeds.accepted(feeds.parse_messages(messages, list(TABLES_OF), fields=[])).select(
+        *row, "op", "change_order"
+    )
     fates = latest_per_key(changes, row, "change_order").selectExpr(*row, f"op = '{DELETE}' AS is_gone")
     fates = materialize(fates, "fates")
 
@@ -48,7 +61,9 @@ def reconcile(snapshot_ids: DataFrame, messages: DataFrame) -> DataFrame:
             "table_name", "1 AS before", "-int(is_gone IS FALSE) AS added", "int(is_gone IS TRUE) AS removed"
         ),
         fates.selectExpr("table_name", "0 AS before", "int(NOT is_gone) AS added", "0 AS removed"),
-        messages.sparkSession.sql(f"SELECT explode(array{TABLES}) AS table_name, 0 AS before, 0 AS added, 0 AS removed"),
+        messages.sparkSession.sql(
+            f"SELECT explode(array{TABLES}) AS table_name, 0 AS before, 0 AS added, 0 AS removed"
+        ),
     ]
     sums = {"snapshot": "before", "added": "added", "removed": "removed", "current": "before + added - removed"}
     counted = stack(parts).groupBy("table_name").agg(*[F.expr(f"sum({part}) AS {name}") for name, part in sums.items()])
@@ -131,4 +146,20 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_coverage(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Which days each fact table has rows for, and which of the days up to yesterday are missing."""
     snapshot = Snapshot(spark, data_dir)
-    return coverage({name: snapshot.table(name) for name in FACT_TABLES}, FIRST_BUSINESS_DAY, run_date - timedelta(days=1))
+    return coverage(
+        {name: snapshot.table(name) for name in FACT_TABLES}, FIRST_BUSINESS_DAY, run_date - timedelta(days=1)
+    )
+
+
+def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value of a coded column occurs, and its name. An unlisted one has no name in the details."""
+    snapshot, parts = Snapshot(spark, data_dir), []
+    for qualified, code_list in CODED_COLUMNS.items():
+        table, column = qualified.split(".")
+        used = snapshot.table(table).groupBy(F.col(column).cast("string").alias("code")).count()
+        named = with_code(used, "code", snapshot, code_list, listed="code", code_name="code_desc")
+        origin = [f"'{table}' AS table_name", f"'{column}' AS column_name"]
+        parts.append(
+            named.selectExpr(*origin, "code", "isnotnull(listed) AS is_listed", "code_name", "count AS row_count")
+        )
+    return stack(parts)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from parcelhouse.functions.duckdb_sql import valid_day
-from parcelhouse.plans.audits import FACT_TABLES, LINKS
+from parcelhouse.plans.audits import CODED_COLUMNS, FACT_TABLES, LINKS
+from parcelhouse.plans.warehouse_sql import code_list
 from parcelhouse.sources.feeds_sql import ALL_CHANGES
 from parcelhouse.sources.registry import TABLES
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES
@@ -58,3 +59,14 @@ SELECT table_name, day, coalesce(n, 0) AS row_count,
         WHEN n IS NULL THEN 'missing' ELSE 'present' END AS status
 FROM ({_FACT_DAYS}) FULL JOIN expected USING (table_name, day)
 """
+
+
+def _codes_used(table: str, column: str, number: int) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, t.{column}::VARCHAR AS code,
+        c.id IS NOT NULL AS is_listed, c.code_desc AS code_name, count(*) AS row_count
+    FROM {source(table)} t LEFT JOIN {code_list(number)} c ON c.code = t.{column}::VARCHAR GROUP BY ALL
+    """
+
+
+CODE_USAGE = " UNION ALL ".join(_codes_used(*name.split("."), codes.value) for name, codes in CODED_COLUMNS.items())

@@ -13,7 +13,7 @@ from parcelhouse.functions.text import name_sql, typed_sql
 from parcelhouse.functions.times import valid_time
 from parcelhouse.operators.changes import DELETE, UPDATE, collapse_signed
 from parcelhouse.operators.joins import join_on_keys
-from parcelhouse.operators.ordered import OrderedGroups, position, running_max
+from parcelhouse.operators.ordered import OrderedGroups, position, previous, running_max
 from parcelhouse.sources import feeds
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES, schema_of, topic_of
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES, Snapshot
@@ -36,13 +36,17 @@ def change_log(messages: DataFrame, topic: str, fields: Sequence[str] = ("udt",
     found = feeds.changes(messages, topic, fields=fields).select(*ROW, "op", "known_op", "change_order", *texts)
     found = materialize(found, f"{topic}-changes")
     log.info("%s: %d changes have an unknown operation code", topic, found.where("NOT known_op").count())
-    return OrderedGroups.of(found.drop("known_op"), ROW, ["change_order"], is_stored=True).with_columns(seq=position()).rows
+    return OrderedGroups.of(
+        found.drop("known_op"), ROW, ["change_order"], is_stored=True
+    ).with_columns(seq=position()).rows
 
 
 def typed_changes(messages: DataFrame, table: str) -> DataFrame:
     """Every change of one table as a typed row, with ``msg_id``, ``op`` and its number of ``unfit_values``."""
     schema = schema_of(table)
-    found = feeds.typed_rows(feeds.changes(messages, topic_of(table), [table], schema.names), schema, "msg_id", "op", "image")
+    found = feeds.typed_rows(
+        feeds.changes(messages, topic_of(table), [table], schema.names), schema, "msg_id", "op", "image"
+    )
     unfit = [
         f"int({name_sql(field.name)} IS NULL AND image['{field.name}'] IS NOT NULL)"
         for field in schema
@@ -154,16 +158,64 @@ def replication_lag(messages: DataFrame) -> DataFrame:
     )
 
 
+def feed_traffic(messages: DataFrame) -> DataFrame:
+    """Per topic, day of arrival and table: the changes by operation, and the messages that gave none.
+
+    Messages that do not name a registered table count under a null ``table_name``.
+    """
+    is_change = "reason IS NULL"
+    return (
+        feeds.parse_messages(messages, fields=[])
+        .groupBy(
+            "topic",
+            F.col("arrived_at").cast("date").alias("arrival_day"),
+            F.expr("IF(reason = 'unknown_table', NULL, table_name) AS table_name"),
+        )
+        .agg(
+            *[F.expr(f"count_if({is_change} AND op = '{op}') AS {op}_count") for op in feeds.OP_CODES],
+            F.expr(f"count_if({is_change} AND NOT known_op) AS unknown_op_count"),
+            F.count("reason").alias("rejected_count"),
+        )
+    )
+
+
+def chain_breaks(messages: DataFrame) -> DataFrame:
+    """The freight changes that do not start from what the change before them left, so a message may be missing.
+
+    A change names the ``udt`` that it found in its ``before`` image, which should be the one its predecessor wrote.
+    Redeliveries count once.
+    """
+    found = feeds.changes(messages, FREIGHT, fields=["udt"]).select(
+        *ROW,
+        "op",
+        _digest(),
+        "change_order",
+        F.get_json_object("value", "$.before.udt").alias("found_udt"),
+        F.when(F.col("op") != DELETE, F.col("image.udt")).alias("left_udt"),
+    )
+    alike = found.groupBy(*ROW, "op", "digest", "found_udt", "left_udt", "change_order.op_ts", "change_order.pos")
+    return (
+        OrderedGroups.of(alike.agg(F.min("change_order.msg_id").alias("msg_id")), ROW, ["op_ts", "pos", "msg_id"])
+        .with_columns(before=previous(F.struct("msg_id", "left_udt")))
+        .rows.where("before IS NOT NULL AND found_udt IS NOT NULL AND NOT found_udt <=> before.left_udt")
+        .selectExpr("msg_id", *ROW, "op", "found_udt", "before.msg_id AS previous_msg_id", "before.left_udt")
+    )
+
+
 def freight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight feed as an ordered change log with clean table names and operations."""
     found = change_log(Snapshot(spark, data_dir).messages(), FREIGHT)
-    return found.select("change_order.msg_id", *ROW, "op", "change_order.op_ts", "change_order.pos", "udt", "remark", "seq")
+    return found.select(
+        "change_order.msg_id", *ROW, "op", "change_order.op_ts", "change_order.pos", "udt", "remark", "seq"
+    )
 
 
 def crm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM feed as an ordered change log, with one change for each row of a multi-row message."""
     found = change_log(Snapshot(spark, data_dir).messages(), CRM)
-    return found.select("change_order.msg_id", "change_order.row_no", *ROW, "op", "change_order.es", "udt", "remark", "seq")
+    return found.select(
+        "change_order.msg_id", "change_order.row_no", *ROW, "op", "change_order.es", "udt", "remark", "seq"
+    )
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +250,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def replication_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, how often repeated and how often out of order the freight changes arrive."""
     return replication_lag(Snapshot(spark, data_dir).messages())
+
+
+def feed_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed brought per day and table: inserts, updates, deletes, unknown operations and rejects."""
+    return feed_traffic(Snapshot(spark, data_dir).messages())
+
+
+def lost_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in the freight feed where a row's changes do not join up, and the mirror may need repair."""
+    return chain_breaks(Snapshot(spark, data_dir).messages())

@@ -120,3 +120,31 @@ SELECT table_name, arrival_day, count(*) AS change_count, count(*) FILTER (redel
     max(lag_seconds) AS max_lag_seconds
 FROM arrivals GROUP BY ALL
 """
+
+_KNOWN_OPS = "('I', 'INSERT', 'U', 'UPDATE', 'D', 'DELETE')"
+
+FEED_TRAFFIC_REPORT = f"""
+WITH outcomes AS (
+    SELECT msg_id, table_name, op, {field("op_type", of="doc")} AS code FROM {CHANGES_OF[FREIGHT]}
+    UNION ALL SELECT msg_id, table_name, op, {field("type", of="doc")} FROM {CHANGES_OF[CRM]}
+    UNION ALL
+    SELECT msg_id, CASE WHEN reason IN ('no_image', 'no_id') THEN table_name END, NULL, NULL
+    FROM ({REJECTED_MESSAGES})
+    LEFT JOIN (
+        SELECT msg_id, table_name FROM {FREIGHT_MESSAGES} UNION ALL SELECT msg_id, table_name FROM {CRM_MESSAGES}
+    ) USING (msg_id)
+)
+SELECT topic, arrived_at::DATE AS arrival_day, table_name, count(*) FILTER (op = 'insert') AS insert_count,
+    count(*) FILTER (op = 'update') AS update_count, count(*) FILTER (op = 'delete') AS delete_count,
+    count(op) FILTER (code IS NULL OR code NOT IN {_KNOWN_OPS}) AS unknown_op_count,
+    count(*) FILTER (op IS NULL) AS rejected_count
+FROM cdc_messages JOIN outcomes USING (msg_id) GROUP BY ALL
+"""
+
+LOST_CHANGE_REPORT = f"""
+SELECT msg_id, table_name, id, op, {field("before.udt", of="doc")} AS found_udt, lag(msg_id) OVER w AS previous_msg_id,
+    lag(CASE WHEN op <> 'delete' THEN {field("udt")} END) OVER w AS left_udt
+FROM {_DELIVERED_ONCE}
+WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
+QUALIFY previous_msg_id IS NOT NULL AND found_udt IS NOT NULL AND found_udt IS DISTINCT FROM left_udt
+"""

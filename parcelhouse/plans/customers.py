@@ -23,7 +23,9 @@ from parcelhouse.workspace import materialize
 def dated_sendings(sources: Sources) -> DataFrame:
     """The customer ``id``, ``day`` and ``amount`` of every sender row whose package has a valid time."""
     sendings = with_package(sources.table("tbl_consumer_sender_info"), sources)
-    return sendings.where("ciid IS NOT NULL AND sent_at IS NOT NULL").selectExpr("ciid AS id", "date(sent_at) AS day", "amount")
+    return sendings.where("ciid IS NOT NULL AND sent_at IS NOT NULL").selectExpr(
+        "ciid AS id", "date(sent_at) AS day", "amount"
+    )
 
 
 def with_idle_days(sources: Sources, run_date: date) -> DataFrame:
@@ -49,7 +51,11 @@ def past_summaries(sources: Sources, first: date, last: date) -> DataFrame:
     mornings = (
         events.where(f"day < {end}")
         .groupBy("id", F.expr(f"greatest(day + 1, {start}) AS since"))
-        .agg(*[F.max(day).alias(day) for day in ("registered", "sent")], F.count("sent").alias("sendings"), F.sum("amount").alias("amount"))
+        .agg(
+            *[F.max(day).alias(day) for day in ("registered", "sent")],
+            F.count("sent").alias("sendings"),
+            F.sum("amount").alias("amount"),
+        )
     )
     # A customer has at most one row for each run date.
     so_far = Window.partitionBy("id").orderBy("since")
@@ -102,7 +108,9 @@ def account_links(sources: Sources) -> DataFrame:
     return star(mobiles, Skewed(mobiles, "shared")).union(star(homes, Skewed(mapped, "shared")))
 
 
-def customer_summary_backfill(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, days: int = 30) -> DataFrame:
+def customer_summary_backfill(
+    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, days: int = 30
+) -> DataFrame:
     """Store and return the customer summaries of the last ``days`` run dates, each as of its own morning."""
     return backfill_summaries(Warehouse.fresh(spark, data_dir), run_date - timedelta(days=days - 1), run_date).read()
 

@@ -23,8 +23,8 @@ _SLASHED = r"""CASE WHEN regexp_full_match(raw, '(19|20)\d\d/\d\d?/\d\d? \d\d?:\
 _EXPORT_LINES = rf"""(
 WITH split AS (
     SELECT *, split_part(file_path, '/', 2) AS table_name,
-        string_split(rtrim(CASE line_no WHEN 1 THEN translate(line_text, chr(65279) || '"', '') ELSE line_text END, ','), ',')
-            AS pieces,
+        CASE line_no WHEN 1 THEN translate(line_text, chr(65279) || '"', '') ELSE line_text END AS plain,
+        string_split(rtrim(plain, ','), ',') AS pieces,
         [{trimmed("piece")} FOR piece IN pieces] AS fields
     FROM file_lines WHERE regexp_full_match(file_path, 'export/[^/]+/[^/]*\.csv')
 ),
@@ -33,7 +33,7 @@ cells AS (
         len(l.fields) > len(h.fields) AS is_long, column_name, kind,
         l.fields[list_position(h.fields, column_name)] AS raw
     FROM split l
-    JOIN split h ON h.file_path = l.file_path AND h.line_no = 1 AND {trimmed("h.line_text")} <> ''
+    JOIN split h ON h.file_path = l.file_path AND h.line_no = 1
     JOIN (VALUES {_DECLARED}) d(table_name, column_name, kind) ON d.table_name = l.table_name
     WHERE l.line_no <> 1
 ),

@@ -27,7 +27,9 @@ COUNTED_FIELDS = ("delivery_customer_name", "receive_customer_name", "pkg_number
 SEARCHED_FIELDS = ("delivery_customer_name", "delivery_addr", "receive_customer_name", "receive_addr", "remark")
 
 
-def query_by_example(spark: SparkSession, data_dir: str, examples: Sequence[Mapping[str, Any]] = BILL_EXAMPLES) -> DataFrame:
+def query_by_example(
+    spark: SparkSession, data_dir: str, examples: Sequence[Mapping[str, Any]] = BILL_EXAMPLES
+) -> DataFrame:
     """The bills that equal each example in all of its set fields."""
     shown = "example_no id express_number order_channel_id order_terminal_type is_collect_package_timeout type remark"
     return find_by_examples(Snapshot(spark, data_dir).table("tbl_express_bill"), examples).select(*shown.split())
@@ -38,7 +40,9 @@ def waybill_terms_count(spark: SparkSession, data_dir: str, fields: Sequence[str
     return top_terms(Snapshot(spark, data_dir).table("tbl_waybill"), fields)
 
 
-def waybill_ranked_search(spark: SparkSession, data_dir: str, text: str = "Velora Plaza 门卫 call first", size: int = 20) -> DataFrame:
+def waybill_ranked_search(
+    spark: SparkSession, data_dir: str, text: str = "Velora Plaza 门卫 call first", size: int = 20
+) -> DataFrame:
     """The waybills whose names, addresses and remarks best match a free text, with the hits highlighted."""
     return ranked_search(Snapshot(spark, data_dir).table("tbl_waybill"), SEARCHED_FIELDS, text, size)
 

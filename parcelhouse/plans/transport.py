@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.times import seconds_between, time_text, valid_day
 from parcelhouse.operators.distribution import spread_by_dimension
 from parcelhouse.operators.graphs import shortest_paths
-from parcelhouse.operators.ordered import OrderedGroups, following, in_global_order, position, running_sum
 from parcelhouse.operators.joins import join_on_keys
+from parcelhouse.operators.ordered import OrderedGroups, following, in_global_order, position, running_sum
 from parcelhouse.plans.dates import legs_with_times
 from parcelhouse.plans.lookups import with_route_name
 from parcelhouse.sources.snapshot import Snapshot
@@ -135,7 +135,9 @@ def shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and tail of transit times, per start warehouse and for the whole network."""
-    legs = legs_with_times(_records(spark, data_dir)).select("sw_id", seconds_between("started", "arrived").alias("seconds"))
+    legs = legs_with_times(_records(spark, data_dir)).select(
+        "sw_id", seconds_between("started", "arrived").alias("seconds")
+    )
     return (
         legs.where("seconds >= 0")
         .rollup("sw_id")
@@ -144,7 +146,14 @@ def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("leg_count"),
             F.percentile_approx("seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found"),
         )
-        .selectExpr("scope", "sw_id", "leg_count", "found[0] AS p50_seconds", "found[1] AS p90_seconds", "found[2] AS p99_seconds")
+        .selectExpr(
+            "scope",
+            "sw_id",
+            "leg_count",
+            "found[0] AS p50_seconds",
+            "found[1] AS p90_seconds",
+            "found[2] AS p99_seconds",
+        )
     )
 
 

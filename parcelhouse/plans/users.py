@@ -12,7 +12,7 @@ from parcelhouse.storage.layouts import HashBuckets, PartitionedTable, Ranges
 from parcelhouse.storage.table import Table
 from parcelhouse.workspace import new_folder
 
-# The gender codes of the target table, which expects them this way round, and its word for any other value.
+# The gender codes of the target table, which really are paired like this, and its word for any other value.
 GENDER_CODES = {"男": "F", "女": "M"}
 UNKNOWN_GENDER = "未知"
 

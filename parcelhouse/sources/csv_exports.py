@@ -30,7 +30,7 @@ def headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     """For each file of one of ``tables`` that has a header: its ``table_name`` and column ``names``."""
     unquoted = _fields_sql(r"""translate(line_text, '\ufeff"', '')""")
     return (
-        lines.where(f"line_no = 1 AND NOT {is_blank_sql('line_text')}")
+        lines.where("line_no = 1")
         .selectExpr(
             "file_path",
             f"{_TABLE_OF_FILE} AS table_name",

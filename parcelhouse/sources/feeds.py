@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from parcelhouse.functions.json_text import TEXT_FIELDS, with_json_object
-from parcelhouse.functions.text import is_blank_sql, list_sql, name_sql, text_sql, typed_sql
+from parcelhouse.functions.text import is_blank_sql, list_sql, name_sql, typed_sql
 from parcelhouse.operators.changes import DELETE, INSERT, UPDATE
 from parcelhouse.operators.joins import stack
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, schema_of, topic_of
@@ -95,7 +95,9 @@ def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     image = f"IF(envelope IS NULL, NULL, coalesce(envelope.after, from_json({either}, '{image_type}')))"
     return (
         with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", "value", envelope)
-        .selectExpr("*", f"inline(array(struct({freight_table_sql('envelope.table')}, {image}))) AS (table_name, image)")
+        .selectExpr(
+            "*", f"inline(array(struct({freight_table_sql('envelope.table')}, {image}))) AS (table_name, image)"
+        )
         .selectExpr("*", f"{_id_sql('image')} AS id")
         .selectExpr(
             *messages.columns,

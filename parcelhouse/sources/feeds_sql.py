@@ -14,7 +14,8 @@ def field(name: str, data_type: str = "string", of: str = "image") -> str:
 
 
 def _op(code: str) -> str:
-    return f"CASE WHEN {code} IN ('U', 'UPDATE') THEN 'update' WHEN {code} IN ('D', 'DELETE') THEN 'delete' ELSE 'insert' END"
+    return f"""CASE WHEN {code} IN ('U', 'UPDATE') THEN 'update'
+        WHEN {code} IN ('D', 'DELETE') THEN 'delete' ELSE 'insert' END"""
 
 
 def _numbered(images: str, topic: str, order: str) -> str:

@@ -30,10 +30,14 @@ def archived_orders(file_lines: DataFrame) -> DataFrame:
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``line_text`` of the ``*.json`` files in a folder."""
-    return spark.read.text(folder, pathGlobFilter="*.json").select(short_file_path(2), F.col("value").alias("line_text"))
+    return spark.read.text(folder, pathGlobFilter="*.json").select(
+        short_file_path(2), F.col("value").alias("line_text")
+    )
 
 
-def watch_order_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000, names: str = "*.json") -> DataFrame:
+def watch_order_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000, names: str = "*.json"
+) -> DataFrame:
     """``file_path`` and ``line_text`` of the files in a folder, as a stream that follows new ones."""
     stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, pathGlobFilter=names)
     return stream.select(short_file_path(2), F.col("value").alias("line_text"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from parcelhouse.functions.times import valid_day
 from parcelhouse.operators.joins import stack
 from parcelhouse.sources.registry import schema_of
+from parcelhouse.sources.streams import replay
 
 # The morning on which the snapshot was taken, and so the run date wherever none is given.
 SNAPSHOT_DATE = date(2024, 3, 15)
@@ -61,6 +62,10 @@ class Snapshot:
             self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._opened[name]
 
+    def stream(self, name: str) -> DataFrame:
+        """One dataset replayed as a stream of several batches."""
+        return replay(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """All rows of a source table. Raises if a declared column is missing or has another type."""
         if name not in DATASET_OF:
@@ -85,6 +90,10 @@ class Snapshot:
         """The archived queue messages: ``msg_id``, ``topic``, ``arrived_at`` and ``value``."""
         return self.dataset("cdc_messages")
 
+    def message_stream(self) -> DataFrame:
+        """The archived queue messages as a stream."""
+        return self.stream("cdc_messages")
+
     def file_lines(self) -> DataFrame:
         """The archived lines of landed files: ``file_path``, ``line_no`` and ``line_text``."""
         return self.dataset("file_lines")

@@ -1,12 +1,15 @@
-"""Streams of queue messages: from Kafka, from a folder of archived messages, or by replaying a table."""
+"""Streams of queue messages and texts: from Kafka, from a folder, or by replaying an archive."""
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from parcelhouse.sizing import input_bytes
 from parcelhouse.sources.order_files import watch_order_lines
 from parcelhouse.storage.files import Folder
 from parcelhouse.workspace import new_folder
@@ -15,6 +18,7 @@ MESSAGE_SCHEMA = "msg_id bigint, topic string, arrived_at timestamp_ntz, value s
 
 REPLAY_BATCHES = 3
 
+_SMALLEST_PIECE_BYTES = 256 << 10
 _PARTITION_BITS = 12
 
 
@@ -28,7 +32,9 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def watch_kafka(spark: SparkSession, servers: str, topics: Sequence[str], messages_per_batch: int = 10_000_000) -> DataFrame:
+def watch_kafka(
+    spark: SparkSession, servers: str, topics: Sequence[str], messages_per_batch: int = 10_000_000
+) -> DataFrame:
     """The messages of Kafka topics, from the earliest on. Needs Spark's Kafka package on the class path."""
     options = {
         "kafka.bootstrap.servers": servers,
@@ -44,43 +50,52 @@ def watch_messages(spark: SparkSession, folder: str, files_per_batch: int = 1000
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def watch_texts(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of the text files in a folder as the column ``text``, following new files."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).toDF("text")
+def watch_texts(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
+    """Lines as the column ``text``: those of the files that land in a folder, or those from ``socket://host:port``."""
+    address = urlsplit(source)
+    if address.scheme == "socket":
+        return spark.readStream.load(format="socket", host=address.hostname, port=address.port).toDF("text")
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source).toDF("text")
 
 
-def _landing(rows: DataFrame, order: Sequence[str], batches: int) -> tuple[DataFrame, int]:
-    """Cut rows into consecutive files for at least ``batches`` batches, and say how many files make one.
-
-    A file is no larger than a split of the input and a batch a few files per core, so that a larger table
-    gives more batches and not larger ones.
-    """
-    splits = max(1, rows.rdd.getNumPartitions())
-    files_per_batch = min(splits, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(max(splits, batches * files_per_batch), *order), files_per_batch
+def _in_pieces(rows: DataFrame) -> DataFrameWriter:
+    """A writer that cuts rows into enough files to keep the cores busy in each of several batches."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_batch = max(1, min(cores, input_bytes(rows) // (REPLAY_BATCHES * _SMALLEST_PIECE_BYTES)))
+    return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (REPLAY_BATCHES * per_batch)))
 
 
-def _land_in_name_order(spark: SparkSession, folder: str, files: Sequence[str]) -> None:
+def _date_by_name(folder: Folder, files: Sequence[str]) -> None:
     """A file stream goes by modification time, but tasks finish their files in any order."""
-    landed, now = Folder(spark, folder), int(time.time())
+    now = int(time.time())
     for age, path in enumerate(sorted(files, reverse=True)):
-        landed.set_modified(path.rsplit("/", 1)[1], (now - age) * 1000)
+        folder.set_modified(path.rsplit("/", 1)[1], (now - age) * 1000)
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of ``rows``, unchanged, as a stream that delivers them in ``order`` over several batches."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    files, files_per_batch = _landing(rows, order, batches)
-    files.write.parquet(folder)
-    _land_in_name_order(spark, folder, spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _files_per_batch(spark: SparkSession, files: int) -> int:
+    """Several batches, but no more than a few files per core in each, so a larger archive gives more batches."""
+    return max(1, min(math.ceil(files / REPLAY_BATCHES), 4 * spark.sparkContext.defaultParallelism))
 
 
-def replay_order_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet archive, unchanged, as a stream of several batches.
+
+    An archive with too few files for that is first copied in pieces.
+    """
+    archive = spark.read.parquet(path)
+    files = archive.inputFiles()
+    if len(files) < REPLAY_BATCHES:
+        path = new_folder(spark, "replay")
+        _in_pieces(archive).parquet(path)
+        files = spark.read.schema(archive.schema).parquet(path).inputFiles()
+        _date_by_name(Folder(spark, path), files)
+    reader = spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", _files_per_batch(spark, len(files)))
+    return reader.parquet(path)
+
+
+def replay_order_files(lines: DataFrame) -> DataFrame:
     """Archived order lines, restored to a folder of text files and watched like the live one."""
     spark = lines.sparkSession
     folder = new_folder(spark, "replay")
-    files, files_per_batch = _landing(lines, ["file_path", "line_no"], batches)
-    files.select("line_text").write.text(folder)
-    return watch_order_lines(spark, folder, files_per_batch, "*.txt")
+    _in_pieces(lines.select("line_text")).text(folder)
+    return watch_order_lines(spark, folder, _files_per_batch(spark, len(spark.read.text(folder).inputFiles())), "*.txt")

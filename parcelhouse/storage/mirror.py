@@ -67,7 +67,9 @@ class Mirror:
     def load(self, name: str, rows: DataFrame) -> int:
         """Upsert rows that come from outside the feed, and so yield to every change of it."""
         table = self.stored[name].create(self.columns_of(name))
-        return table.upsert(rows.selectExpr("*", f"NULL AS {CHANGE_ORDER.name}", f"NULL AS {CHANGE_OP.name}"), {_SEEDED: True})
+        return table.upsert(
+            rows.selectExpr("*", f"NULL AS {CHANGE_ORDER.name}", f"NULL AS {CHANGE_OP.name}"), {_SEEDED: True}
+        )
 
     def seed(self, sources: Sources, tables: Sequence[str] | None = None) -> None:
         """Start tables (all by default) from a snapshot, unless they have been loaded before."""
@@ -102,7 +104,9 @@ class Mirror:
     def table(self, name: str) -> DataFrame:
         """The current rows of a source table with its declared columns; one that the source has dropped is null."""
         rows = self.stored[name].read()
-        return rows.selectExpr(*_or_null(rows, {field.name: field.dataType.simpleString() for field in schema_of(name)}))
+        return rows.selectExpr(
+            *_or_null(rows, {field.name: field.dataType.simpleString() for field in schema_of(name)})
+        )
 
     def overview(self, columns: Mapping[str, str]) -> DataFrame:
         """``table_name``, ``id`` and ``msg_id`` of all stored rows, with ``columns`` (name: type) where they exist."""

@@ -8,30 +8,23 @@ writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import EXISTS, EXISTS_SINCE, exists_after_sql, net_changes
-from parcelhouse.operators.joins import having_keys, join_on_keys, lacking_keys, stack
+from parcelhouse.operators.joins import having_keys, join_on_keys
 from parcelhouse.storage.files import Folder
-from parcelhouse.storage.versions import Segment, Version, VersionLog
+from parcelhouse.storage.segments import RESERVED_NAMES, SegmentFiles, first_to_merge
+from parcelhouse.storage.versions import Version, VersionLog
 
 Notes = Mapping[str, Any] | None
 
-MOST_SEGMENTS = 16
-# Rows are left alone by a read or a compaction while they outnumber the newer ones this many times.
-SIZE_RATIO = 4
-
-_SEGMENT = "_segment"
-
 
 class Table:
     """The table stored at ``path``. The other arguments say how to create it if it is missing.
@@ -81,7 +74,7 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later writes do not change the frame."""
         version = self.version() if number is None else self._log.load(number)
-        entries = self._newest_entries(version, version.segments)
+        entries = self._files(version).newest_entries(version.segments)
         return entries.where(EXISTS).selectExpr(*map(name_sql, version.schema.names))
 
     def create(self, schema: StructType) -> Table:
@@ -98,13 +91,13 @@ class Table:
     def add_column(self, name: str, data_type: DataType, default: Any = None, notes: Notes = None) -> None:
         """Add a column without rewriting rows. Stored rows, and later ones that lack it, show ``default``."""
         version = self.version()
-        if name.lower() in map(str.lower, [*version.schema.names, EXISTS, EXISTS_SINCE, _SEGMENT]):
+        if name.lower() in map(str.lower, [*version.schema.names, *RESERVED_NAMES]):
             raise ValueError(f"{self.path} already has a column {name}")
         schema = StructType([*version.schema, StructField(name, data_type)])
         defaults = {**version.defaults, name: None if default is None else str(default)}
         altered = replace(version, schema=schema, defaults=defaults)
         if default is not None:
-            self.spark.sql(f"SELECT {_default_sql(altered, schema[name])}").collect()
+            self.spark.sql(f"SELECT {self._files(altered).default_sql(schema[name])}").collect()
         self._publish(altered, notes)
 
     def drop_column(self, name: str, notes: Notes = None) -> None:
@@ -128,9 +121,9 @@ class Table:
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose keys are free. Returns the others, which leave the stored rows as they are."""
         version = self.create(rows.schema).version()
-        stored = self.read()
-        self._add(version, lacking_keys(rows, stored, version.keys), overrides=False, check_unique=True)
-        return having_keys(rows, stored, version.keys)
+        files, stored = self._files(version), self.read()
+        self._add(version, files.match_keys(rows, stored, "left_anti"), overrides=False, check_unique=True)
+        return files.match_keys(rows, stored, "left_semi")
 
     def upsert(self, rows: DataFrame, notes: Notes = None, check_unique: bool = True) -> int:
         """Store rows under their keys, replacing any row there. Returns their number.
@@ -154,7 +147,7 @@ class Table:
         version = self.version()
         on = on or version.keys
         columns = [column for column in rows.columns if column not in (*on, given)]
-        _check_known(version, columns)
+        self._files(version).check_known(columns)
         patches = rows.select(*on, F.struct(*columns, *([given] if given else [])).alias("_new"))
 
         def updated(column: str) -> str:
@@ -172,7 +165,14 @@ class Table:
         markers = [name_sql(name) if name in kept else f"NULL AS {name_sql(name)}" for name in hit.columns]
         return self._add(version, hit.selectExpr(*markers, f"false AS {EXISTS}"))
 
-    def apply(self, changes: DataFrame, op: str = "op", order: str | None = None, notes: Notes = None, check_unique: bool = True) -> int:
+    def apply(
+        self,
+        changes: DataFrame,
+        op: str = "op",
+        order: str | None = None,
+        notes: Notes = None,
+        check_unique: bool = True,
+    ) -> int:
         """Apply inserts, updates and deletes all at once. Returns the number of keys they name.
 
         An insert stores its row whether or not the key is taken, an update replaces only a row that exists,
@@ -196,14 +196,15 @@ class Table:
         """Rewrite the table as one segment, after which a read is a plain scan."""
         version = self.version()
         if len(version.segments) > 1:
-            self._log.publish(self._merged_from(version, 0))
+            self._log.publish(replace(version, segments=self._files(version).merged_from(0)))
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current version. All others may be cleared once no reader needs them."""
-        return [self._folder_of(segment.name) for segment in self.version().segments]
+        version = self.version()
+        return [self._files(version).path_of(segment.name) for segment in version.segments]
 
-    def _folder_of(self, segment: str) -> str:
-        return f"{self.path}/data/{_SEGMENT}={segment}"
+    def _files(self, version: Version) -> SegmentFiles:
+        return SegmentFiles(self.spark, f"{self.path}/data", version)
 
     def _version_for(self, schema: StructType) -> Version:
         """The current version, or the unpublished first version of a table with this schema."""
@@ -231,142 +232,14 @@ class Table:
     ) -> int:
         if overrides and not version.keys:
             raise ValueError(f"{self.path} has no keys")
-        segment = self._write(version, _as_entries(version, rows), overrides and bool(version.segments))
+        files = self._files(version)
+        segment = files.write(rows, overrides and bool(version.segments))
         if check_unique and version.keys and segment.rows > 1:
-            self._check_unique(version, segment)
+            files.check_unique(segment)
         if segment.rows:
             version = replace(version, segments=[*version.segments, segment])
-        if len(version.segments) > MOST_SEGMENTS:
-            version = self._merged_from(version, _first_to_merge(version.segments))
+        start = first_to_merge(version.segments)
+        if start is not None:
+            version = replace(version, segments=self._files(version).merged_from(start))
         self._publish(version, notes)
         return segment.rows
-
-    def _write(self, version: Version, entries: DataFrame, overrides: bool) -> Segment:
-        name = f"{version.number + 1:012d}-{uuid.uuid4().hex[:12]}"
-        if version.sort_by:
-            entries = entries.sortWithinPartitions(*version.partition_by, *version.sort_by)
-        keyless = [f"{name_sql(field.name)} IS NULL" for field in version.schema if not field.nullable]
-        seen = Observation()
-        counts = F.expr("count(1) AS rows"), F.expr(f"count_if({' OR '.join(keyless) or 'false'}) AS keyless")
-        entries.observe(seen, *counts).write.partitionBy(*version.partition_by).parquet(self._folder_of(name))
-        counted = seen.get
-        if counted["keyless"]:
-            raise ValueError(f"{counted['keyless']} rows for {self.path} have a null key")
-        return Segment(name, counted["rows"], version.schema.names, overrides)
-
-    def _check_unique(self, version: Version, segment: Segment) -> None:
-        copies = self._scan(version, [segment]).groupBy(*version.keys).agg(F.count("*").alias("_copies"))
-        repeated = copies.where("_copies > 1").drop("_copies").first()
-        if repeated is not None:
-            raise ValueError(f"the key {repeated.asDict()} is given more than once for {self.path}")
-
-    def _merged_from(self, version: Version, start: int) -> Version:
-        """Merge the segments from ``start`` on. An ordered table keeps its delete markers, to outvote late changes."""
-        kept, merged = version.segments[:start], version.segments[start:]
-        entries = self._newest_entries(version, merged).drop(_SEGMENT)
-        if not kept and not version.order_by:
-            entries = entries.where(EXISTS)
-        segment = self._write(version, entries, bool(kept) and any(part.overrides for part in merged))
-        return replace(version, segments=[*kept, segment] if segment.rows else kept)
-
-    def _scan(self, version: Version, segments: Sequence[Segment]) -> DataFrame:
-        """All entries of some segments, with defaults for the columns added since they were written."""
-        fields = [*_entry_fields(version), StructField(_SEGMENT, StringType())]
-        if not segments:
-            return self.spark.range(0).selectExpr(*[_default_sql(version, field) for field in fields])
-        parts = []
-        for columns, alike in groupby(segments, key=lambda segment: segment.columns):
-            added = set(version.schema.names) - set(columns)
-            written = StructType([field for field in fields if field.name not in added])
-            reader = self.spark.read.schema(written).option("basePath", f"{self.path}/data")
-            part = reader.parquet(*[self._folder_of(segment.name) for segment in alike])
-            filled = [_default_sql(version, field) for field in fields if field.name in added]
-            parts.append(part.selectExpr("*", *filled) if filled else part)
-        return stack(parts)
-
-    def _newest_entries(self, version: Version, segments: Sequence[Segment]) -> DataFrame:
-        """One entry per key. Where few keys were overridden, only those go through the shuffle."""
-        newer = [segment for segment in segments if segment.overrides]
-        older = [segment for segment in segments if not segment.overrides]
-        if not newer:
-            return self._scan(version, segments)
-        if _rows_in(older) <= SIZE_RATIO * _rows_in(newer):
-            return _resolve(version, self._scan(version, segments))
-        settled, changed = self._scan(version, older), self._scan(version, newer)
-        changed_keys = changed.select(*version.keys)
-
-        def settled_rows(how: str) -> DataFrame:
-            if any(version.schema[key].nullable for key in version.keys):
-                return join_on_keys(settled, changed_keys, version.keys, how)
-            return settled.join(changed_keys, version.keys, how)
-
-        contested = settled_rows("left_semi").unionByName(changed)
-        return settled_rows("left_anti").unionByName(_resolve(version, contested))
-
-
-def _rows_in(segments: Sequence[Segment]) -> int:
-    return sum(segment.rows for segment in segments)
-
-
-def _first_to_merge(segments: Sequence[Segment]) -> int:
-    """Spare the old segments that dwarf everything after them, so that a row is rewritten only rarely."""
-    for place, segment in enumerate(segments[:-2]):
-        if segment.rows <= SIZE_RATIO * _rows_in(segments[place + 1 :]):
-            return place
-    return len(segments) - 2
-
-
-def _entry_fields(version: Version) -> list[StructField]:
-    since = [StructField(EXISTS_SINCE, version.schema[version.order_by].dataType)] if version.order_by else []
-    return [*version.schema, StructField(EXISTS, BooleanType()), *since]
-
-
-def _default_sql(version: Version, field: StructField) -> str:
-    default = version.defaults.get(field.name)
-    value = "NULL" if default is None else text_sql(default)
-    return f"CAST({value} AS {field.dataType.simpleString()}) AS {name_sql(field.name)}"
-
-
-def _check_known(version: Version, columns: Sequence[str]) -> None:
-    unknown = set(columns) - {field.name for field in _entry_fields(version)}
-    if unknown:
-        raise ValueError(f"the table has no columns {sorted(unknown)}")
-
-
-def _as_entries(version: Version, rows: DataFrame) -> DataFrame:
-    """Give rows the stored columns. Only a column that was added later may be left out."""
-    given = {field.name: field.dataType.simpleString() for field in rows.schema}
-    _check_known(version, list(given))
-    implied = {EXISTS: "true", EXISTS_SINCE: name_sql(version.order_by or "")}
-
-    def stored(field: StructField) -> str:
-        found, wanted = given.get(field.name), field.dataType.simpleString()
-        if found == wanted:
-            return name_sql(field.name)
-        if field.name in implied or found == "void":
-            return f"CAST({implied.get(field.name, 'NULL')} AS {wanted}) AS {name_sql(field.name)}"
-        if found is None and field.name in version.defaults:
-            return _default_sql(version, field)
-        raise ValueError(f"the column {field.name} must be {wanted}, but is {found or 'missing'}")
-
-    return rows.selectExpr(*map(stored, _entry_fields(version)))
-
-
-def _resolve(version: Version, entries: DataFrame) -> DataFrame:
-    """Keep the newest entry of each key, with the verdict of its newest insert or delete.
-
-    A key has at most one entry in each of at most ``MOST_SEGMENTS`` segments, so no window is large.
-    """
-    rank = [name_sql(version.order_by), _SEGMENT] if version.order_by else [_SEGMENT]
-    verdict = [EXISTS_SINCE, _SEGMENT, EXISTS] if version.order_by else [_SEGMENT, EXISTS]
-    window = f"PARTITION BY {', '.join(map(name_sql, version.keys))} ORDER BY {' DESC, '.join(rank)} DESC"
-    decisive = f"max(IF({EXISTS} IS NULL, NULL, struct({', '.join(verdict)})))"
-    return (
-        entries.selectExpr(
-            "*",
-            f"row_number() OVER ({window}) AS _rank",
-            f"{decisive} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _verdict",
-        )
-        .where("_rank = 1")
-        .selectExpr(*map(name_sql, version.schema.names), "_verdict.*")
-    )

@@ -18,11 +18,12 @@ from parcelhouse.storage.files import Folder
 class Segment:
     """One Parquet folder, written once, with at most one entry per key.
 
-    A segment that ``overrides`` may repeat keys of earlier segments; any other is known not to.
+    A segment that ``overrides`` may replace or remove rows of earlier segments; any other is known not to.
     """
 
     name: str
     rows: int
+    key_range: list[int | None]
     columns: list[str]
     overrides: bool
 

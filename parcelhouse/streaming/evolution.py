@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField
 
 from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import as_upserts
@@ -52,7 +52,14 @@ def announced_alterations(messages: DataFrame) -> DataFrame:
     return (
         feeds.schema_statements(messages)
         .select("*", clauses)
-        .select("msg_id", "place", "table_name", F.lower(action).alias("action"), column.alias("column"), F.lower(kind).alias("kind"))
+        .select(
+            "msg_id",
+            "place",
+            "table_name",
+            F.lower(action).alias("action"),
+            column.alias("column"),
+            F.lower(kind).alias("kind"),
+        )
         .where(~F.lower("column").isin(*_NOT_COLUMNS))
     )
 
@@ -61,6 +68,7 @@ class EvolvingMirror(Mirror):
     """Adds and drops columns as the CRM announces them, and adds as text any field that just appears in images.
 
     A column that is already there keeps its type, and late images do not bring back one that was dropped.
+    A renamed column shows up as a new one beside the old. Other statements change nothing.
     """
 
     def apply(self, messages: DataFrame) -> None:
@@ -79,9 +87,13 @@ class EvolvingMirror(Mirror):
                 table.add_column(field, StringType(), notes={_ORIGIN + field: "observed"})
         return as_upserts(mirrored_rows(changes, self.source_columns(name)))
 
-    def source_columns(self, name: str) -> list:
+    def source_columns(self, name: str) -> list[StructField]:
         """The columns of a table that come from its source, as they are now."""
-        return [field for field in self.stored[name].version().schema if field.name not in (CHANGE_ORDER.name, CHANGE_OP.name)]
+        return [
+            field
+            for field in self.stored[name].version().schema
+            if field.name not in (CHANGE_ORDER.name, CHANGE_OP.name)
+        ]
 
     def describe(self) -> DataFrame:
         """Each mirrored column with its type, its ``origin`` (declared, announced or observed) and how full it is."""
@@ -96,23 +108,28 @@ class EvolvingMirror(Mirror):
                 )"""
                 for field in self.source_columns(name)
             )
-            return table.read().selectExpr(f"array({columns}) AS found").selectExpr(f"'{name}' AS table_name", "inline(found)")
+            return table.read().selectExpr(f"array({columns}) AS found").selectExpr(
+                f"'{name}' AS table_name", "inline(found)"
+            )
 
         return stack(map(described, self.stored))
 
     @staticmethod
     def _alter(table: Table, alteration: Row) -> None:
-        column = alteration.column
+        stored_names = {name.lower(): name for name in table.version().schema.names}
+        column = stored_names.get(alteration.column.lower(), alteration.column)
         when = [alteration.msg_id, alteration.place]
         if when <= table.note(_ALTERED_BY + column, []):
             return
-        is_there = column.lower() in map(str.lower, table.version().schema.names)
         log.info("%s: the source announces %s %s", alteration.table_name, alteration.action, column)
-        if alteration.action == "add" and not is_there:
-            data_type = SOURCE_TYPES.get(alteration.kind, StringType())
-            table.add_column(column, data_type, notes={_ORIGIN + column: "announced", _ALTERED_BY + column: when})
-        elif alteration.action == "drop" and is_there:
-            table.drop_column(column, {_ORIGIN + column: "dropped", _ALTERED_BY + column: when})
+        is_wanted, is_there = alteration.action == "add", column.lower() in stored_names
+        notes = {_ORIGIN + column: "announced" if is_wanted else "dropped", _ALTERED_BY + column: when}
+        if is_wanted == is_there:
+            table.record(notes)
+        elif is_wanted:
+            table.add_column(column, SOURCE_TYPES.get(alteration.kind, StringType()), notes=notes)
+        else:
+            table.drop_column(column, notes)
 
 
 def source_ddl_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,9 +16,11 @@ from parcelhouse.sources import feeds
 from parcelhouse.sources.registry import FREIGHT, CodeList
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.storage.table import Table
-from parcelhouse.streaming.mirrors import archived_messages
-from parcelhouse.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP, Batch, start
-from parcelhouse.workspace import cached, new_folder
+from parcelhouse.streaming.runner import CONTINUOUSLY, Batch, run_to_end, start
+from parcelhouse.workspace import cached, measured
+
+_VERSION_BEFORE = "version_before_last_batch"
+_PAPER = ["id", "is_bill"]
 
 LIVE_BILL_COLUMNS = """
     id express_number cid cname ctype eid ename dot_name order_channel_id order_channel_name
@@ -87,13 +87,13 @@ def follow_legs(messages: DataFrame, folder: str, progress: str, every: str | No
     def track(batch: Batch) -> None:
         with cached(batch.rows) as changed:
             if batch.is_new_to(legs):
-                legs.apply(changed, notes={**batch.notes, "version before batch": legs.version().number})
-            earlier = having_keys(legs.read(legs.note("version before batch")), changed, ["id"])
-            touched = earlier.select("waybill_number").union(changed.select("waybill_number")).dropna().distinct()
-            found = positions_of(having_keys(legs.read(), touched, ["waybill_number"]))
-            verdicts = touched.join(found, "waybill_number", "left")
-            op = F.expr(f"IF(leg_count IS NULL, '{DELETE}', '{INSERT}')")
-            positions.apply(verdicts.withColumn("op", op), check_unique=False)
+                legs.apply(changed, notes={**batch.notes, _VERSION_BEFORE: legs.version().number})
+            earlier = having_keys(legs.read(legs.note(_VERSION_BEFORE)), changed, ["id"])
+            numbers = earlier.select("waybill_number").union(changed.select("waybill_number"))
+            with measured(numbers.dropna().distinct()) as touched:
+                found = positions_of(join_on_keys(legs.read(), touched, ["waybill_number"], "left_semi"))
+                op = F.expr(f"IF(leg_count IS NULL, '{DELETE}', '{INSERT}')")
+                positions.apply(touched.join(found, "waybill_number", "left").withColumn("op", op), check_unique=False)
 
     return start(changes, track, progress, every)
 
@@ -137,6 +137,16 @@ def bill_matches(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/bill_matches", ["bill_id"])
 
 
+def _earlier_inserts(inserts: DataFrame, known: DataFrame) -> DataFrame:
+    """The papers whose first insert is among ``inserts``, as it is (``new``) and as it was ``known`` (``old``)."""
+    content = "struct(change_order, number, created)"
+    rivals = inserts.selectExpr(*_PAPER, f"{content} AS new").unionByName(
+        having_keys(known, inserts, _PAPER).selectExpr(*_PAPER, f"{content} AS old"), allowMissingColumns=True
+    )
+    earliest = rivals.groupBy(*_PAPER).agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    return earliest.where("old IS NULL OR new.change_order < old.change_order")
+
+
 def follow_matches(messages: DataFrame, folder: str, progress: str, every: str | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep ``bill_matches`` current: each new bill with the waybills that follow it within 24 hours.
 
@@ -154,8 +164,7 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
         F.expr("IF(is_bill, image.express_number, image.express_bill_number) AS number"),
         clock_seconds(valid_time(F.col("image")["cdt"])).alias("created"),
     )
-    paper = ["id", "is_bill"]
-    papers = Table(spark, f"{folder}/first_inserts", paper).create(inserts.schema)
+    papers = Table(spark, f"{folder}/first_inserts", _PAPER).create(inserts.schema)
     matches = bill_matches(spark, folder)
     if not matches.exists():
         matches.create(match_waybills(papers.read()).schema)
@@ -163,13 +172,11 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
     def match(batch: Batch) -> None:
         if not batch.is_new_to(papers):
             return
-        known, content = papers.read(), "struct(change_order, number, created)"
-        earliest = batch.rows.groupBy(*paper).agg(F.expr(f"min({content}) AS new"))
-        compared = join_on_keys(earliest, known.selectExpr(*paper, f"{content} AS old"), paper, "left")
-        with cached(compared.where("old IS NULL OR new.change_order < old.change_order")) as winners:
-            fresh = winners.select(*paper, "new.*")
+        known = papers.read()
+        with cached(batch.rows) as arrived, measured(_earlier_inserts(arrived, known)) as winners:
+            fresh = winners.select(*_PAPER, "new.*")
             numbers = winners.selectExpr("explode(array_compact(array(new.number, old.number))) AS number")
-            others = join_on_keys(having_keys(known, numbers, ["number"]), fresh.select(*paper), paper, "left_anti")
+            others = having_keys(known, numbers, ["number"]).join(fresh, _PAPER, "left_anti")
             with cached(fresh.unionByName(others).drop("change_order")) as concerned:
                 matches.upsert(match_waybills(concerned), check_unique=False)
             papers.upsert(fresh, batch.notes, check_unique=False)
@@ -177,23 +184,17 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
     return start(inserts, match, progress, every)
 
 
-def _caught_up(follow: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *arguments) -> str:
-    folder = new_folder(spark, "live")
-    follow(archived_messages(spark, data_dir), *arguments, folder, f"{folder}/progress", UNTIL_CAUGHT_UP).awaitTermination()
-    return folder
-
-
 def live_bill_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live bill details after the feed has come in as a stream, enriched from the snapshot."""
-    folder = _caught_up(follow_bills, spark, data_dir, Snapshot(spark, data_dir))
-    return live_bills(spark, folder).read().select(*LIVE_BILL_COLUMNS)
+    snapshot = Snapshot(spark, data_dir)
+    return live_bills(spark, run_to_end(follow_bills, snapshot.message_stream(), snapshot)).read().drop("change_order")
 
 
 def waybill_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known position of each waybill after the feed has come in as a stream."""
-    return waybill_positions(spark, _caught_up(follow_legs, spark, data_dir)).read()
+    return waybill_positions(spark, run_to_end(follow_legs, Snapshot(spark, data_dir).message_stream())).read()
 
 
 def bill_waybill_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new bill with its waybills of the next 24 hours, after the feed has come in as a stream."""
-    return bill_matches(spark, _caught_up(follow_matches, spark, data_dir)).read()
+    return bill_matches(spark, run_to_end(follow_matches, Snapshot(spark, data_dir).message_stream())).read()

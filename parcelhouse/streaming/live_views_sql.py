@@ -14,7 +14,8 @@ def _alive(table: str) -> str:
 
 def _first_inserts(table: str) -> str:
     firsts = f"SELECT * FROM {changes_to(table)} WHERE op = 'insert' QUALIFY seq = min(seq) OVER (PARTITION BY id)"
-    return f"(SELECT *, epoch({valid_time('cdt')})::BIGINT AS created FROM (SELECT {image_columns(table)} FROM ({firsts})))"
+    rows = f"SELECT {image_columns(table)} FROM ({firsts})"
+    return f"(SELECT *, epoch({valid_time('cdt')})::BIGINT AS created FROM ({rows}))"
 
 
 LIVE_BILL_DETAIL_STREAM = f"""

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF
 from parcelhouse.sources.snapshot import Snapshot
-from parcelhouse.sources.streams import replay
 from parcelhouse.storage.analytics_store import DEFAULT_TRIGGER, AnalyticsMirror
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.search_index import DOCUMENT_NUMBERS, SearchIndexes
@@ -23,20 +22,17 @@ def follow(mirror: Mirror, messages: DataFrame, progress: str, every: str | None
     return start(messages, lambda batch: mirror.apply(batch.rows), progress, every)
 
 
-def follow_analytics(messages: DataFrame, folder: str, progress: str, every: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+def follow_analytics(
+    messages: DataFrame, folder: str, progress: str, every: str | None = DEFAULT_TRIGGER
+) -> StreamingQuery:
     """Mirror both feeds into the analytics store in ``folder``."""
     return follow(AnalyticsMirror(messages.sparkSession, folder), messages, progress, every)
 
 
-def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of a data folder as a stream, in the order of their arrival."""
-    return replay(Snapshot(spark, data_dir).messages(), ["msg_id"])
-
-
 def caught_up(mirror: Mirror, data_dir: str) -> Mirror:
     """The mirror after it has followed all the messages of a data folder."""
-    spark = mirror.spark
-    follow(mirror, archived_messages(spark, data_dir), new_folder(spark, "progress"), UNTIL_CAUGHT_UP).awaitTermination()
+    messages = Snapshot(mirror.spark, data_dir).message_stream()
+    follow(mirror, messages, new_folder(mirror.spark, "progress"), UNTIL_CAUGHT_UP).awaitTermination()
     return mirror
 
 
@@ -66,4 +62,6 @@ def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = {"cid": "bigint", "eid": "bigint", "receive_addr": "string", "udt": "string", "remark": "string"}
     numbers = dict.fromkeys(DOCUMENT_NUMBERS.values(), "string")
     documents = indexes.overview({**numbers, **shown})
-    return documents.selectExpr("table_name AS index_name", "id", f"coalesce({', '.join(numbers)}) AS doc_number", *shown)
+    return documents.selectExpr(
+        "table_name AS index_name", "id", f"coalesce({', '.join(numbers)}) AS doc_number", *shown
+    )

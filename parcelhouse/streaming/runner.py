@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.storage.table import Table
+from parcelhouse.workspace import new_folder
 
 # Values for ``every`` beside an interval such as "10 seconds".
 CONTINUOUSLY = "0 seconds"
@@ -55,3 +56,10 @@ def start(
     trigger = {"availableNow": True} if every is UNTIL_CAUGHT_UP else {"processingTime": every}
     writer = stream.writeStream.queryName(f"parcelhouse {progress}").option("checkpointLocation", progress)
     return writer.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch).start()
+
+
+def run_to_end(follow: Callable[..., StreamingQuery], stream: DataFrame, *arguments) -> str:
+    """Let a ``follow_*`` function work through all of a stream in a new work folder, and return that folder."""
+    folder = new_folder(stream.sparkSession, follow.__name__)
+    follow(stream, *arguments, folder, f"{folder}/progress", UNTIL_CAUGHT_UP).awaitTermination()
+    return folder

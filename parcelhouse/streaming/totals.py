@@ -17,11 +17,10 @@ from parcelhouse.operators.joins import join_on_keys
 from parcelhouse.sources import feeds
 from parcelhouse.sources.order_files import ORDER_COLUMNS, archived_orders, parse_orders
 from parcelhouse.sources.snapshot import Snapshot
-from parcelhouse.sources.streams import replay, replay_order_files
+from parcelhouse.sources.streams import replay_order_files
 from parcelhouse.storage.table import Table
-from parcelhouse.streaming.mirrors import archived_messages
-from parcelhouse.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP, Batch, start
-from parcelhouse.workspace import cached, new_folder
+from parcelhouse.streaming.runner import CONTINUOUSLY, Batch, run_to_end, start
+from parcelhouse.workspace import cached
 
 READABLE_MONEY = r"^-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
 
@@ -72,9 +71,13 @@ def hourly_bill_counts(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/hourly_bill_counts", ["hour_start", "order_channel_id"], null_keys=True)
 
 
-def follow_new_bills(messages: DataFrame, folder: str, progress: str, every: str | None = CONTINUOUSLY) -> StreamingQuery:
+def follow_new_bills(
+    messages: DataFrame, folder: str, progress: str, every: str | None = CONTINUOUSLY
+) -> StreamingQuery:
     """Keep ``hourly_bill_counts`` current: the distinct inserted bills per hour of creation and order channel."""
-    inserts = feeds.table_changes(messages, "tbl_express_bill", ["id", "order_channel_id", "cdt"]).where(f"op = '{INSERT}'")
+    inserts = feeds.table_changes(
+        messages, "tbl_express_bill", ["id", "order_channel_id", "cdt"]
+    ).where(f"op = '{INSERT}'")
     bills = inserts.where(valid_time("cdt").isNotNull())
     bills = bills.selectExpr("concat(left(cdt, 13), ':00:00') AS hour_start", "order_channel_id", "id")
 
@@ -82,7 +85,13 @@ def follow_new_bills(messages: DataFrame, folder: str, progress: str, every: str
         return new_bills.groupBy("hour_start", "order_channel_id").agg(F.count("*").alias("bill_count"))
 
     table = hourly_bill_counts(messages.sparkSession, folder).create(counted(bills).schema)
-    return start(first_sightings(bills), lambda batch: add_to_totals(table, counted(batch.rows), batch), progress, every, "update")
+    return start(
+        first_sightings(bills),
+        lambda batch: add_to_totals(table, counted(batch.rows), batch),
+        progress,
+        every,
+        "update",
+    )
 
 
 def sum_orders(orders: DataFrame) -> DataFrame:
@@ -130,22 +139,15 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word totals after the documents have come in as a stream."""
-    texts = replay(Snapshot(spark, data_dir).dataset("documents").select("doc_id", "text"), ["doc_id"])
-    folder = new_folder(spark, "words")
-    follow_words(texts, folder, f"{folder}/progress", UNTIL_CAUGHT_UP).awaitTermination()
-    return word_totals(spark, folder).read()
+    return word_totals(spark, run_to_end(follow_words, Snapshot(spark, data_dir).stream("documents"))).read()
 
 
 def hourly_bill_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts of new bills per hour and channel after the feed has come in as a stream."""
-    folder = new_folder(spark, "hourly-bills")
-    follow_new_bills(archived_messages(spark, data_dir), folder, f"{folder}/progress", UNTIL_CAUGHT_UP).awaitTermination()
-    return hourly_bill_counts(spark, folder).read()
+    return hourly_bill_counts(spark, run_to_end(follow_new_bills, Snapshot(spark, data_dir).message_stream())).read()
 
 
 def order_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order totals per day, area and category after the order files have landed."""
     lines = replay_order_files(archived_orders(Snapshot(spark, data_dir).file_lines()))
-    folder = new_folder(spark, "order-totals")
-    follow_orders(lines, folder, f"{folder}/progress", UNTIL_CAUGHT_UP).awaitTermination()
-    return order_totals(spark, folder).read()
+    return order_totals(spark, run_to_end(follow_orders, lines)).read()

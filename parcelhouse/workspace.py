@@ -63,3 +63,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, but computed at once, so that Spark plans their joins by their true size.
+
+    A few keys picked from a large table would otherwise be taken for large, and the table shuffled to meet them.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows

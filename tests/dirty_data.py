@@ -124,7 +124,9 @@ class Dirt:
             topic, value = self.freight_message() if self.sometimes(0.75) else self.crm_message()
             damaged = [
                 (topic, text)
-                for text in (None, " \t", "[]", "{}", "null", f"[{value}]", f"{value} x", value * 2, value[:-1], value[:90])
+                for text in (
+                    None, " \t", "[]", "{}", "null", f"[{value}]", f"{value} x", value * 2, value[:-1], value[:90]
+                )
             ]
             damaged += [("audit", value), (topic, json.dumps(json.loads(value), indent=1))]
             made.append(self.pick(damaged) if self.sometimes(0.12) else (topic, value))

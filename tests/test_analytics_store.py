@@ -20,7 +20,7 @@ def store(spark, tmp_path):
 def test_values_and_types_survive_the_round_trip(spark, store):
     texts = {None: None, "": "", "NULL": "NULL", " \t'a' \"b\" \\\n　c\x01": "'a' \"b\" \\\n　c"}
     others = (True, 0.1, Decimal("1.10"), date(2024, 2, 29), datetime(2024, 3, 10, 2, 30))
-    columns = "id long, text string, flag boolean, weight double, price decimal(5,2), day date, at timestamp_ntz, op string"
+    columns = "id long, text string, ok boolean, kg double, price decimal(5,2), day date, at timestamp_ntz, op string"
     rows = spark.createDataFrame([(number, text, *others, "insert") for number, text in enumerate(texts)], columns)
     store.write(rows, table="things", auto_create=True)
     assert store.read("things").dtypes == [*rows.drop("op").dtypes, ("sign", "int"), ("version", "int")]
@@ -29,7 +29,9 @@ def test_values_and_types_survive_the_round_trip(spark, store):
 
 def test_operations_apply_by_the_chosen_key_and_columns(spark, store):
     def write(*rows, **options):
-        changes = spark.createDataFrame([(*row, at) for at, row in enumerate(rows)], "category string, n int, kind string, at int")
+        changes = spark.createDataFrame(
+            [(*row, at) for at, row in enumerate(rows)], "category string, n int, kind string, at int"
+        )
         store.write(changes, table="counts", key="category", op_column="kind", order_column="at", **options)
 
     write(("a", 1, "insert"), ("b", 2, "insert"), auto_create=True)

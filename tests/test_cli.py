@@ -13,7 +13,10 @@ def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for a folder with a snapshot and a feed."""
     bill = {"id": 1, "express_number": "E1", "cid": 1, "cdt": "2024-03-14 10:00:00"}
     write_data_folder(tmp_path / "snapshot", tbl_express_bill=[bill], tbl_customer=[{"id": 1, "name": "old"}])
-    messages = [freight("tbl_express_bill", "I", 1, {**bill, "id": 2}), crm("crm_customer", "UPDATE", 1, [{"id": "1", "name": "new"}])]
+    messages = [
+        freight("tbl_express_bill", "I", 1, {**bill, "id": 2}),
+        crm("crm_customer", "UPDATE", 1, [{"id": "1", "name": "new"}]),
+    ]
     land_messages(tmp_path / "feed", numbered(messages))
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
@@ -25,7 +28,8 @@ def stored(spark, tmp_path):
 
 def test_the_warehouse_is_built_from_a_mirror_that_followed_the_feeds(run, stored):
     run("mirror both --source @feed --snapshot @snapshot --target @mirror --progress @progress --once")
-    run("warehouse --source @mirror --from-mirror --target @out --run-date 2024-03-15 --first-run --subjects express_bill")
+    first_run = "--run-date 2024-03-15 --first-run --subjects express_bill"
+    run(f"warehouse --source @mirror --from-mirror --target @out {first_run}")
     assert_rows(stored("out/express_bill_detail").select("id", "cname"), [(1, "new"), (2, "new")])
     assert_rows(stored("out/express_bill_summary").select("id", "total"), [("2024-03-14", 2)])
 
@@ -35,7 +39,11 @@ def test_the_warehouse_is_built_from_a_mirror_that_followed_the_feeds(run, store
     [
         ("detail customer --source @snapshot", "customer_detail", 1),
         ("nightly customer --source @snapshot --run-date 2024-03-15 --first-run", "customer_summary", 1),
-        ("catch-up express_bill --source @snapshot --since 2024-03-13 --run-date 2024-03-15", "express_bill_summary", 1),
+        (
+            "catch-up express_bill --source @snapshot --since 2024-03-13 --run-date 2024-03-15",
+            "express_bill_summary",
+            1,
+        ),
         ("backfill --source @snapshot --since 2024-03-13 --run-date 2024-03-15", "customer_summary", 3),
         ("refresh-bills --source @feed --snapshot @snapshot", "express_bill_detail", 2),
         ("merge tbl_express_bill --source @feed --snapshot @snapshot --rule in-order", "", 2),

@@ -77,7 +77,9 @@ def test_a_bad_value_costs_only_its_own_column(spark):
 
 
 def test_updates_are_compared_by_the_digits_as_written(spark):
-    topic, value = freight("tbl_dot", "U", 1, {"id": "5", "a": "1.50", "b": "<b>", "d": 1}, {"id": 5, "a": "<b>", "b": 1.5, "c": "x"})
+    topic, value = freight(
+        "tbl_dot", "U", 1, {"id": "5", "a": "1.50", "b": "<b>", "d": 1}, {"id": 5, "a": "<b>", "b": 1.5, "c": "x"}
+    )
     twice = [(topic, value.replace('"<b>"', "1.50"))] * 2
     found = change_logs.changed_columns(message_frame(spark, twice)).drop("table_name")
     assert_rows(found, [("b", 1, 1, 0, 0), ("c", 1, 1, 0, 1), ("d", 1, 1, 1, 0)])
@@ -88,7 +90,13 @@ def test_partial_updates_set_what_they_name_and_count_those_without_a_row(spark,
     stored.append(spark.createDataFrame([{"id": 1, "name": "kept", "tel": "0", "type": 1}], schema_of("tbl_customer")))
     messages = [
         crm("crm_customer", "UPDATE", 2, [{"id": "1", "name": "other", "tel": None}], [{"tel": "1"}]),
-        crm("crm_customer", "UPDATE", 1, [{"id": "9"}, {"id": "1", "tel": "1", "type": "2"}], [{}, {"tel": "0", "type": None}]),
+        crm(
+            "crm_customer",
+            "UPDATE",
+            1,
+            [{"id": "9"}, {"id": "1", "tel": "1", "type": "2"}],
+            [{}, {"tel": "0", "type": None}],
+        ),
         crm("crm_customer", "DELETE", 3, [{"id": "1"}]),
     ]
     assert table_changes.patch_columns(stored, message_frame(spark, messages), "tbl_customer") == 1
@@ -99,7 +107,9 @@ def test_a_delete_closes_a_version_and_an_equal_update_opens_none(spark):
     steps = [("UPDATE", "a"), ("UPDATE", None), ("DELETE", None), ("DELETE", None), ("UPDATE", None)]
     messages = [crm("crm_customer", op, es, [{"id": "1", "name": name}]) for es, (op, name) in enumerate(steps, 1)]
     changes = feeds.table_changes(message_frame(spark, messages[::-1]), "tbl_customer")
-    history = table_changes.version_history(spark.createDataFrame([(1, "a")], "id long, name string"), changes, ["name"])
+    history = table_changes.version_history(
+        spark.createDataFrame([(1, "a")], "id long, name string"), changes, ["name"]
+    )
     assert_rows(history, [(1, 1, "a", None, 2, False), (1, 2, None, 2, 3, False), (1, 3, None, 5, None, True)])
 
 
@@ -117,7 +127,8 @@ def test_every_registered_table_is_routed_with_all_its_columns(spark, tmp_path):
 
 def test_kafka_records_become_messages_on_the_local_clock(spark):
     records = spark.sql(
-        """SELECT 'crm' AS topic, col1 AS partition, col2 AS offset, timestamp_seconds(0) AS timestamp, binary('值') AS value
+        """SELECT 'crm' AS topic, col1 AS partition, col2 AS offset, timestamp_seconds(0) AS timestamp,
+            binary('值') AS value
         FROM VALUES (0, 1L), (1, 1L), (0, 2L)"""
     )
     messages = kafka_messages(records).collect()

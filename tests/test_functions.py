@@ -116,7 +116,9 @@ def test_objects_are_complete_exactly_when_python_agrees(spark):
     candidates = {whole[start:end] for start in range(len(whole)) for end in range(start, len(whole) + 1)}
     for _ in range(4000):
         place = generator.randrange(len(whole) + 1)
-        candidates.add(whole[:place] + generator.choice(["", *"{}[]\",:'0x \t\\"]) + whole[place + generator.randrange(2) :])
+        candidates.add(
+            whole[:place] + generator.choice(["", *"{}[]\",:'0x \t\\"]) + whole[place + generator.randrange(2) :]
+        )
     rows = spark.createDataFrame([(candidate,) for candidate in candidates], "value string")
     fields = f"table string, after {TEXT_FIELDS}, id bigint, data array<string>"
     for value in (F.col("value"), keep_digits("value")):

@@ -62,6 +62,8 @@ EXPECTED = {
     change_logs.changed_column_audit: change_logs_sql.CHANGED_COLUMN_AUDIT,
     change_logs.schema_drift_report: change_logs_sql.SCHEMA_DRIFT_REPORT,
     change_logs.replication_lag_report: change_logs_sql.REPLICATION_LAG_REPORT,
+    change_logs.feed_traffic_report: change_logs_sql.FEED_TRAFFIC_REPORT,
+    change_logs.lost_change_report: change_logs_sql.LOST_CHANGE_REPORT,
     table_changes.express_bill_snapshot_merge: table_changes_sql.EXPRESS_BILL_SNAPSHOT_MERGE,
     table_changes.customer_partial_update: table_changes_sql.CUSTOMER_PARTIAL_UPDATE,
     table_changes.waybill_delete_by_key: table_changes_sql.WAYBILL_DELETE_BY_KEY,
@@ -86,6 +88,7 @@ EXPECTED = {
     audits.reconcile_counts: audits_sql.RECONCILE_COUNTS,
     audits.join_key_audit: audits_sql.JOIN_KEY_AUDIT,
     audits.day_coverage: audits_sql.DAY_COVERAGE,
+    audits.code_usage: audits_sql.CODE_USAGE,
     customers.customer_summary_backfill: customers_sql.CUSTOMER_SUMMARY_BACKFILL,
     customers.customer_lifecycle: customers_sql.CUSTOMER_LIFECYCLE,
     customers.customer_cohort_retention: customers_sql.CUSTOMER_COHORT_RETENTION,
@@ -122,6 +125,7 @@ SIZE_DEPENDENT = [
     change_logs.freight_changes,
     change_logs.crm_changes,
     change_logs.replication_lag_report,
+    change_logs.lost_change_report,
     table_changes.customer_change_history,
     customers.linked_customer_groups,
     transport.waybill_journeys,

@@ -56,7 +56,9 @@ OUTCOMES = {
 
 def area_under_roc(labels, scores):
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (
+        positives * (len(labels) - positives)
+    )
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
@@ -87,15 +89,22 @@ def test_predictions_do_not_depend_on_the_outcomes(spark, tmp_path, model):
 def test_transit_times_beat_the_plan(spark, tmp_path):
     folder = sample_folder("sf0.01")
     scored = transit.transit_time_model(spark, folder, target=str(tmp_path)).toPandas()
-    scored = scored.merge(run_sql(folder, "SELECT id, duration FROM tbl_transport_record WHERE duration > 0").df()).dropna()
-    error, error_of_plan = ((scored[column] - scored.actual_minutes).abs().mean() for column in ("predicted_minutes", "duration"))
+    scored = scored.merge(
+        run_sql(folder, "SELECT id, duration FROM tbl_transport_record WHERE duration > 0").df()
+    ).dropna()
+    error, error_of_plan = (
+        (scored[column] - scored.actual_minutes).abs().mean() for column in ("predicted_minutes", "duration")
+    )
     assert error < 0.5 * error_of_plan
     reported = {"rows": len(scored), "mean_error": error, "mean_error_of_plan": error_of_plan}
     assert ModelFolder(spark, str(tmp_path)).quality() == pytest.approx(reported)
 
 
 @pytest.mark.parametrize(
-    ("model", "least_area", "largest_bias"), [(pickup.pickup_timeout_model, 0.72, 0.02), (churn.customer_churn_model, 0.82, 0.07)]
+    ("model", "least_area", "largest_bias"), [
+        (pickup.pickup_timeout_model, 0.72, 0.02),
+        (churn.customer_churn_model, 0.82, 0.07),
+    ]
 )
 def test_classifiers_rank_well_and_are_calibrated(spark, tmp_path, model, least_area, largest_bias):
     scored = model(spark, sample_folder("sf0.1"), target=str(tmp_path)).toPandas().dropna()

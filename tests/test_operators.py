@@ -34,7 +34,9 @@ def lopsided(spark):
 
 
 def test_lookup_takes_the_greatest_id_even_if_its_value_is_null(spark):
-    source = spark.createDataFrame([(1, "a", "old"), (2, "a", None), (3, "b", "x"), (4, None, "y")], "id int, k string, v string")
+    source = spark.createDataFrame(
+        [(1, "a", "old"), (2, "a", None), (3, "b", "x"), (4, None, "y")], "id int, k string, v string"
+    )
     rows = spark.createDataFrame([("a",), ("b",), ("B",), (None,)], "k string")
     found = lookup(rows, "k", newest_per(source, "k", "v"), "k", v="v")
     assert_rows(found, [("a", None), ("b", "x"), ("B", None), (None, None)])
@@ -76,7 +78,9 @@ def test_running_values_are_exact_across_slices(spark):
         for place, row in enumerate(group):
             known = [value for value in values[: place + 1] if value is not None]
             extremes = max(known, default=None), min(known, default=None)
-            expected.append((*row, place + 1, sums[place], *extremes, [None, *values][place], [*values, None][place + 1]))
+            expected.append(
+                (*row, place + 1, sums[place], *extremes, [None, *values][place], [*values, None][place + 1])
+            )
 
     with treated_as_large():
         groups = ordered.OrderedGroups.of(spark.createDataFrame(rows, "key string, at int, v int"), ["key"], ["at"])
@@ -108,7 +112,9 @@ def test_global_order_spreads_ties_and_leaves_no_gaps(spark, lopsided):
 
 
 def test_latest_per_key_counts_a_null_order_as_oldest(spark):
-    changes = spark.createDataFrame([(1, None, "a"), (1, 2, None), (1, 1, "b"), (2, None, "c")], "id int, at int, v string")
+    changes = spark.createDataFrame(
+        [(1, None, "a"), (1, 2, None), (1, 1, "b"), (2, None, "c")], "id int, at int, v string"
+    )
     assert_rows(latest_per_key(changes, ["id"], "at"), [(1, 2, None), (2, None, "c")])
 
 
@@ -139,7 +145,13 @@ def test_dimensions_of_mixed_types_break_ties_in_their_own_order(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
-    edges = [*[(node, node + 1) for node in range(60)], *[(100, leaf) for leaf in range(101, 150)], (200, 201), (201, 200), (300, 300)]
+    edges = [
+        *[(node, node + 1) for node in range(60)],
+        *[(100, leaf) for leaf in range(101, 150)],
+        (200, 201),
+        (201, 200),
+        (300, 300),
+    ]
     members = defaultdict(set)
     for node, component in graphs.connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
         members[component].add(node)
@@ -161,7 +173,9 @@ def test_shortest_paths_equal_dijkstra(spark):
                 for _, target, length in (edge for edge in edges if edge[0] == node):
                     heapq.heappush(queue, (distance + length, hops + 1, target))
     origins = spark.createDataFrame([(0,), (3,), (3,), (19,), (99,)], "origin long")
-    assert_rows(graphs.shortest_paths(spark.createDataFrame(edges, "source long, target long, length int"), origins), expected)
+    assert_rows(
+        graphs.shortest_paths(spark.createDataFrame(edges, "source long, target long, length int"), origins), expected
+    )
 
 
 def test_roll_up_through_depth_lost_parents_and_cycles(spark):
@@ -179,7 +193,9 @@ def test_roll_up_through_depth_lost_parents_and_cycles(spark):
         line, below = ancestors(node), [other for other in parents if node in ancestors(other)]
         root = None if parents[line[-1]] in parents else line[-1]
         expected.append((node, node, len(line) - 1, root, len(below) - 1, sum(below)))
-    nodes = spark.createDataFrame([(node, up, node) for node, up in parents.items()], "id long, parent long, weight long")
+    nodes = spark.createDataFrame(
+        [(node, up, node) for node, up in parents.items()], "id long, parent long, weight long"
+    )
     assert_rows(graphs.roll_up(nodes), expected)
 
 
@@ -190,8 +206,12 @@ def test_rolling_distinct_counts_are_close_and_row_counts_exact(spark):
     senders = defaultdict(list)
     for day, sender in rows:
         senders[day].append(sender)
-    found = rolling_distinct(spark.createDataFrame(rows, "day date, sender long"), "day", "sender", [1, 7, 30]).collect()
-    assert sorted((row.day, row.window_days) for row in found) == [(day, span) for day in sorted(days) for span in (1, 7, 30)]
+    found = rolling_distinct(
+        spark.createDataFrame(rows, "day date, sender long"), "day", "sender", [1, 7, 30]
+    ).collect()
+    assert sorted((row.day, row.window_days) for row in found) == [
+        (day, span) for day in sorted(days) for span in (1, 7, 30)
+    ]
     for last, span, row_count, estimate in found:
         inside = [sender for day in days if 0 <= (last - day).days < span for sender in senders[day]]
         assert row_count == len(inside)

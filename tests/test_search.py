@@ -29,8 +29,12 @@ def test_top_terms_break_ties_by_code_point_and_are_limited_before_the_shuffle(s
 
 def test_hits_are_whole_terms_in_any_case_and_are_found_at_the_end_of_long_texts(spark):
     texts = [(1, "North GATE", "放在门卫处"), (2, "gateway", None), (3, None, "x " * 5000 + "gate"), (4, None, None)]
-    hits = ranked_search(spark.createDataFrame(texts, "id long, addr string, remark string"), ["addr", "remark"], "gate, 门卫!")
-    assert_rows(hits.drop("score"), [(1, 1, "North <em>GATE</em> … 放在<em>门卫</em>处", 2), (2, 3, "x " * 10 + "<em>gate</em>", 2)])
+    hits = ranked_search(
+        spark.createDataFrame(texts, "id long, addr string, remark string"), ["addr", "remark"], "gate, 门卫!"
+    )
+    assert_rows(
+        hits.drop("score"), [(1, 1, "North <em>GATE</em> … 放在<em>门卫</em>处", 2), (2, 3, "x " * 10 + "<em>gate</em>", 2)]
+    )
 
 
 def test_a_search_without_terms_is_refused_and_one_without_rows_finds_nothing(spark):

@@ -60,12 +60,13 @@ def rig(spark, tmp_path):
     return Rig(spark, tmp_path)
 
 
-def test_replay_delivers_all_rows_in_order_over_several_batches(spark, rig):
-    batches = []
-    stream = replay(spark.range(900, numPartitions=4), ["id"])
-    start(stream, lambda batch: batches.append(sorted(batch.rows.collect())), rig.progress, UNTIL_CAUGHT_UP).awaitTermination()
+@pytest.mark.parametrize("files", [1, 6])
+def test_replay_delivers_all_rows_over_several_batches(spark, rig, files):
+    spark.range(900, numPartitions=files).write.parquet(rig.target)
+    batches, stream = [], replay(spark, rig.target)
+    start(stream, lambda batch: batches.append(batch.rows.collect()), rig.progress, UNTIL_CAUGHT_UP).awaitTermination()
     assert len(batches) == 3
-    assert [row.id for batch in batches for row in batch] == list(range(900))
+    assert sorted(row.id for batch in batches for row in batch) == list(range(900))
 
 
 def test_the_freight_mirror_survives_disorder_and_a_stop(spark, rig, dirty_folder):
@@ -100,7 +101,12 @@ def test_live_bills_survive_disorder_and_a_stop(spark, rig, dirty_folder):
     [
         (live_views.follow_legs, live_views.waybill_positions, live_views_sql.WAYBILL_TRACKING_STREAM, "tracked_legs"),
         (live_views.follow_matches, live_views.bill_matches, live_views_sql.BILL_WAYBILL_MATCH_STREAM, "bill_matches"),
-        (totals.follow_new_bills, totals.hourly_bill_counts, totals_sql.HOURLY_BILL_COUNTS_STREAM, "hourly_bill_counts"),
+        (
+            totals.follow_new_bills,
+            totals.hourly_bill_counts,
+            totals_sql.HOURLY_BILL_COUNTS_STREAM,
+            "hourly_bill_counts",
+        ),
     ],
     ids=["positions", "matches", "hourly bills"],
 )
@@ -130,7 +136,10 @@ def test_matches_include_both_ends_of_the_day_and_follow_a_late_first_insert(spa
     times = ["2024-03-15 09:59:59", "2024-03-15 10:00:00", "2024-03-16 10:00:00", "2024-03-16 10:00:01"]
     batches = [
         ([waybill(5, number, "E1", cdt) for number, cdt in enumerate(times)], []),
-        ([freight("tbl_express_bill", "I", 1, {"id": 9, "express_number": "E1", "cdt": times[1]})], [(9, "E1", 2, 1, 0)]),
+        (
+            [freight("tbl_express_bill", "I", 1, {"id": 9, "express_number": "E1", "cdt": times[1]})],
+            [(9, "E1", 2, 1, 0)],
+        ),
         ([waybill(4, 1, "E2", times[1]), waybill(6, 2, "E2", times[1])], [(9, "E1", 1, 2, 86_400)]),
     ]
     for place, (messages, expected) in enumerate(batches):
@@ -140,7 +149,11 @@ def test_matches_include_both_ends_of_the_day_and_follow_a_late_first_insert(spa
 
 
 def test_word_totals_are_not_doubled_by_a_replay_and_an_empty_batch_stores_nothing(spark, rig):
-    for name, text, stop in [("1", "a b a", None), ("2", "b c", failing_publish("word_totals", after=True)), ("3", " ", None)]:
+    for name, text, stop in [
+        ("1", "a b a", None),
+        ("2", "b c", failing_publish("word_totals", after=True)),
+        ("3", " ", None),
+    ]:
         (rig.source / name).write_text(text)
         rig.run(totals.follow_words, watch_texts, stop)
     table = totals.word_totals(spark, rig.target)
@@ -151,12 +164,18 @@ def test_word_totals_are_not_doubled_by_a_replay_and_an_empty_batch_stores_nothi
 @pytest.mark.parametrize("after", [False, True])
 def test_orders_count_once_across_files_and_stops(spark, rig, after):
     first, second, free = '{"id":1,"money":"0.10"}', '{"id":2,"money":0.20}', '{"id":3,"money":"free"}'
-    files = [([first, first], None), ([first, second, "{"], failing_publish("order_totals", after)), ([second, free], None)]
+    files = [
+        ([first, first], None),
+        ([first, second, "{"], failing_publish("order_totals", after)),
+        ([second, free], None),
+    ]
     for name, (lines, stop) in enumerate(files):
         (rig.source / f"{name}.json").write_text("\n".join(lines))
         rig.run(totals.follow_orders, watch_order_lines, stop)
     stored = totals.order_totals(spark, rig.target).read()
-    assert_rows(stored.selectExpr("day", "order_count", "unpriced_count", "string(money_total)"), [(None, 3, 1, "0.30")])
+    assert_rows(
+        stored.selectExpr("day", "order_count", "unpriced_count", "string(money_total)"), [(None, 3, 1, "0.30")]
+    )
     assert_rows(totals.refused_order_lines(spark, rig.target).read(), [("source/1.json", "malformed", "{")])
 
 
@@ -184,15 +203,25 @@ def test_tables_follow_schema_changes_within_one_running_stream(spark, rig):
 
     stored = mirror.stored["tbl_customer"].read()
     assert "email" not in stored.columns
-    assert_rows(stored.select("id", "credit", "visits", "locker"), [(1, None, None, None), (2, None, None, None), (3, 2.5, 4, "L1")])
-    evolved = mirror.describe().where("origin != 'declared'").select("column_name", "data_type", "origin", "filled_count")
-    assert_rows(evolved, [("credit", "double", "announced", 1), ("visits", "int", "announced", 1), ("locker", "string", "observed", 1)])
+    assert_rows(
+        stored.select("id", "credit", "visits", "locker"),
+        [(1, None, None, None), (2, None, None, None), (3, 2.5, 4, "L1")],
+    )
+    evolved = mirror.describe().where("origin != 'declared'").select(
+        "column_name", "data_type", "origin", "filled_count"
+    )
+    assert_rows(
+        evolved,
+        [("credit", "double", "announced", 1), ("visits", "int", "announced", 1), ("locker", "string", "observed", 1)],
+    )
     assert_rows(mirror.table("tbl_customer").select("email").distinct(), [(None,)])
 
 
 def test_a_refresh_removes_a_day_that_lost_its_bills_also_after_a_stop(spark, tmp_path):
     bills = [{"id": day, "cdt": f"2024-03-0{day} 10:00:00"} for day in (1, 2)]
-    snapshot, target = Snapshot(spark, write_data_folder(tmp_path / "in", tbl_express_bill=bills)), str(tmp_path / "out")
+    snapshot, target = Snapshot(
+        spark, write_data_folder(tmp_path / "in", tbl_express_bill=bills)
+    ), str(tmp_path / "out")
     assert refresh_bills(snapshot, message_frame(spark, []), target).read().count() == 2
     delete = message_frame(spark, [freight("tbl_express_bill", "D", 1, None, bills[0])])
     with failing_publish("express_bill_detail"), pytest.raises(Stop):

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import IntegerType, StringType
 
 from parcelhouse.plans.users import user_layouts, user_partition_layouts
-from parcelhouse.storage import table as table_module
+from parcelhouse.storage import segments
 from parcelhouse.storage.files import Folder
 from parcelhouse.storage.layouts import PartitionedTable, Ranges
 from parcelhouse.storage.table import Table
@@ -44,7 +44,9 @@ def test_insert_refuses_taken_keys_but_takes_deleted_ones(table, rows):
 def test_update_sets_only_the_given_columns_and_inserts_nothing(table, rows):
     table.add_column("age", IntegerType(), 30)
     assert table.update(rows((1, None), (7, 70), schema="id long, age int")) == 1
-    table.update(rows((2, "zwei", 5, ["name"]), schema="id long, name string, age int, sets array<string>"), given="sets")
+    table.update(
+        rows((2, "zwei", 5, ["name"]), schema="id long, name string, age int, sets array<string>"), given="sets"
+    )
     assert_rows(table.read(), [(1, "one", None), (2, "zwei", 30)])
 
 
@@ -99,14 +101,17 @@ def test_the_latest_of_many_versions_is_found(spark, table):
 
 @pytest.mark.parametrize("is_ordered", [False, True])
 def test_random_operations_match_a_dictionary_through_compactions(spark, tmp_path, rows, monkeypatch, is_ordered):
-    monkeypatch.setattr(table_module, "MOST_SEGMENTS", 3)
+    monkeypatch.setattr(segments, "MOST_SEGMENTS", 3)
     generator = random.Random(4)
     state = {key: "start" for key in range(6, 120)}
     stored = Table(spark, str(tmp_path), order_by="at" if is_ordered else None)
     start = rows(*[(key, name, None) for key, name in state.items()], schema="id long, name string, at int")
     stored.append(start if is_ordered else start.drop("at"))
 
-    log = [(generator.randrange(14), f"v{at}", generator.choice(["insert", "update", "update", "delete"]), at) for at in range(63)]
+    log = [
+        (generator.randrange(14), f"v{at}", generator.choice(["insert", "update", "update", "delete"]), at)
+        for at in range(63)
+    ]
     for key, name, op, _ in log:
         if op == "delete":
             state.pop(key, None)
@@ -137,6 +142,14 @@ def test_a_small_change_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_p
     assert_rows(stored.read().groupBy("name").count(), [("start", 4999), ("new", 1)])
 
 
+def test_old_rows_bypass_the_join_when_only_the_newest_ids_change(spark, tmp_path, rows):
+    stored = Table(spark, str(tmp_path))
+    stored.append(spark.range(5000).selectExpr("id", "'start' AS name"))
+    stored.upsert(rows((4990, "new"), (5000, "new")))
+    assert "LessThan(id,4990)" in plan_of(stored.read())
+    assert_rows(stored.read().groupBy("name").count(), [("start", 4999), ("new", 2)])
+
+
 def test_added_columns_show_their_default_and_dropped_ones_stay_gone(table, rows):
     table.add_column("city", StringType(), "it's \\ here")
     table.upsert(rows((3, "three")))

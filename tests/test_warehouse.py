@@ -81,7 +81,9 @@ def test_customer_stages_turn_on_whole_days(spark):
 
 
 def test_a_stopped_run_redoes_only_its_unfinished_tables(warehouse_of):
-    warehouse = warehouse_of(tbl_express_bill=[{"id": 1, "cdt": at(5)}, {"id": 2, "cdt": at(0)}], tbl_customer=[{"id": 1}])
+    warehouse = warehouse_of(
+        tbl_express_bill=[{"id": 1, "cdt": at(5)}, {"id": 2, "cdt": at(0)}], tbl_customer=[{"id": 1}]
+    )
     subjects = [EXPRESS_BILLS, CUSTOMERS]
     with failing_publish("express_bill_summary"), pytest.raises(Stop):
         nightly.run_warehouse(warehouse, RUN_DATE, True, subjects)
@@ -150,7 +152,12 @@ def test_sendings_are_not_merged_into_totals_that_a_whole_load_made(one_sender):
 def test_past_summaries_know_only_what_had_happened_by_then(one_sender):
     summaries = customers.backfill_summaries(one_sender, ago(3), RUN_DATE).read()
     figures = summaries.select("id", "customer_count", "addition_customer_count", "avg_customer_bill_count")
-    assert rows_of(figures) == [("20240312", 0, 0, None), ("20240313", 1, 1, 1.0), ("20240314", 1, 0, 2.0), ("20240315", 2, 1, 3.0)]
+    assert rows_of(figures) == [
+        ("20240312", 0, 0, None),
+        ("20240313", 1, 1, 1.0),
+        ("20240314", 1, 0, 2.0),
+        ("20240315", 2, 1, 3.0),
+    ]
 
 
 def test_the_day_filter_reaches_the_scan(warehouse_of):
