@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelhouse.sizing import over_all_cores
 from parcelhouse.workspace import materialize
 
 # A search term is one Chinese character, or a run of other letters and digits.
@@ -94,7 +95,8 @@ def ranked_search(rows: DataFrame, fields: Sequence[str], text: str, size: int =
     if not terms:
         raise ValueError(f"there is nothing to search for in {text!r}")
     names = [f"count_{place}" for place in range(len(terms))]
-    split = rows.select("id", F.explode(F.array(search_terms(F.concat_ws(" ", *fields)))).alias("terms"))
+    all_terms = F.explode(F.array(search_terms(F.concat_ws(" ", *fields))))
+    split = over_all_cores(rows, "id").select("id", all_terms.alias("terms"))
     counts = [(F.size("terms") - F.size(F.array_remove("terms", term))).alias(name) for term, name in zip(terms, names)]
     counted = materialize(split.select("id", F.size("terms").alias("length"), *counts), "term-counts")
 

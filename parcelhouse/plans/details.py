@@ -21,6 +21,7 @@ from parcelhouse.plans.lookups import (
     with_route_name,
     with_warehouse,
 )
+from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources.registry import CodeList
 from parcelhouse.sources.snapshot import Sources
 
@@ -104,7 +105,7 @@ def widen_waybills(waybills: DataFrame, sources: Sources) -> DataFrame:
     rows = lookup(rows, Skewed(waybills, "cid"), sources.table("tbl_customer"), cname="name", ctype="type")
     vehicles = sources.table("tbl_transport_tool")
     rows = lookup(rows, "transport_tool_id", vehicles, tt_id="id", tt_name="license_plate")
-    rows = with_courier_dot(rows, sources)
+    rows = with_courier_dot(over_all_cores(rows, "id"), sources)
     rows = lookup(rows, "manage_area_id", sources.table("tbl_areas"), area_id="id", area_name="name")
     rows = with_warehouse(rows, "sw", sources)
     rows = with_warehouse(rows, "ew", sources)

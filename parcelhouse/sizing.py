@@ -1,4 +1,4 @@
-"""Sizes that are known without running a job."""
+"""Sizes that are known without running a job, and the choices that follow from them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 # Up to this much input, even a single task copes with all of it, and looking for hot keys costs more than it saves.
 SMALL_INPUT_BYTES = 4 << 20
+# The least input that is worth a task of its own, and the least for which Spark starts one when it reads files.
+SMALLEST_SHARE_BYTES = 256 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -21,3 +24,13 @@ def is_small(rows: DataFrame) -> bool:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of the frame starts out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows by a unique ``key`` if their input is too compact for Spark to split it over the cores by itself.
+
+    This pays before heavy work per row, such as parsing JSON: a few megabytes of Parquet hold many times that in text.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

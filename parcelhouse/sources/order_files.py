@@ -60,10 +60,10 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
 def derive_schema(lines: DataFrame) -> DataFrame:
     """The schema that the files really have: each top-level ``field``, its ``json_type`` and ``line_count``."""
-    objects = lines.select(F.try_parse_json("line_text").try_cast("map<string,variant>").alias("fields"))
+    fields = F.try_parse_json("line_text").try_cast("map<string,variant>")
     return (
-        objects.select(F.explode("fields").alias("field", "content"))
-        .groupBy("field", F.regexp_extract(F.schema_of_variant("content"), "^[A-Z]+", 0).alias("json_type"))
+        lines.select(F.explode(fields).alias("field", "content"))
+        .groupBy("field", F.schema_of_variant("content").alias("json_type"))
         .agg(F.count("*").alias("line_count"))
     )
 

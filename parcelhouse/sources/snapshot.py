@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelhouse.functions.times import valid_day
 from parcelhouse.operators.joins import stack
+from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources.registry import schema_of
 from parcelhouse.sources.streams import replay
 
@@ -88,7 +89,7 @@ class Snapshot:
 
     def messages(self) -> DataFrame:
         """The archived queue messages: ``msg_id``, ``topic``, ``arrived_at`` and ``value``."""
-        return self.dataset("cdc_messages")
+        return over_all_cores(self.dataset("cdc_messages"), "msg_id")
 
     def message_stream(self) -> DataFrame:
         """The archived queue messages as a stream."""

@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from parcelhouse.sizing import input_bytes
+from parcelhouse.sizing import SMALLEST_SHARE_BYTES, input_bytes
 from parcelhouse.sources.order_files import watch_order_lines
 from parcelhouse.storage.files import Folder
 from parcelhouse.workspace import new_folder
@@ -18,7 +18,6 @@ MESSAGE_SCHEMA = "msg_id bigint, topic string, arrived_at timestamp_ntz, value s
 
 REPLAY_BATCHES = 3
 
-_SMALLEST_PIECE_BYTES = 256 << 10
 _PARTITION_BITS = 12
 
 
@@ -61,7 +60,7 @@ def watch_texts(spark: SparkSession, source: str, files_per_batch: int = 1000) -
 def _in_pieces(rows: DataFrame) -> DataFrameWriter:
     """A writer that cuts rows into enough files to keep the cores busy in each of several batches."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_batch = max(1, min(cores, input_bytes(rows) // (REPLAY_BATCHES * _SMALLEST_PIECE_BYTES)))
+    per_batch = max(1, min(cores, input_bytes(rows) // (REPLAY_BATCHES * SMALLEST_SHARE_BYTES)))
     return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (REPLAY_BATCHES * per_batch)))
 
 

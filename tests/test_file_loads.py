@@ -77,7 +77,7 @@ def test_orders_are_appended_corrected_deleted_and_counted(spark, tmp_path, capl
 
     assert (book.load(lines), book.load(lines), book.read().count()) == (3, 3, 6)
     assert "no line has the fields areaName, timestamp" in caplog.text
-    assert_rows(book.file_schema.read().where("field = 'gift'"), [("gift", "OBJECT", 1)])
+    assert_rows(book.file_schema.read().where("field = 'gift'"), [("gift", "OBJECT<>", 1)])
     assert_rows(book.count_categories(), [("a", 4), (None, 2)])
 
     corrections = spark.createDataFrame([(1, "b"), (9, "c")], "id long, category string")
