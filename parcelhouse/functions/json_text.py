@@ -19,13 +19,17 @@ _NEXT_FRACTION = (
 _HAS_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator. Catalyst would repeat a plain projection in every filter on it."""
+    return F.explode(F.array(value))
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
     """Add the struct column ``name`` with ``fields``; it is null unless ``text`` is one complete JSON object.
 
     ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first of two array
     elements, and the second must be reached. It also skips over faults, which is wanted for a field of the wrong
-    type but not for broken syntax, so a text with a fault is checked again without types. The parse sits in a
-    generator, because Catalyst would repeat a plain projection in every filter on its result.
+    type but not for broken syntax, so a text with a fault is checked again without types.
     """
     wrapped = F.concat(F.lit('{"pair":['), as_column(text), F.lit(',{"_is_end":true}]}'))
 
@@ -34,8 +38,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str
 
     is_whole = F.expr(f"size({name}.pair) = 2 AND get({name}.pair, 1)._is_end")
     is_well_formed = F.expr(f"{name}.fault IS NULL") | parsed("string")["fault"].isNull()
-    rows = rows.withColumn(name, F.explode(F.array(parsed(f"struct<{fields}, _is_end boolean>"))))
-    return rows.withColumn(name, F.explode(F.array(F.when(is_whole & is_well_formed, F.expr(f"{name}.pair[0]")))))
+    rows = rows.withColumn(name, computed_once(parsed(f"struct<{fields}, _is_end boolean>")))
+    return rows.withColumn(name, computed_once(F.when(is_whole & is_well_formed, F.expr(f"{name}.pair[0]"))))
 
 
 def keep_digits(text: Column | str) -> Column:

@@ -17,6 +17,9 @@ from parcelhouse.workspace import materialize, new_folder
 MEASURES = ("idle_days", "total_count", "spend")
 SEGMENTS = 5
 
+# Above the logarithm of any finite number, so it only reins in amounts that are infinite or not a number.
+_LARGEST_LOGARITHM = 710.0
+
 
 def with_segments(senders: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Add each sender's ``point`` and ``segment``.
@@ -24,7 +27,7 @@ def with_segments(senders: DataFrame, count: int = SEGMENTS) -> DataFrame:
     The measures are taken as logarithms and standardized, so that neither a few large accounts nor the unit of
     money decides the distances. ``senders`` is read several times.
     """
-    logarithms = [F.log1p(measure) for measure in MEASURES]
+    logarithms = [F.least(F.log1p(measure), F.lit(_LARGEST_LOGARITHM)) for measure in MEASURES]
     scales = senders.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms]).first()
     point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logarithms, scales)]
     placed = senders.withColumn("point", F.array(*point))

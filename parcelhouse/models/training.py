@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.storage.table import Table
-from parcelhouse.workspace import cached
+from parcelhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,7 @@ class ModelFolder:
 
     def train(self, pipeline: Pipeline, examples: DataFrame) -> None:
         """Fit and save the model. A folder takes one model, so that its scores can always be traced to it."""
-        with cached(examples):
-            pipeline.fit(examples).save(f"{self.path}/model")
+        pipeline.fit(materialize(examples, "examples")).save(f"{self.path}/model")
 
     def model(self) -> PipelineModel:
         return PipelineModel.load(f"{self.path}/model")

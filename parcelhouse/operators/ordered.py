@@ -34,7 +34,11 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Running:
-    """A value that accumulates along a group, in three parts that let a group be processed in slices."""
+    """A value that accumulates along a group, in the parts that let the group be processed in slices.
+
+    They are the value ``within_slice``, the aggregate ``of_slice``, what those aggregates have ``carried`` into a slice
+    from its neighbours, and how the first and the last are ``combined``.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     of_slice: Callable[[Column], Column]
@@ -131,7 +135,7 @@ class OrderedGroups:
 
     def with_columns(self, **values: Running) -> OrderedGroups:
         """Add one column for each running value."""
-        parts = [*self.keys, _SLICE] if self.is_sliced else [*self.keys]
+        parts = [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else [*self.keys]
         window = Window.partitionBy(*parts).orderBy(*self.order)
         rows = self.frame.withColumns({name: value.within_slice(window) for name, value in values.items()})
         carried = {name: f"_carried_{name}" for name in values}
@@ -148,10 +152,11 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return (
             self.frame.where(_IS_CUT)
-            .groupBy(*self.keys, _SLICE)
+            .groupBy(*self.keys, _IS_CUT, _SLICE)
             .agg(*[value.of_slice(order).alias(name) for name, value in values.items()])
             .select(
                 *self.keys,
+                _IS_CUT,
                 _SLICE,
                 *[value.carried(F.col(name), slices).alias(names[name]) for name, value in values.items()],
             )
@@ -172,6 +177,7 @@ def _cut_points(places: DataFrame) -> tuple[Column, int] | None:
     spacing = min(_SAMPLES_PER_SLICE, total // slices)
     rank = F.row_number().over(Window.partitionBy("place.key").orderBy("place.order"))
     chosen = sample.withColumn("rank", rank).where(F.col("rank") % spacing == 0)
+    # About one cut per slice, so the list does not grow with the data.
     cuts = [row[0] for row in chosen.select(F.to_json("place")).collect()]
     if not cuts:
         return None

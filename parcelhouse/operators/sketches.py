@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,20 +27,17 @@ def rolling_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int]
     )
     block = Window.partitionBy("window_days", F.floor(F.col("place") / F.col("window_days")))
     begun, not_dropped = block.orderBy("place", "is_own"), block.orderBy(F.desc("place"), F.desc("is_own"))
-
-    def of_window(aggregate, column: str) -> tuple[Column, Column]:
-        is_own = F.col("is_own")
-        return aggregate(F.when(is_own, F.col(column))).over(begun), aggregate(
-            F.when(~is_own, F.col(column))
-        ).over(not_dropped)
-
-    own_rows, earlier_rows = of_window(F.sum, "rows")
-    own, earlier = of_window(F.hll_union_agg, "sketch")
-    merged = F.when(earlier_rows.isNull(), own).otherwise(F.hll_union(own, earlier))
-    return entries.select(
-        day,
-        "window_days",
-        "is_own",
-        (own_rows + F.coalesce(earlier_rows, F.lit(0))).alias("row_count"),
-        F.when(F.col("is_own"), F.hll_sketch_estimate(merged)).alias("estimate"),
-    ).where("is_own").drop("is_own")
+    is_own = F.col("is_own")
+
+    def both_parts(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
+        own, earlier = F.when(is_own, F.col(column)), F.when(~is_own, F.col(column))
+        return aggregate(own).over(begun), aggregate(earlier).over(not_dropped)
+
+    own_rows, earlier_rows = both_parts(F.sum, "rows")
+    own_sketch, earlier_sketch = both_parts(F.hll_union_agg, "sketch")
+    merged = F.when(earlier_rows.isNull(), own_sketch).otherwise(F.hll_union(own_sketch, earlier_sketch))
+    figures = {
+        "row_count": own_rows + F.coalesce(earlier_rows, F.lit(0)),
+        "estimate": F.when(is_own, F.hll_sketch_estimate(merged)),
+    }
+    return entries.withColumns(figures).where(is_own).select(day, "window_days", *figures)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.json_text import TEXT_FIELDS, keep_digits, with_json_object
+from parcelhouse.functions.json_text import TEXT_FIELDS, computed_once, keep_digits, with_json_object
 from parcelhouse.functions.text import name_sql, typed_sql
 from parcelhouse.functions.times import valid_time
 from parcelhouse.operators.changes import DELETE, UPDATE, collapse_signed
@@ -36,17 +36,15 @@ def change_log(messages: DataFrame, topic: str, fields: Sequence[str] = ("udt",
     found = feeds.changes(messages, topic, fields=fields).select(*ROW, "op", "known_op", "change_order", *texts)
     found = materialize(found, f"{topic}-changes")
     log.info("%s: %d changes have an unknown operation code", topic, found.where("NOT known_op").count())
-    return OrderedGroups.of(
-        found.drop("known_op"), ROW, ["change_order"], is_stored=True
-    ).with_columns(seq=position()).rows
+    per_row = OrderedGroups.of(found.drop("known_op"), ROW, ["change_order"], is_stored=True)
+    return per_row.with_columns(seq=position()).rows
 
 
 def typed_changes(messages: DataFrame, table: str) -> DataFrame:
     """Every change of one table as a typed row, with ``msg_id``, ``op`` and its number of ``unfit_values``."""
     schema = schema_of(table)
-    found = feeds.typed_rows(
-        feeds.changes(messages, topic_of(table), [table], schema.names), schema, "msg_id", "op", "image"
-    )
+    found = feeds.changes(messages, topic_of(table), [table], schema.names)
+    found = feeds.typed_rows(found, schema, "msg_id", "op", "image")
     unfit = [
         f"int({name_sql(field.name)} IS NULL AND image['{field.name}'] IS NOT NULL)"
         for field in schema
@@ -73,21 +71,21 @@ def changed_columns(messages: DataFrame) -> DataFrame:
     updates = feeds.changes(messages, FREIGHT, fields=[])
     images = f"before {TEXT_FIELDS}, after {TEXT_FIELDS}"
     differences = """map_filter(
-        map_zip_with(before, after, (name, old, new) -> IF(old <=> new, NULL, struct(old IS NULL, new IS NULL))),
+        map_zip_with(before, after, (name, old, new) ->
+            CASE WHEN old <=> new THEN NULL WHEN old IS NULL THEN 'filled' WHEN new IS NULL THEN 'cleared' ELSE '' END),
         (name, difference) -> difference IS NOT NULL
     )"""
     return (
         with_json_object(updates.where(f"op = '{UPDATE}'"), "images", keep_digits("value"), images)
         .select(*ROW, _digest(), "images.*")
         .selectExpr(*ROW, "digest", f"explode({differences}) AS (column_name, difference)")
-        .selectExpr(*ROW, "digest", "column_name", "difference.col1 AS filled", "difference.col2 AS cleared")
         .distinct()
         .groupBy("table_name", "column_name")
         .agg(
             F.count("*").alias("change_count"),
             F.count_distinct("id").alias("row_count"),
-            F.count_if("filled").alias("filled_count"),
-            F.count_if("cleared").alias("cleared_count"),
+            F.count_if(F.col("difference") == "filled").alias("filled_count"),
+            F.count_if(F.col("difference") == "cleared").alias("cleared_count"),
         )
     )
 
@@ -104,8 +102,7 @@ def schema_drift(messages: DataFrame, tables: Sequence[str] = TABLES) -> DataFra
         feeds.accepted(feeds.parse_messages(messages, [FREIGHT, CRM]))
         .where(F.col("table_name").isin(*tables))
         .selectExpr("msg_id", "table_name", "explode(image) AS (column_name, text)")
-        .withColumn("kind", F.expr(f"map({', '.join(map(declared, tables))})[table_name][column_name]"))
-        .selectExpr("msg_id", "table_name", "column_name", "text", "explode(array(kind)) AS kind")
+        .withColumn("kind", computed_once(F.expr(f"map({', '.join(map(declared, tables))})[table_name][column_name]")))
         .where(f"kind IS NULL OR text IS NOT NULL AND CASE kind {misfits} END")
         .groupBy("table_name", "column_name", F.expr("IF(kind IS NULL, 'extra_column', 'bad_number') AS issue"))
         .agg(

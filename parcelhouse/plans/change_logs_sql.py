@@ -38,7 +38,7 @@ FROM cdc_messages
 LEFT JOIN (
     SELECT msg_id, doc, table_name IN {TABLES_OF[FREIGHT]} AS registered, any_image IS NOT NULL AS has_image
     FROM {FREIGHT_MESSAGES}
-    UNION ALL SELECT msg_id, doc, table_name IN {TABLES_OF[CRM]}, len(images) > 0 FROM {CRM_MESSAGES}
+    UNION ALL SELECT msg_id, doc, table_name IN {TABLES_OF[CRM]}, {field("data", of="doc")} <> '[]' FROM {CRM_MESSAGES}
 ) USING (msg_id)
 WHERE msg_id NOT IN (SELECT msg_id FROM {ALL_CHANGES})
 """

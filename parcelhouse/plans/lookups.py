@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from parcelhouse.operators.joins import Skewed, lookup, newest_per
+from parcelhouse.operators.joins import Skewed, join_on_keys, lookup, newest_per
+from parcelhouse.sizing import is_small
 from parcelhouse.sources.registry import CodeList
 from parcelhouse.sources.snapshot import Sources
+from parcelhouse.workspace import materialize
+
+
+class Step(NamedTuple):
+    """A link from the column ``key`` of the rows so far to the ``column`` of a ``table``."""
+
+    key: str
+    table: str
+    column: str
+
+
+class Narrowed:
+    """The source tables, with those along a ``trail`` cut down to the rows that some ``facts`` can reach.
+
+    The keys of each step are written out first, so that Spark knows when they are few enough to broadcast.
+    """
+
+    def __init__(self, sources: Sources, facts: DataFrame, trail: Sequence[Step]):
+        self.spark = sources.spark
+        self._sources = sources
+        self._narrowed = {}
+        reached = facts
+        for step in trail:
+            keys, reached = reached.selectExpr(f"{step.key} AS {step.column}").dropna(), sources.table(step.table)
+            if not is_small(reached):
+                reached = join_on_keys(reached, materialize(keys.distinct(), "keys"), [step.column], "left_semi")
+            self._narrowed[step.table] = reached
+
+    def table(self, name: str) -> DataFrame:
+        return self._narrowed[name] if name in self._narrowed else self._sources.table(name)
 
 
 def same_names(*columns: str) -> dict[str, str]:

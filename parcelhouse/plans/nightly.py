@@ -61,7 +61,10 @@ def run_warehouse(
         days = [run_date - ONE_DAY] if subject.by_day and not first_run else None
         written = []
         if warehouse.detail(subject).note(_FINISHED_RUN) != this_run:
-            warehouse.load_detail(subject, created_on(days) if days else None, finished)
+            if days:
+                warehouse.load_days(subject, days, finished)
+            else:
+                warehouse.load_detail(subject, notes=finished)
             written.append(f"{subject.name}_detail")
         if written or warehouse.summary(subject).note(_FINISHED_RUN) != this_run:
             warehouse.load_summary(subject, run_date, days, finished)
@@ -104,7 +107,7 @@ def catch_up(
 def _load_run_dates(warehouse: Warehouse, subject: Subject, run_dates: Sequence[date]) -> None:
     days = [run_date - ONE_DAY for run_date in run_dates]
     finished = {*warehouse.summary(subject).note(_FINISHED_DATES, []), *map(str, run_dates)}
-    warehouse.load_detail(subject, created_on(days))
+    warehouse.load_days(subject, days)
     warehouse.load_summary(subject, max(run_dates), days, {_FINISHED_DATES: sorted(finished)})
 
 
@@ -129,7 +132,7 @@ def merge_sendings(warehouse: Warehouse, run_date: date, first_run: bool = False
         counted = {**counted, "days": [*counted["days"], str(yesterday)]}
         stored = table.read().selectExpr("id AS ciid", *TOTALS_COLUMNS)
         totals = _sum_totals(stored.unionByName(sending_totals(sender_rows.where(created_on([yesterday])), sources)))
-    table.upsert(widen_customers(sources.table("tbl_customer"), sources, totals), {COUNTED_SENDINGS: counted})
+    table.upsert_changed(widen_customers(sources.table("tbl_customer"), sources, totals), {COUNTED_SENDINGS: counted})
     return True
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from parcelhouse.operators.joins import stack
 from parcelhouse.plans import details, summaries
-from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot, Sources
+from parcelhouse.plans.lookups import Narrowed, Step
+from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot, Sources, created_on
 from parcelhouse.storage.table import Notes, Table
 from parcelhouse.workspace import new_folder
 
@@ -27,7 +28,8 @@ class Subject:
     """How one pair of detail and summary tables is built.
 
     The facts of a subject that is ``by_day`` belong to the day of their ``cdt``, so a nightly run needs only
-    yesterday's. Customers and vehicles describe a state and are always loaded whole.
+    yesterday's. Customers and vehicles describe a state and are always loaded whole. ``trail`` leads from the facts
+    through the large one-to-many tables that they look up.
     """
 
     name: str
@@ -36,6 +38,7 @@ class Subject:
     spread: summaries.DailySpread | None
     by_day: bool = False
     day_format: str = "%Y%m%d"
+    trail: Sequence[Step] = ()
     rejects: Callable[[DataFrame, Sources], DataFrame] | None = None
 
 
@@ -46,14 +49,26 @@ EXPRESS_BILLS = Subject(
     summaries.summarize_express_bills,
     by_day=True,
     day_format="%Y-%m-%d",
+    trail=(Step("express_number", "tbl_pkg", "pw_bill"),),
+)
+WAYBILLS = Subject(
+    "waybill",
+    "tbl_waybill",
+    details.widen_waybills,
+    summaries.summarize_waybills,
+    by_day=True,
+    trail=(Step("waybill_number", "tbl_transport_record", "pw_waybill_number"),),
 )
-WAYBILLS = Subject("waybill", "tbl_waybill", details.widen_waybills, summaries.summarize_waybills, by_day=True)
 TRANSPORT_RECORDS = Subject(
     "warehouse",
     "tbl_transport_record",
     details.widen_transport_records,
     summaries.summarize_transport_records,
     by_day=True,
+    trail=(
+        Step("pw_waybill_number", "tbl_waybill", "waybill_number"),
+        Step("express_bill_number", "tbl_express_bill", "express_number"),
+    ),
 )
 CUSTOMERS = Subject("customer", "tbl_customer", details.widen_customers, None)
 DOT_VEHICLES = Subject(
@@ -102,17 +117,25 @@ class Warehouse:
 
     def load_detail(self, subject: Subject, only: Column | None = None, notes: Notes = None) -> Table:
         """Widen the subject's facts, or ``only`` some of them, and upsert them into its detail table."""
-        facts = self.sources.table(subject.facts)
-        widened = subject.widen(facts if only is None else facts.where(only), self.sources)
+        facts, table = self.sources.table(subject.facts), self.detail(subject)
         if subject.rejects:
             rejected = self.rejects(subject).replace(subject.rejects(facts, self.sources), check_unique=False)
             log.info("%s: %d rows of %s rejected", subject.name, rejected, subject.facts)
         if subject is CUSTOMERS:
             notes = {**(notes or {}), COUNTED_SENDINGS: None}
-        table = self.detail(subject)
-        log.info("%s: %d detail rows written", subject.name, table.upsert(widened, notes))
+        if only is None:
+            written = table.upsert_changed(subject.widen(facts, self.sources), notes)
+        else:
+            written = table.upsert(subject.widen(facts.where(only), self.sources), notes)
+        log.info("%s: %d detail rows written", subject.name, written)
         return table
 
+    def load_days(self, subject: Subject, days: Sequence[date], notes: Notes = None) -> Table:
+        """``load_detail`` for the facts of a few days, which reach only a small part of the large lookup tables."""
+        only = created_on(days)
+        within_reach = Narrowed(self.sources, self.sources.table(subject.facts).where(only), subject.trail)
+        return Warehouse(within_reach, self.folder).load_detail(subject, only, notes)
+
     def load_summary(
         self, subject: Subject, run_date: date, days: Iterable[date] | None = None, notes: Notes = None
     ) -> Table:
@@ -121,10 +144,12 @@ class Warehouse:
         if subject.spread is None:
             rows = summaries.summarize_customers(stored, run_date)
         elif days is None:
-            log.info("%s: %d detail rows have no day", subject.name, stored.where("day IS NULL").count())
-            rows = subject.spread(stored)
+            undated = stored.where("day IS NULL").count()
+            log.info("%s: %d detail rows have no day", subject.name, undated)
+            rows, notes = subject.spread(stored), {**(notes or {}), "rows_without_day": undated}
         else:
-            rows = subject.spread(stored.where(F.col("day").isin([f"{day:{subject.day_format}}" for day in days])))
+            labels = [day.strftime(subject.day_format) for day in days]
+            rows = subject.spread(stored.where(F.col("day").isin(labels)))
         table = self.summary(subject)
         table.upsert(rows, notes, check_unique=False)
         return table

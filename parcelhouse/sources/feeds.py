@@ -2,7 +2,7 @@
 
 A message has ``msg_id``, ``topic`` and the JSON text ``value``. An *image* is a source row inside it. A *change* is
 an image with an integer id, in a complete JSON object that names a registered table. Changes keep their message's
-columns and gain:
+columns (CRM changes with a null ``value``) and gain:
 
 ``table_name``, ``id``
     the row that changed;
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from parcelhouse.functions.json_text import TEXT_FIELDS, with_json_object
@@ -71,11 +72,11 @@ def _id_sql(image: str) -> str:
     return typed_sql(f"{image}['id']", "bigint")
 
 
-def _reason_sql(topic: str, has_image: str) -> str:
+def _reason_sql(topic: str, lacks_id: str, has_image: str) -> str:
     return f"""CASE
         WHEN envelope IS NULL THEN IF({is_blank_sql("value")}, 'blank', 'malformed')
         WHEN (table_name IN {list_sql(TABLES_OF[topic])}) IS NOT TRUE THEN 'unknown_table'
-        WHEN id IS NULL THEN IF({has_image}, 'no_id', 'no_image')
+        WHEN {lacks_id} THEN IF({has_image}, 'no_id', 'no_image')
     END AS reason"""
 
 
@@ -106,7 +107,7 @@ def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
             *_op_sql("envelope.op_type"),
             "image",
             _order_sql(op_ts="envelope.op_ts", pos="envelope.pos", msg_id="msg_id"),
-            _reason_sql(FREIGHT, f"{either} IS NOT NULL"),
+            _reason_sql(FREIGHT, "id IS NULL", f"{either} IS NOT NULL"),
         )
     )
 
@@ -117,28 +118,39 @@ def _crm_envelopes(messages: DataFrame, envelope: str) -> DataFrame:
 
 
 def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
-    """Each image is parsed by itself, so that one bad element does not cost a message its others."""
+    """Each image is parsed by itself, so that one bad element does not cost a message its others.
+
+    A message may hold hundreds of images, so all that is as large as the message is dropped before they become rows.
+    """
     envelope = "type string, es string, id string, data array<string>, old array<string>"
     images = f"""transform(
-        envelope.data,
+        IF(table_name IN {list_sql(TABLES_OF[CRM])}, envelope.data, NULL),
         (item, row_no) -> struct(row_no, from_json(item, '{_image_type(fields)}') AS image, get(envelope.old, row_no))
     )"""
-    with_id = f"filter({images}, found -> {_id_sql('found.image')} IS NOT NULL)"
-    es, batch_id = typed_sql("envelope.es", "bigint"), typed_sql("envelope.id", "bigint")
+    has_image = "get_json_object(value, '$.data') != '[]'"
     return (
         _crm_envelopes(messages, envelope)
+        .selectExpr("*", f"explode(array(filter({images}, found -> {_id_sql('found.image')} IS NOT NULL))) AS images")
         .selectExpr(
-            "*", f"inline_outer(IF(table_name IN {list_sql(TABLES_OF[CRM])}, {with_id}, NULL)) AS (row_no, image, old)"
+            *messages.columns,
+            "table_name",
+            *_op_sql("envelope.type"),
+            f"{typed_sql('envelope.es', 'bigint')} AS es",
+            f"{typed_sql('envelope.id', 'bigint')} AS batch_id",
+            _reason_sql(CRM, "get(images, 0) IS NULL", has_image),
+            "images",
         )
-        .selectExpr("*", f"{_id_sql('image')} AS id")
+        .withColumn("value", F.expr("IF(reason IS NULL, NULL, value)"))
+        .selectExpr("*", "inline_outer(images) AS (row_no, image, old)")
         .selectExpr(
             *messages.columns,
             "table_name",
-            "id",
-            *_op_sql("envelope.type"),
+            f"{_id_sql('image')} AS id",
+            "op",
+            "known_op",
             "image",
-            _order_sql(es=es, batch_id=batch_id, msg_id="msg_id", row_no="row_no"),
-            _reason_sql(CRM, "size(envelope.data) > 0"),
+            _order_sql(es="es", batch_id="batch_id", msg_id="msg_id", row_no="row_no"),
+            "reason",
             "json_object_keys(old) AS given",
         )
     )

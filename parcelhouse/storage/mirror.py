@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from parcelhouse.functions.text import list_sql
 from parcelhouse.operators.changes import as_upserts
 from parcelhouse.operators.joins import stack
 from parcelhouse.session import concurrently
 from parcelhouse.sources import feeds
 from parcelhouse.sources.feeds import CHANGE_ORDER
-from parcelhouse.sources.registry import TABLES, schema_of, topic_of
+from parcelhouse.sources.registry import TABLES, TABLES_OF, schema_of, topic_of
 from parcelhouse.sources.snapshot import Sources
 from parcelhouse.storage.table import Table
 from parcelhouse.workspace import cached
 
+log = logging.getLogger(__name__)
+
 # The operation of the change that wrote a row.
 CHANGE_OP = StructField("change_op", StringType())
 
@@ -48,7 +52,8 @@ class Mirror:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str] = TABLES, quarantine: bool = True):
         self.spark = spark
-        self.topics = list(dict.fromkeys(map(topic_of, tables)))
+        topics = sorted(set(map(topic_of, tables)))
+        self._topics = None if len(topics) == len(TABLES_OF) else topics
         self.stored = {name: Table(spark, f"{folder}/{name}", order_by=CHANGE_ORDER.name) for name in tables}
         self.quarantine = quarantine_table(spark, folder) if quarantine else None
 
@@ -67,9 +72,8 @@ class Mirror:
     def load(self, name: str, rows: DataFrame) -> int:
         """Upsert rows that come from outside the feed, and so yield to every change of it."""
         table = self.stored[name].create(self.columns_of(name))
-        return table.upsert(
-            rows.selectExpr("*", f"NULL AS {CHANGE_ORDER.name}", f"NULL AS {CHANGE_OP.name}"), {_SEEDED: True}
-        )
+        unordered = rows.selectExpr("*", f"NULL AS {CHANGE_ORDER.name}", f"NULL AS {CHANGE_OP.name}")
+        return table.upsert(unordered, {_SEEDED: True})
 
     def seed(self, sources: Sources, tables: Sequence[str] | None = None) -> None:
         """Start tables (all by default) from a snapshot, unless they have been loaded before."""
@@ -78,21 +82,25 @@ class Mirror:
 
     def apply(self, messages: DataFrame) -> None:
         """Parse a batch of messages once and hand every table its share, each table all or nothing."""
-        if self.quarantine is None:
-            messages = feeds.may_concern(messages, list(self.stored))
-        parsed = feeds.parse_messages(messages, self.topics)
-        wanted = F.when(F.col("reason").isNull(), F.col("table_name").isin(*self.stored))
-        parsed = parsed.where(wanted.otherwise(self.quarantine is not None)).withColumns(
-            {
-                "table_name": F.expr("IF(reason IS NULL, table_name, NULL)"),
-                "value": F.expr("IF(reason IS NULL, NULL, value)"),
-            }
-        )
         # Sorted by table, most cached blocks can be skipped when one table's share is read.
-        with cached(parsed.sortWithinPartitions("table_name")) as parsed:
-            shares = parsed.groupBy("table_name").count().collect()
-            names = [share.table_name for share in sorted(shares, key=lambda share: -share["count"])]
-            concurrently(self.spark, lambda name: self._store_share(name, parsed), names)
+        with cached(self._parse(messages).sortWithinPartitions("table_name")) as parsed:
+            figures = F.count("*").alias("size"), F.expr("count_if(NOT known_op AND reason IS NULL) AS unknown")
+            # One row per mirrored table, and one for the quarantine.
+            shares = sorted(parsed.groupBy("table_name").agg(*figures).collect(), key=lambda share: -share.size)
+            concurrently(self.spark, lambda share: self._store_share(share.table_name, parsed), shares)
+        for name, size, unknown in shares:
+            log.info("%s: %d taken in, %d with an unknown operation code", name or "quarantine", size, unknown)
+
+    def _parse(self, messages: DataFrame) -> DataFrame:
+        """The changes to this mirror's tables and, under a null ``table_name``, the messages to quarantine."""
+        wanted = f"reason IS NULL AND table_name IN {list_sql(self.stored)}"
+        if self.quarantine is None:
+            messages = feeds.may_concern(messages, self.stored)
+        else:
+            wanted = f"reason IS NOT NULL OR {wanted}"
+        lean = {"table_name": "IF(reason IS NULL, table_name, NULL)", "value": "IF(reason IS NULL, NULL, value)"}
+        parsed = feeds.parse_messages(messages, self._topics).where(wanted)
+        return parsed.withColumns({name: F.expr(value) for name, value in lean.items()})
 
     def _store_share(self, name: str | None, parsed: DataFrame) -> None:
         if name is None:
@@ -104,9 +112,8 @@ class Mirror:
     def table(self, name: str) -> DataFrame:
         """The current rows of a source table with its declared columns; one that the source has dropped is null."""
         rows = self.stored[name].read()
-        return rows.selectExpr(
-            *_or_null(rows, {field.name: field.dataType.simpleString() for field in schema_of(name)})
-        )
+        declared = {field.name: field.dataType.simpleString() for field in schema_of(name)}
+        return rows.selectExpr(*_or_null(rows, declared))
 
     def overview(self, columns: Mapping[str, str]) -> DataFrame:
         """``table_name``, ``id`` and ``msg_id`` of all stored rows, with ``columns`` (name: type) where they exist."""

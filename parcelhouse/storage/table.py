@@ -133,6 +133,15 @@ class Table:
         """
         return self._add(self._version_for(rows.schema), rows, notes, check_unique=check_unique)
 
+    def upsert_changed(self, rows: DataFrame, notes: Notes = None) -> int:
+        """``upsert`` for a reload in which most rows are as stored: only the others are written and counted."""
+        if self.exists() and self.version().segments:
+            content = f"struct({', '.join(map(name_sql, rows.columns))})"
+            stored = self.read().selectExpr(*map(name_sql, self.version().keys), f"{content} AS _stored")
+            compared = join_on_keys(rows, stored, self.version().keys, "left")
+            rows = compared.where(f"NOT {content} <=> _stored").drop("_stored")
+        return self.upsert(rows, notes)
+
     def replace(self, rows: DataFrame, notes: Notes = None, check_unique: bool = True) -> int:
         """Make ``rows`` the whole content of the table. Returns their number."""
         emptied = replace(self._version_for(rows.schema), segments=[])
@@ -220,7 +229,9 @@ class Table:
         return replace(design, schema=StructType(columns), number=latest.number if latest else 0)
 
     def _publish(self, version: Version, notes: Notes) -> None:
-        self._log.publish(replace(version, notes={**version.notes, **(notes or {})}))
+        changed = replace(version, notes={**version.notes, **(notes or {})})
+        if changed != self._log.latest():
+            self._log.publish(changed)
 
     def _add(
         self,

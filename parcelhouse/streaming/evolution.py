@@ -89,11 +89,8 @@ class EvolvingMirror(Mirror):
 
     def source_columns(self, name: str) -> list[StructField]:
         """The columns of a table that come from its source, as they are now."""
-        return [
-            field
-            for field in self.stored[name].version().schema
-            if field.name not in (CHANGE_ORDER.name, CHANGE_OP.name)
-        ]
+        stored = self.stored[name].version().schema
+        return [field for field in stored if field.name not in (CHANGE_ORDER.name, CHANGE_OP.name)]
 
     def describe(self) -> DataFrame:
         """Each mirrored column with its type, its ``origin`` (declared, announced or observed) and how full it is."""
@@ -108,9 +105,8 @@ class EvolvingMirror(Mirror):
                 )"""
                 for field in self.source_columns(name)
             )
-            return table.read().selectExpr(f"array({columns}) AS found").selectExpr(
-                f"'{name}' AS table_name", "inline(found)"
-            )
+            counted = table.read().selectExpr(f"array({columns}) AS found")
+            return counted.selectExpr(f"'{name}' AS table_name", "inline(found)")
 
         return stack(map(described, self.stored))
 

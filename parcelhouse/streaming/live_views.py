@@ -32,21 +32,28 @@ def live_bills(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/live_bills", order_by="change_order")
 
 
+def enrich_bills(changes: DataFrame, sources: Sources) -> DataFrame:
+    """Bill changes with their names. The customers are cut down to those named, so the rest is never shuffled."""
+    customers = having_keys(sources.table("tbl_customer"), changes.selectExpr("cid AS id"), ["id"])
+    rows = lookup(changes, "cid", customers, cname="name", ctype="type")
+    rows = with_courier_dot(rows, sources).withColumn("day", day_label("cdt"))
+    rows = with_code(rows, "order_channel_id", sources, CodeList.ORDER_CHANNEL, order_channel_name="code_desc")
+    return rows.selectExpr(*LIVE_BILL_COLUMNS, "change_order", "op")
+
+
 def follow_bills(
     messages: DataFrame, sources: Sources, folder: str, progress: str, every: str | None = CONTINUOUSLY
 ) -> StreamingQuery:
     """Keep ``live_bills`` current: every changing bill with its customer, courier, dot and channel names."""
-
-    def enriched(changes: DataFrame) -> DataFrame:
-        rows = lookup(changes, "cid", sources.table("tbl_customer"), cname="name", ctype="type")
-        rows = with_courier_dot(rows, sources).withColumn("day", day_label("cdt"))
-        rows = with_code(rows, "order_channel_id", sources, CodeList.ORDER_CHANNEL, order_channel_name="code_desc")
-        return rows.selectExpr(*LIVE_BILL_COLUMNS, "change_order", "op")
-
     needed = "id express_number cid eid order_channel_id is_collect_package_timeout cdt".split()
     changes = as_upserts(feeds.table_changes(messages, "tbl_express_bill", needed))
-    table = live_bills(sources.spark, folder).create(enriched(changes).drop("op").schema)
-    return start(changes, lambda batch: table.apply(enriched(batch.rows)), progress, every)
+    table = live_bills(sources.spark, folder).create(enrich_bills(changes, sources).drop("op").schema)
+
+    def store(batch: Batch) -> None:
+        with measured(batch.rows) as changed:
+            table.apply(enrich_bills(changed, sources))
+
+    return start(changes, store, progress, every)
 
 
 def positions_of(legs: DataFrame) -> DataFrame:

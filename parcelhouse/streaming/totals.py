@@ -22,6 +22,7 @@ from parcelhouse.storage.table import Table
 from parcelhouse.streaming.runner import CONTINUOUSLY, Batch, run_to_end, start
 from parcelhouse.workspace import cached
 
+LEADING_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 READABLE_MONEY = r"^-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
 
 
@@ -71,36 +72,30 @@ def hourly_bill_counts(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/hourly_bill_counts", ["hour_start", "order_channel_id"], null_keys=True)
 
 
+def _count_bills(bills: DataFrame) -> DataFrame:
+    return bills.groupBy("hour_start", "order_channel_id").agg(F.count("*").alias("bill_count"))
+
+
 def follow_new_bills(
     messages: DataFrame, folder: str, progress: str, every: str | None = CONTINUOUSLY
 ) -> StreamingQuery:
     """Keep ``hourly_bill_counts`` current: the distinct inserted bills per hour of creation and order channel."""
-    inserts = feeds.table_changes(
-        messages, "tbl_express_bill", ["id", "order_channel_id", "cdt"]
-    ).where(f"op = '{INSERT}'")
-    bills = inserts.where(valid_time("cdt").isNotNull())
+    changes = feeds.table_changes(messages, "tbl_express_bill", ["id", "order_channel_id", "cdt"])
+    bills = changes.where((F.col("op") == INSERT) & valid_time("cdt").isNotNull())
     bills = bills.selectExpr("concat(left(cdt, 13), ':00:00') AS hour_start", "order_channel_id", "id")
+    table = hourly_bill_counts(messages.sparkSession, folder).create(_count_bills(bills).schema)
 
-    def counted(new_bills: DataFrame) -> DataFrame:
-        return new_bills.groupBy("hour_start", "order_channel_id").agg(F.count("*").alias("bill_count"))
+    def store(batch: Batch) -> None:
+        add_to_totals(table, _count_bills(batch.rows), batch)
 
-    table = hourly_bill_counts(messages.sparkSession, folder).create(counted(bills).schema)
-    return start(
-        first_sightings(bills),
-        lambda batch: add_to_totals(table, counted(batch.rows), batch),
-        progress,
-        every,
-        "update",
-    )
+    return start(first_sightings(bills), store, progress, every, "update")
 
 
 def sum_orders(orders: DataFrame) -> DataFrame:
     """Orders per day, area and category: their number, how many have no readable price, and the exact sum."""
-    day = F.substring("order_time", 1, 10)
-    price = F.when(F.col("money").rlike(READABLE_MONEY), F.col("money").try_cast("decimal(18,2)"))
-    return orders.groupBy(
-        F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date")).alias("day"), "area_name", "category"
-    ).agg(
+    day = F.regexp_substr("order_time", F.lit(LEADING_DATE)).try_cast("date")
+    price = F.regexp_substr("money", F.lit(READABLE_MONEY)).cast("decimal(18,2)")
+    return orders.groupBy(day.alias("day"), "area_name", "category").agg(
         F.count("*").alias("order_count"),
         F.count_if(price.isNull()).alias("unpriced_count"),
         F.coalesce(F.sum(price), F.lit(0)).cast("decimal(28,2)").alias("money_total"),

@@ -113,7 +113,7 @@ class Dirt:
             self.pick([table.replace("tbl_", "crm_")] * 6 + [table, "crm_session", "crm_waybill"]),
             self.pick(["INSERT", "UPDATE", "UPDATE", "DELETE", "update", None]),
             self.pick([None, 9, 10, 11, 100]),
-            data if self.sometimes(0.95) else None,
+            data if self.sometimes(0.92) else self.pick([None, {"id": "1"}]),
             old or None,
             id=self.pick([None, 9, 10]),
         )

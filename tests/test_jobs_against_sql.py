@@ -116,12 +116,15 @@ EXPECTED = {
     totals.order_file_stream: totals_sql.ORDER_FILE_STREAM,
 }
 
-# The jobs that look for hot keys once their input is large.
+# The jobs that take other paths once their input is large.
 SIZE_DEPENDENT = [
     warehouse.express_bill_detail,
     warehouse.waybill_detail,
     warehouse.warehouse_detail,
     warehouse.customer_detail,
+    nightly.express_bill_daily_run,
+    nightly.waybill_daily_run,
+    nightly.warehouse_daily_run,
     change_logs.freight_changes,
     change_logs.crm_changes,
     change_logs.replication_lag_report,

@@ -46,6 +46,8 @@ def test_a_bill_with_several_matches_counts_once_and_a_miss_is_a_group(warehouse
         figures = summary.select("id", "total", "max_dot_total", "min_dot_total", "avg_dot_total")
         assert_rows(figures, [("2024-03-14", 3, 2, 1, 2.0)])
     assert "1 detail rows have no day" in caplog.text
+    assert warehouse.summary(EXPRESS_BILLS).note("rows_without_day") == 1
+    assert warehouse.detail(EXPRESS_BILLS).version().number == 1
 
 
 def test_a_vehicle_has_its_newest_allocation_and_stray_allocations_are_rejected(warehouse_of):
