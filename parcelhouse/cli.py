@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from parcelhouse.models import churn, pickup, segments, transit, volume
 from parcelhouse.plans import (
@@ -108,7 +110,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_refresh_bills(spark: SparkSession, args: Namespace) -> None:
-    """Merge archived messages into the source tables, and rebuild the bill detail and summary from them."""
+    """Merge archived messages into the source tables, and bring the bill detail and summary up to date."""
     refresh_bills(Snapshot(spark, args.snapshot), spark.read.parquet(args.source), args.target)
 
 
@@ -183,10 +185,37 @@ def run_model(spark: SparkSession, args: Namespace) -> None:
     MODELS[args.kind](spark, args.source, args.run_date, target=args.target)
 
 
+def _like(default: object, text: str) -> object:
+    """Read a command-line text as the kind of value that a parameter has by default."""
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return text if isinstance(default, str) else json.loads(text)
+
+
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Write one report on a data folder to a new Parquet folder."""
-    dated = {"run_date": args.run_date} if args.run_date else {}
-    REPORTS[args.name](spark, args.source, **dated).write.parquet(args.target)
+    report = REPORTS[args.name]
+    parameters = inspect.signature(report).parameters
+    given = dict(setting.split("=", 1) for setting in args.set)
+    if not set(given) <= set(list(parameters)[2:]):
+        raise SystemExit(f"{args.name} takes the parameters {list(parameters)[2:]}")
+    options = {name: _like(parameters[name].default, text) for name, text in given.items()}
+    report(spark, args.source, **options).write.parquet(args.target)
+
+
+def run_add_column(spark: SparkSession, args: Namespace) -> None:
+    """Add a column to a stored table, without rewriting its rows."""
+    Table(spark, args.target).add_column(args.column, DataType.fromDDL(args.type), args.default)
+
+
+def run_drop_column(spark: SparkSession, args: Namespace) -> None:
+    """Remove a column from a stored table, without rewriting its rows."""
+    Table(spark, args.target).drop_column(args.column)
+
+
+def run_drop(spark: SparkSession, args: Namespace) -> None:
+    """Drop a stored table or search index. Its files stay until they are cleared."""
+    Table(spark, args.target).drop()
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
@@ -211,6 +240,7 @@ _OPTIONS = {
     "--recreate": {"action": "store_true", "help": "empty the table first"},
     "--subjects": {"nargs": "+", "choices": SUBJECTS, "default": list(SUBJECTS)},
     "subject": {"choices": SUBJECTS},
+    "column": {"help": "the name of the column"},
 }
 
 
@@ -249,7 +279,12 @@ def build_parser() -> ArgumentParser:
     command(run_model, f"{batch} --run-date").add_argument("kind", choices=MODELS)
     report = command(run_report, batch)
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--run-date", type=date.fromisoformat, help="for the reports that depend on one")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
+    add_column = command(run_add_column, "column --target")
+    add_column.add_argument("type", help="a Spark SQL type, such as string or bigint")
+    add_column.add_argument("--default", help="what the rows without this column show")
+    command(run_drop_column, "column --target")
+    command(run_drop, "--target")
     command(run_compact, "--target")
     return parser
 

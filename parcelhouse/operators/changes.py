@@ -33,6 +33,11 @@ def as_upserts(changes: DataFrame, op: str = "op") -> DataFrame:
     return changes.withColumn(op, F.expr(f"IF({op} = '{UPDATE}', '{INSERT}', {op})"))
 
 
+def rows_or_deletes(keys: DataFrame, rows: DataFrame, op: str = "op") -> DataFrame:
+    """The changes that give the distinct ``keys`` their recomputed ``rows``, and delete those that have none now."""
+    return keys.join(rows.withColumn(op, F.lit(INSERT)), keys.columns, "left").fillna({op: DELETE})
+
+
 def _last_row_sql(changes: DataFrame, skipped: Sequence[str], order: str) -> str:
     values = [name_sql(column) for column in changes.columns if column not in skipped]
     return f"max_by(struct({', '.join(values)}), struct({name_sql(order)})) AS _last"

@@ -1,33 +1,95 @@
-"""From raw change feeds to a summary in one batch job, so that late and corrected rows also mend past days."""
+"""From raw change feeds to the bill summary in one batch job, so that late and corrected rows also mend past days.
+
+The first run builds everything. Each derived table then notes the versions of the tables it was built from, and a
+later run redoes only what has changed since: the bills that a changed row reaches, and the days of those bills.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelhouse.operators.changes import rows_or_deletes
+from parcelhouse.operators.joins import join_on_keys, stack
+from parcelhouse.plans.lookups import Narrowed
 from parcelhouse.plans.warehouse import EXPRESS_BILLS, Warehouse
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.table import Table
-from parcelhouse.workspace import new_folder
+from parcelhouse.workspace import materialize, new_folder
+
+# The lookups behind a bill's detail row, farthest first: a table and its column, and the table and keys that seek it.
+BILL_LOOKUPS = (
+    ("tbl_company", "id", "tbl_company_dot_map", ["company_id"]),
+    ("tbl_company_dot_map", "dot_id", "tbl_dot", ["id"]),
+    ("tbl_dot", "id", "tbl_pkg", ["pw_dot_id"]),
+    ("tbl_pkg", "pw_bill", "tbl_express_bill", ["express_number"]),
+    ("tbl_address", "id", "tbl_consumer_address_map", ["address_id"]),
+    ("tbl_consumer_address_map", "consumer_id", "tbl_customer", ["id"]),
+    ("tbl_customer", "id", "tbl_express_bill", ["cid"]),
+    ("tbl_courier", "id", "tbl_express_bill", ["eid"]),
+    ("tbl_codes", "code", "tbl_express_bill", ["string(order_channel_id)", "string(order_terminal_type)"]),
+)
+BILL_SOURCES = [EXPRESS_BILLS.facts, *[table for table, *_ in BILL_LOOKUPS]]
+
+_BUILT_FROM = "built_from"
+
+
+def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.selectExpr(key).dropna().distinct(), "changed-keys")
+
+
+def stale_bill_ids(mirror: Mirror, built_from: dict[str, int]) -> DataFrame:
+    """The bills that changed since the given table versions, or that look up a row that did, by any path."""
+    touched = defaultdict(list)
+    for name, table in mirror.stored.items():
+        if name == EXPRESS_BILLS.facts or table.version().number != built_from[name]:
+            touched[name].append(table.touched_since(built_from[name]))
+    for name, column, seeker, keys in BILL_LOOKUPS:
+        if touched[name]:
+            changed = _distinct_keys(stack(touched[name]), f"{column} AS sought")
+            for key in keys:
+                seeking = mirror.stored[seeker].read().withColumn("sought", F.expr(key))
+                touched[seeker].append(join_on_keys(seeking, changed, ["sought"], "left_semi").drop("sought"))
+    return _distinct_keys(stack(touched[EXPRESS_BILLS.facts]), "id")
+
+
+def _refresh_detail(detail: Table, mirror: Mirror) -> None:
+    versions = {name: table.version().number for name, table in mirror.stored.items()}
+    bills, built_from = mirror.table(EXPRESS_BILLS.facts), detail.note(_BUILT_FROM)
+    if built_from is None:
+        detail.replace(EXPRESS_BILLS.widen(bills, mirror), {_BUILT_FROM: versions})
+    elif built_from != versions:
+        stale = stale_bill_ids(mirror, built_from)
+        bills = materialize(bills.join(stale, "id", "left_semi"), "stale-bills")
+        widened = EXPRESS_BILLS.widen(bills, Narrowed(mirror, bills, EXPRESS_BILLS.trail))
+        detail.apply(rows_or_deletes(stale, widened), notes={_BUILT_FROM: versions})
+
 
-BILL_SOURCES = """
-    tbl_express_bill tbl_pkg tbl_customer tbl_consumer_address_map tbl_address tbl_courier tbl_dot
-    tbl_company_dot_map tbl_company tbl_codes
-""".split()
+def _refresh_summary(summary: Table, detail: Table) -> None:
+    version, built_from = detail.version().number, summary.note(_BUILT_FROM)
+    if built_from is None:
+        summary.replace(EXPRESS_BILLS.spread(detail.read()), {_BUILT_FROM: version}, check_unique=False)
+    elif built_from != version:
+        days = _distinct_keys(detail.touched_since(built_from), "day")
+        figures = EXPRESS_BILLS.spread(detail.read().join(days, "day", "left_semi"))
+        summary.apply(rows_or_deletes(days.toDF("id"), figures), notes={_BUILT_FROM: version}, check_unique=False)
 
 
 def refresh_bills(snapshot: Sources, messages: DataFrame, folder: str) -> Table:
-    """Merge ``messages`` into the source tables in ``folder``, then rebuild the bill detail and summary from them.
+    """Merge ``messages`` into the source tables in ``folder``, and bring the bill detail and summary up to date.
 
-    The source tables start from ``snapshot`` the first time. Every step can be repeated without effect.
+    The source tables start from ``snapshot`` the first time. A run that stops anywhere is completed by the next.
     """
     mirror = Mirror(snapshot.spark, f"{folder}/sources", BILL_SOURCES)
     mirror.seed(snapshot)
     mirror.apply(messages)
     warehouse = Warehouse(mirror, folder)
     detail, summary = warehouse.detail(EXPRESS_BILLS), warehouse.summary(EXPRESS_BILLS)
-    detail.replace(EXPRESS_BILLS.widen(mirror.table(EXPRESS_BILLS.facts), mirror))
-    summary.replace(EXPRESS_BILLS.spread(detail.read()), check_unique=False)
+    _refresh_detail(detail, mirror)
+    _refresh_summary(summary, detail)
     return summary
 
 

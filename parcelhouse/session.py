@@ -26,6 +26,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A mirror generates code for dozens of table schemas in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets methods beyond this size, which is far slower than not fusing the operators.

@@ -88,7 +88,7 @@ class SegmentFiles:
         return Segment(name, found["rows"], found["key_range"], version.schema.names, overrides)
 
     def check_unique(self, segment: Segment) -> None:
-        copies = self._scan([segment]).groupBy(*self.version.keys).agg(F.count("*").alias("_copies"))
+        copies = self.scan([segment]).groupBy(*self.version.keys).agg(F.count("*").alias("_copies"))
         repeated = copies.where("_copies > 1").drop("_copies").first()
         if repeated is not None:
             raise ValueError(f"the key {repeated.asDict()} is given more than once for {self.folder}")
@@ -110,11 +110,11 @@ class SegmentFiles:
         newer = [segment for segment in segments if segment.overrides]
         older = [segment for segment in segments if not segment.overrides]
         if not newer:
-            return self._scan(segments)
+            return self.scan(segments)
         if _rows_in(older) <= SIZE_RATIO * _rows_in(newer):
-            return self._resolve(self._scan(segments))
+            return self._resolve(self.scan(segments))
 
-        settled, changed, parts = self._scan(older), self._scan(newer), []
+        settled, changed, parts = self.scan(older), self.scan(newer), []
         is_beyond_reach = self._beyond_reach_sql(older, newer)
         if is_beyond_reach:
             parts.append(settled.where(is_beyond_reach))
@@ -168,7 +168,7 @@ class SegmentFiles:
 
         return rows.selectExpr(*map(stored, self._entry_fields()))
 
-    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+    def scan(self, segments: Sequence[Segment]) -> DataFrame:
         """All entries of some segments, with defaults for the columns added since they were written."""
         fields = [*self._entry_fields(), StructField(_SEGMENT, StringType())]
         if not segments:

@@ -77,6 +77,18 @@ class Table:
         entries = self._files(version).newest_entries(version.segments)
         return entries.where(EXISTS).selectExpr(*map(name_sql, version.schema.names))
 
+    def touched_since(self, number: int) -> DataFrame:
+        """The rows written after version ``number``, both as they were then and as they are now.
+
+        After a compaction, rows that were only rewritten are among them.
+        """
+        version, earlier = self.version(), self._log.load(number)
+        files = self._files(version)
+        written = files.scan([segment for segment in version.segments if segment not in earlier.segments])
+        return files.match_keys(
+            self.read(number).unionByName(self.read(), allowMissingColumns=True), written, "left_semi"
+        )
+
     def create(self, schema: StructType) -> Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.functions.times import SECONDS_PER_DAY, clock_seconds, day_label, time_text, valid_time
-from parcelhouse.operators.changes import DELETE, INSERT, as_upserts
+from parcelhouse.operators.changes import INSERT, as_upserts, rows_or_deletes
 from parcelhouse.operators.joins import having_keys, join_on_keys, lookup
 from parcelhouse.operators.ordered import OrderedGroups, running_min, running_sum
 from parcelhouse.plans.dates import legs_with_times
@@ -99,8 +99,7 @@ def follow_legs(messages: DataFrame, folder: str, progress: str, every: str | No
             numbers = earlier.select("waybill_number").union(changed.select("waybill_number"))
             with measured(numbers.dropna().distinct()) as touched:
                 found = positions_of(join_on_keys(legs.read(), touched, ["waybill_number"], "left_semi"))
-                op = F.expr(f"IF(leg_count IS NULL, '{DELETE}', '{INSERT}')")
-                positions.apply(touched.join(found, "waybill_number", "left").withColumn("op", op), check_unique=False)
+                positions.apply(rows_or_deletes(touched, found), check_unique=False)
 
     return start(changes, track, progress, every)
 

@@ -72,10 +72,28 @@ def test_landed_files_are_loaded_and_a_table_compacted(run, stored, tmp_path, ca
 
 
 def test_a_report_is_written_for_its_run_date(spark, run, tmp_path):
-    run("report period_bill_counts --source @snapshot --target @report --run-date 2024-03-14")
+    run("report period_bill_counts --source @snapshot --target @report --set run_date=2024-03-14")
     assert spark.read.parquet(str(tmp_path / "report")).where("period = 'today'").first().bill_count == 1
 
 
+def test_report_parameters_are_typed_and_checked(spark, run, tmp_path):
+    run('report query_by_example --source @snapshot --target @found --set examples=[{"cid":2},{"cid":1}]')
+    assert_rows(spark.read.parquet(str(tmp_path / "found")).select("example_no", "id"), [(2, 1)])
+    with pytest.raises(SystemExit, match="examples"):
+        run("report query_by_example --source @snapshot --target @other --set colour=red")
+
+
+def test_a_stored_table_is_altered_and_dropped(run, stored):
+    run("merge tbl_customer --source @feed --snapshot @snapshot --target @customers")
+    run("add-column visits int --default 3 --target @customers")
+    run("drop-column email --target @customers")
+    assert "email" not in stored("customers").columns
+    assert_rows(stored("customers").select("name", "visits"), [("new", 3)])
+    run("drop --target @customers")
+    with pytest.raises(FileNotFoundError):
+        stored("customers")
+
+
 def test_work_folders_lie_under_the_shared_root_which_a_cluster_must_name():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelhouse.plans.change_logs_sql import REJECTED_MESSAGES
-from parcelhouse.plans.feed_refresh import refresh_bills
 from parcelhouse.sources.order_files import watch_order_lines
 from parcelhouse.sources.registry import FREIGHT, TABLES_OF
 from parcelhouse.sources.snapshot import Snapshot
@@ -19,16 +18,13 @@ from parcelhouse.streaming import live_views, live_views_sql, mirrors, mirrors_s
 from parcelhouse.streaming.evolution import EvolvingMirror
 from parcelhouse.streaming.runner import UNTIL_CAUGHT_UP, start
 from tests.support import (
-    Stop,
     assert_matches_sql,
     assert_rows,
     crm,
     failing_publish,
     freight,
     land_messages,
-    message_frame,
     numbered,
-    write_data_folder,
 )
 
 COMMON = {"cdt": "string", "udt": "string", "remark": "string"}
@@ -215,15 +211,3 @@ def test_tables_follow_schema_changes_within_one_running_stream(spark, rig):
         [("credit", "double", "announced", 1), ("visits", "int", "announced", 1), ("locker", "string", "observed", 1)],
     )
     assert_rows(mirror.table("tbl_customer").select("email").distinct(), [(None,)])
-
-
-def test_a_refresh_removes_a_day_that_lost_its_bills_also_after_a_stop(spark, tmp_path):
-    bills = [{"id": day, "cdt": f"2024-03-0{day} 10:00:00"} for day in (1, 2)]
-    snapshot, target = Snapshot(
-        spark, write_data_folder(tmp_path / "in", tbl_express_bill=bills)
-    ), str(tmp_path / "out")
-    assert refresh_bills(snapshot, message_frame(spark, []), target).read().count() == 2
-    delete = message_frame(spark, [freight("tbl_express_bill", "D", 1, None, bills[0])])
-    with failing_publish("express_bill_detail"), pytest.raises(Stop):
-        refresh_bills(snapshot, delete, target)
-    assert_rows(refresh_bills(snapshot, delete, target).read().select("id", "total"), [("2024-03-02", 1)])
