@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merged in reversed(merges):
-        labels = lookup(merged, "component", labels, "node", final="component")
+        labels = lookup(merged, Skewed(merged, "component", spread_by="node"), labels, "node", final="component")
         labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 

@@ -154,6 +154,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Snapshot(spark, data_dir)
     members = materialize(connected_components(materialize(account_links(sources), "links")), "linked-accounts")
     groups = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    members = lookup(members, "component", groups, "component", least="least", size="size")
+    component = Skewed(members, "component", spread_by="node")
+    members = lookup(members, component, groups, "component", least="least", size="size")
     customers = lookup(sources.table("tbl_customer"), "id", members, "node", least="least", size="size")
     return customers.selectExpr("id", "coalesce(least, id) AS group_id", "coalesce(size, 1) AS group_size")

@@ -75,7 +75,7 @@ class ExportLoader:
     def load(self, lines: DataFrame) -> None:
         """Load the lines that the ledger does not know yet."""
         self.ledger.create(LEDGER_SCHEMA)
-        files = materialize(csv_exports.headers(lines, self.tables), "export-headers")
+        files = csv_exports.headers(lines, self.tables)
         names = [row.table_name for row in files.select("table_name").distinct().collect()]
         if names:
             judged = stack(concurrently(self.spark, lambda name: self._load_table(name, lines, files), names))

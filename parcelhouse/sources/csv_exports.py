@@ -16,6 +16,7 @@ from parcelhouse.functions.text import PLAIN_DECIMAL, is_blank_sql, list_sql, tr
 from parcelhouse.functions.times import slashed_time, time_text, valid_time
 from parcelhouse.operators.joins import lookup
 from parcelhouse.sources.registry import schema_of
+from parcelhouse.workspace import materialize
 
 _TABLE_OF_FILE = r"regexp_extract(file_path, r'([^/]+)/[^/]*\.csv\z', 1)"
 _NUMBERS = ("int", "bigint", "double")
@@ -27,17 +28,14 @@ def _fields_sql(line: str) -> str:
 
 
 def headers(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """For each file of one of ``tables`` that has a header: its ``table_name`` and column ``names``."""
+    """For each file of one of ``tables`` that has a header: its ``table_name`` and column ``names``.
+
+    The result is written out, so that Spark sees how small it is and need not shuffle the lines by file.
+    """
     unquoted = _fields_sql(r"""translate(line_text, '\ufeff"', '')""")
-    return (
-        lines.where("line_no = 1")
-        .selectExpr(
-            "file_path",
-            f"{_TABLE_OF_FILE} AS table_name",
-            f"transform({unquoted}, name -> {trim_blanks_sql('name')}) AS names",
-        )
-        .where(f"table_name IN {list_sql(tables)}")
-    )
+    names = f"transform({unquoted}, name -> {trim_blanks_sql('name')})"
+    files = lines.where("line_no = 1").selectExpr("file_path", f"{_TABLE_OF_FILE} AS table_name", f"{names} AS names")
+    return materialize(files.where(f"table_name IN {list_sql(tables)}"), "export-headers")
 
 
 def _kind(field: StructField) -> str:
