@@ -198,11 +198,16 @@ def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None
 
 
 def schema_statements(messages: DataFrame) -> DataFrame:
-    """The SQL ``statement`` of each CRM message that announces a schema change, with its ``table_name``."""
+    """The SQL ``statement`` of each CRM message that announces a schema change, with its table and commit."""
     return (
-        _crm_envelopes(messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'"""), "sql string")
+        _crm_envelopes(messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'"""), "id bigint, es bigint, sql string")
         .where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND envelope.sql != ''")
-        .selectExpr("msg_id", "table_name", "envelope.sql AS statement")
+        .selectExpr(
+            "table_name",
+            "envelope.sql AS statement",
+            "coalesce(envelope.es, -1) AS es",
+            "coalesce(envelope.id, -1) AS batch_id",
+        )
     )
 
 

@@ -40,7 +40,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
 
 def _or_null(rows: DataFrame, columns: Mapping[str, str]) -> list[str]:
     present = rows.columns
-    return [name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+    return [f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns.items()]
 
 
 class Mirror:
@@ -110,7 +110,7 @@ class Mirror:
             table.apply(self.rows_for(name, parsed.where(f"table_name = '{name}'")))
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of a source table with its declared columns; one that the source has dropped is null."""
+        """The current rows of a source table with its declared columns; one that the source no longer has is null."""
         rows = self.stored[name].read()
         declared = {field.name: field.dataType.simpleString() for field in schema_of(name)}
         return rows.selectExpr(*_or_null(rows, declared))

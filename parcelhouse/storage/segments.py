@@ -24,8 +24,8 @@ MOST_SEGMENTS = 16
 # A read or a compaction leaves rows alone while they outnumber the newer ones this many times.
 SIZE_RATIO = 4
 
-_SEGMENT = "_segment"
-RESERVED_NAMES = (EXISTS, EXISTS_SINCE, _SEGMENT)
+SEGMENT = "_segment"
+RESERVED_NAMES = (EXISTS, EXISTS_SINCE, SEGMENT)
 
 
 def _rows_in(segments: Sequence[Segment]) -> int:
@@ -54,7 +54,7 @@ class SegmentFiles:
     version: Version
 
     def path_of(self, name: str) -> str:
-        return f"{self.folder}/{_SEGMENT}={name}"
+        return f"{self.folder}/{SEGMENT}={name}"
 
     def default_sql(self, field: StructField) -> str:
         default = self.version.defaults.get(field.name)
@@ -99,7 +99,7 @@ class SegmentFiles:
         An ordered table keeps its delete markers even then, because they must outvote older changes still to come.
         """
         kept, merged = self.version.segments[:start], self.version.segments[start:]
-        entries = self.newest_entries(merged).drop(_SEGMENT)
+        entries = self.newest_entries(merged).drop(SEGMENT)
         if not kept and not self.version.order_by:
             entries = entries.where(EXISTS)
         segment = self.write(entries, overrides=bool(kept) and any(part.overrides for part in merged))
@@ -170,7 +170,7 @@ class SegmentFiles:
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         """All entries of some segments, with defaults for the columns added since they were written."""
-        fields = [*self._entry_fields(), StructField(_SEGMENT, StringType())]
+        fields = [*self._entry_fields(), StructField(SEGMENT, StringType())]
         if not segments:
             return self.spark.range(0).selectExpr(*map(self.default_sql, fields))
         parts = []
@@ -189,8 +189,8 @@ class SegmentFiles:
         A key has at most one entry in each of about ``MOST_SEGMENTS`` segments, so no window is large.
         """
         order_by = self.version.order_by
-        rank = [name_sql(order_by), _SEGMENT] if order_by else [_SEGMENT]
-        verdict = [EXISTS_SINCE, _SEGMENT, EXISTS] if order_by else [_SEGMENT, EXISTS]
+        rank = [name_sql(order_by), SEGMENT] if order_by else [SEGMENT]
+        verdict = [EXISTS_SINCE, SEGMENT, EXISTS] if order_by else [SEGMENT, EXISTS]
         window = f"PARTITION BY {', '.join(map(name_sql, self.version.keys))} ORDER BY {' DESC, '.join(rank)} DESC"
         decisive = f"max(IF({EXISTS} IS NULL, NULL, struct({', '.join(verdict)})))"
         return (

@@ -20,7 +20,7 @@ from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import EXISTS, EXISTS_SINCE, exists_after_sql, net_changes
 from parcelhouse.operators.joins import having_keys, join_on_keys
 from parcelhouse.storage.files import Folder
-from parcelhouse.storage.segments import RESERVED_NAMES, SegmentFiles, first_to_merge
+from parcelhouse.storage.segments import RESERVED_NAMES, SEGMENT, SegmentFiles, first_to_merge
 from parcelhouse.storage.versions import Version, VersionLog
 
 Notes = Mapping[str, Any] | None
@@ -114,11 +114,7 @@ class Table:
 
     def drop_column(self, name: str, notes: Notes = None) -> None:
         """Remove a column without rewriting rows. Adding the name again does not bring its values back."""
-        version = self.version()
-        if name not in version.schema.names:
-            raise ValueError(f"{self.path} has no column {name}")
-        if name in (*version.keys, version.order_by, *version.partition_by, *version.sort_by):
-            raise ValueError(f"{name} is a key or layout column of {self.path}")
+        version = self._version_to_alter(name)
         segments = [
             replace(segment, columns=[column for column in segment.columns if column != name])
             for segment in version.segments
@@ -126,6 +122,22 @@ class Table:
         schema = StructType([column for column in version.schema if column.name != name])
         self._publish(replace(version, schema=schema, segments=segments), notes)
 
+    def change_column(self, name: str, new_name: str, data_type: DataType, notes: Notes = None) -> None:
+        """Rename or retype a column, which rewrites the table. Values that do not fit the new type become null.
+
+        If there is a column ``new_name`` already, the two become one, and its own values come first.
+        """
+        version = self._version_to_alter(name)
+        if new_name in version.schema.names:
+            self._version_to_alter(new_name)
+        values = [F.col(column).try_cast(data_type) for column in (new_name, name) if column in version.schema.names]
+        others = [field for field in version.schema if field.name not in (name, new_name)]
+        altered = replace(version, schema=StructType([*others, StructField(new_name, data_type)]))
+        entries = self._files(version).newest_entries(version.segments).withColumn(new_name, F.coalesce(*values))
+        entries = entries.drop(SEGMENT, *{name} - {new_name})
+        defaults = {new_name if column == name else column: value for column, value in version.defaults.items()}
+        self._add(replace(altered, segments=[], defaults=defaults), entries, notes, overrides=False)
+
     def append(self, rows: DataFrame, notes: Notes = None) -> int:
         """Add rows whose keys are known to be new, without looking at the stored ones. Returns their number."""
         return self._add(self._version_for(rows.schema), rows, notes, overrides=False)
@@ -227,6 +239,14 @@ class Table:
     def _files(self, version: Version) -> SegmentFiles:
         return SegmentFiles(self.spark, f"{self.path}/data", version)
 
+    def _version_to_alter(self, column: str) -> Version:
+        version = self.version()
+        if column not in version.schema.names:
+            raise ValueError(f"{self.path} has no column {column}")
+        if column in (*version.keys, version.order_by, *version.partition_by, *version.sort_by):
+            raise ValueError(f"{column} is a key or layout column of {self.path}")
+        return version
+
     def _version_for(self, schema: StructType) -> Version:
         """The current version, or the unpublished first version of a table with this schema."""
         latest = self._log.latest()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField
 
-from parcelhouse.functions.text import name_sql, text_sql
+from parcelhouse.functions.text import list_sql, name_sql, text_sql
 from parcelhouse.operators.changes import as_upserts
 from parcelhouse.operators.joins import stack
 from parcelhouse.sources import feeds
@@ -31,60 +31,112 @@ SOURCE_TYPES = {
 # A batch with more schema changes than this points to a broken feed, and stops the stream.
 MOST_CHANGES_PER_BATCH = 1000
 
-_ALTERATION = r"(?i)(?:,|^\s*ALTER\s+TABLE\s+\S+)\s*(ADD|DROP)\s+(?:COLUMN\s+)?+`?(\w+)`?(?:\s+(\w+))?"
-_NOT_COLUMNS = ("index", "key", "primary", "unique", "foreign", "constraint", "check", "fulltext", "partition")
+# One clause of an ALTER TABLE: its action, its column and the next two words.
+_CLAUSE = (
+    r"(?i)(?:,|^\s*ALTER\s+TABLE\s+\S+)\s*(ADD|DROP|MODIFY|CHANGE|RENAME)\s+(?:COLUMN\s+)?+"
+    r"`?(\w+)`?(?:\s+`?(\w+)`?)?(?:\s+`?(\w+)`?)?"
+)
+_NOT_COLUMNS = "index key primary unique foreign constraint check fulltext partition to as".split()
 
 _ORIGIN = "origin of "
-_ALTERED_BY = "last statement on "
+_APPLIED = "applied clauses"
+_RENAMED = "renamed columns"
 
 
 def _few(rows: DataFrame) -> list[Row]:
-    found = rows.take(MOST_CHANGES_PER_BATCH + 1)
+    found = rows.orderBy(*rows.columns).take(MOST_CHANGES_PER_BATCH + 1)
     if len(found) > MOST_CHANGES_PER_BATCH:
         raise RuntimeError(f"one batch brings over {MOST_CHANGES_PER_BATCH} schema changes")
-    return sorted(found)
+    return found
 
 
 def announced_alterations(messages: DataFrame) -> DataFrame:
-    """One row for each column that an ``ALTER TABLE`` in the feed adds or drops."""
-    clauses = F.posexplode(F.regexp_extract_all("statement", F.lit(_ALTERATION), 0)).alias("place", "clause")
-    action, column, kind = (F.regexp_extract("clause", _ALTERATION, group) for group in (1, 2, 3))
+    """The distinct clauses of the feed's ``ALTER TABLE`` statements that concern a column."""
+    clauses = F.posexplode(F.regexp_extract_all("statement", F.lit(_CLAUSE), 0)).alias("place", "clause")
+    parts = ("action", "column", "second", "third")
     return (
         feeds.schema_statements(messages)
         .select("*", clauses)
-        .select(
-            "msg_id",
+        .withColumns({part: F.regexp_extract("clause", _CLAUSE, group) for group, part in enumerate(parts, 1)})
+        .where(f"lower(column) NOT IN {list_sql(_NOT_COLUMNS)}")
+        .selectExpr(
+            "es",
+            "batch_id",
             "place",
             "table_name",
-            F.lower(action).alias("action"),
-            column.alias("column"),
-            F.lower(kind).alias("kind"),
+            "lower(action) AS action",
+            "column",
+            "CASE lower(action) WHEN 'change' THEN second WHEN 'rename' THEN third ELSE column END AS new_name",
+            "lower(IF(lower(action) = 'change', third, second)) AS kind",
         )
-        .where(~F.lower("column").isin(*_NOT_COLUMNS))
+        .distinct()
     )
 
 
+def _alter(table: Table, clause: Row) -> None:
+    """Carry out a clause, unless it has been before: a statement may be redelivered or its batch replayed."""
+    applied = table.note(_APPLIED, [])
+    if list(clause) in applied:
+        return
+    log.info("%s: the source announces %s %s", clause.table_name, clause.action, clause.column)
+    columns = {field.name.lower(): field for field in table.version().schema}
+    stored = columns.get(clause.column.lower()) or columns.get(clause.new_name.lower())
+    data_type = SOURCE_TYPES.get(clause.kind, StringType())
+    notes = {_APPLIED: [*applied, list(clause)], _ORIGIN + clause.column: "dropped"}
+    if clause.action != "drop":
+        renamed = [names for names in table.note(_RENAMED, []) if names[0] != clause.new_name]
+        renamed += [[clause.column, clause.new_name]] if clause.column != clause.new_name else []
+        notes |= {_ORIGIN + clause.new_name: "announced", _RENAMED: renamed}
+
+    match clause.action, stored:
+        case "drop", None:
+            table.record(notes)
+        case "drop", _:
+            table.drop_column(stored.name, notes)
+        case _, None:
+            table.add_column(clause.new_name, data_type, notes=notes)
+        case "rename", _:
+            table.change_column(stored.name, clause.new_name, stored.dataType, notes)
+        case _ if (stored.name, stored.dataType) == (clause.new_name, data_type):
+            table.record(notes)
+        case _:
+            table.change_column(stored.name, clause.new_name, data_type, notes)
+
+
+def _with_current_names(changes: DataFrame, table: Table) -> DataFrame:
+    """Rename the fields of images that were made before their columns were renamed."""
+    for old, new in table.note(_RENAMED, []):
+        is_outdated = f"name = {text_sql(old)} AND NOT map_contains_key(image, {text_sql(new)})"
+        renamed = f"transform_keys(image, (name, text) -> IF({is_outdated}, {text_sql(new)}, name))"
+        changes = changes.withColumn("image", F.expr(renamed))
+    return changes
+
+
+def _add_unannounced_fields(changes: DataFrame, table: Table) -> None:
+    taken = list_sql(["op", *map(str.lower, table.version().schema.names)])
+    fields = changes.select(F.explode(F.map_keys("image")).alias("field"))
+    new = fields.where(rf"lower(field) NOT IN {taken} AND field RLIKE r'^[A-Za-z]\w*\z'")
+    for _, field in _few(new.groupBy(F.lower("field").alias("folded")).agg(F.min("field").alias("field"))):
+        if table.note(_ORIGIN + field) != "dropped":
+            log.info("%s: the field %s has appeared", table.path, field)
+            table.add_column(field, StringType(), notes={_ORIGIN + field: "observed"})
+
+
 class EvolvingMirror(Mirror):
-    """Adds and drops columns as the CRM announces them, and adds as text any field that just appears in images.
+    """Adds, drops, renames and retypes columns as the CRM announces it.
 
-    A column that is already there keeps its type, and late images do not bring back one that was dropped.
-    A renamed column shows up as a new one beside the old. Other statements change nothing.
+    The freight system announces nothing, so a field that just appears in images is added as text. Late images
+    fill a renamed column under its new name, and do not bring back one that was dropped.
     """
 
     def apply(self, messages: DataFrame) -> None:
-        for alteration in _few(announced_alterations(messages).where(F.col("table_name").isin(*self.stored))):
-            self._alter(self.stored[alteration.table_name].create(self.columns_of(alteration.table_name)), alteration)
+        for clause in _few(announced_alterations(messages).where(f"table_name IN {list_sql(self.stored)}")):
+            _alter(self.stored[clause.table_name].create(self.columns_of(clause.table_name)), clause)
         super().apply(messages)
 
     def rows_for(self, name: str, changes: DataFrame) -> DataFrame:
-        table = self.stored[name]
-        taken = ["op", *map(str.lower, table.version().schema.names)]
-        fields = changes.select(F.explode(F.map_keys("image")).alias("field")).distinct()
-        usable = fields.where(F.col("field").rlike(r"^[A-Za-z]\w*\z") & ~F.lower("field").isin(taken))
-        for (field,) in _few(usable.groupBy(F.lower("field")).agg(F.min("field").alias("field")).select("field")):
-            if table.note(_ORIGIN + field) != "dropped":
-                log.info("%s: the field %s has appeared", name, field)
-                table.add_column(field, StringType(), notes={_ORIGIN + field: "observed"})
+        changes = _with_current_names(changes, self.stored[name])
+        _add_unannounced_fields(changes, self.stored[name])
         return as_upserts(mirrored_rows(changes, self.source_columns(name)))
 
     def source_columns(self, name: str) -> list[StructField]:
@@ -110,23 +162,6 @@ class EvolvingMirror(Mirror):
 
         return stack(map(described, self.stored))
 
-    @staticmethod
-    def _alter(table: Table, alteration: Row) -> None:
-        stored_names = {name.lower(): name for name in table.version().schema.names}
-        column = stored_names.get(alteration.column.lower(), alteration.column)
-        when = [alteration.msg_id, alteration.place]
-        if when <= table.note(_ALTERED_BY + column, []):
-            return
-        log.info("%s: the source announces %s %s", alteration.table_name, alteration.action, column)
-        is_wanted, is_there = alteration.action == "add", column.lower() in stored_names
-        notes = {_ORIGIN + column: "announced" if is_wanted else "dropped", _ALTERED_BY + column: when}
-        if is_wanted == is_there:
-            table.record(notes)
-        elif is_wanted:
-            table.add_column(column, SOURCE_TYPES.get(alteration.kind, StringType()), notes=notes)
-        else:
-            table.drop_column(column, notes)
-
 
 def source_ddl_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the customer and waybill mirrors after they have followed the feeds from the snapshot on."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelhouse.plans.change_logs_sql import REJECTED_MESSAGES
+from parcelhouse.sources.feeds_sql import changes_to, current, field
 from parcelhouse.sources.order_files import watch_order_lines
 from parcelhouse.sources.registry import FREIGHT, TABLES_OF
 from parcelhouse.sources.snapshot import Snapshot
@@ -15,7 +16,7 @@ from parcelhouse.sources.streams import replay, watch_messages, watch_texts
 from parcelhouse.storage.analytics_store import AnalyticsMirror
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.streaming import live_views, live_views_sql, mirrors, mirrors_sql, totals, totals_sql
-from parcelhouse.streaming.evolution import EvolvingMirror
+from parcelhouse.streaming.evolution import EvolvingMirror, source_ddl_evolution
 from parcelhouse.streaming.runner import UNTIL_CAUGHT_UP, start
 from tests.support import (
     assert_matches_sql,
@@ -24,7 +25,10 @@ from tests.support import (
     failing_publish,
     freight,
     land_messages,
+    message_frame,
     numbered,
+    run_sql,
+    sample_folder,
 )
 
 COMMON = {"cdt": "string", "udt": "string", "remark": "string"}
@@ -175,13 +179,15 @@ def test_orders_count_once_across_files_and_stops(spark, rig, after):
     assert_rows(totals.refused_order_lines(spark, rig.target).read(), [("source/1.json", "malformed", "{")])
 
 
-def test_tables_follow_schema_changes_within_one_running_stream(spark, rig):
-    def statement(sql):
-        return crm("crm_customer", "ALTER", 2, None, isDdl=True, sql=sql)
+def statement(sql, es=2):
+    return crm("crm_customer", "ALTER", es, None, isDdl=True, sql=sql)
+
+
+def customer(es, **fields):
+    return crm("crm_customer", "INSERT", es, [{"id": str(es), **fields}])
 
-    def customer(es, **fields):
-        return crm("crm_customer", "INSERT", es, [{"id": str(es), **fields}])
 
+def test_tables_follow_schema_changes_within_one_running_stream(spark, rig):
     added = statement("ALTER TABLE crm_customer ADD COLUMN `credit` decimal(10,2), add visits INT, ADD INDEX i (tel)")
     batches = [
         [customer(1, email="gone")],
@@ -211,3 +217,34 @@ def test_tables_follow_schema_changes_within_one_running_stream(spark, rig):
         [("credit", "double", "announced", 1), ("visits", "int", "announced", 1), ("locker", "string", "observed", 1)],
     )
     assert_rows(mirror.table("tbl_customer").select("email").distinct(), [(None,)])
+
+
+def test_renamed_and_retyped_columns_keep_their_values_and_take_late_images(spark, rig):
+    changes = """ALTER TABLE crm_customer
+        RENAME COLUMN tel TO phone, CHANGE email mail text, MODIFY reg_channel_id bigint"""
+    batches = [
+        [customer(1, tel="1", email="a", reg_channel_id="7"), crm("crm_customer", "DELETE", 9, [{"id": "5"}])],
+        [customer(4, phone="4", reg_channel_id="web")],
+        [statement(changes), statement("ALTER TABLE crm_customer RENAME TO crm_client"), customer(3, mail="c")],
+        [statement(changes), customer(2, tel="2", email="b"), customer(5)],
+    ]
+    mirror = EvolvingMirror(spark, rig.target, ["tbl_customer"])
+    for place, messages in enumerate(batches):
+        mirror.apply(message_frame(spark, messages, first=10 * place))
+    stored = mirror.stored["tbl_customer"].read()
+    assert not {"tel", "email"} & set(stored.columns)
+    expected = [(1, "1", "a", 7), (2, "2", "b", None), (3, None, "c", None), (4, "4", None, None)]
+    assert_rows(stored.select("id", "phone", "mail", "reg_channel_id"), expected)
+    assert_rows(mirror.table("tbl_customer").where("id = 1").select("reg_channel_id"), [("7",)])
+
+
+@pytest.mark.parametrize("data", ["sample", "dirty"])
+def test_new_columns_hold_the_values_of_the_last_changes(spark, dirty_folder, data):
+    folder = dirty_folder if data == "dirty" else sample_folder("sf0.01")
+    added = source_ddl_evolution(spark, folder).where("origin != 'declared'").collect()
+    assert {row.table_name for row in added} == {"tbl_customer", "tbl_waybill"}
+    for row in added:
+        alive = f"{changes_to(row.table_name)} WHERE is_last AND op <> 'delete'"
+        rows = f"SELECT count(*) FROM {current(row.table_name)}"
+        expected = run_sql(folder, f"SELECT ({rows}), count({field(row.column_name)}) FROM {alive}")
+        assert [(row.row_count, row.filled_count)] == expected.fetchall()
