@@ -20,6 +20,7 @@ _YEAR = "(?:19|20)[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 STANDARD = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\z"
+PRECISE = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\.[0-9]{{6}}\z"
 SLASHED = rf"^{_YEAR}/[0-9]{{1,2}}/[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{2}}\z"
 WORDED = rf"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (?:{_MONTHS}) [0-9]{{2}} {_CLOCK} CST {_YEAR}\z"
 EPOCH = r"^[0-9]{1,10}\z"
@@ -33,6 +34,12 @@ def valid_time(text: Column | str) -> Column:
     return F.when(text.rlike(STANDARD), text.try_cast("timestamp_ntz"))
 
 
+def precise_time(text: Column | str) -> Column:
+    """Parse a valid time that is followed by a dot and six digits, as in the freight feed's envelopes."""
+    text = as_column(text)
+    return F.when(text.rlike(PRECISE), text.try_cast("timestamp_ntz"))
+
+
 def slashed_time(text: Column | str) -> Column:
     """Parse the spreadsheet form ``2023/6/2 9:05``."""
     text = as_column(text)
@@ -98,6 +105,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
+def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds with their fraction from ``start`` to ``end``."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Spans of 24 hours from ``start`` to ``end``, cut toward zero."""
     return (seconds_between(start, end) / SECONDS_PER_DAY).cast("int")

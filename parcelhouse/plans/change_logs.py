@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.json_text import TEXT_FIELDS, computed_once, keep_digits, with_json_object
 from parcelhouse.functions.text import name_sql, typed_sql
-from parcelhouse.functions.times import valid_time
+from parcelhouse.functions.times import epoch_time, exact_seconds_between, precise_time
 from parcelhouse.operators.changes import DELETE, UPDATE, collapse_signed
 from parcelhouse.operators.joins import join_on_keys
 from parcelhouse.operators.ordered import OrderedGroups, position, previous, running_max
@@ -115,16 +115,13 @@ def schema_drift(messages: DataFrame, tables: Sequence[str] = TABLES) -> DataFra
 
 def replication_lag(messages: DataFrame) -> DataFrame:
     """Per freight table and day of arrival: how late, how often repeated and how often out of order."""
-    op_ts = F.col("change_order.op_ts")
-    is_exact = op_ts.rlike(r"^.{19}\.[0-9]{6}\z") & valid_time(F.substring(op_ts, 1, 19)).isNotNull()
-    lag = F.col("arrived_at").cast("timestamp_ntz") - F.when(is_exact, op_ts.try_cast("timestamp_ntz"))
     found = feeds.changes(messages, FREIGHT, fields=[]).select(
         *ROW,
         "msg_id",
         "change_order",
         _digest(),
         F.col("arrived_at").cast("date").alias("arrival_day"),
-        lag.cast("decimal(18,6)").cast("double").alias("lag"),
+        exact_seconds_between(precise_time("change_order.op_ts"), "arrived_at").alias("lag"),
     )
     found = materialize(found, "arrivals")
     day = ["table_name", "arrival_day"]
@@ -176,6 +173,33 @@ def feed_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
+def capture_lag(messages: DataFrame) -> DataFrame:
+    """Per topic and day of arrival: the seconds from commit to capture, and from capture to arrival."""
+
+    def crm_time(field: str) -> Column:
+        seconds, rest = F.expr(f"string(envelope.{field} div 1000)"), F.col(f"envelope.{field}") % 1000
+        return epoch_time(seconds) + rest * F.expr("INTERVAL 1 MILLISECOND")
+
+    freight = feeds.envelopes(messages, FREIGHT, ["op_ts", "current_ts"]).withColumns(
+        {
+            "committed": precise_time("envelope.op_ts"),
+            "captured": precise_time(F.translate("envelope.current_ts", "T", " ")),
+        }
+    )
+    crm = feeds.envelopes(messages, CRM, ["es", "ts"]).withColumns(
+        {"committed": crm_time("es"), "captured": crm_time("ts")}
+    )
+    spans = {"capture": ("committed", "captured"), "queue": ("captured", "arrived_at")}
+    figures = [
+        statistic(exact_seconds_between(*ends)).alias(f"{label}_{span}_seconds")
+        for span, ends in spans.items()
+        for label, statistic in (("avg", F.avg), ("max", F.max))
+    ]
+    timed = freight.drop("envelope").unionByName(crm.drop("envelope"))
+    day = F.col("arrived_at").cast("date").alias("arrival_day")
+    return timed.groupBy("topic", day).agg(F.count("*").alias("message_count"), *figures)
+
+
 def chain_breaks(messages: DataFrame) -> DataFrame:
     """The freight changes that do not start from what the change before them left, so a message may be missing.
 
@@ -257,3 +281,8 @@ def feed_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in the freight feed where a row's changes do not join up, and the mirror may need repair."""
     return chain_breaks(Snapshot(spark, data_dir).messages())
+
+
+def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feed loses its time before a change is captured or afterwards in the queue."""
+    return capture_lag(Snapshot(spark, data_dir).messages())

@@ -148,3 +148,25 @@ FROM {_DELIVERED_ONCE}
 WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
 QUALIFY previous_msg_id IS NOT NULL AND found_udt IS NOT NULL AND found_udt IS DISTINCT FROM left_udt
 """
+
+
+def _precise_time(text: str) -> str:
+    is_precise = rf"regexp_full_match({text}[20:], '\.\d{{6}}') AND {valid_time(f'{text}[:19]')} IS NOT NULL"
+    return f"CASE WHEN {is_precise} THEN try_cast({text} AS TIMESTAMP) END"
+
+
+_CAPTURED = f"replace({field('current_ts', of='doc')}, 'T', ' ')"
+
+CAPTURE_LAG_REPORT = f"""
+WITH timed AS (
+    SELECT topic, arrived_at, {_precise_time("op_ts")} AS made, {_precise_time(_CAPTURED)} AS captured
+    FROM {FREIGHT_MESSAGES} WHERE doc IS NOT NULL
+    UNION ALL
+    SELECT topic, arrived_at, epoch_ms(es) + INTERVAL 8 HOUR, epoch_ms({field("ts", "bigint", "doc")}) + INTERVAL 8 HOUR
+    FROM {CRM_MESSAGES} WHERE doc IS NOT NULL
+)
+SELECT topic, arrived_at::DATE AS arrival_day, count(*) AS message_count,
+    avg(epoch(captured - made)) AS avg_capture_seconds, max(epoch(captured - made)) AS max_capture_seconds,
+    avg(epoch(arrived_at - captured)) AS avg_queue_seconds, max(epoch(arrived_at - captured)) AS max_queue_seconds
+FROM timed GROUP BY ALL
+"""

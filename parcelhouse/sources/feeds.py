@@ -33,6 +33,21 @@ Fields = Sequence[str] | None
 # The operation codes of both source systems.
 OP_CODES = {INSERT: ("I", "INSERT"), UPDATE: ("U", "UPDATE"), DELETE: ("D", "DELETE")}
 
+# The fields of each feed's messages.
+ENVELOPES = {
+    FREIGHT: {
+        **dict.fromkeys(("table", "op_type", "op_ts", "current_ts", "pos"), "string"),
+        **dict.fromkeys(("before", "after"), TEXT_FIELDS),
+    },
+    CRM: {
+        **dict.fromkeys(("database", "table", "type", "sql"), "string"),
+        **dict.fromkeys(("id", "es", "ts"), "bigint"),
+        "isDdl": "boolean",
+        **dict.fromkeys(("data", "old"), f"array<{TEXT_FIELDS}>"),
+        **dict.fromkeys(("mysqlType", "sqlType"), TEXT_FIELDS),
+    },
+}
+
 # Freight changes are ordered by the first two fields and CRM changes by the next two; nulls come first.
 CHANGE_ORDER = StructField(
     "change_order",
@@ -88,6 +103,13 @@ def _order_sql(**values: str) -> str:
     return f"struct({', '.join(fields)}) AS {CHANGE_ORDER.name}"
 
 
+def envelopes(messages: DataFrame, topic: str, fields: Fields = None) -> DataFrame:
+    """The messages of a feed that are complete JSON objects, with all or some of their fields in ``envelope``."""
+    declared = ", ".join(f"{name} {ENVELOPES[topic][name]}" for name in fields or ENVELOPES[topic])
+    parsed = with_json_object(messages.where(f"topic = '{topic}'"), "envelope", "value", declared)
+    return parsed.where("envelope IS NOT NULL")
+
+
 def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     """``before`` doubles the size of an update, so it is parsed only where there is no ``after``."""
     image_type = _image_type(fields)
@@ -112,24 +134,20 @@ def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     )
 
 
-def _crm_envelopes(messages: DataFrame, envelope: str) -> DataFrame:
-    parsed = with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", "value", f"table string, {envelope}")
-    return parsed.selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name")
-
-
 def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
     """Each image is parsed by itself, so that one bad element does not cost a message its others.
 
     A message may hold hundreds of images, so all that is as large as the message is dropped before they become rows.
     """
-    envelope = "type string, es string, id string, data array<string>, old array<string>"
+    envelope = "table string, type string, es string, id string, data array<string>, old array<string>"
     images = f"""transform(
         IF(table_name IN {list_sql(TABLES_OF[CRM])}, envelope.data, NULL),
         (item, row_no) -> struct(row_no, from_json(item, '{_image_type(fields)}') AS image, get(envelope.old, row_no))
     )"""
     has_image = "get_json_object(value, '$.data') != '[]'"
     return (
-        _crm_envelopes(messages, envelope)
+        with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", "value", envelope)
+        .selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name")
         .selectExpr("*", f"explode(array(filter({images}, found -> {_id_sql('found.image')} IS NOT NULL))) AS images")
         .selectExpr(
             *messages.columns,
@@ -199,16 +217,14 @@ def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None
 
 def schema_statements(messages: DataFrame) -> DataFrame:
     """The SQL ``statement`` of each CRM message that announces a schema change, with its table and commit."""
-    return (
-        _crm_envelopes(messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'"""), "id bigint, es bigint, sql string")
-        .where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND envelope.sql != ''")
-        .selectExpr(
-            "table_name",
-            "envelope.sql AS statement",
-            "coalesce(envelope.es, -1) AS es",
-            "coalesce(envelope.id, -1) AS batch_id",
-        )
+    announcing = messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'""")
+    statements = envelopes(announcing, CRM, ["table", "sql", "es", "id"]).selectExpr(
+        f"{crm_table_sql('envelope.table')} AS table_name",
+        "envelope.sql AS statement",
+        "envelope.es",
+        "envelope.id AS batch_id",
     )
+    return statements.where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND statement != ''")
 
 
 def typed_rows(found: DataFrame, schema: Iterable[StructField], *kept: str) -> DataFrame:

@@ -78,16 +78,16 @@ class Table:
         return entries.where(EXISTS).selectExpr(*map(name_sql, version.schema.names))
 
     def touched_since(self, number: int) -> DataFrame:
-        """The rows written after version ``number``, both as they were then and as they are now.
+        """The rows written or removed after version ``number``, both as they were then and as they are now.
 
         After a compaction, rows that were only rewritten are among them.
         """
         version, earlier = self.version(), self._log.load(number)
         files = self._files(version)
-        written = files.scan([segment for segment in version.segments if segment not in earlier.segments])
-        return files.match_keys(
-            self.read(number).unionByName(self.read(), allowMissingColumns=True), written, "left_semi"
-        )
+        shared = [segment for segment in version.segments if segment in earlier.segments]
+        differing = files.scan([segment for segment in earlier.segments + version.segments if segment not in shared])
+        then_and_now = self.read(number).unionByName(self.read(), allowMissingColumns=True)
+        return files.match_keys(then_and_now, differing, "left_semi")
 
     def create(self, schema: StructType) -> Table:
         """Create the table, empty, unless it exists."""
@@ -109,6 +109,7 @@ class Table:
         defaults = {**version.defaults, name: None if default is None else str(default)}
         altered = replace(version, schema=schema, defaults=defaults)
         if default is not None:
+            # A default that does not fit the type must fail now, and not in every later read.
             self.spark.sql(f"SELECT {self._files(altered).default_sql(schema[name])}").collect()
         self._publish(altered, notes)
 

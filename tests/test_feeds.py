@@ -50,6 +50,15 @@ def test_every_message_is_either_a_change_or_rejected_for_its_first_fault(spark)
         assert_rows(parsed.select("msg_id", "reason"), enumerate([reason for _, reason in reasons], 1))
 
 
+def test_whole_envelopes_can_be_read(spark):
+    update = crm("crm_customer", "UPDATE", 5, [{"id": 1}], [{"tel": None}], isDdl=False, sqlType={"id": -5})
+    messages = message_frame(spark, [update, ("crm", "{"), freight("tbl_dot", "D", 1, None, {"id": 5})])
+    found = feeds.envelopes(messages, CRM).select("envelope.*").select("table", "es", "isDdl", "data", "old", "sqlType")
+    assert_rows(found, [("crm_customer", 5, False, [{"id": "1"}], [{"tel": None}], {"id": "-5"})])
+    found = feeds.envelopes(messages, FREIGHT).select("envelope.*").select("table", "before", "after")
+    assert_rows(found, [("FREIGHT.tbl_dot", {"id": "5"}, None)])
+
+
 def test_a_message_is_parsed_once_however_its_changes_are_filtered(spark):
     found = feeds.table_changes(message_frame(spark, [freight("tbl_dot", "I", 1, {"id": 5})]), "tbl_dot")
     assert plan_of(found.where("op = 'insert' AND id > 1")).count("StructField(op_type,") == 1

@@ -64,6 +64,7 @@ EXPECTED = {
     change_logs.replication_lag_report: change_logs_sql.REPLICATION_LAG_REPORT,
     change_logs.feed_traffic_report: change_logs_sql.FEED_TRAFFIC_REPORT,
     change_logs.lost_change_report: change_logs_sql.LOST_CHANGE_REPORT,
+    change_logs.capture_lag_report: change_logs_sql.CAPTURE_LAG_REPORT,
     table_changes.express_bill_snapshot_merge: table_changes_sql.EXPRESS_BILL_SNAPSHOT_MERGE,
     table_changes.customer_partial_update: table_changes_sql.CUSTOMER_PARTIAL_UPDATE,
     table_changes.waybill_delete_by_key: table_changes_sql.WAYBILL_DELETE_BY_KEY,

@@ -69,6 +69,14 @@ def test_replay_delivers_all_rows_over_several_batches(spark, rig, files):
     assert sorted(row.id for batch in batches for row in batch) == list(range(900))
 
 
+def test_batches_carry_the_id_that_the_progress_folder_holds(spark, rig):
+    (rig.source / "text").write_text("a")
+    batches = []
+    stream = start(watch_texts(spark, str(rig.source)), batches.append, rig.progress, UNTIL_CAUGHT_UP)
+    stream.awaitTermination()
+    assert [(batch.stream_id, batch.number) for batch in batches] == [(stream.id, 0)]
+
+
 def test_the_freight_mirror_survives_disorder_and_a_stop(spark, rig, dirty_folder):
     def follow(messages, target, *options):
         return mirrors.follow(Mirror(spark, target, TABLES_OF[FREIGHT]), messages, *options)

@@ -150,6 +150,14 @@ def test_old_rows_bypass_the_join_when_only_the_newest_ids_change(spark, tmp_pat
     assert_rows(stored.read().groupBy("name").count(), [("start", 4999), ("new", 2)])
 
 
+def test_touched_rows_include_deleted_ones_even_after_a_compaction(table, rows):
+    table.upsert(rows((3, "three")))
+    table.delete(rows((1, "one")))
+    assert_rows(table.touched_since(1), [(1, "one"), (3, "three")])
+    table.compact()
+    assert {(1, "one"), (3, "three")} <= set(map(tuple, table.touched_since(1).collect()))
+
+
 def test_added_columns_show_their_default_and_dropped_ones_stay_gone(table, rows):
     table.add_column("city", StringType(), "it's \\ here")
     table.upsert(rows((3, "three")))
