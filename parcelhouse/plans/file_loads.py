@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from parcelhouse.operators.joins import stack
 from parcelhouse.session import concurrently
+from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources import csv_exports, order_files
 from parcelhouse.sources.order_files import ORDER_COLUMNS
 from parcelhouse.sources.registry import schema_of
@@ -172,7 +173,7 @@ class OrderBook:
 def loaded_order_book(spark: SparkSession, data_dir: str) -> OrderBook:
     """An order book in a new work folder, filled from the archived order files of a data folder."""
     book = OrderBook(spark, new_folder(spark, "orders"))
-    book.load(order_files.archived_orders(Snapshot(spark, data_dir).file_lines()))
+    book.load(over_all_cores(order_files.archived_orders(Snapshot(spark, data_dir).file_lines()), "line_no"))
     return book
 
 

@@ -27,7 +27,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows by a unique ``key`` if their input is too compact for Spark to split it over the cores by itself.
+    """Spread rows by a varied ``key`` if their input is too compact for Spark to split it over the cores by itself.
 
     This pays before heavy work per row, such as parsing JSON: a few megabytes of Parquet hold many times that in text.
     """
