@@ -87,7 +87,7 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
     customers = lookup(sources.table("tbl_customer"), "id", homes, "consumer_id", address="address")
     scans = newest_per(sources.table("tbl_pkg"), "pw_bill", "pw_dot_id")
 
-    rows = bills.drop("type").withColumnRenamed("order_terminal_type", "terminal")
+    rows = over_all_cores(bills, "id").drop("type").withColumnRenamed("order_terminal_type", "terminal")
     rows = lookup(rows, Skewed(bills, "express_number"), scans, "pw_bill", scanned_at="pw_dot_id")
     rows = lookup(rows, Skewed(bills, "cid"), customers, cname="name", type="type", caddress="address")
     rows = lookup(rows, "eid", sources.table("tbl_courier"), ename="name")
