@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelhouse.functions.times import valid_day
 from parcelhouse.operators.joins import stack
+from parcelhouse.operators.keys import Only, restricted
 from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources.registry import schema_of
 from parcelhouse.sources.streams import replay
@@ -45,8 +46,8 @@ class Sources(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of a source table, with exactly its declared columns."""
+    def table(self, name: str, only: Only = None) -> DataFrame:
+        """All rows of a source table, or ``only`` some, with exactly its declared columns."""
 
 
 class Snapshot:
@@ -63,12 +64,12 @@ class Snapshot:
             self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._opened[name]
 
-    def stream(self, name: str) -> DataFrame:
-        """One dataset replayed as a stream of several batches."""
-        return replay(self.spark, f"{self.folder}/{name}.parquet")
+    def stream(self, name: str, *columns: str) -> DataFrame:
+        """One dataset, or some of its ``columns``, replayed as a stream of several batches."""
+        return replay(self.spark, f"{self.folder}/{name}.parquet", *columns)
 
-    def table(self, name: str) -> DataFrame:
-        """All rows of a source table. Raises if a declared column is missing or has another type."""
+    def table(self, name: str, only: Only = None) -> DataFrame:
+        """The rows of a source table. Raises if a declared column is missing or has another type."""
         if name not in DATASET_OF:
             raise ValueError(f"{name} is not part of the snapshot")
         rows = self.dataset(DATASET_OF[name])
@@ -76,7 +77,7 @@ class Snapshot:
         check_schema(name, rows.schema, declared)
         if DATASET_OF[name] in _STACKED:
             rows = rows.where(f"table_name = '{name}'")
-        return rows.selectExpr(*declared.names)
+        return restricted(rows.selectExpr(*declared.names), only)
 
     def ids(self) -> DataFrame:
         """``table_name`` and ``id`` of every snapshot row, from one scan of each dataset."""
@@ -87,9 +88,9 @@ class Snapshot:
         ]
         return stack(parts)
 
-    def messages(self) -> DataFrame:
+    def messages(self, archive: str = "cdc_messages") -> DataFrame:
         """The archived queue messages: ``msg_id``, ``topic``, ``arrived_at`` and ``value``."""
-        return over_all_cores(self.dataset("cdc_messages"), "msg_id")
+        return over_all_cores(self.dataset(archive), "msg_id")
 
     def message_stream(self) -> DataFrame:
         """The archived queue messages as a stream."""

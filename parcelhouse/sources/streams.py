@@ -22,9 +22,14 @@ _PARTITION_BITS = 12
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``msg_id`` is unique in a topic and grows along each of its partitions."""
+    """Kafka records as messages. ``msg_id`` is unique in a topic and grows along each of its partitions.
+
+    A partition or offset too large for that fails the batch, since equal ids would make messages go missing.
+    """
+    fits = f"partition < {2**_PARTITION_BITS} AND offset < {2 ** (63 - _PARTITION_BITS)}"
+    overflow = "raise_error(concat('partition ', partition, ' at offset ', offset, ' does not fit a message id'))"
     return records.selectExpr(
-        f"shiftleft(offset, {_PARTITION_BITS}) + partition AS msg_id",
+        f"IF({fits}, shiftleft(offset, {_PARTITION_BITS}) + partition, {overflow}) AS msg_id",
         "topic",
         "TIMESTAMP_NTZ '1970-01-01 08:00:00' + unix_micros(timestamp) * INTERVAL 1 MICROSECOND AS arrived_at",
         "CAST(value AS string) AS value",
@@ -76,12 +81,12 @@ def _files_per_batch(spark: SparkSession, files: int) -> int:
     return max(1, min(math.ceil(files / REPLAY_BATCHES), 4 * spark.sparkContext.defaultParallelism))
 
 
-def replay(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a Parquet archive, unchanged, as a stream of several batches.
+def replay(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """All rows of a Parquet archive, with all or some ``columns`` unchanged, as a stream of several batches.
 
     An archive with too few files for that is first copied in pieces.
     """
-    archive = spark.read.parquet(path)
+    archive = spark.read.parquet(path).select(*columns or ["*"])
     files = archive.inputFiles()
     if len(files) < REPLAY_BATCHES:
         path = new_folder(spark, "replay")

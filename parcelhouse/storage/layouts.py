@@ -50,12 +50,13 @@ class PartitionedTable:
         places = [level.name for level in levels]
         # With the places among the keys, a filter on them reaches the files of all segments.
         self.table = Table(spark, f"{path}/rows", [*keys, *places], partition_by=places, sort_by=keys)
-        self.rejects = Table(spark, f"{path}/rejects", keys=[])
+        self.rejects = Table(spark, f"{path}/rejects", ["row_digest"])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store rows in their places. Those with a null key column go to ``rejects`` instead."""
+        """Store rows in their places. Those with a null key column go to ``rejects`` instead, each once."""
         keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        self.rejects.append(rows.where(keyless))
+        refused = rows.where(keyless).selectExpr("*", "sha2(to_json(struct(*)), 256) AS row_digest")
+        self.rejects.upsert(refused.distinct(), check_unique=False)
         places = {level.name: level.place_of(F.col(level.column)) for level in self.levels}
         self.table.upsert(rows.where(f"NOT ({keyless})").withColumns(places))
 

@@ -7,7 +7,7 @@ leaves it to earlier entries whether there is a row.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
 from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import EXISTS, EXISTS_SINCE
 from parcelhouse.operators.joins import join_on_keys, stack
+from parcelhouse.operators.keys import Keys, restricted
 from parcelhouse.storage.versions import Segment, Version
 
 MOST_SEGMENTS = 16
@@ -122,6 +123,25 @@ class SegmentFiles:
         contested = self.match_keys(settled, changed, "left_semi").unionByName(changed)
         return stack([*parts, self.match_keys(settled, changed, "left_anti"), self._resolve(contested)])
 
+    def current_rows(self, pick: Callable[[DataFrame], DataFrame], is_by_key: bool) -> DataFrame:
+        """The current rows that the filter ``pick`` keeps. It is applied at the scan, so no other row is shuffled.
+
+        A filter on key columns keeps or drops all entries of a key together. Any other might keep an entry that a
+        newer one has replaced, so the entries of the keys it finds are then ranked, by their narrow columns alone.
+        """
+        keys, entries = self.version.keys, self.scan(self.version.segments)
+        picked = pick(entries)
+        if not any(segment.overrides for segment in self.version.segments):
+            return picked.where(EXISTS)
+        if is_by_key:
+            return self._resolve(picked).where(EXISTS)
+        if self.version.schema[keys[0]].nullable:
+            rivals = self.match_keys(entries, picked, "left_semi")
+        else:
+            rivals = restricted(entries, Keys.of(picked, keys[0]))
+        winners = self._newest(rivals).where(f"_verdict.{EXISTS}").select(*keys, SEGMENT)
+        return join_on_keys(picked, winners, [*keys, SEGMENT], "left_semi")
+
     def match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the table's keys. Plain equality, where it will do, lets filters reach both sides."""
         keys = self.version.keys
@@ -184,7 +204,10 @@ class SegmentFiles:
         return stack(parts)
 
     def _resolve(self, entries: DataFrame) -> DataFrame:
-        """Keep the newest entry of each key, with the verdict of its newest insert or delete.
+        return self._newest(entries).selectExpr(*map(name_sql, self.version.schema.names), "_verdict.*")
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        """Keep the newest entry of each key, with the ``_verdict`` of its newest insert or delete.
 
         A key has at most one entry in each of about ``MOST_SEGMENTS`` segments, so no window is large.
         """
@@ -193,12 +216,8 @@ class SegmentFiles:
         verdict = [EXISTS_SINCE, SEGMENT, EXISTS] if order_by else [SEGMENT, EXISTS]
         window = f"PARTITION BY {', '.join(map(name_sql, self.version.keys))} ORDER BY {' DESC, '.join(rank)} DESC"
         decisive = f"max(IF({EXISTS} IS NULL, NULL, struct({', '.join(verdict)})))"
-        return (
-            entries.selectExpr(
-                "*",
-                f"row_number() OVER ({window}) AS _rank",
-                f"{decisive} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _verdict",
-            )
-            .where("_rank = 1")
-            .selectExpr(*map(name_sql, self.version.schema.names), "_verdict.*")
-        )
+        return entries.selectExpr(
+            "*",
+            f"row_number() OVER ({window}) AS _rank",
+            f"{decisive} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _verdict",
+        ).where("_rank = 1")

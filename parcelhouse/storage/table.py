@@ -12,13 +12,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import EXISTS, EXISTS_SINCE, exists_after_sql, net_changes
 from parcelhouse.operators.joins import having_keys, join_on_keys
+from parcelhouse.operators.keys import Keys, Only, restricted
 from parcelhouse.storage.files import Folder
 from parcelhouse.storage.segments import RESERVED_NAMES, SEGMENT, SegmentFiles, first_to_merge
 from parcelhouse.storage.versions import Version, VersionLog
@@ -71,11 +72,25 @@ class Table:
         """Store notes without changing any row."""
         self._publish(self.version(), notes)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one. Later writes do not change the frame."""
+    def read(self, number: int | None = None, only: Only = None) -> DataFrame:
+        """The rows of the current version, or of an earlier one. Later writes do not change the frame.
+
+        A condition or some keys given as ``only`` reach the files, where a filter on the result would have to wait
+        for the newest entry of every key to be found.
+        """
         version = self.version() if number is None else self._log.load(number)
-        entries = self._files(version).newest_entries(version.segments)
-        return entries.where(EXISTS).selectExpr(*map(name_sql, version.schema.names))
+        files = self._files(version)
+        if only is None:
+            rows = files.newest_entries(version.segments).where(EXISTS)
+        else:
+            is_by_key = isinstance(only, Keys) and only.column in version.keys
+            rows = files.current_rows(lambda entries: restricted(entries, only), is_by_key)
+        return rows.selectExpr(*map(name_sql, version.schema.names))
+
+    def past_and_present(self) -> DataFrame:
+        """All current rows, and any earlier states that are still stored. A plain scan, to find candidates in."""
+        version = self.version()
+        return self._files(version).scan(version.segments).selectExpr(*map(name_sql, version.schema.names))
 
     def touched_since(self, number: int) -> DataFrame:
         """The rows written or removed after version ``number``, both as they were then and as they are now.
@@ -86,7 +101,8 @@ class Table:
         files = self._files(version)
         shared = [segment for segment in version.segments if segment in earlier.segments]
         differing = files.scan([segment for segment in earlier.segments + version.segments if segment not in shared])
-        then_and_now = self.read(number).unionByName(self.read(), allowMissingColumns=True)
+        only = self._keys_among(differing, version.keys)
+        then_and_now = self.read(number, only).unionByName(self.read(only=only), allowMissingColumns=True)
         return files.match_keys(then_and_now, differing, "left_semi")
 
     def create(self, schema: StructType) -> Table:
@@ -123,18 +139,24 @@ class Table:
         schema = StructType([column for column in version.schema if column.name != name])
         self._publish(replace(version, schema=schema, segments=segments), notes)
 
-    def change_column(self, name: str, new_name: str, data_type: DataType, notes: Notes = None) -> None:
+    def change_column(
+        self, name: str, new_name: str, data_type: DataType, notes: Notes = None, reset: tuple[Column, Any] | None = None
+    ) -> None:
         """Rename or retype a column, which rewrites the table. Values that do not fit the new type become null.
 
-        If there is a column ``new_name`` already, the two become one, and its own values come first.
+        If there is a column ``new_name`` already, the two become one, and its own values come first. ``reset`` is a
+        condition and the value that the rows which meet it get instead.
         """
         version = self._version_to_alter(name)
         if new_name in version.schema.names:
             self._version_to_alter(new_name)
-        values = [F.col(column).try_cast(data_type) for column in (new_name, name) if column in version.schema.names]
+        held = [F.col(name_sql(column)) for column in (new_name, name) if column in version.schema.names]
+        value = F.coalesce(*[column.try_cast(data_type) for column in held])
+        if reset is not None:
+            value = F.when(reset[0], F.lit(reset[1]).try_cast(data_type)).otherwise(value)
         others = [field for field in version.schema if field.name not in (name, new_name)]
         altered = replace(version, schema=StructType([*others, StructField(new_name, data_type)]))
-        entries = self._files(version).newest_entries(version.segments).withColumn(new_name, F.coalesce(*values))
+        entries = self._files(version).newest_entries(version.segments).withColumn(new_name, value)
         entries = entries.drop(SEGMENT, *{name} - {new_name})
         defaults = {new_name if column == name else column: value for column, value in version.defaults.items()}
         self._add(replace(altered, segments=[], defaults=defaults), entries, notes, overrides=False)
@@ -144,11 +166,11 @@ class Table:
         return self._add(self._version_for(rows.schema), rows, notes, overrides=False)
 
     def insert(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose keys are free. Returns the others, which leave the stored rows as they are."""
+        """Add the rows whose keys are free. Returns those refused because their key holds a different row."""
         version = self.create(rows.schema).version()
-        files, stored = self._files(version), self.read()
+        files, stored = self._files(version), self._within_reach(rows, version.keys)
         self._add(version, files.match_keys(rows, stored, "left_anti"), overrides=False, check_unique=True)
-        return files.match_keys(rows, stored, "left_semi")
+        return self._differing(rows, stored, "inner")
 
     def upsert(self, rows: DataFrame, notes: Notes = None, check_unique: bool = True) -> int:
         """Store rows under their keys, replacing any row there. Returns their number.
@@ -161,10 +183,7 @@ class Table:
     def upsert_changed(self, rows: DataFrame, notes: Notes = None) -> int:
         """``upsert`` for a reload in which most rows are as stored: only the others are written and counted."""
         if self.exists() and self.version().segments:
-            content = f"struct({', '.join(map(name_sql, rows.columns))})"
-            stored = self.read().selectExpr(*map(name_sql, self.version().keys), f"{content} AS _stored")
-            compared = join_on_keys(rows, stored, self.version().keys, "left")
-            rows = compared.where(f"NOT {content} <=> _stored").drop("_stored")
+            rows = self._differing(rows, self.read(), "left")
         return self.upsert(rows, notes)
 
     def replace(self, rows: DataFrame, notes: Notes = None, check_unique: bool = True) -> int:
@@ -188,14 +207,23 @@ class Table:
             is_set = f"array_contains(_new.{given}, {text_sql(column)})" if given else "true"
             return f"IF({is_set}, _new.{name_sql(column)}, {name_sql(column)})"
 
-        hit = join_on_keys(self.read(), patches, on, "inner")
+        hit = join_on_keys(self._within_reach(rows, on), patches, on, "inner")
         return self.upsert(hit.withColumns({name: F.expr(updated(name)) for name in columns}).drop("_new"))
 
+    def update_where(self, condition: Column, values: Mapping[str, Any]) -> int:
+        """Set columns to ``values``, constants or expressions, in the rows that meet a condition. Returns their number."""
+        version = self.version()
+        self._files(version).check_known(values)
+        if set(values) & {*version.keys, version.order_by}:
+            raise ValueError(f"an update cannot set the key or order columns of {self.path}")
+        typed = {name: F.lit(value).cast(version.schema[name].dataType) for name, value in values.items()}
+        return self.upsert(self.read(only=condition).withColumns(typed), check_unique=False)
+
     def delete(self, keys: DataFrame, on: Sequence[str] | None = None) -> int:
         """Remove the stored rows that match ``on`` (the keys by default). Returns their number."""
         version = self.version()
         kept = {*version.keys, version.order_by, *version.partition_by}
-        hit = having_keys(self.read(), keys, on or version.keys)
+        hit = having_keys(self._within_reach(keys, on or version.keys), keys, on or version.keys)
         markers = [name_sql(name) if name in kept else f"NULL AS {name_sql(name)}" for name in hit.columns]
         return self._add(version, hit.selectExpr(*markers, f"false AS {EXISTS}"))
 
@@ -240,6 +268,22 @@ class Table:
     def _files(self, version: Version) -> SegmentFiles:
         return SegmentFiles(self.spark, f"{self.path}/data", version)
 
+    def _keys_among(self, rows: DataFrame, on: Sequence[str]) -> Keys | None:
+        """The values that ``rows`` have in the first key column, if it is among ``on`` and cannot be null."""
+        version = self.version()
+        leading = [key for key in version.keys[:1] if key in on and not version.schema[key].nullable]
+        return Keys.of(rows, leading[0]) if leading else None
+
+    def _within_reach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that ``rows`` may match. Without replaced entries, all of them are just a plain scan."""
+        is_plain = not any(segment.overrides for segment in self.version().segments)
+        return self.read(only=None if is_plain else self._keys_among(rows, on))
+
+    def _differing(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+        keys, content = self.version().keys, f"struct({', '.join(map(name_sql, rows.columns))})"
+        compared = join_on_keys(rows, stored.selectExpr(*map(name_sql, keys), f"{content} AS _stored"), keys, how)
+        return compared.where(f"NOT {content} <=> _stored").drop("_stored")
+
     def _version_to_alter(self, column: str) -> Version:
         version = self.version()
         if column not in version.schema.names:

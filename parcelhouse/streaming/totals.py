@@ -134,7 +134,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word totals after the documents have come in as a stream."""
-    return word_totals(spark, run_to_end(follow_words, Snapshot(spark, data_dir).stream("documents"))).read()
+    texts = Snapshot(spark, data_dir).stream("documents", "text")
+    return word_totals(spark, run_to_end(follow_words, texts)).read()
 
 
 def hourly_bill_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,7 @@ def write_dirty_folder(folder: Path, seed: int = 7) -> str:
         folder,
         **tables,
         cdc_messages=numbered(dirt.messages(600)),
+        migration_messages=numbered(dirt.messages(60), first=10_000),
         file_lines=lines,
         app_users=users,
         documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)],

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelhouse import sizing
-from parcelhouse.operators import ordered
+from parcelhouse.operators import keys, ordered
 from parcelhouse.sources.registry import schema_of
 from parcelhouse.sources.snapshot import DATASET_OF
 from parcelhouse.sources.streams import MESSAGE_SCHEMA
@@ -27,8 +27,10 @@ from parcelhouse.storage.versions import VersionLog
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+MESSAGE_COLUMNS = {"msg_id": "int64", "topic": "string", "arrived_at": "timestamp[us]", "value": "string"}
 OTHER_DATASETS = {
-    "cdc_messages": {"msg_id": "int64", "topic": "string", "arrived_at": "timestamp[us]", "value": "string"},
+    "cdc_messages": MESSAGE_COLUMNS,
+    "migration_messages": MESSAGE_COLUMNS,
     "file_lines": {"file_path": "string", "line_no": "int64", "line_text": "string"},
     "app_users": {"id": "int64", "name": "string", "age": "int32", "gender": "string"},
     "documents": {"doc_id": "int64", "text": "string"},
@@ -37,6 +39,8 @@ OTHER_DATASETS = {
 
 def sample_folder(name: str) -> str:
     """One of the supplied data folders, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -80,6 +84,11 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for a data folder, from column names parted by blanks. A short row leaves its last columns null."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def write_data_folder(folder: Path, **rows: list[dict]) -> str:
     """Write a complete data folder. Tables that are not given are empty; columns not given are null."""
     datasets: dict[str, list[pa.Table]] = {}
@@ -147,7 +156,7 @@ def message_frame(spark: SparkSession, messages: list[tuple[str, str | None]], f
 def land_messages(folder: Path, rows: list[dict]) -> None:
     """Add one file of messages to a folder that a stream watches."""
     folder.mkdir(exist_ok=True)
-    table = pa.Table.from_pylist(rows, pa.schema(OTHER_DATASETS["cdc_messages"].items()))
+    table = pa.Table.from_pylist(rows, pa.schema(MESSAGE_COLUMNS.items()))
     name = f"{len(list(folder.iterdir())):06d}.parquet"
     # A running stream must not see the file half written, and ignores names that start with a dot.
     pq.write_table(table, folder / f".{name}")
@@ -163,8 +172,12 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def treated_as_large():
-    """Send even a few rows down the paths meant for large inputs: salted joins and sliced groups."""
-    with patch.object(sizing, "SMALL_INPUT_BYTES", -1), patch.object(ordered, "SMALLEST_SLICE_ROWS", 3):
+    """Send even a few rows down the paths meant for large inputs: salted joins, sliced groups and joined keys."""
+    with (
+        patch.object(sizing, "SMALL_INPUT_BYTES", -1),
+        patch.object(ordered, "SMALLEST_SLICE_ROWS", 3),
+        patch.object(keys, "MOST_LISTED_KEYS", 2),
+    ):
         yield
 
 
