@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from parcelhouse.functions.json_text import TEXT_FIELDS, with_json_object
+from parcelhouse.functions.json_text import TEXT_FIELDS, keep_digits, with_json_object
 from parcelhouse.functions.text import is_blank_sql, list_sql, name_sql, typed_sql
 from parcelhouse.operators.changes import DELETE, INSERT, UPDATE
 from parcelhouse.operators.joins import stack
@@ -48,6 +48,9 @@ ENVELOPES = {
     },
 }
 
+# SQL for whether a CRM message announces a schema change.
+IS_ANNOUNCEMENT = r"""value RLIKE r'"isDdl"\s*:\s*true'"""
+
 # Freight changes are ordered by the first two fields and CRM changes by the next two; nulls come first.
 CHANGE_ORDER = StructField(
     "change_order",
@@ -115,12 +118,12 @@ def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     image_type = _image_type(fields)
     envelope = f"table string, op_type string, op_ts string, pos string, after {image_type}"
     either = "coalesce(get_json_object(value, '$.after'), get_json_object(value, '$.before'))"
-    image = f"IF(envelope IS NULL, NULL, coalesce(envelope.after, from_json({either}, '{image_type}')))"
+    lacks_after = F.expr("envelope IS NOT NULL AND get_json_object(value, '$.after') IS NULL")
+    before = F.when(lacks_after, F.from_json(keep_digits("value"), f"before {image_type}")["before"])
+    found = F.expr(freight_table_sql("envelope.table")), F.coalesce("envelope.after", before)
     return (
-        with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", "value", envelope)
-        .selectExpr(
-            "*", f"inline(array(struct({freight_table_sql('envelope.table')}, {image}))) AS (table_name, image)"
-        )
+        with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", keep_digits("value"), envelope)
+        .select("*", F.inline(F.array(F.struct(*found))).alias("table_name", "image"))
         .selectExpr("*", f"{_id_sql('image')} AS id")
         .selectExpr(
             *messages.columns,
@@ -140,14 +143,17 @@ def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
     A message may hold hundreds of images, so all that is as large as the message is dropped before they become rows.
     """
     envelope = "table string, type string, es string, id string, data array<string>, old array<string>"
+    # An element that is a text reads like the object it spells. Such a text needs escapes, which few messages have.
+    elements = r"IF(contains(value, '\\'), from_json(value, 'data array<variant>').data, NULL)"
+    image = f"""from_json(IF(startswith(to_json(get(elements, row_no)), '"'), NULL, item), '{_image_type(fields)}')"""
     images = f"""transform(
         IF(table_name IN {list_sql(TABLES_OF[CRM])}, envelope.data, NULL),
-        (item, row_no) -> struct(row_no, from_json(item, '{_image_type(fields)}') AS image, get(envelope.old, row_no))
+        (item, row_no) -> struct(row_no, {image} AS image, get(envelope.old, row_no))
     )"""
     has_image = "get_json_object(value, '$.data') != '[]'"
     return (
-        with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", "value", envelope)
-        .selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name")
+        with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", keep_digits("value"), envelope)
+        .selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name", f"explode(array({elements})) AS elements")
         .selectExpr("*", f"explode(array(filter({images}, found -> {_id_sql('found.image')} IS NOT NULL))) AS images")
         .selectExpr(
             *messages.columns,
@@ -216,13 +222,13 @@ def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None
 
 
 def schema_statements(messages: DataFrame) -> DataFrame:
-    """The SQL ``statement`` of each CRM message that announces a schema change, with its table and commit."""
-    announcing = messages.where(r"""value RLIKE r'"isDdl"\s*:\s*true'""")
-    statements = envelopes(announcing, CRM, ["table", "sql", "es", "id"]).selectExpr(
+    """The SQL ``statement`` of each CRM message that announces a schema change, with its table and ``commit``."""
+    statements = envelopes(messages.where(IS_ANNOUNCEMENT), CRM, ["table", "sql", "es", "id"]).selectExpr(
+        "msg_id",
+        "topic",
         f"{crm_table_sql('envelope.table')} AS table_name",
         "envelope.sql AS statement",
-        "envelope.es",
-        "envelope.id AS batch_id",
+        "array(coalesce(envelope.es, -1), coalesce(envelope.id, -1)) AS commit",
     )
     return statements.where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND statement != ''")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from parcelhouse.functions.duckdb_sql import json_object, typed
-from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, schema_of, topic_of
+from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, full_schema_of, schema_of, topic_of
 from parcelhouse.sources.snapshot_sql import source
 
 
@@ -33,7 +33,8 @@ FREIGHT_MESSAGES = rf"""(
         {_op(field("op_type", of="doc"))} AS op,
         {field("op_ts", of="doc")} AS op_ts, {field("pos", of="doc")} AS pos,
         {field("before", of="doc")} AS old_image, {field("after", of="doc")} AS new_image,
-        coalesce(new_image, old_image) AS any_image, {json_object("any_image")} AS image
+        coalesce(new_image, old_image) AS any_image,
+        CASE WHEN json_type(doc, if(new_image IS NULL, '$.before', '$.after')) = 'OBJECT' THEN any_image END AS image
     FROM (SELECT *, {json_object("value")} AS doc FROM cdc_messages WHERE topic = 'freight')
 )"""
 
@@ -62,14 +63,14 @@ def changes_to(table: str) -> str:
 
 def image_columns(table: str, names: Iterable[str] | None = None) -> str:
     """A select list of the image's values, typed as the table declares them."""
-    schema = schema_of(table)
-    return ", ".join(f"{field(name, schema[name].dataType.simpleString())} AS {name}" for name in names or schema.names)
+    types = {column.name: column.dataType.simpleString() for column in full_schema_of(table)}
+    return ", ".join(f"{field(name, types[name])} AS {name}" for name in names or schema_of(table).names)
 
 
-def current(table: str) -> str:
+def current(table: str, names: Iterable[str] | None = None) -> str:
     """A subquery for a snapshot table with each row's last change applied."""
     return f"""(
         WITH last_change AS (SELECT * FROM {changes_to(table)} WHERE is_last)
         SELECT * FROM {source(table)} WHERE id NOT IN (SELECT id FROM last_change)
-        UNION ALL SELECT {image_columns(table)} FROM last_change WHERE op <> 'delete'
+        UNION ALL BY NAME SELECT {image_columns(table, names)} FROM last_change WHERE op <> 'delete'
     )"""

@@ -133,6 +133,16 @@ _CRM_COLUMNS = {
     ),
 }
 
+# The columns that the freight system has and its feed carries, but that snapshots and exports leave out.
+_FEED_ONLY_COLUMNS = {
+    "tbl_areas": "citycode yzcode mername pinyin",
+    "tbl_courier": "birathday pda_num car_id postal_standard_id work_time_id:string",
+    "tbl_push_warehouse": (
+        "emp_id pw_start_dt pw_end_dt pw_position pw_reg_emp_id ow_reg_emp_scan_gun_id pw_confirm_emp_id "
+        "ow_confirm_emp_scan_gun_id pw_box_emp_id pw_box_scan_gun_id pw_after_seal_img pw_receipt_number pw_receipt_dt"
+    ),
+}
+
 # Tables that do not end in the three usual columns, and so list all of theirs.
 _FULLY_LISTED = ("tbl_areas", "tbl_codes", "tbl_customer")
 
@@ -181,7 +191,17 @@ def topic_of(table: str) -> str:
 
 @cache
 def schema_of(table: str) -> StructType:
-    """The declared columns of a source table."""
+    """The declared columns of a source table: those of its snapshots and exports, on which jobs may rely."""
     own = (_FREIGHT_COLUMNS if topic_of(table) == FREIGHT else _CRM_COLUMNS)[table]
     usual = "" if table in _FULLY_LISTED else "cdt udt remark"
     return StructType([_field(declared) for declared in f"id {own} {usual}".split()])
+
+
+def feed_only_columns(table: str) -> list[StructField]:
+    return [_field(declared) for declared in _FEED_ONLY_COLUMNS.get(table, "").split()]
+
+
+@cache
+def full_schema_of(table: str) -> StructType:
+    """All columns that a table has in its source system, and so in a mirror."""
+    return StructType([*schema_of(table), *feed_only_columns(table)])

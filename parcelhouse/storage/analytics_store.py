@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.functions.text import name_sql, trim_blanks_sql
-from parcelhouse.sources.registry import schema_of
 from parcelhouse.storage.mirror import Mirror, mirrored_rows
 from parcelhouse.storage.table import Notes, Table
 from parcelhouse.streaming.runner import Batch, start
@@ -108,7 +107,7 @@ class AnalyticsMirror(Mirror):
         return T.StructType([*super().columns_of(name), *SIGN_AND_VERSION])
 
     def rows_for(self, name: str, changes: DataFrame) -> DataFrame:
-        return analytics_rows(mirrored_rows(changes, schema_of(name)))
+        return analytics_rows(mirrored_rows(changes, self.source_columns(name)))
 
     def load(self, name: str, rows: DataFrame) -> int:
         return super().load(name, analytics_rows(rows))

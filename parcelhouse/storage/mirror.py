@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from parcelhouse.functions.text import list_sql
+from parcelhouse.functions.text import list_sql, name_sql
 from parcelhouse.operators.changes import as_upserts
 from parcelhouse.operators.joins import stack
+from parcelhouse.operators.keys import Only
 from parcelhouse.session import concurrently
 from parcelhouse.sources import feeds
 from parcelhouse.sources.feeds import CHANGE_ORDER
-from parcelhouse.sources.registry import TABLES, TABLES_OF, schema_of, topic_of
+from parcelhouse.sources.registry import TABLES, TABLES_OF, feed_only_columns, full_schema_of, schema_of, topic_of
 from parcelhouse.sources.snapshot import Sources
 from parcelhouse.storage.table import Table
 from parcelhouse.workspace import cached
@@ -38,6 +39,10 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/rejected_messages", ["msg_id", "topic"], null_keys=True)
 
 
+def _share_of(table: str | None, parsed: DataFrame) -> DataFrame:
+    return parsed.where(f"table_name = '{table}'" if table else "table_name IS NULL")
+
+
 def _or_null(rows: DataFrame, columns: Mapping[str, str]) -> list[str]:
     present = rows.columns
     return [f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns.items()]
@@ -59,21 +64,36 @@ class Mirror:
 
     def columns_of(self, name: str) -> StructType:
         """The columns with which a table is created."""
-        return StructType([*schema_of(name), CHANGE_ORDER, CHANGE_OP])
+        return StructType([*full_schema_of(name), CHANGE_ORDER, CHANGE_OP])
+
+    def source_columns(self, name: str) -> list[StructField]:
+        """The columns of a table that come from its source."""
+        return list(full_schema_of(name))
 
     def rows_for(self, name: str, changes: DataFrame) -> DataFrame:
         """One table's changes as its rows, with the ``op`` that each shall have on it."""
-        return as_upserts(mirrored_rows(changes, schema_of(name)))
+        return as_upserts(mirrored_rows(changes, self.source_columns(name)))
+
+    def prepare(self, messages: DataFrame, shares: dict[str, DataFrame]) -> None:
+        """Called with a batch and each table's share of its changes, before any of them is stored."""
+
+    def opened(self, name: str) -> Table:
+        """A table, created if it is missing, and given any columns of the feed that it was stored without."""
+        table = self.stored[name].create(self.columns_of(name))
+        for column in feed_only_columns(name):
+            if column.name not in table.version().schema.names:
+                table.add_column(column.name, column.dataType)
+        return table
 
     def create(self) -> None:
         """Create the tables that are missing."""
-        concurrently(self.spark, lambda name: self.stored[name].create(self.columns_of(name)), self.stored)
+        concurrently(self.spark, self.opened, self.stored)
 
     def load(self, name: str, rows: DataFrame) -> int:
         """Upsert rows that come from outside the feed, and so yield to every change of it."""
-        table = self.stored[name].create(self.columns_of(name))
-        unordered = rows.selectExpr("*", f"NULL AS {CHANGE_ORDER.name}", f"NULL AS {CHANGE_OP.name}")
-        return table.upsert(unordered, {_SEEDED: True})
+        lacking = [column.name for column in (*feed_only_columns(name), CHANGE_ORDER, CHANGE_OP)]
+        padded = rows.selectExpr("*", *[f"NULL AS {column}" for column in lacking if column not in rows.columns])
+        return self.opened(name).upsert(padded, {_SEEDED: True})
 
     def seed(self, sources: Sources, tables: Sequence[str] | None = None) -> None:
         """Start tables (all by default) from a snapshot, unless they have been loaded before."""
@@ -87,7 +107,9 @@ class Mirror:
             figures = F.count("*").alias("size"), F.expr("count_if(NOT known_op AND reason IS NULL) AS unknown")
             # One row per mirrored table, and one for the quarantine.
             shares = sorted(parsed.groupBy("table_name").agg(*figures).collect(), key=lambda share: -share.size)
-            concurrently(self.spark, lambda share: self._store_share(share.table_name, parsed), shares)
+            parts = {name: _share_of(name, parsed) for name, *_ in shares}
+            self.prepare(messages, {name: part for name, part in parts.items() if name})
+            concurrently(self.spark, lambda name: self._store_share(name, parts[name]), parts)
         for name, size, unknown in shares:
             log.info("%s: %d taken in, %d with an unknown operation code", name or "quarantine", size, unknown)
 
@@ -102,16 +124,19 @@ class Mirror:
         parsed = feeds.parse_messages(messages, self._topics).where(wanted)
         return parsed.withColumns({name: F.expr(value) for name, value in lean.items()})
 
-    def _store_share(self, name: str | None, parsed: DataFrame) -> None:
+    def _store_share(self, name: str | None, share: DataFrame) -> None:
         if name is None:
-            self.quarantine.upsert(feeds.rejected(parsed).dropDuplicates(["msg_id", "topic"]), check_unique=False)
+            self.quarantine.upsert(feeds.rejected(share).dropDuplicates(["msg_id", "topic"]), check_unique=False)
         else:
-            table = self.stored[name].create(self.columns_of(name))
-            table.apply(self.rows_for(name, parsed.where(f"table_name = '{name}'")))
+            self.opened(name).apply(self.rows_for(name, share))
+
+    def source_rows(self, name: str) -> DataFrame:
+        """The current rows of a source table with all columns that come from its source."""
+        return self.stored[name].read().selectExpr(*[name_sql(column.name) for column in self.source_columns(name)])
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, only: Only = None) -> DataFrame:
         """The current rows of a source table with its declared columns; one that the source no longer has is null."""
-        rows = self.stored[name].read()
+        rows = self.stored[name].read(only=only)
         declared = {field.name: field.dataType.simpleString() for field in schema_of(name)}
         return rows.selectExpr(*_or_null(rows, declared))
 

@@ -29,9 +29,9 @@ def follow_analytics(
     return follow(AnalyticsMirror(messages.sparkSession, folder), messages, progress, every)
 
 
-def caught_up(mirror: Mirror, data_dir: str) -> Mirror:
-    """The mirror after it has followed all the messages of a data folder."""
-    messages = Snapshot(mirror.spark, data_dir).message_stream()
+def caught_up(mirror: Mirror, data_dir: str, archive: str = "cdc_messages") -> Mirror:
+    """The mirror after it has followed all the messages of an archive in a data folder."""
+    messages = Snapshot(mirror.spark, data_dir).stream(archive)
     follow(mirror, messages, new_folder(mirror.spark, "progress"), UNTIL_CAUGHT_UP).awaitTermination()
     return mirror
 

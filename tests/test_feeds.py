@@ -4,6 +4,7 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from parcelhouse.plans import change_logs, table_changes
 from parcelhouse.sources import feeds
@@ -143,3 +144,29 @@ def test_kafka_records_become_messages_on_the_local_clock(spark):
     messages = kafka_messages(records).collect()
     assert messages[0].msg_id < messages[1].msg_id < messages[2].msg_id
     assert messages[0][1:] == ("crm", datetime(1970, 1, 1, 8), "值")
+
+
+@pytest.mark.parametrize(("partition", "offset"), [(4096, 0), (0, 2**51)])
+def test_a_kafka_position_that_does_not_fit_a_message_id_fails(spark, partition, offset):
+    position = f"{partition} AS partition, {offset}L AS offset"
+    records = spark.sql(f"SELECT 'crm' AS topic, {position}, now() AS timestamp, binary('') AS value")
+    with pytest.raises(SparkRuntimeException, match="does not fit a message id"):
+        kafka_messages(records).collect()
+
+
+@pytest.mark.parametrize("fields", [None, ["remark", "name"]])
+def test_unquoted_numbers_keep_their_digits_in_text_columns(spark, fields):
+    image = '{"id":1,"remark":2.50,"name":12345678.90}'
+    messages = [(FREIGHT, f'{{"table":"tbl_courier","{side}":{image}}}') for side in ("before", "after")]
+    messages.append((CRM, f'{{"table":"crm_customer","data":[{image}]}}'))
+    found = feeds.parse_messages(message_frame(spark, messages), fields=fields)
+    assert_rows(found.select("image.remark", "image.name"), [("2.50", "12345678.90")] * 3)
+
+
+@pytest.mark.parametrize("fields", [None, []])
+def test_a_text_that_spells_an_object_is_no_image(spark, fields):
+    spelled = '{"id":7}'
+    messages = [freight("tbl_dot", "U", 1, spelled, {"id": 7}), freight("tbl_dot", "D", 1, None, spelled)]
+    messages += [crm("crm_customer", "INSERT", 1, [spelled]), crm("crm_customer", "INSERT", 1, [spelled, {"id": "8"}])]
+    found = feeds.parse_messages(message_frame(spark, messages), fields=fields).select("msg_id", "id", "reason")
+    assert_rows(found, [(1, None, "no_id"), (2, None, "no_id"), (3, None, "no_id"), (4, 8, None)])
