@@ -114,7 +114,7 @@ def _climb(linked: DataFrame) -> tuple[DataFrame, bool]:
         if targets in (0, before):
             return state, targets > 0
         below = state.groupBy("up").agg(F.sum("members").alias("members"), F.sum("total").alias("total"))
-        step = lookup(state, "up", state, next_up="up", next_top="top", further="depth")
+        step = lookup(state, Skewed(state, "up"), state, next_up="up", next_top="top", further="depth")
         step = lookup(step, "id", below, "up", more_members="members", more_total="total").selectExpr(
             "id",
             "next_up AS up",

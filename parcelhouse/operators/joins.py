@@ -41,6 +41,13 @@ class Skewed:
         return [found[0] for found in largest[1:] if found.rows > max(1, largest[0].rows / (2 * partitions))]
 
 
+@dataclass(frozen=True)
+class Unique:
+    """A join key that no two rows share. It cannot be hot, so the join may reuse a partitioning that a side has."""
+
+    column: str
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns, united pairwise so that planning stays quick."""
     frames = list(frames)
@@ -69,20 +76,24 @@ def _unpartitioned(key: str) -> str:
     return f"greatest({key}, {key})"
 
 
-def lookup(rows: DataFrame, key: str | Skewed, source: DataFrame, on: str = "id", /, **columns: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: str | Skewed | Unique, source: DataFrame, on: str = "id", /, **columns: str
+) -> DataFrame:
     """Add ``columns`` (new name = expression over ``source``) from the row whose ``on`` equals ``key``.
 
     ``on`` must be unique in ``source``. A null key matches nothing, and a miss gives nulls.
     """
     added = [f"{value} AS {name_sql(name)}" for name, value in columns.items()]
+    if isinstance(key, Unique):
+        found = source.selectExpr(f"{on} AS _found", *added)
+        return rows.join(found, F.expr(f"{key.column} = _found"), "left").drop("_found")
     found = source.selectExpr(f"{_unpartitioned(on)} AS _found", *added)
     probes = rows.selectExpr("*", f"{_unpartitioned(key.column if isinstance(key, Skewed) else key)} AS _sought")
-    worth_sampling = isinstance(key, Skewed) and not is_small(key.rows) and not is_small(source)
-    hot = key.hot_values() if worth_sampling else []
-    if not hot:
+    if not isinstance(key, Skewed) or is_small(key.rows) or is_small(source):
         return probes.join(found, F.expr("_sought = _found"), "left").drop("_sought", "_found")
 
-    salts = min(8 * shuffle_partitions(rows), MOST_SALTS)
+    # Null is always spread: the misses of an earlier lookup do not show in a sample of the source table.
+    hot, salts = key.hot_values(), min(8 * shuffle_partitions(rows), MOST_SALTS)
     is_spread = F.col("_sought").isin(hot) | F.col("_sought").isNull()
     probes = probes.withColumn("_salt", F.when(is_spread, F.expr(f"pmod(hash({key.spread_by}), {salts})")).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(F.col("_found").isin(hot), salts - 1).otherwise(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import whole_part
 from parcelhouse.functions.times import day_label, time_text, valid_time
-from parcelhouse.operators.joins import Skewed, join_on_keys, lookup, newest_per
+from parcelhouse.operators.joins import Skewed, Unique, join_on_keys, lookup, newest_per
 from parcelhouse.plans.lookups import (
     same_names,
     with_code,
@@ -84,7 +84,7 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
     """
     homes = newest_per(sources.table("tbl_consumer_address_map"), "consumer_id", "address_id")
     homes = lookup(homes, "address_id", sources.table("tbl_address"), address="detail_addr")
-    customers = lookup(sources.table("tbl_customer"), "id", homes, "consumer_id", address="address")
+    customers = lookup(sources.table("tbl_customer"), Unique("id"), homes, "consumer_id", address="address")
     scans = newest_per(sources.table("tbl_pkg"), "pw_bill", "pw_dot_id")
 
     rows = over_all_cores(bills, "id").drop("type").withColumnRenamed("order_terminal_type", "terminal")
@@ -117,15 +117,18 @@ def widen_waybills(waybills: DataFrame, sources: Sources) -> DataFrame:
 
 def _senders_by_waybill_number(sources: Sources) -> DataFrame:
     """For each waybill number: the customer on its bill, and the package of their newest sender row."""
-    senders = newest_per(sources.table("tbl_consumer_sender_info"), "ciid", "pkg_id")
-    packages = sources.table("tbl_express_package")
-    senders = lookup(senders, "pkg_id", packages, package_id="id", package_name="name")
-    senders = lookup(senders, "ciid", sources.table("tbl_customer"), cid="id", cname="name", type="type")
-    bills = newest_per(sources.table("tbl_express_bill"), "express_number", "cid")
-    waybills = newest_per(sources.table("tbl_waybill"), "waybill_number", "express_bill_number")
-    waybills = lookup(waybills, "express_bill_number", bills, "express_number", ciid="cid")
+    sender_rows, bills, waybills = map(sources.table, ("tbl_consumer_sender_info", "tbl_express_bill", "tbl_waybill"))
+    senders = newest_per(sender_rows, "ciid", "pkg_id")
+    senders = lookup(senders, Unique("ciid"), sources.table("tbl_customer"), cid="id", cname="name", type="type")
+    by_package, package = Skewed(sender_rows, "pkg_id", spread_by="ciid"), {"package_id": "id", "package_name": "name"}
+    senders = lookup(senders, by_package, sources.table("tbl_express_package"), **package)
+
+    numbers = newest_per(waybills, "waybill_number", "express_bill_number")
+    by_bill = Skewed(waybills, "express_bill_number", spread_by="waybill_number")
+    numbers = lookup(numbers, by_bill, newest_per(bills, "express_number", "cid"), "express_number", ciid="cid")
+    by_customer = Skewed(bills.selectExpr("cid AS ciid"), "ciid", spread_by="waybill_number")
     sender = same_names("package_id", "package_name", "cid", "cname", "type")
-    return lookup(waybills, "ciid", senders, "ciid", **sender)
+    return lookup(numbers, by_customer, senders, "ciid", **sender)
 
 
 def widen_transport_records(records: DataFrame, sources: Sources) -> DataFrame:
@@ -172,13 +175,17 @@ def with_totals(customers: DataFrame, sources: Sources, totals: DataFrame | None
     """Add the sending totals (by default over all sender rows), which are null for who never sent."""
     if totals is None:
         totals = sending_totals(sources.table("tbl_consumer_sender_info"), sources)
-    return lookup(customers, "id", totals, "ciid", **same_names(*TOTALS_COLUMNS))
+    return lookup(customers, Unique("id"), totals, "ciid", **same_names(*TOTALS_COLUMNS))
+
+
+def named_customers(customers: DataFrame, sources: Sources) -> DataFrame:
+    """Customers with the name of their type."""
+    return with_code(customers, "type", sources, CodeList.CUSTOMER_TYPE, type_name="code_desc")
 
 
 def widen_customers(customers: DataFrame, sources: Sources, totals: DataFrame | None = None) -> DataFrame:
     """Customers with their sending totals and the name of their type."""
-    rows = with_totals(customers, sources, totals)
-    rows = with_code(rows, "type", sources, CodeList.CUSTOMER_TYPE, type_name="code_desc")
+    rows = named_customers(with_totals(customers, sources, totals), sources)
     return rows.selectExpr(*CUSTOMER_COLUMNS, *TOTALS_COLUMNS)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.changes import rows_or_deletes
-from parcelhouse.operators.joins import join_on_keys, stack
+from parcelhouse.operators.joins import stack
+from parcelhouse.operators.keys import Keys, with_any_of
 from parcelhouse.plans.lookups import Narrowed
-from parcelhouse.plans.warehouse import EXPRESS_BILLS, Warehouse
+from parcelhouse.plans.warehouse import BUILT_FROM, EXPRESS_BILLS, Warehouse
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.table import Table
@@ -34,48 +35,42 @@ BILL_LOOKUPS = (
 )
 BILL_SOURCES = [EXPRESS_BILLS.facts, *[table for table, *_ in BILL_LOOKUPS]]
 
-_BUILT_FROM = "built_from"
 
+def stale_bill_ids(mirror: Mirror, built_from: dict[str, int]) -> DataFrame:
+    """The bills that changed since the given table versions, or that look up a row that did, by any path.
 
-def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.selectExpr(key).dropna().distinct(), "changed-keys")
-
+    The rows that seek a changed one are found in one plain scan per table. That also finds rows that only used to
+    seek it, which are then redone to no effect.
+    """
+    sought: dict[str, dict[str, Keys]] = defaultdict(dict)
 
-def stale_bill_ids(mirror: Mirror, built_from: dict[str, int]) -> DataFrame:
-    """The bills that changed since the given table versions, or that look up a row that did, by any path."""
-    touched = defaultdict(list)
-    for name, table in mirror.stored.items():
+    def touched(name: str) -> list[DataFrame]:
+        table, parts = mirror.stored[name], []
         if name == EXPRESS_BILLS.facts or table.version().number != built_from[name]:
-            touched[name].append(table.touched_since(built_from[name]))
-    for name, column, seeker, keys in BILL_LOOKUPS:
-        if touched[name]:
-            changed = _distinct_keys(stack(touched[name]), f"{column} AS sought")
-            for key in keys:
-                seeking = mirror.stored[seeker].read().withColumn("sought", F.expr(key))
-                touched[seeker].append(join_on_keys(seeking, changed, ["sought"], "left_semi").drop("sought"))
-    return _distinct_keys(stack(touched[EXPRESS_BILLS.facts]), "id")
+            parts.append(table.touched_since(built_from[name]))
+        if sought[name]:
+            seeking = {keys.column: F.expr(value) for value, keys in sought[name].items()}
+            found = with_any_of(table.past_and_present().withColumns(seeking), list(sought[name].values()))
+            parts.append(found.drop(*seeking))
+        return parts
+
+    for name, column, seeker, values in BILL_LOOKUPS:
+        changed = touched(name)
+        for value in values if changed else ():
+            sought[seeker][value] = Keys.of(stack(changed), column, f"sought_{len(sought[seeker])}")
+    return materialize(stack(touched(EXPRESS_BILLS.facts)).select("id").distinct(), "stale-ids")
 
 
 def _refresh_detail(detail: Table, mirror: Mirror) -> None:
     versions = {name: table.version().number for name, table in mirror.stored.items()}
-    bills, built_from = mirror.table(EXPRESS_BILLS.facts), detail.note(_BUILT_FROM)
+    built_from = detail.note(BUILT_FROM)
     if built_from is None:
-        detail.replace(EXPRESS_BILLS.widen(bills, mirror), {_BUILT_FROM: versions})
+        detail.replace(EXPRESS_BILLS.widen(mirror.table(EXPRESS_BILLS.facts), mirror), {BUILT_FROM: versions})
     elif built_from != versions:
         stale = stale_bill_ids(mirror, built_from)
-        bills = materialize(bills.join(stale, "id", "left_semi"), "stale-bills")
+        bills = materialize(mirror.table(EXPRESS_BILLS.facts, Keys.of(stale, "id")), "stale-bills")
         widened = EXPRESS_BILLS.widen(bills, Narrowed(mirror, bills, EXPRESS_BILLS.trail))
-        detail.apply(rows_or_deletes(stale, widened), notes={_BUILT_FROM: versions})
-
-
-def _refresh_summary(summary: Table, detail: Table) -> None:
-    version, built_from = detail.version().number, summary.note(_BUILT_FROM)
-    if built_from is None:
-        summary.replace(EXPRESS_BILLS.spread(detail.read()), {_BUILT_FROM: version}, check_unique=False)
-    elif built_from != version:
-        days = _distinct_keys(detail.touched_since(built_from), "day")
-        figures = EXPRESS_BILLS.spread(detail.read().join(days, "day", "left_semi"))
-        summary.apply(rows_or_deletes(days.toDF("id"), figures), notes={_BUILT_FROM: version}, check_unique=False)
+        detail.apply(rows_or_deletes(stale, widened), notes={BUILT_FROM: versions})
 
 
 def refresh_bills(snapshot: Sources, messages: DataFrame, folder: str) -> Table:
@@ -87,10 +82,8 @@ def refresh_bills(snapshot: Sources, messages: DataFrame, folder: str) -> Table:
     mirror.seed(snapshot)
     mirror.apply(messages)
     warehouse = Warehouse(mirror, folder)
-    detail, summary = warehouse.detail(EXPRESS_BILLS), warehouse.summary(EXPRESS_BILLS)
-    _refresh_detail(detail, mirror)
-    _refresh_summary(summary, detail)
-    return summary
+    _refresh_detail(warehouse.detail(EXPRESS_BILLS), mirror)
+    return warehouse.refresh_summary(EXPRESS_BILLS)
 
 
 def changes_to_bill_summary(spark: SparkSession, data_dir: str) -> DataFrame:

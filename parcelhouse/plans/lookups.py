@@ -7,40 +7,37 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from parcelhouse.operators.joins import Skewed, join_on_keys, lookup, newest_per
+from parcelhouse.operators.joins import Skewed, lookup, newest_per
+from parcelhouse.operators.keys import Keys, Only, restricted
 from parcelhouse.sizing import is_small
 from parcelhouse.sources.registry import CodeList
 from parcelhouse.sources.snapshot import Sources
-from parcelhouse.workspace import materialize
 
 
 class Step(NamedTuple):
-    """A link from the column ``key`` of the rows so far to the ``column`` of a ``table``."""
+    """A link to the ``column`` of a ``table``, from the column ``key`` of the facts or ``of`` an earlier step's table."""
 
     key: str
     table: str
-    column: str
+    column: str = "id"
+    of: str | None = None
 
 
 class Narrowed:
-    """The source tables, with those along a ``trail`` cut down to the rows that some ``facts`` can reach.
-
-    The keys of each step are written out first, so that Spark knows when they are few enough to broadcast.
-    """
+    """The source tables, with those along a ``trail`` cut down at the scan to the rows that some ``facts`` reach."""
 
     def __init__(self, sources: Sources, facts: DataFrame, trail: Sequence[Step]):
         self.spark = sources.spark
         self._sources = sources
-        self._narrowed = {}
-        reached = facts
+        self._narrowed: dict[str, DataFrame] = {}
+        sought_by = {step.table: step.column for step in trail}
         for step in trail:
-            keys, reached = reached.selectExpr(f"{step.key} AS {step.column}").dropna(), sources.table(step.table)
-            if not is_small(reached):
-                reached = join_on_keys(reached, materialize(keys.distinct(), "keys"), [step.column], "left_semi")
-            self._narrowed[step.table] = reached
+            if not is_small(sources.table(step.table)):
+                seekers = newest_per(self.table(step.of), sought_by[step.of], step.key) if step.of else facts
+                self._narrowed[step.table] = sources.table(step.table, Keys.of(seekers, step.key, step.column))
 
-    def table(self, name: str) -> DataFrame:
-        return self._narrowed[name] if name in self._narrowed else self._sources.table(name)
+    def table(self, name: str, only: Only = None) -> DataFrame:
+        return restricted(self._narrowed[name], only) if name in self._narrowed else self._sources.table(name, only)
 
 
 def same_names(*columns: str) -> dict[str, str]:

@@ -6,17 +6,14 @@ started again.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import lookup
-from parcelhouse.plans.details import TOTALS_COLUMNS, sending_totals, widen_customers
+from parcelhouse.operators.joins import Unique, lookup
+from parcelhouse.plans.details import TOTALS_COLUMNS
 from parcelhouse.plans.warehouse import (
-    COUNTED_SENDINGS,
     CUSTOMERS,
     EXPRESS_BILLS,
     SUBJECTS,
@@ -26,9 +23,7 @@ from parcelhouse.plans.warehouse import (
     Warehouse,
 )
 from parcelhouse.session import concurrently
-from parcelhouse.sources.snapshot import SNAPSHOT_DATE, SNAPSHOT_TABLES, created_before, created_on
-
-log = logging.getLogger(__name__)
+from parcelhouse.sources.snapshot import SNAPSHOT_DATE, SNAPSHOT_TABLES, created_on
 
 ONE_DAY = timedelta(days=1)
 
@@ -49,8 +44,8 @@ def run_warehouse(
 ) -> list[str]:
     """Build the tables of ``subjects``, each summary after its detail. Returns the names of those written.
 
-    A first run takes all facts; a later one takes yesterday's where a subject goes by day. Tables that this
-    very run has already finished are left alone.
+    A first run takes all facts; a later one takes yesterday's facts and sender rows, and all vehicles. Tables that
+    this very run has already finished are left alone.
     """
     for name in SNAPSHOT_TABLES:
         warehouse.sources.table(name)
@@ -58,16 +53,20 @@ def run_warehouse(
     finished = {_FINISHED_RUN: this_run}
 
     def build(subject: Subject) -> list[str]:
-        days = [run_date - ONE_DAY] if subject.by_day and not first_run else None
         written = []
         if warehouse.detail(subject).note(_FINISHED_RUN) != this_run:
-            if days:
-                warehouse.load_days(subject, days, finished)
+            if subject is CUSTOMERS and not first_run:
+                warehouse.customer_totals().add_day(run_date - ONE_DAY, finished)
+            elif subject.by_day and not first_run:
+                warehouse.load_days(subject, [run_date - ONE_DAY], finished)
             else:
                 warehouse.load_detail(subject, notes=finished)
             written.append(f"{subject.name}_detail")
         if written or warehouse.summary(subject).note(_FINISHED_RUN) != this_run:
-            warehouse.load_summary(subject, run_date, days, finished)
+            if subject.by_day and not first_run:
+                warehouse.refresh_summary(subject, finished)
+            else:
+                warehouse.load_summary(subject, run_date, finished)
             written.append(f"{subject.name}_summary")
         return written
 
@@ -82,7 +81,7 @@ def run_nightly(warehouse: Warehouse, subject: Subject, run_date: date, first_ru
     elif not subject.by_day:
         warehouse.load(subject, run_date)
     elif first_run:
-        warehouse.load_detail(subject, created_before(run_date))
+        warehouse.load_detail(subject, before=run_date)
         warehouse.load_summary(subject, run_date)
     else:
         _load_run_dates(warehouse, subject, [run_date])
@@ -108,39 +107,17 @@ def _load_run_dates(warehouse: Warehouse, subject: Subject, run_dates: Sequence[
     days = [run_date - ONE_DAY for run_date in run_dates]
     finished = {*warehouse.summary(subject).note(_FINISHED_DATES, []), *map(str, run_dates)}
     warehouse.load_days(subject, days)
-    warehouse.load_summary(subject, max(run_dates), days, {_FINISHED_DATES: sorted(finished)})
+    warehouse.refresh_summary(subject, {_FINISHED_DATES: sorted(finished)})
 
 
 def merge_sendings(warehouse: Warehouse, run_date: date, first_run: bool = False) -> bool:
-    """Add yesterday's sender rows to the totals in the customer detail table, and refresh its customers.
-
-    Adding is not repeatable, so the table records the days it has counted. Returns whether yesterday was new.
-    """
-    sources, table = warehouse.sources, warehouse.detail(CUSTOMERS)
-    sender_rows = sources.table("tbl_consumer_sender_info")
-    yesterday = run_date - ONE_DAY
-    if first_run:
-        counted = {"before": str(run_date), "days": []}
-        totals = sending_totals(sender_rows.where(created_before(run_date)), sources)
-    else:
-        counted = table.note(COUNTED_SENDINGS)
-        if counted is None:
-            raise ValueError(f"{table.path} does not record which days it has counted; start with a first run")
-        if str(yesterday) < counted["before"] or str(yesterday) in counted["days"]:
-            log.info("customer: the sendings of %s are already counted", yesterday)
-            return False
-        counted = {**counted, "days": [*counted["days"], str(yesterday)]}
-        stored = table.read().selectExpr("id AS ciid", *TOTALS_COLUMNS)
-        totals = _sum_totals(stored.unionByName(sending_totals(sender_rows.where(created_on([yesterday])), sources)))
-    table.upsert_changed(widen_customers(sources.table("tbl_customer"), sources, totals), {COUNTED_SENDINGS: counted})
+    """Add yesterday's sender rows to the customers' totals, or in a first run all before. Returns whether it did."""
+    if not first_run:
+        return warehouse.customer_totals().add_day(run_date - ONE_DAY)
+    warehouse.load_detail(CUSTOMERS, before=run_date)
     return True
 
 
-def _sum_totals(parts: DataFrame) -> DataFrame:
-    combine = (F.min, F.max, F.min, F.max, F.sum, F.sum)
-    return parts.groupBy("ciid").agg(*[merged(name).alias(name) for merged, name in zip(combine, TOTALS_COLUMNS)])
-
-
 def full_warehouse_run(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Build all twelve tables in a first run, and describe them."""
     warehouse = Warehouse.fresh(spark, data_dir)
@@ -177,5 +154,6 @@ def customer_daily_run(spark: SparkSession, data_dir: str, run_date: date = SNAP
     merge_sendings(warehouse, run_date - ONE_DAY, first_run=True)
     merge_sendings(warehouse, run_date)
     added = warehouse.sources.table("tbl_consumer_sender_info").where(created_on([run_date - ONE_DAY]))
-    rows = lookup(warehouse.detail(CUSTOMERS).read(), "id", added.groupBy("ciid").count(), "ciid", added="count")
+    counts = added.groupBy("ciid").count()
+    rows = lookup(warehouse.detail(CUSTOMERS).read(), Unique("id"), counts, "ciid", added="count")
     return rows.selectExpr("id", *TOTALS_COLUMNS, "coalesce(added, 0) AS added_count")

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from parcelhouse.operators.changes import rows_or_deletes
 from parcelhouse.operators.joins import stack
+from parcelhouse.operators.keys import Keys
 from parcelhouse.plans import details, summaries
 from parcelhouse.plans.lookups import Narrowed, Step
-from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot, Sources, created_on
+from parcelhouse.plans.sendings import CustomerTotals
+from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot, Sources, created_before, created_on
 from parcelhouse.storage.table import Notes, Table
-from parcelhouse.workspace import new_folder
+from parcelhouse.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
-# The note in which nightly merges record the days behind the customers' totals. A whole load voids it.
-COUNTED_SENDINGS = "counted_sendings"
+# The note in which a table records the version of what it was built from.
+BUILT_FROM = "built_from"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class Subject:
     """How one pair of detail and summary tables is built.
 
     The facts of a subject that is ``by_day`` belong to the day of their ``cdt``, so a nightly run needs only
-    yesterday's. Customers and vehicles describe a state and are always loaded whole. ``trail`` leads from the facts
-    through the large one-to-many tables that they look up.
+    yesterday's. Customers and vehicles describe a state. ``trail`` leads from the facts to all the tables that they
+    look up and that grow with the business.
     """
 
     name: str
@@ -37,7 +39,6 @@ class Subject:
     widen: Callable[[DataFrame, Sources], DataFrame]
     spread: summaries.DailySpread | None
     by_day: bool = False
-    day_format: str = "%Y%m%d"
     trail: Sequence[Step] = ()
     rejects: Callable[[DataFrame, Sources], DataFrame] | None = None
 
@@ -48,8 +49,12 @@ EXPRESS_BILLS = Subject(
     details.widen_express_bills,
     summaries.summarize_express_bills,
     by_day=True,
-    day_format="%Y-%m-%d",
-    trail=(Step("express_number", "tbl_pkg", "pw_bill"),),
+    trail=(
+        Step("express_number", "tbl_pkg", "pw_bill"),
+        Step("cid", "tbl_customer"),
+        Step("cid", "tbl_consumer_address_map", "consumer_id"),
+        Step("address_id", "tbl_address", of="tbl_consumer_address_map"),
+    ),
 )
 WAYBILLS = Subject(
     "waybill",
@@ -57,7 +62,11 @@ WAYBILLS = Subject(
     details.widen_waybills,
     summaries.summarize_waybills,
     by_day=True,
-    trail=(Step("waybill_number", "tbl_transport_record", "pw_waybill_number"),),
+    trail=(
+        Step("waybill_number", "tbl_transport_record", "pw_waybill_number"),
+        Step("transport_tool_id", "tbl_transport_tool", of="tbl_transport_record"),
+        Step("cid", "tbl_customer"),
+    ),
 )
 TRANSPORT_RECORDS = Subject(
     "warehouse",
@@ -67,7 +76,11 @@ TRANSPORT_RECORDS = Subject(
     by_day=True,
     trail=(
         Step("pw_waybill_number", "tbl_waybill", "waybill_number"),
-        Step("express_bill_number", "tbl_express_bill", "express_number"),
+        Step("express_bill_number", "tbl_express_bill", "express_number", of="tbl_waybill"),
+        Step("cid", "tbl_customer", of="tbl_express_bill"),
+        Step("cid", "tbl_consumer_sender_info", "ciid", of="tbl_express_bill"),
+        Step("pkg_id", "tbl_express_package", of="tbl_consumer_sender_info"),
+        Step("sw_id", "tbl_push_warehouse", "warehouse_id"),
     ),
 )
 CUSTOMERS = Subject("customer", "tbl_customer", details.widen_customers, None)
@@ -115,43 +128,62 @@ class Warehouse:
     def rejects(self, subject: Subject) -> Table:
         return Table(self.spark, f"{self.folder}/{subject.name}_rejects")
 
-    def load_detail(self, subject: Subject, only: Column | None = None, notes: Notes = None) -> Table:
-        """Widen the subject's facts, or ``only`` some of them, and upsert them into its detail table."""
+    def customer_totals(self) -> CustomerTotals:
+        return CustomerTotals(self.sources, self.detail(CUSTOMERS))
+
+    def load_detail(self, subject: Subject, before: date | None = None, notes: Notes = None) -> Table:
+        """Widen all facts of a subject, or those made ``before`` a day, into its detail table.
+
+        Facts and customers are upserted. The vehicles replace their table, so that one without an allocation leaves.
+        """
         facts, table = self.sources.table(subject.facts), self.detail(subject)
         if subject.rejects:
             rejected = self.rejects(subject).replace(subject.rejects(facts, self.sources), check_unique=False)
             log.info("%s: %d rows of %s rejected", subject.name, rejected, subject.facts)
         if subject is CUSTOMERS:
-            notes = {**(notes or {}), COUNTED_SENDINGS: None}
-        if only is None:
+            written = self.customer_totals().load(before, notes)
+        elif subject.by_day:
+            facts = facts.where(created_before(before)) if before else facts
             written = table.upsert_changed(subject.widen(facts, self.sources), notes)
         else:
-            written = table.upsert(subject.widen(facts.where(only), self.sources), notes)
+            written = table.replace(subject.widen(facts, self.sources), notes)
         log.info("%s: %d detail rows written", subject.name, written)
         return table
 
+    def widened_days(self, subject: Subject, days: Sequence[date]) -> DataFrame:
+        """The detail rows of a few days' facts, for which only a small part of the growing tables is read."""
+        facts = self.sources.table(subject.facts, created_on(days))
+        return subject.widen(facts, Narrowed(self.sources, facts, subject.trail))
+
     def load_days(self, subject: Subject, days: Sequence[date], notes: Notes = None) -> Table:
-        """``load_detail`` for the facts of a few days, which reach only a small part of the large lookup tables."""
-        only = created_on(days)
-        within_reach = Narrowed(self.sources, self.sources.table(subject.facts).where(only), subject.trail)
-        return Warehouse(within_reach, self.folder).load_detail(subject, only, notes)
-
-    def load_summary(
-        self, subject: Subject, run_date: date, days: Iterable[date] | None = None, notes: Notes = None
-    ) -> Table:
-        """Summarize the stored detail table, or some ``days`` of it, and upsert one row per day."""
-        stored = self.detail(subject).read()
+        """Upsert the facts of a few days into the subject's detail table."""
+        table = self.detail(subject)
+        log.info("%s: %d detail rows written", subject.name, table.upsert(self.widened_days(subject, days), notes))
+        return table
+
+    def load_summary(self, subject: Subject, run_date: date | None, notes: Notes = None) -> Table:
+        """Summarize the whole detail table: anew for all its days, or for customers as one more row for the run date."""
+        detail, table = self.detail(subject), self.summary(subject)
+        built_from, stored = detail.version().number, detail.read()
         if subject.spread is None:
-            rows = summaries.summarize_customers(stored, run_date)
-        elif days is None:
+            table.upsert(summaries.summarize_customers(stored, run_date), notes, check_unique=False)
+        else:
             undated = stored.where("day IS NULL").count()
             log.info("%s: %d detail rows have no day", subject.name, undated)
-            rows, notes = subject.spread(stored), {**(notes or {}), "rows_without_day": undated}
-        else:
-            labels = [day.strftime(subject.day_format) for day in days]
-            rows = subject.spread(stored.where(F.col("day").isin(labels)))
-        table = self.summary(subject)
-        table.upsert(rows, notes, check_unique=False)
+            notes = {**(notes or {}), "rows_without_day": undated, BUILT_FROM: built_from}
+            table.replace(subject.spread(stored), notes, check_unique=False)
+        return table
+
+    def refresh_summary(self, subject: Subject, notes: Notes = None) -> Table:
+        """Summarize just the days that detail rows have joined or left since the last time. An emptied day goes."""
+        detail, table = self.detail(subject), self.summary(subject)
+        built_from = table.note(BUILT_FROM)
+        if built_from is None:
+            return self.load_summary(subject, None, notes)
+        notes = {**(notes or {}), BUILT_FROM: detail.version().number}
+        with cached(detail.touched_since(built_from).select("day").dropna().distinct()) as days:
+            figures = subject.spread(detail.read(only=Keys.of(days, "day")))
+            table.apply(rows_or_deletes(days.toDF("id"), figures), notes=notes, check_unique=False)
         return table
 
     def load(self, subject: Subject, run_date: date) -> Table:

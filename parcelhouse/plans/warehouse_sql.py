@@ -33,71 +33,83 @@ def bill_details(table: Callable[[str], str]) -> str:
     """
 
 
-_WAREHOUSE_OWNERS = newest(source("tbl_company_warehouse_map"), "warehouse_id")
+def _owners(table: Callable[[str], str]) -> str:
+    return newest(table("tbl_company_warehouse_map"), "warehouse_id")
+
 
 EXPRESS_BILL_DETAIL = bill_details(source)
 
-WAYBILL_DETAIL = f"""
-SELECT w.id, w.express_bill_number, w.waybill_number, w.cid, c.name AS cname, c.type AS ctype,
-    ct.code_desc AS ctype_name, w.eid, e.name AS ename, d.id AS dot_id, d.dot_name, a.id AS area_id,
-    a.name AS area_name, w.order_channel_id, ch.code_desc AS order_channel_name, w.order_dt,
-    w.order_terminal_type, w.order_terminal_os_type, w.reserve_dt, w.is_collect_package_timeout, w.pkg_id,
-    w.pkg_number, w.timeout_dt, w.transform_type, w.delivery_addr, w.delivery_customer_name,
-    w.delivery_mobile, w.delivery_tel, w.receive_addr, w.receive_customer_name, w.receive_mobile,
-    w.receive_tel, w.cdt, w.udt, w.remark, r.sw_id, sw.name AS sw_name, sc.id AS sw_company_id,
-    sc.company_name AS sw_company_name, r.ew_id, ew.name AS ew_name, ec.id AS ew_company_id,
-    ec.company_name AS ew_company_name, t.id AS tt_id, t.license_plate AS tt_name, r.route_id,
-    ro.start_station || ro.end_station AS route_name, {formatted("w.cdt", "%Y%m%d")} AS day
-FROM tbl_waybill w
-LEFT JOIN tbl_customer c ON c.id = w.cid
-LEFT JOIN {source("tbl_courier")} e ON e.id = w.eid
-LEFT JOIN {source("tbl_dot")} d ON d.id = e.dot_id
-LEFT JOIN {source("tbl_areas")} a ON a.id = d.manage_area_id
-LEFT JOIN {newest("tbl_transport_record", "pw_waybill_number")} r ON r.pw_waybill_number = w.waybill_number
-LEFT JOIN {source("tbl_warehouse")} sw ON sw.id = r.sw_id
-LEFT JOIN {_WAREHOUSE_OWNERS} sm ON sm.warehouse_id = sw.id
-LEFT JOIN {source("tbl_company")} sc ON sc.id = sm.company_id
-LEFT JOIN {source("tbl_warehouse")} ew ON ew.id = r.ew_id
-LEFT JOIN {_WAREHOUSE_OWNERS} em ON em.warehouse_id = ew.id
-LEFT JOIN {source("tbl_company")} ec ON ec.id = em.company_id
-LEFT JOIN {source("tbl_transport_tool")} t ON t.id = r.transport_tool_id
-LEFT JOIN {source("tbl_route")} ro ON ro.id = r.route_id
-LEFT JOIN {code_list(16)} ct ON ct.code = c.type::VARCHAR
-LEFT JOIN {code_list(18)} ch ON ch.code = w.order_channel_id::VARCHAR
-"""
 
-WAREHOUSE_DETAIL = f"""
-SELECT r.id, r.pw_id, r.pw_waybill_id, r.pw_waybill_number, r.ow_id, r.ow_waybill_id, r.ow_waybill_number,
-    r.sw_id, sw.name AS sw_name, r.ew_id, r.transport_tool_id, r.pw_driver1_id, r.pw_driver2_id,
-    r.pw_driver3_id, r.ow_driver1_id, r.ow_driver2_id, r.ow_driver3_id, r.route_id,
-    try_cast(r.distance AS INT) AS distance, try_cast(r.duration AS INT) AS duration, r.state,
-    r.start_vehicle_dt, r.predict_arrivals_dt, r.actual_arrivals_dt, r.cdt, r.udt, r.remark,
-    co.id AS company_id, co.company_name, a.id AS area_id, a.name AS area_name, p.id AS package_id,
-    p.name AS package_name, c.id AS cid, c.name AS cname, ct.code AS ctype, ct.code_desc AS ctype_name,
-    d.id AS dot_id, d.dot_name, {formatted("r.cdt", "%Y%m%d")} AS day
-FROM tbl_transport_record r
-LEFT JOIN {_WAREHOUSE_OWNERS} m ON m.warehouse_id = r.sw_id
-LEFT JOIN {source("tbl_company")} co ON co.id = m.company_id
-LEFT JOIN {source("tbl_areas")} a ON a.id = co.city_id
-LEFT JOIN {source("tbl_warehouse")} sw ON sw.id = r.sw_id
-LEFT JOIN {newest(source("tbl_push_warehouse"), "warehouse_id")} pw ON pw.warehouse_id = sw.id
-LEFT JOIN {source("tbl_dot")} d ON d.id = pw.pw_dot_id
-LEFT JOIN {newest("tbl_waybill", "waybill_number")} w ON w.waybill_number = r.pw_waybill_number
-LEFT JOIN {newest("tbl_express_bill", "express_number")} b ON b.express_number = w.express_bill_number
-LEFT JOIN {newest("tbl_consumer_sender_info", "ciid")} s ON s.ciid = b.cid
-LEFT JOIN tbl_express_package p ON p.id = s.pkg_id
-LEFT JOIN tbl_customer c ON c.id = s.ciid
-LEFT JOIN {code_list(16)} ct ON ct.code = c.type::VARCHAR
-"""
+def waybill_details(table: Callable[[str], str]) -> str:
+    return f"""
+    SELECT w.id, w.express_bill_number, w.waybill_number, w.cid, c.name AS cname, c.type AS ctype,
+        ct.code_desc AS ctype_name, w.eid, e.name AS ename, d.id AS dot_id, d.dot_name, a.id AS area_id,
+        a.name AS area_name, w.order_channel_id, ch.code_desc AS order_channel_name, w.order_dt,
+        w.order_terminal_type, w.order_terminal_os_type, w.reserve_dt, w.is_collect_package_timeout, w.pkg_id,
+        w.pkg_number, w.timeout_dt, w.transform_type, w.delivery_addr, w.delivery_customer_name,
+        w.delivery_mobile, w.delivery_tel, w.receive_addr, w.receive_customer_name, w.receive_mobile,
+        w.receive_tel, w.cdt, w.udt, w.remark, r.sw_id, sw.name AS sw_name, sc.id AS sw_company_id,
+        sc.company_name AS sw_company_name, r.ew_id, ew.name AS ew_name, ec.id AS ew_company_id,
+        ec.company_name AS ew_company_name, t.id AS tt_id, t.license_plate AS tt_name, r.route_id,
+        ro.start_station || ro.end_station AS route_name, {formatted("w.cdt", "%Y%m%d")} AS day
+    FROM {table("tbl_waybill")} w
+    LEFT JOIN {table("tbl_customer")} c ON c.id = w.cid
+    LEFT JOIN {table("tbl_courier")} e ON e.id = w.eid
+    LEFT JOIN {table("tbl_dot")} d ON d.id = e.dot_id
+    LEFT JOIN {table("tbl_areas")} a ON a.id = d.manage_area_id
+    LEFT JOIN {newest(table("tbl_transport_record"), "pw_waybill_number")} r ON r.pw_waybill_number = w.waybill_number
+    LEFT JOIN {table("tbl_warehouse")} sw ON sw.id = r.sw_id
+    LEFT JOIN {_owners(table)} sm ON sm.warehouse_id = sw.id
+    LEFT JOIN {table("tbl_company")} sc ON sc.id = sm.company_id
+    LEFT JOIN {table("tbl_warehouse")} ew ON ew.id = r.ew_id
+    LEFT JOIN {_owners(table)} em ON em.warehouse_id = ew.id
+    LEFT JOIN {table("tbl_company")} ec ON ec.id = em.company_id
+    LEFT JOIN {table("tbl_transport_tool")} t ON t.id = r.transport_tool_id
+    LEFT JOIN {table("tbl_route")} ro ON ro.id = r.route_id
+    LEFT JOIN {code_list(16, table)} ct ON ct.code = c.type::VARCHAR
+    LEFT JOIN {code_list(18, table)} ch ON ch.code = w.order_channel_id::VARCHAR
+    """
+
+
+WAYBILL_DETAIL = waybill_details(source)
 
 
-def sending_totals(condition: str = "true") -> str:
+def warehouse_details(table: Callable[[str], str]) -> str:
+    return f"""
+    SELECT r.id, r.pw_id, r.pw_waybill_id, r.pw_waybill_number, r.ow_id, r.ow_waybill_id, r.ow_waybill_number,
+        r.sw_id, sw.name AS sw_name, r.ew_id, r.transport_tool_id, r.pw_driver1_id, r.pw_driver2_id,
+        r.pw_driver3_id, r.ow_driver1_id, r.ow_driver2_id, r.ow_driver3_id, r.route_id,
+        try_cast(r.distance AS INT) AS distance, try_cast(r.duration AS INT) AS duration, r.state,
+        r.start_vehicle_dt, r.predict_arrivals_dt, r.actual_arrivals_dt, r.cdt, r.udt, r.remark,
+        co.id AS company_id, co.company_name, a.id AS area_id, a.name AS area_name, p.id AS package_id,
+        p.name AS package_name, c.id AS cid, c.name AS cname, ct.code AS ctype, ct.code_desc AS ctype_name,
+        d.id AS dot_id, d.dot_name, {formatted("r.cdt", "%Y%m%d")} AS day
+    FROM {table("tbl_transport_record")} r
+    LEFT JOIN {_owners(table)} m ON m.warehouse_id = r.sw_id
+    LEFT JOIN {table("tbl_company")} co ON co.id = m.company_id
+    LEFT JOIN {table("tbl_areas")} a ON a.id = co.city_id
+    LEFT JOIN {table("tbl_warehouse")} sw ON sw.id = r.sw_id
+    LEFT JOIN {newest(table("tbl_push_warehouse"), "warehouse_id")} pw ON pw.warehouse_id = sw.id
+    LEFT JOIN {table("tbl_dot")} d ON d.id = pw.pw_dot_id
+    LEFT JOIN {newest(table("tbl_waybill"), "waybill_number")} w ON w.waybill_number = r.pw_waybill_number
+    LEFT JOIN {newest(table("tbl_express_bill"), "express_number")} b ON b.express_number = w.express_bill_number
+    LEFT JOIN {newest(table("tbl_consumer_sender_info"), "ciid")} s ON s.ciid = b.cid
+    LEFT JOIN {table("tbl_express_package")} p ON p.id = s.pkg_id
+    LEFT JOIN {table("tbl_customer")} c ON c.id = s.ciid
+    LEFT JOIN {code_list(16, table)} ct ON ct.code = c.type::VARCHAR
+    """
+
+
+WAREHOUSE_DETAIL = warehouse_details(source)
+
+
+def sending_totals(condition: str = "true", table: Callable[[str], str] = source) -> str:
     return f"""
     SELECT s.ciid, min(s.id) AS first_sender_id, max(s.id) AS last_sender_id,
         {time_text(f"min({valid_time('p.cdt')})")} AS first_sender_cdt,
         {time_text(f"max({valid_time('p.cdt')})")} AS last_sender_cdt,
         count(*) AS total_count, sum(p.actual_amount) AS total_amount
-    FROM tbl_consumer_sender_info s LEFT JOIN tbl_express_package p ON p.id = s.pkg_id
+    FROM {table("tbl_consumer_sender_info")} s LEFT JOIN {table("tbl_express_package")} p ON p.id = s.pkg_id
     WHERE s.ciid IS NOT NULL AND ({condition})
     GROUP BY s.ciid
     """
@@ -116,7 +128,7 @@ def _whole_part(text: str) -> str:
     return rf"try_cast(regexp_extract({text}, '^([+-]?\d+)(\.\d+)?$', 1) AS INT)"
 
 
-def _vehicle_details(site: str, site_columns: str) -> str:
+def _vehicle_details(table: Callable[[str], str], site: str, site_columns: str) -> str:
     return f"""
     SELECT v.id, v.brand, v.model, v.type, vt.code_desc AS type_name,
         {_whole_part("v.given_load")} AS given_load, v.load_cn_unit, v.load_en_unit, v.buy_dt,
@@ -124,25 +136,28 @@ def _vehicle_details(site: str, site_columns: str) -> str:
         v.remark, {site_columns}, co.id AS company_id, co.company_name, co.city_id, co.company_number,
         co.company_addr, co.company_addr_gis, co.company_tel, co.is_sub_company,
         {formatted("al.cdt", "%Y%m%d")} AS day
-    FROM {source("tbl_transport_tool")} v
-    JOIN {newest(source(f"tbl_{site}_transport_tool"), "transport_tool_id")} al ON al.transport_tool_id = v.id
-    LEFT JOIN {source(f"tbl_{site}")} s ON s.id = al.{site}_id
-    LEFT JOIN {newest(source(f"tbl_company_{site}_map"), f"{site}_id")} m ON m.{site}_id = al.{site}_id
-    LEFT JOIN {source("tbl_company")} co ON co.id = m.company_id
-    LEFT JOIN {code_list(9)} vt ON vt.code = v.type::VARCHAR
-    LEFT JOIN {code_list(10)} vs ON vs.code = v.state
+    FROM {table("tbl_transport_tool")} v
+    JOIN {newest(table(f"tbl_{site}_transport_tool"), "transport_tool_id")} al ON al.transport_tool_id = v.id
+    LEFT JOIN {table(f"tbl_{site}")} s ON s.id = al.{site}_id
+    LEFT JOIN {newest(table(f"tbl_company_{site}_map"), f"{site}_id")} m ON m.{site}_id = al.{site}_id
+    LEFT JOIN {table("tbl_company")} co ON co.id = m.company_id
+    LEFT JOIN {code_list(9, table)} vt ON vt.code = v.type::VARCHAR
+    LEFT JOIN {code_list(10, table)} vs ON vs.code = v.state
     """
 
 
-DOT_VEHICLE_DETAIL = _vehicle_details(
-    "dot",
-    """s.id AS dot_id, s.dot_number, s.dot_name, s.dot_addr, s.dot_gis_addr, s.dot_tel, s.manage_area_id,
-    s.manage_area_gis""",
-)
-WAREHOUSE_VEHICLE_DETAIL = _vehicle_details(
-    "warehouse",
-    "s.id AS ws_id, s.name, s.addr, s.addr_gis, s.employee_id, s.type AS ws_type, s.area, s.is_lease",
-)
+def dot_vehicle_details(table: Callable[[str], str]) -> str:
+    columns = "s.dot_number, s.dot_name, s.dot_addr, s.dot_gis_addr, s.dot_tel, s.manage_area_id, s.manage_area_gis"
+    return _vehicle_details(table, "dot", f"s.id AS dot_id, {columns}")
+
+
+def warehouse_vehicle_details(table: Callable[[str], str]) -> str:
+    columns = "s.id AS ws_id, s.name, s.addr, s.addr_gis, s.employee_id, s.type AS ws_type, s.area, s.is_lease"
+    return _vehicle_details(table, "warehouse", columns)
+
+
+DOT_VEHICLE_DETAIL = dot_vehicle_details(source)
+WAREHOUSE_VEHICLE_DETAIL = warehouse_vehicle_details(source)
 
 
 def _daily_spread(details: str, with_total: bool = False, with_sum: bool = False, **dimensions: str) -> str:
@@ -173,33 +188,25 @@ def bill_summaries(details: str) -> str:
     )
 
 
+def waybill_summaries(details: str) -> str:
+    places = {"area": "area_id", "company": "sw_company_name", "dot": "dot_id"}
+    return _daily_spread(details, with_total=True, **places, route="route_id", tool="tt_id", ctype="ctype")
+
+
+def warehouse_summaries(details: str) -> str:
+    places = {"sw": "sw_id", "dot": "dot_id", "route": "route_id"}
+    return _daily_spread(details, **places, ctype="ctype", package="package_id", area="area_id", company="company_id")
+
+
+def vehicle_summaries(details: str, site: str) -> str:
+    return _daily_spread(details, with_sum=True, **{site: f"{site}_id"}, city="city_id", company="company_id")
+
+
 EXPRESS_BILL_SUMMARY = bill_summaries(EXPRESS_BILL_DETAIL)
-WAYBILL_SUMMARY = _daily_spread(
-    WAYBILL_DETAIL,
-    with_total=True,
-    area="area_id",
-    company="sw_company_name",
-    dot="dot_id",
-    route="route_id",
-    tool="tt_id",
-    ctype="ctype",
-)
-WAREHOUSE_SUMMARY = _daily_spread(
-    WAREHOUSE_DETAIL,
-    sw="sw_id",
-    dot="dot_id",
-    route="route_id",
-    ctype="ctype",
-    package="package_id",
-    area="area_id",
-    company="company_id",
-)
-DOT_VEHICLE_SUMMARY = _daily_spread(
-    DOT_VEHICLE_DETAIL, with_sum=True, dot="dot_id", city="city_id", company="company_id"
-)
-WAREHOUSE_VEHICLE_SUMMARY = _daily_spread(
-    WAREHOUSE_VEHICLE_DETAIL, with_sum=True, ws="ws_id", city="city_id", company="company_id"
-)
+WAYBILL_SUMMARY = waybill_summaries(WAYBILL_DETAIL)
+WAREHOUSE_SUMMARY = warehouse_summaries(WAREHOUSE_DETAIL)
+DOT_VEHICLE_SUMMARY = vehicle_summaries(DOT_VEHICLE_DETAIL, "dot")
+WAREHOUSE_VEHICLE_SUMMARY = vehicle_summaries(WAREHOUSE_VEHICLE_DETAIL, "ws")
 
 # The summary's figures over rows with a run_date, a registered and a last_sent date, and sending totals.
 CUSTOMER_FIGURES = """
@@ -216,11 +223,16 @@ CUSTOMER_FIGURES = """
     sum(total_count) / nullif(count(total_count), 0) AS avg_customer_bill_count
 """
 
-CUSTOMER_SUMMARY = f"""
-SELECT '20240315' AS id, {CUSTOMER_FIGURES}
-FROM (
-    SELECT id AS customer_id, DATE '2024-03-15' AS run_date, {valid_day("reg_dt")} AS registered,
-        {valid_day("last_sender_cdt")} AS last_sent, total_count, total_amount
-    FROM ({CUSTOMER_DETAIL})
-)
-"""
+
+def customer_summary(details: str, run_date: str) -> str:
+    return f"""
+    SELECT '{run_date.replace("-", "")}' AS id, {CUSTOMER_FIGURES}
+    FROM (
+        SELECT id AS customer_id, DATE '{run_date}' AS run_date, {valid_day("reg_dt")} AS registered,
+            {valid_day("last_sender_cdt")} AS last_sent, total_count, total_amount
+        FROM ({details})
+    )
+    """
+
+
+CUSTOMER_SUMMARY = customer_summary(CUSTOMER_DETAIL, "2024-03-15")

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelhouse.functions.times import SECONDS_PER_DAY, clock_seconds, day_label, time_text, valid_time
 from parcelhouse.operators.changes import INSERT, as_upserts, rows_or_deletes
-from parcelhouse.operators.joins import having_keys, join_on_keys, lookup
+from parcelhouse.operators.joins import Skewed, lookup
+from parcelhouse.operators.keys import Keys, restricted
 from parcelhouse.operators.ordered import OrderedGroups, running_min, running_sum
 from parcelhouse.plans.dates import legs_with_times
 from parcelhouse.plans.lookups import with_code, with_courier_dot
@@ -17,7 +18,7 @@ from parcelhouse.sources.registry import FREIGHT, CodeList
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.storage.table import Table
 from parcelhouse.streaming.runner import CONTINUOUSLY, Batch, run_to_end, start
-from parcelhouse.workspace import cached, measured
+from parcelhouse.workspace import cached, materialize, measured
 
 _VERSION_BEFORE = "version_before_last_batch"
 _PAPER = ["id", "is_bill"]
@@ -32,10 +33,9 @@ def live_bills(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/live_bills", order_by="change_order")
 
 
-def enrich_bills(changes: DataFrame, sources: Sources) -> DataFrame:
-    """Bill changes with their names. The customers are cut down to those named, so the rest is never shuffled."""
-    customers = having_keys(sources.table("tbl_customer"), changes.selectExpr("cid AS id"), ["id"])
-    rows = lookup(changes, "cid", customers, cname="name", ctype="type")
+def enrich_bills(changes: DataFrame, customers: DataFrame, sources: Sources) -> DataFrame:
+    """Bill changes with the names of their customer, courier, dot and channel."""
+    rows = lookup(changes, Skewed(changes, "cid"), customers, cname="name", ctype="type")
     rows = with_courier_dot(rows, sources).withColumn("day", day_label("cdt"))
     rows = with_code(rows, "order_channel_id", sources, CodeList.ORDER_CHANNEL, order_channel_name="code_desc")
     return rows.selectExpr(*LIVE_BILL_COLUMNS, "change_order", "op")
@@ -44,14 +44,19 @@ def enrich_bills(changes: DataFrame, sources: Sources) -> DataFrame:
 def follow_bills(
     messages: DataFrame, sources: Sources, folder: str, progress: str, every: str | None = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Keep ``live_bills`` current: every changing bill with its customer, courier, dot and channel names."""
+    """Keep ``live_bills`` current: every changing bill with its customer, courier, dot and channel names.
+
+    The customers are copied once, narrow and sorted by id, and a batch reads of that copy only those it names.
+    """
     needed = "id express_number cid eid order_channel_id is_collect_package_timeout cdt".split()
     changes = as_upserts(feeds.table_changes(messages, "tbl_express_bill", needed))
-    table = live_bills(sources.spark, folder).create(enrich_bills(changes, sources).drop("op").schema)
+    customers = materialize(sources.table("tbl_customer").select("id", "name", "type").orderBy("id"), "customers")
+    no_changes = sources.spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in changes.dtypes])
+    table = live_bills(sources.spark, folder).create(enrich_bills(no_changes, customers, sources).drop("op").schema)
 
     def store(batch: Batch) -> None:
         with measured(batch.rows) as changed:
-            table.apply(enrich_bills(changed, sources))
+            table.apply(enrich_bills(changed, restricted(customers, Keys.of(changed, "cid", "id")), sources))
 
     return start(changes, store, progress, every)
 
@@ -88,17 +93,18 @@ def follow_legs(messages: DataFrame, folder: str, progress: str, every: str | No
         "IF(started IS NULL, NULL, pw_waybill_number) AS waybill_number",
         *"id started arrived sw_id ew_id change_order op".split(),
     )
-    legs = Table(spark, f"{folder}/tracked_legs", order_by="change_order").create(changes.drop("op").schema)
+    legs = Table(spark, f"{folder}/tracked_legs", order_by="change_order", sort_by=["id"])
+    legs.create(changes.drop("op").schema)
     positions = waybill_positions(spark, folder).create(positions_of(changes).schema)
 
     def track(batch: Batch) -> None:
         with cached(batch.rows) as changed:
             if batch.is_new_to(legs):
                 legs.apply(changed, notes={**batch.notes, _VERSION_BEFORE: legs.version().number})
-            earlier = having_keys(legs.read(legs.note(_VERSION_BEFORE)), changed, ["id"])
+            earlier = legs.read(legs.note(_VERSION_BEFORE), Keys.of(changed, "id"))
             numbers = earlier.select("waybill_number").union(changed.select("waybill_number"))
-            with measured(numbers.dropna().distinct()) as touched:
-                found = positions_of(join_on_keys(legs.read(), touched, ["waybill_number"], "left_semi"))
+            with cached(numbers.dropna().distinct()) as touched:
+                found = positions_of(legs.read(only=Keys.of(touched, "waybill_number")))
                 positions.apply(rows_or_deletes(touched, found), check_unique=False)
 
     return start(changes, track, progress, every)
@@ -147,7 +153,7 @@ def _earlier_inserts(inserts: DataFrame, known: DataFrame) -> DataFrame:
     """The papers whose first insert is among ``inserts``, as it is (``new``) and as it was ``known`` (``old``)."""
     content = "struct(change_order, number, created)"
     rivals = inserts.selectExpr(*_PAPER, f"{content} AS new").unionByName(
-        having_keys(known, inserts, _PAPER).selectExpr(*_PAPER, f"{content} AS old"), allowMissingColumns=True
+        known.selectExpr(*_PAPER, f"{content} AS old"), allowMissingColumns=True
     )
     earliest = rivals.groupBy(*_PAPER).agg(F.min("new").alias("new"), F.min("old").alias("old"))
     return earliest.where("old IS NULL OR new.change_order < old.change_order")
@@ -170,7 +176,7 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
         F.expr("IF(is_bill, image.express_number, image.express_bill_number) AS number"),
         clock_seconds(valid_time(F.col("image")["cdt"])).alias("created"),
     )
-    papers = Table(spark, f"{folder}/first_inserts", _PAPER).create(inserts.schema)
+    papers = Table(spark, f"{folder}/first_inserts", _PAPER, sort_by=["is_bill", "id"]).create(inserts.schema)
     matches = bill_matches(spark, folder)
     if not matches.exists():
         matches.create(match_waybills(papers.read()).schema)
@@ -178,11 +184,13 @@ def follow_matches(messages: DataFrame, folder: str, progress: str, every: str |
     def match(batch: Batch) -> None:
         if not batch.is_new_to(papers):
             return
-        known = papers.read()
-        with cached(batch.rows) as arrived, measured(_earlier_inserts(arrived, known)) as winners:
+        with (
+            cached(batch.rows) as arrived,
+            cached(_earlier_inserts(arrived, papers.read(only=Keys.of(arrived, "id")))) as winners,
+        ):
             fresh = winners.select(*_PAPER, "new.*")
-            numbers = winners.selectExpr("explode(array_compact(array(new.number, old.number))) AS number")
-            others = having_keys(known, numbers, ["number"]).join(fresh, _PAPER, "left_anti")
+            numbers = Keys.of(winners, "explode(array(new.number, old.number))", "number")
+            others = papers.read(only=numbers).join(fresh, _PAPER, "left_anti")
             with cached(fresh.unionByName(others).drop("change_order")) as concerned:
                 matches.upsert(match_waybills(concerned), check_unique=False)
             papers.upsert(fresh, batch.notes, check_unique=False)

@@ -144,9 +144,19 @@ def test_each_day_of_sendings_is_added_exactly_once(one_sender):
     assert_rows(totals, [(1, at(4), at(1), 10110.0), (2, None, None, None)])
 
 
-def test_sendings_are_not_merged_into_totals_that_a_whole_load_made(one_sender):
+def test_sendings_that_a_whole_load_counted_are_not_added_again(one_sender):
     nightly.merge_sendings(one_sender, ago(1), first_run=True)
     one_sender.load_detail(CUSTOMERS)
+    nightly.merge_sendings(one_sender, RUN_DATE)
+    assert_rows(one_sender.detail(CUSTOMERS).read().select("id", "total_amount"), [(1, 10110.0), (2, None)])
+
+
+def test_sendings_are_not_merged_without_a_finished_load(one_sender):
+    with pytest.raises(ValueError, match="first run"):
+        nightly.merge_sendings(one_sender, RUN_DATE)
+    nightly.merge_sendings(one_sender, ago(1), first_run=True)
+    with failing_publish("customer_detail"), pytest.raises(Stop):
+        one_sender.load_detail(CUSTOMERS)
     with pytest.raises(ValueError, match="first run"):
         nightly.merge_sendings(one_sender, RUN_DATE)
 
