@@ -1,148 +1,183 @@
-"""A mirror whose tables follow the schema changes of their sources while the stream keeps running."""
+"""A mirror whose tables follow the schema changes of their sources while the stream keeps running.
+
+Each table keeps the history of its alterations in commit order. An image is brought up to date by the alterations
+that were committed after it, and a late statement gives way to those that followed it. So the tables do not depend on
+the order in which statements and changes arrive.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField
+from pyspark.sql.types import DataType, StringType, StructField
 
 from parcelhouse.functions.text import list_sql, name_sql, text_sql
-from parcelhouse.operators.changes import as_upserts
 from parcelhouse.operators.joins import stack
 from parcelhouse.sources import feeds
+from parcelhouse.sources.alterations import ADD, CHANGE, DROP, Alteration, UnusableStatement, alterations_in
 from parcelhouse.sources.feeds import CHANGE_ORDER
 from parcelhouse.sources.snapshot import Snapshot
-from parcelhouse.storage.mirror import CHANGE_OP, Mirror, mirrored_rows
+from parcelhouse.storage.mirror import CHANGE_OP, Mirror
 from parcelhouse.storage.table import Table
 from parcelhouse.streaming.mirrors import caught_up
-from parcelhouse.workspace import new_folder
+from parcelhouse.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
-# The source databases' number types. Any other type, times included, is mirrored as text.
-SOURCE_TYPES = {
-    **dict.fromkeys(("tinyint", "smallint", "mediumint", "int", "integer"), IntegerType()),
-    "bigint": LongType(),
-    **dict.fromkeys(("float", "double", "decimal", "numeric"), DoubleType()),
-}
-
-# A batch with more schema changes than this points to a broken feed, and stops the stream.
-MOST_CHANGES_PER_BATCH = 1000
-
-# One clause of an ALTER TABLE: its action, its column and the next two words.
-_CLAUSE = (
-    r"(?i)(?:,|^\s*ALTER\s+TABLE\s+\S+)\s*(ADD|DROP|MODIFY|CHANGE|RENAME)\s+(?:COLUMN\s+)?+"
-    r"`?(\w+)`?(?:\s+`?(\w+)`?)?(?:\s+`?(\w+)`?)?"
-)
-_NOT_COLUMNS = "index key primary unique foreign constraint check fulltext partition to as".split()
+# The source databases allow no more columns in a table, so a message that would need more is broken.
+MOST_COLUMNS = 1000
 
+_OWN_COLUMNS = ("op", CHANGE_ORDER.name, CHANGE_OP.name)
 _ORIGIN = "origin of "
-_APPLIED = "applied clauses"
-_RENAMED = "renamed columns"
-
-
-def _few(rows: DataFrame) -> list[Row]:
-    found = rows.orderBy(*rows.columns).take(MOST_CHANGES_PER_BATCH + 1)
-    if len(found) > MOST_CHANGES_PER_BATCH:
-        raise RuntimeError(f"one batch brings over {MOST_CHANGES_PER_BATCH} schema changes")
-    return found
-
-
-def announced_alterations(messages: DataFrame) -> DataFrame:
-    """The distinct clauses of the feed's ``ALTER TABLE`` statements that concern a column."""
-    clauses = F.posexplode(F.regexp_extract_all("statement", F.lit(_CLAUSE), 0)).alias("place", "clause")
-    parts = ("action", "column", "second", "third")
-    return (
-        feeds.schema_statements(messages)
-        .select("*", clauses)
-        .withColumns({part: F.regexp_extract("clause", _CLAUSE, group) for group, part in enumerate(parts, 1)})
-        .where(f"lower(column) NOT IN {list_sql(_NOT_COLUMNS)}")
-        .selectExpr(
-            "es",
-            "batch_id",
-            "place",
-            "table_name",
-            "lower(action) AS action",
-            "column",
-            "CASE lower(action) WHEN 'change' THEN second WHEN 'rename' THEN third ELSE column END AS new_name",
-            "lower(IF(lower(action) = 'change', third, second)) AS kind",
-        )
-        .distinct()
-    )
-
-
-def _alter(table: Table, clause: Row) -> None:
-    """Carry out a clause, unless it has been before: a statement may be redelivered or its batch replayed."""
-    applied = table.note(_APPLIED, [])
-    if list(clause) in applied:
-        return
-    log.info("%s: the source announces %s %s", clause.table_name, clause.action, clause.column)
+_HISTORY = "alterations"
+_HISTORY_TYPE = (
+    "array<struct<order: array<bigint>, made: struct<action: string, column: string, new_name: string, default: string>>>"
+)
+# A change's commit time and batch number. Rows of a snapshot have neither, and come first.
+_COMMIT = "array(coalesce(change_order.es, -1), coalesce(change_order.batch_id, -1))"
+
+
+def _is_reserved(name: str) -> bool:
+    return name.lower() in ("", *_OWN_COLUMNS) or name.startswith("_")
+
+
+def _follow(table: Table, statement: Row) -> None:
+    """Carry out a statement, less what has been before: it may be redelivered, or its batch replayed."""
+    alterations = alterations_in(statement.statement)
+    names = [name for alteration in alterations for name in (alteration.column, alteration.new_name)]
+    if any(name.lower() in table.version().keys for name in names):
+        raise UnusableStatement("alters_key")
+    if any(map(_is_reserved, names)):
+        raise UnusableStatement("unusable_field")
+    for place, alteration in enumerate(alterations):
+        history = table.note(_HISTORY, [])
+        entry = {"order": statement.commit, "place": place, "made": asdict(alteration)}
+        if entry not in history:
+            log.info("%s: the source announces %s", statement.table_name, alteration)
+            later = [other for other in history if other["order"] > entry["order"]]
+            notes = {_HISTORY: [*history[: len(history) - len(later)], entry, *later]}
+            _alter(table, _given_way(alteration, [Alteration(**other["made"]) for other in later]), entry, notes)
+
+
+def _given_way(alteration: Alteration, later: list[Alteration]) -> Alteration | None:
+    """What is left to do of a late alteration, now that ``later`` ones have been carried out."""
+    for other in later:
+        if other.action != DROP and other.new_name.lower() == alteration.column.lower() and alteration.action == DROP:
+            return None
+        if other.column.lower() != alteration.new_name.lower():
+            continue
+        if other.action != CHANGE:
+            is_rename = alteration.action == CHANGE and alteration.column != alteration.new_name
+            return Alteration(DROP, alteration.column, alteration.column) if is_rename else None
+        alteration = replace(alteration, new_name=other.new_name, data_type=other.data_type or alteration.data_type)
+    return alteration
+
+
+def _alter(table: Table, alteration: Alteration | None, entry: dict, notes: dict) -> None:
+    if alteration is None:
+        return table.record(notes)
     columns = {field.name.lower(): field for field in table.version().schema}
-    stored = columns.get(clause.column.lower()) or columns.get(clause.new_name.lower())
-    data_type = SOURCE_TYPES.get(clause.kind, StringType())
-    notes = {_APPLIED: [*applied, list(clause)], _ORIGIN + clause.column: "dropped"}
-    if clause.action != "drop":
-        renamed = [names for names in table.note(_RENAMED, []) if names[0] != clause.new_name]
-        renamed += [[clause.column, clause.new_name]] if clause.column != clause.new_name else []
-        notes |= {_ORIGIN + clause.new_name: "announced", _RENAMED: renamed}
-
-    match clause.action, stored:
-        case "drop", None:
-            table.record(notes)
-        case "drop", _:
-            table.drop_column(stored.name, notes)
-        case _, None:
-            table.add_column(clause.new_name, data_type, notes=notes)
-        case "rename", _:
-            table.change_column(stored.name, clause.new_name, stored.dataType, notes)
-        case _ if (stored.name, stored.dataType) == (clause.new_name, data_type):
-            table.record(notes)
-        case _:
-            table.change_column(stored.name, clause.new_name, data_type, notes)
-
-
-def _with_current_names(changes: DataFrame, table: Table) -> DataFrame:
-    """Rename the fields of images that were made before their columns were renamed."""
-    for old, new in table.note(_RENAMED, []):
-        is_outdated = f"name = {text_sql(old)} AND NOT map_contains_key(image, {text_sql(new)})"
-        renamed = f"transform_keys(image, (name, text) -> IF({is_outdated}, {text_sql(new)}, name))"
-        changes = changes.withColumn("image", F.expr(renamed))
-    return changes
-
-
-def _add_unannounced_fields(changes: DataFrame, table: Table) -> None:
-    taken = list_sql(["op", *map(str.lower, table.version().schema.names)])
-    fields = changes.select(F.explode(F.map_keys("image")).alias("field"))
-    new = fields.where(rf"lower(field) NOT IN {taken} AND field RLIKE r'^[A-Za-z]\w*\z'")
-    for _, field in _few(new.groupBy(F.lower("field").alias("folded")).agg(F.min("field").alias("field"))):
-        if table.note(_ORIGIN + field) != "dropped":
-            log.info("%s: the field %s has appeared", table.path, field)
-            table.add_column(field, StringType(), notes={_ORIGIN + field: "observed"})
+    stored = columns.get(alteration.column.lower()) or columns.get(alteration.new_name.lower())
+    if alteration.action == DROP:
+        return table.drop_column(stored.name, notes) if stored else table.record(notes)
+
+    notes |= {_ORIGIN + alteration.new_name: "announced"}
+    data_type = DataType.fromDDL(alteration.data_type or (stored.dataType.simpleString() if stored else "string"))
+    if stored is None:
+        return table.add_column(alteration.new_name, data_type, alteration.default, notes)
+    if alteration.action == ADD:
+        # Images have brought the column before its statement did, so only the older rows take the default.
+        is_older = F.expr(_COMMIT) < F.lit(entry["order"]).cast("array<bigint>")
+        return table.change_column(stored.name, alteration.new_name, data_type, notes, (is_older, alteration.default))
+    if (stored.name, stored.dataType) == (alteration.new_name, data_type):
+        return table.record(notes)
+    return table.change_column(stored.name, alteration.new_name, data_type, notes)
+
+
+def _up_to_date(changes: DataFrame, table: Table) -> DataFrame:
+    """Apply to each image the alterations that were committed after it."""
+    if not table.note(_HISTORY):
+        return changes
+    others = "map_filter(held, (name, text) -> lower(name) != lower(step.made.column))"
+    renamed = "IF(lower(name) = lower(step.made.column), step.made.new_name, name)"
+    altered = f"""aggregate(from_json({text_sql(json.dumps(table.note(_HISTORY)))}, '{_HISTORY_TYPE}'), image,
+        (held, step) -> CASE
+            WHEN {_COMMIT} > step.order THEN held
+            WHEN step.made.action = '{DROP}' THEN {others}
+            WHEN step.made.action = '{ADD}' AND {_COMMIT} < step.order
+                THEN map_concat({others}, map(step.made.column, step.made.default))
+            WHEN size({others}) = size(held) - 1 AND NOT map_contains_key(held, step.made.new_name)
+                THEN transform_keys(held, (name, text) -> {renamed})
+            ELSE held
+        END)"""
+    return changes.withColumn("image", F.expr(f"explode(array({altered}))"))
 
 
 class EvolvingMirror(Mirror):
     """Adds, drops, renames and retypes columns as the CRM announces it.
 
-    The freight system announces nothing, so a field that just appears in images is added as text. Late images
-    fill a renamed column under its new name, and do not bring back one that was dropped.
+    The freight system announces nothing, so a field that just appears in images is added as text. Nothing stops the
+    stream: a statement that cannot be followed goes to the quarantine with its reason, and so does a message with
+    fields that cannot become columns, whose other fields are applied all the same.
     """
 
-    def apply(self, messages: DataFrame) -> None:
-        for clause in _few(announced_alterations(messages).where(f"table_name IN {list_sql(self.stored)}")):
-            _alter(self.stored[clause.table_name].create(self.columns_of(clause.table_name)), clause)
-        super().apply(messages)
+    def __init__(self, spark: SparkSession, folder: str, tables: list[str] | tuple[str, ...]):
+        super().__init__(spark, folder, tables, quarantine=True)
+
+    def source_columns(self, name: str) -> list[StructField]:
+        return [field for field in self.stored[name].version().schema if field.name not in _OWN_COLUMNS]
 
     def rows_for(self, name: str, changes: DataFrame) -> DataFrame:
-        changes = _with_current_names(changes, self.stored[name])
-        _add_unannounced_fields(changes, self.stored[name])
-        return as_upserts(mirrored_rows(changes, self.source_columns(name)))
+        return super().rows_for(name, _up_to_date(changes, self.stored[name]))
+
+    def prepare(self, messages: DataFrame, shares: dict[str, DataFrame]) -> None:
+        statements = feeds.schema_statements(messages).where(f"table_name IN {list_sql(self.stored)}")
+        for statement in statements.orderBy("commit", "msg_id").toLocalIterator():
+            try:
+                _follow(self.opened(statement.table_name), statement)
+            except UnusableStatement as refusal:
+                log.warning("%s: cannot follow %r (%s)", statement.table_name, statement.statement, refusal)
+                refused = statements.where(F.col("msg_id") == statement.msg_id)
+                self._set_aside(messages, refused.selectExpr("msg_id", "topic", f"'{refusal}' AS reason"))
+        if shares:
+            with cached(stack(self._new_fields(name, changes) for name, changes in shares.items())) as fields:
+                for row in fields.select("table_name").distinct().collect():
+                    self._add_fields(row.table_name, fields.where(F.col("table_name") == row.table_name), messages)
+
+    def _parse(self, messages: DataFrame) -> DataFrame:
+        """A statement has no image, which is no fault here."""
+        return super()._parse(messages).where(f"NOT (reason <=> 'no_image' AND {feeds.IS_ANNOUNCEMENT})")
+
+    def _new_fields(self, name: str, changes: DataFrame) -> DataFrame:
+        """One row for each ``field`` of an image that has no column, with how many such ``fields`` the image has."""
+        known = list_sql(set(self.opened(name).version().schema.names) - set(_OWN_COLUMNS))
+        listed = _up_to_date(changes, self.stored[name]).selectExpr(
+            "msg_id", "topic", "table_name", f"array_except(map_keys(image), array{known}) AS new"
+        )
+        return listed.selectExpr("msg_id", "topic", "table_name", "size(new) AS fields", "explode(new) AS field")
+
+    def _add_fields(self, name: str, fields: DataFrame, messages: DataFrame) -> None:
+        table = self.stored[name]
+        room = max(0, MOST_COLUMNS - len(table.version().schema))
+        taken = list_sql(["", *_OWN_COLUMNS, *map(str.lower, table.version().schema.names)])
+        usable = fields.where(f"fields <= {room} AND lower(field) NOT IN {taken} AND NOT startswith(field, '_')")
+        firsts = usable.groupBy(F.lower("field")).agg(F.min(F.struct("msg_id", "field")).alias("first"))
+        added = [row.first.field for row in firsts.orderBy("first").take(room)]
+        for field in added:
+            log.info("%s: the field %s has appeared", name, field)
+            table.add_column(field, StringType(), notes={_ORIGIN + field: "observed"})
+        reason = f"IF(max(fields) > {room} OR {len(added) == room}, 'too_many_fields', 'unusable_field') AS reason"
+        left_over = fields.where(~F.col("field").isin(added))
+        if not left_over.isEmpty():
+            self._set_aside(messages, left_over.groupBy("msg_id", "topic").agg(F.expr(reason)))
 
-    def source_columns(self, name: str) -> list[StructField]:
-        """The columns of a table that come from its source, as they are now."""
-        stored = self.stored[name].version().schema
-        return [field for field in stored if field.name not in (CHANGE_ORDER.name, CHANGE_OP.name)]
+    def _set_aside(self, messages: DataFrame, reasons: DataFrame) -> None:
+        refused = feeds.rejected(messages.join(reasons, ["msg_id", "topic"]))
+        self.quarantine.upsert(refused.dropDuplicates(["msg_id", "topic"]), check_unique=False)
 
     def describe(self) -> DataFrame:
         """Each mirrored column with its type, its ``origin`` (declared, announced or observed) and how full it is."""
@@ -163,9 +198,18 @@ class EvolvingMirror(Mirror):
         return stack(map(described, self.stored))
 
 
-def source_ddl_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the customer and waybill mirrors after they have followed the feeds from the snapshot on."""
-    mirror = EvolvingMirror(spark, new_folder(spark, "evolving"), ["tbl_customer", "tbl_waybill"], quarantine=False)
+def evolved_mirror(spark: SparkSession, data_dir: str, archive: str) -> EvolvingMirror:
+    """The customer and waybill mirrors after they have followed an archive of messages from the snapshot on."""
+    mirror = EvolvingMirror(spark, new_folder(spark, "evolving"), ["tbl_customer", "tbl_waybill"])
     mirror.seed(Snapshot(spark, data_dir))
-    caught_up(mirror, data_dir)
-    return mirror.describe()
+    return caught_up(mirror, data_dir, archive)
+
+
+def source_ddl_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the customer and waybill mirrors after the everyday feeds."""
+    return evolved_mirror(spark, data_dir, "cdc_messages").describe()
+
+
+def schema_migration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the customer and waybill mirrors after the feeds of a schema migration."""
+    return evolved_mirror(spark, data_dir, "migration_messages").describe()
