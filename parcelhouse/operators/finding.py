@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from numbers import Number
 from operator import add, and_, or_
@@ -12,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelhouse.operators.ordered import in_global_order
 from parcelhouse.sizing import over_all_cores
 from parcelhouse.workspace import materialize
 
@@ -23,8 +25,7 @@ _TERM = rf"\p{{IsHan}}|{_WORD_CHARACTER}+"
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
-# What a highlight shows of one field: a few passages, each with a few hits and some characters around them.
-_FRAGMENTS = 3
+# The shape of one passage of a highlight. Further hits start the next passage.
 _HITS_PER_FRAGMENT = 4
 _FRAGMENT_CONTEXT = 20
 
@@ -76,20 +77,29 @@ def search_terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
-def _fragments(field: str, terms: Sequence[str]) -> Column:
-    """The first passages of a field around its hits, which are wrapped in ``<em>``."""
+def _fragments(field: str, terms: Sequence[str], most: int | None) -> Column:
+    """The passages of a field around its hits, which are wrapped in ``<em>``: all, or the first ``most``."""
     edge = f"(?:(?<!{_WORD_CHARACTER})|(?!{_WORD_CHARACTER}))"
     hits = f"(?iu)(?:{edge}(?:{'|'.join(terms)}){edge})++"
     context = f"(?:(?!</?em>).){{0,{_FRAGMENT_CONTEXT}}}+"
     passage = f"(?s){context}(?:<em>.*?</em>{context}){{1,{_HITS_PER_FRAGMENT}}}+"
-    return F.slice(F.regexp_extract_all(F.regexp_replace(field, hits, "<em>$0</em>"), F.lit(passage), 0), 1, _FRAGMENTS)
+    passages = F.regexp_extract_all(F.regexp_replace(field, hits, "<em>$0</em>"), F.lit(passage), 0)
+    return passages if most is None else F.slice(passages, 1, most)
 
 
-def ranked_search(rows: DataFrame, fields: Sequence[str], text: str, size: int = 10) -> DataFrame:
-    """The ``size`` rows whose ``fields`` best match any term of ``text``, by BM25 (Robertson and Zaragoza, 2009).
+@dataclass(frozen=True)
+class Hits:
+    """The ``id`` and ``score`` of all ``total`` rows that have any of the ``terms`` of a search."""
 
-    Gives ``hit_rank``, ``id``, ``score``, ``highlight`` and ``total_hits``, the number of all matching rows. The
-    texts are split once, keeping only each row's length and its counts of the sought terms.
+    scored: DataFrame
+    total: int
+    terms: list[str]
+
+
+def find_hits(rows: DataFrame, fields: Sequence[str], text: str) -> Hits:
+    """The rows whose ``fields`` have a term of ``text``, scored by BM25 (Robertson and Zaragoza, 2009).
+
+    The texts are split once, keeping only each row's length and its counts of the sought terms.
     """
     terms = rows.sparkSession.range(1).select(F.array_distinct(search_terms(F.lit(text)))).first()[0]
     if not terms:
@@ -109,11 +119,39 @@ def ranked_search(rows: DataFrame, fields: Sequence[str], text: str, size: int =
     score = sum(
         rarity * (_SATURATION + 1) * F.col(name) / (F.col(name) + damping) for rarity, name in zip(rarities, names)
     )
+    return Hits(counted.where(is_hit).select("id", score.alias("score")), total_hits, terms)
+
+
+def ranked_search(
+    rows: DataFrame, fields: Sequence[str], text: str, size: int = 10, fragments: int | None = None
+) -> DataFrame:
+    """The ``size`` best hits, as ``hit_rank``, ``id``, ``score``, ``highlight`` and the number of ``total_hits``.
 
-    ranking = [F.desc("score"), F.asc("id")]
-    best = counted.where(is_hit).select("id", score.alias("score")).orderBy(*ranking).limit(size)
+    A highlight shows every match, unless it is limited to some ``fragments`` per field.
+    """
+    hits, ranking = find_hits(rows, fields, text), [F.desc("score"), F.asc("id")]
+    best = hits.scored.orderBy(*ranking).limit(size)
     best = best.select(F.row_number().over(Window.orderBy(*ranking)).alias("hit_rank"), "*")
-    highlight = F.concat_ws(" … ", *[_fragments(field, terms) for field in fields])
+    highlight = F.concat_ws(" … ", *[_fragments(field, hits.terms, fragments) for field in fields])
     return rows.select("id", *fields).join(best, "id").select(
-        "hit_rank", "id", "score", highlight.alias("highlight"), F.lit(total_hits).cast("bigint").alias("total_hits")
+        "hit_rank", "id", "score", highlight.alias("highlight"), F.lit(hits.total).cast("bigint").alias("total_hits")
     )
+
+
+def faceted_search(
+    rows: DataFrame, fields: Sequence[str], text: str, counted: Sequence[str], size: int = 10
+) -> DataFrame:
+    """One answer in parts, each named in ``section`` and numbered by ``place`` from 1.
+
+    ``total`` has the number of hits as ``doc_count``, and ``hits`` has every ``id`` and ``score``, best first. Each of
+    the ``counted`` fields has a section with its ``size`` most frequent values among the hits, as ``term``.
+    """
+    hits = find_hits(rows, fields, text)
+    ranked = in_global_order(hits.scored.withColumn("worse", -F.col("score")), ["worse", "id"], "place")
+    total = f"SELECT 'total' AS section, 1L AS place, string(NULL) AS term, {hits.total}L AS doc_count"
+    parts = [ranked.selectExpr("'hits' AS section", "place", "id", "score"), rows.sparkSession.sql(total)]
+    if counted:
+        values = rows.select("id", *[F.col(field).cast("string") for field in counted if field != "id"])
+        frequent = top_terms(values.join(hits.scored, "id", "left_semi"), counted, size)
+        parts.append(frequent.selectExpr("field_name AS section", "bigint(term_rank) AS place", "term", "doc_count"))
+    return reduce(lambda answer, part: answer.unionByName(part, allowMissingColumns=True), parts)

@@ -6,14 +6,16 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelhouse.operators.changes import DELETE, latest_per_key
 from parcelhouse.operators.finding import find_by_examples, ranked_search, top_terms
-from parcelhouse.operators.joins import stack
+from parcelhouse.operators.joins import Unique, lookup, newest_per, stack
 from parcelhouse.session import concurrently
 from parcelhouse.sources import feeds
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.search_index import SearchIndexes
+from parcelhouse.streaming.mirrors import caught_up
 from parcelhouse.workspace import new_folder
 
 # The default searches, as a search form hands them over: a field left empty holds 0, -1, "" or nothing.
@@ -24,6 +26,7 @@ BILL_EXAMPLES = (
 )
 
 COUNTED_FIELDS = ("delivery_customer_name", "receive_customer_name", "pkg_number", "remark")
+FACET_FIELDS = ("delivery_customer_name", "pkg_number", "remark")
 SEARCHED_FIELDS = ("delivery_customer_name", "delivery_addr", "receive_customer_name", "receive_addr", "remark")
 
 
@@ -58,3 +61,33 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return indexes.documents(name)
 
     return stack(concurrently(spark, fill, indexes.stored))
+
+
+def search_index_facets(
+    spark: SparkSession, data_dir: str, text: str = "Quenby tower 北门 velora", counted: Sequence[str] = FACET_FIELDS
+) -> DataFrame:
+    """Search the waybill index that the feed has filled: all hits, their number, and frequent values among them."""
+    indexes = caught_up(SearchIndexes(spark, new_folder(spark, "search"), ["tbl_waybill"]), data_dir)
+    return indexes.search("tbl_waybill", SEARCHED_FIELDS, text, counted)
+
+
+def search_index_update(spark: SparkSession, data_dir: str, congested_warehouse: int = 1) -> DataFrame:
+    """Give the indexed waybills their last warehouse, then expedite those that are held up there or were collected late.
+
+    ``patched`` and ``matched`` tell which documents the two requests reached.
+    """
+    snapshot, indexes = Snapshot(spark, data_dir), SearchIndexes(spark, new_folder(spark, "search"), ["tbl_waybill"])
+    indexes.seed(snapshot)
+    caught_up(indexes, data_dir)
+    ends = newest_per(snapshot.table("tbl_transport_record"), "pw_waybill_id", "ew_id").toDF("id", "last_warehouse_id")
+    indexes.patch("tbl_waybill", ends)
+    is_held_up = (F.col("last_warehouse_id") == congested_warehouse) | (F.col("is_collect_package_timeout") == 1)
+    indexes.update_where("tbl_waybill", is_held_up, {"transform_type": 2, "remark": "expedite"})
+
+    shown = "id waybill_number cid eid is_collect_package_timeout transform_type receive_addr udt remark"
+    return lookup(indexes.stored["tbl_waybill"].read(), Unique("id"), ends, reached="true").select(
+        *shown.split(),
+        "last_warehouse_id",
+        F.col("reached").isNotNull().alias("patched"),
+        is_held_up.eqNullSafe(True).alias("matched"),
+    )

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.changes import INSERT
+from parcelhouse.operators.finding import faceted_search, find_hits
 from parcelhouse.storage.mirror import Mirror
+from parcelhouse.workspace import materialize_and_count
+
+log = logging.getLogger(__name__)
 
 # The indexed tables, and the column by which people look a document up.
 DOCUMENT_NUMBERS = {"tbl_express_bill": "express_number", "tbl_waybill": "waybill_number"}
 
 
+class Patched(NamedTuple):
+    """How many partial documents were merged, and how many were refused because their id has no document."""
+
+    updated: int
+    missing: int
+
+
 class SearchIndexes(Mirror):
     """One index per table, with one document per id.
 
@@ -27,6 +40,31 @@ class SearchIndexes(Mirror):
     def rows_for(self, name: str, changes: DataFrame) -> DataFrame:
         return super().rows_for(name, changes.withColumn("op", F.lit(INSERT)))
 
+    def search(self, name: str, fields: Sequence[str], text: str, counted: Sequence[str] = ()) -> DataFrame:
+        """The ranked hits, their total and the frequent values of ``counted`` fields, from one state of an index."""
+        return faceted_search(self.stored[name].read(), fields, text, counted)
+
+    def count(self, name: str, fields: Sequence[str], text: str) -> int:
+        """The number of hits alone."""
+        return find_hits(self.stored[name].read(), fields, text).total
+
+    def patch(self, name: str, partial_documents: DataFrame) -> Patched:
+        """Set the given fields, which may be new to the index, in the documents with these ids. Adds no document."""
+        index = self.stored[name]
+        for field in partial_documents.schema:
+            if field.name not in index.version().schema.names:
+                index.add_column(field.name, field.dataType)
+        given, count = materialize_and_count(partial_documents, "partial-documents")
+        updated = index.update(given)
+        log.info("%s: %d documents patched, %d ids have no document", name, updated, count - updated)
+        return Patched(updated, count - updated)
+
+    def update_where(self, name: str, condition: Column, values: Mapping[str, Any]) -> int:
+        """Set fields in all documents that meet a condition. Returns their number."""
+        updated = self.stored[name].update_where(condition, values)
+        log.info("%s: %d documents meet the condition", name, updated)
+        return updated
+
     def remove(self, name: str, ids: DataFrame) -> int:
         """Remove the documents with these ids. Returns their number."""
         return self.stored[name].delete(ids)

@@ -4,13 +4,14 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from parcelhouse.operators.finding import find_by_example, ranked_search, top_terms
 from parcelhouse.plans import search
 from parcelhouse.sources.feeds_sql import changes_to
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.search_index import DOCUMENT_NUMBERS, SearchIndexes
-from tests.support import assert_rows, plan_of, run_sql, sample_folder
+from tests.support import assert_rows, freight, message_frame, plan_of, run_sql, sample_folder
 
 
 def test_only_set_fields_of_an_example_are_conditions(spark):
@@ -86,3 +87,43 @@ def test_loading_again_replaces_documents_and_an_index_can_be_dropped(spark, tmp
     indexes.drop("tbl_express_bill")
     with pytest.raises(FileNotFoundError):
         indexes.documents("tbl_express_bill")
+
+
+def test_a_highlight_shows_every_match_unless_it_is_limited(spark):
+    rows = spark.createDataFrame([(1, ("gate " + "x " * 50) * 9 + "gate " * 9)], "id long, remark string")
+    assert ranked_search(rows, ["remark"], "gate").first().highlight.count("<em>gate</em>") == 18
+    assert ranked_search(rows, ["remark"], "gate", fragments=2).first().highlight.count("<em>") == 2
+
+
+def waybill(op, second, waybill_id, **fields):
+    return freight("tbl_waybill", op, second, {"id": waybill_id, **fields})
+
+
+def test_the_stored_index_answers_with_hits_values_and_total_of_its_final_documents(spark, tmp_path):
+    indexes = SearchIndexes(spark, str(tmp_path))
+    first = [waybill("I", 1, 1, remark="gate", pkg_number="gone"), waybill("I", 1, 2, remark="gate", pkg_number="b")]
+    second = [waybill("U", 2, 1, remark="door", pkg_number="b"), first[1], waybill("I", 1, 5, remark="gate")]
+    second += [waybill("D", 1, 3, remark="Gate", pkg_number="B"), waybill("I", 1, 4, remark="a gate", pkg_number="b")]
+    for place, messages in enumerate([first, second]):
+        indexes.apply(message_frame(spark, messages, 10 * place))
+    answer = indexes.search("tbl_waybill", ["remark"], "gate", ["pkg_number"])
+    short, long = (math.log(1 + 1.5 / 4.5) * 2.2 / (1.3 + 0.9 * words / 1.2) for words in (1, 2))
+    expected = [("hits", place, *hit, None, None) for place, hit in enumerate([(2, short), (3, short), (5, short)], 1)]
+    expected += [("pkg_number", 1, None, None, "b", 2), ("pkg_number", 2, None, None, "B", 1)]
+    assert_rows(answer, [*expected, ("hits", 4, 4, long, None, None), ("total", 1, None, None, None, 4)])
+    assert indexes.count("tbl_waybill", ["remark"], "door") == 1
+    assert_rows(indexes.search("tbl_waybill", ["remark"], "roof", ["cid"]), [("total", 1, None, None, None, 0)])
+
+
+def test_documents_are_patched_and_updated_in_place_and_repeating_changes_nothing(spark, tmp_path):
+    indexes = SearchIndexes(spark, str(tmp_path))
+    indexes.apply(message_frame(spark, [waybill("I", 5, number, cid=number, remark="old") for number in (1, 2, 3)]))
+    partial = spark.createDataFrame([(1, 7, 10), (2, None, None), (9, 7, 90)], "id long, dock long, cid long")
+    for _ in range(2):
+        assert indexes.patch("tbl_waybill", partial) == (2, 1)
+        assert indexes.update_where("tbl_waybill", F.col("dock") == 7, {"remark": "hurry", "eid": 4}) == 1
+    indexes.apply(message_frame(spark, [waybill("U", 4, 1, remark="too late"), waybill("U", 6, 3, remark="new")], 10))
+    stored = indexes.stored["tbl_waybill"].read().select("id", "cid", "dock", "eid", "remark")
+    assert_rows(stored, [(1, 10, 7, 4, "hurry"), (2, None, None, None, "old"), (3, None, None, None, "new")])
+    with pytest.raises(ValueError, match="key"):
+        indexes.update_where("tbl_waybill", F.lit(True), {"id": 1})
