@@ -114,7 +114,10 @@ class ExportLoader:
 
 
 def insert_exports(stored: Table, rejects: Table, lines: DataFrame, table: str) -> None:
-    """Insert the loadable export lines of ``table`` with origin ``csv``; those whose id is taken go to ``rejects``."""
+    """Insert the loadable export lines of ``table`` with origin ``csv``.
+
+    Those whose id holds a different row go to ``rejects``. So inserting the same lines again changes neither table.
+    """
     parsed = materialize(csv_exports.parse_export(lines, csv_exports.headers(lines, [table]), table), "export-lines")
     rows = with_status(parsed).where("status = 'loaded'").selectExpr("row.*", "'csv' AS origin")
     refused = rejects.upsert(stored.insert(rows), check_unique=False)
@@ -132,6 +135,7 @@ class OrderBook:
         self._orders = Table(spark, f"{folder}/orders", ["load_no", "row_no"])
         self.quarantine = Table(spark, f"{folder}/refused_order_lines", keys=[])
         self.file_schema = Table(spark, f"{folder}/file_schema", keys=[])
+        self.field_check = Table(spark, f"{folder}/field_check", ["field"])
         self.category_counts = Table(spark, f"{folder}/category_counts", ["category"], null_keys=True)
 
     def read(self) -> DataFrame:
@@ -139,14 +143,10 @@ class OrderBook:
 
     def load(self, lines: DataFrame, recreate: bool = False) -> int:
         """Append the orders in ``lines``, to an emptied table if ``recreate``. Returns their number."""
-        self.file_schema.replace(order_files.derive_schema(lines))
-        missing = order_files.missing_fields(self.file_schema.read())
-        if missing:
-            log.warning("orders: no line has the fields %s", ", ".join(missing))
-
         load_no = self._orders.version().number if self._orders.exists() else 0
         place = [f"{load_no}L AS load_no", "monotonically_increasing_id() AS row_no"]
         with cached(order_files.parse_orders(lines)) as parsed:
+            self._check_fields(parsed)
             refused = parsed.where("reason IS NOT NULL").select("file_path", "reason", "line_text")
             orders = parsed.where("reason IS NULL").selectExpr(*place, *ORDER_COLUMNS, "1 AS sign", "1 AS version")
             if recreate:
@@ -155,6 +155,17 @@ class OrderBook:
             self.quarantine.append(refused)
             return self._orders.append(orders)
 
+    def _check_fields(self, lines: DataFrame) -> None:
+        """Store the schema that the files really have, and how the five order fields fare in it."""
+        self.file_schema.replace(order_files.derive_schema(lines))
+        self.field_check.replace(order_files.check_fields(self.file_schema.read()), check_unique=False)
+        faults = sorted(self.field_check.read().where("status != 'ok'").collect())
+        if missing := [fault.field for fault in faults if fault.status == "missing"]:
+            log.warning("orders: no line has the fields %s", ", ".join(missing))
+        for fault in faults:
+            if fault.misfit_lines:
+                log.warning("orders: %s has an unexpected type in %d lines", fault.field, fault.misfit_lines)
+
     def update(self, corrections: DataFrame) -> int:
         """Set the given columns in every stored row with the correction's ``id``. Returns the rows hit."""
         return self._orders.update(corrections, on=["id"])

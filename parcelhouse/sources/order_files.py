@@ -68,7 +68,23 @@ def derive_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def missing_fields(schema: DataFrame) -> list[str]:
-    """The order fields that occur nowhere in a derived schema, which suggests that the shop renamed them."""
-    found = schema.agg(*[F.bool_or(F.col("field") == field) for field in ORDER_FIELDS]).first()
-    return [field for field, occurs in zip(ORDER_FIELDS, found) if not occurs]
+def check_fields(schema: DataFrame) -> DataFrame:
+    """Hold a derived schema against the five order fields.
+
+    Per ``field``: the ``json_types`` it has, the numbers of ``fitting_lines`` and ``misfit_lines``, and a ``status``:
+    ``missing`` if no line gives it a value, which suggests that the shop renamed it, else ``mistyped`` or ``ok``.
+    """
+    expected = schema.sparkSession.sql(f"SELECT explode(array{tuple(ORDER_FIELDS)}) AS field")
+    fits = """CASE field WHEN 'id' THEN json_type = 'BIGINT'
+        WHEN 'money' THEN json_type RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)' ELSE json_type = 'STRING' END"""
+    status = "CASE WHEN size(json_types) = 0 THEN 'missing' WHEN misfit_lines > 0 THEN 'mistyped' ELSE 'ok' END"
+    return (
+        expected.join(schema.where("json_type != 'VOID'"), "field", "left")
+        .groupBy("field")
+        .agg(
+            F.expr("sort_array(collect_set(regexp_extract(json_type, '^[A-Z]+', 0))) AS json_types"),
+            F.expr(f"sum(IF({fits}, line_count, 0)) AS fitting_lines"),
+            F.expr(f"sum(IF(NOT {fits}, line_count, 0)) AS misfit_lines"),
+        )
+        .withColumn("status", F.expr(status))
+    )

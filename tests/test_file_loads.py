@@ -67,6 +67,11 @@ def test_archive_rows_with_a_taken_id_are_rejected(spark, tmp_path):
     assert_rows(rejects.read().select("id", "pw_bill"), [(1, "refused")])
     insert_exports(stored, rejects, lines, "tbl_pkg")
     assert_rows(stored.read().select("id", "pw_bill", "origin"), [(1, "kept", "snapshot"), (2, "new", "csv")])
+    assert_rows(rejects.read().select("id", "pw_bill"), [(1, "refused")])
+    changed = spark.createDataFrame(lines_of("export/tbl_pkg/1.csv", "id,pw_bill", "2,altered", "3,third"))
+    insert_exports(stored, rejects, changed, "tbl_pkg")
+    assert_rows(stored.read().select("id", "pw_bill"), [(1, "kept"), (2, "new"), (3, "third")])
+    assert_rows(rejects.read().select("id", "pw_bill"), [(1, "refused"), (2, "altered")])
 
 
 def test_orders_are_appended_corrected_deleted_and_counted(spark, tmp_path, caplog):
@@ -78,6 +83,16 @@ def test_orders_are_appended_corrected_deleted_and_counted(spark, tmp_path, capl
     assert (book.load(lines), book.load(lines), book.read().count()) == (3, 3, 6)
     assert "no line has the fields areaName, timestamp" in caplog.text
     assert_rows(book.file_schema.read().where("field = 'gift'"), [("gift", "OBJECT<>", 1)])
+    assert_rows(
+        book.field_check.read(),
+        [
+            ("id", ["BIGINT", "STRING"], 3, 1, "mistyped"),
+            ("category", ["STRING"], 2, 0, "ok"),
+            ("money", ["DECIMAL", "STRING"], 2, 0, "ok"),
+            ("areaName", [], 0, 0, "missing"),
+            ("timestamp", [], 0, 0, "missing"),
+        ],
+    )
     assert_rows(book.count_categories(), [("a", 4), (None, 2)])
 
     corrections = spark.createDataFrame([(1, "b"), (9, "c")], "id long, category string")
