@@ -20,7 +20,10 @@ from parcelhouse.plans import (
     change_logs,
     customers,
     dates,
+    fleet,
+    night_cycle,
     nightly,
+    profiles,
     search,
     table_changes,
     transport,
@@ -42,9 +45,10 @@ from parcelhouse.streaming.evolution import EvolvingMirror
 from parcelhouse.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP
 
 # Every function of these modules that takes (spark, data_dir) can be run with the ``report`` command.
+_REPORTING = (audits, business, change_logs, customers, dates, fleet, profiles, search, table_changes, transport, users)
 REPORTS = {
     name: function
-    for module in (audits, business, change_logs, customers, dates, search, table_changes, transport, users)
+    for module in _REPORTING
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
@@ -83,6 +87,12 @@ def run_warehouse(spark: SparkSession, args: Namespace) -> None:
     nightly.run_warehouse(_warehouse(spark, args), args.run_date, args.first_run, subjects)
 
 
+def run_night(spark: SparkSession, args: Namespace) -> None:
+    """Merge the archived messages before the run date into the source tables, and build the warehouse from those."""
+    snapshot, messages = Snapshot(spark, args.snapshot), spark.read.parquet(args.source)
+    night_cycle.run_night(snapshot, messages, args.target, args.run_date, args.first_run)
+
+
 def run_detail(spark: SparkSession, args: Namespace) -> None:
     """Widen all facts of one subject into its detail table."""
     _warehouse(spark, args).load_detail(SUBJECTS[args.subject])
@@ -258,6 +268,7 @@ def build_parser() -> ArgumentParser:
 
     batch, stream = "--source --target", "--source --target --progress --every --once"
     command(run_warehouse, f"{batch} --from-mirror --run-date --first-run --subjects")
+    command(run_night, f"{batch} --snapshot --run-date --first-run")
     command(run_detail, f"subject {batch} --from-mirror")
     command(run_summary, f"subject {batch} --from-mirror --run-date")
     command(run_nightly, f"subject {batch} --from-mirror --run-date --first-run")

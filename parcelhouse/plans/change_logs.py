@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.json_text import TEXT_FIELDS, computed_once, keep_digits, with_json_object
 from parcelhouse.functions.text import name_sql, typed_sql
 from parcelhouse.functions.times import epoch_time, exact_seconds_between, precise_time
-from parcelhouse.operators.changes import DELETE, UPDATE, collapse_signed
+from parcelhouse.operators.changes import DELETE, INSERT, UPDATE, collapse_signed
 from parcelhouse.operators.joins import join_on_keys
 from parcelhouse.operators.ordered import OrderedGroups, position, previous, running_max
 from parcelhouse.sources import feeds
-from parcelhouse.sources.registry import CRM, FREIGHT, TABLES, schema_of, topic_of
+from parcelhouse.sources.registry import CRM, FREIGHT, TABLES, full_schema_of, schema_of, topic_of
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES, Snapshot
 from parcelhouse.storage.mirror import quarantine_table
 from parcelhouse.workspace import materialize, new_folder
@@ -23,6 +24,7 @@ from parcelhouse.workspace import materialize, new_folder
 log = logging.getLogger(__name__)
 
 ROW = ["table_name", "id"]
+_NUMBER_TYPES = ("int", "bigint", "double")
 
 
 def _digest() -> Column:
@@ -97,7 +99,7 @@ def schema_drift(messages: DataFrame, tables: Sequence[str] = TABLES) -> DataFra
         pairs = ", ".join(f"'{field.name}', '{field.dataType.simpleString()}'" for field in schema_of(table))
         return f"'{table}', map({pairs})"
 
-    misfits = " ".join(f"WHEN '{kind}' THEN {typed_sql('text', kind)} IS NULL" for kind in ("int", "bigint", "double"))
+    misfits = " ".join(f"WHEN '{kind}' THEN {typed_sql('text', kind)} IS NULL" for kind in _NUMBER_TYPES)
     return (
         feeds.accepted(feeds.parse_messages(messages, [FREIGHT, CRM]))
         .where(F.col("table_name").isin(*tables))
@@ -200,26 +202,52 @@ def capture_lag(messages: DataFrame) -> DataFrame:
     return timed.groupBy("topic", day).agg(F.count("*").alias("message_count"), *figures)
 
 
+def _row_state(image: str) -> Column:
+    """An image's ``udt``, and a digest of its typed ``content``, to which quoting and unknown fields do not matter."""
+    kinds = {table: dict(field.simpleString().split(":") for field in full_schema_of(table)) for table in TABLES}
+    declared = f"from_json('{json.dumps(kinds)}', 'map<string,{TEXT_FIELDS}>')[table_name]"
+    numbers = " ".join(f"WHEN '{kind}' THEN string({typed_sql(f'{image}[name]', kind)})" for kind in _NUMBER_TYPES)
+    typed = f"transform_values({declared}, (name, kind) -> CASE kind {numbers} ELSE {image}[name] END)"
+    return F.expr(f"struct({image}.udt AS udt, md5(to_json(map_values({typed}))) AS content)")
+
+
 def chain_breaks(messages: DataFrame) -> DataFrame:
-    """The freight changes that do not start from what the change before them left, so a message may be missing.
+    """The freight changes that do not start from what the change before them left, so a message must be missing.
 
-    A change names the ``udt`` that it found in its ``before`` image, which should be the one its predecessor wrote.
+    The ``break_kind`` is ``lost_update`` if the ``before`` image differs in any column from the row that was left,
+    ``lost_delete`` if a live row is inserted anew, and ``lost_insert`` if a deleted row is updated or deleted.
     Redeliveries count once.
     """
-    found = feeds.changes(messages, FREIGHT, fields=["udt"]).select(
+    before = F.from_json(keep_digits("value"), f"before {TEXT_FIELDS}")["before"]
+    is_left = F.col("op") != DELETE
+    found = feeds.changes(messages, FREIGHT).withColumn("before", computed_once(before)).select(
         *ROW,
         "op",
         _digest(),
         "change_order",
-        F.get_json_object("value", "$.before.udt").alias("found_udt"),
-        F.when(F.col("op") != DELETE, F.col("image.udt")).alias("left_udt"),
+        F.when(F.col("before").isNotNull(), _row_state("before")).alias("found"),
+        F.when(is_left, _row_state("image")).alias("left"),
     )
-    alike = found.groupBy(*ROW, "op", "digest", "found_udt", "left_udt", "change_order.op_ts", "change_order.pos")
+    alike = found.groupBy(*ROW, "op", "digest", "found", "left", "change_order.op_ts", "change_order.pos")
+    kind = f"""CASE
+        WHEN last IS NULL THEN NULL
+        WHEN last.left IS NULL THEN IF(op = '{INSERT}', NULL, 'lost_insert')
+        WHEN found IS NULL THEN IF(op = '{INSERT}', 'lost_delete', NULL)
+        WHEN found.content != last.left.content THEN 'lost_update'
+    END AS break_kind"""
     return (
         OrderedGroups.of(alike.agg(F.min("change_order.msg_id").alias("msg_id")), ROW, ["op_ts", "pos", "msg_id"])
-        .with_columns(before=previous(F.struct("msg_id", "left_udt")))
-        .rows.where("before IS NOT NULL AND found_udt IS NOT NULL AND NOT found_udt <=> before.left_udt")
-        .selectExpr("msg_id", *ROW, "op", "found_udt", "before.msg_id AS previous_msg_id", "before.left_udt")
+        .with_columns(last=previous(F.struct("msg_id", "left")))
+        .rows.selectExpr(
+            "msg_id",
+            *ROW,
+            "op",
+            kind,
+            "found.udt AS found_udt",
+            "last.msg_id AS previous_msg_id",
+            "last.left.udt AS left_udt",
+        )
+        .where("break_kind IS NOT NULL")
     )
 
 

@@ -12,7 +12,7 @@ from parcelhouse.sources.feeds_sql import (
     field,
     image_columns,
 )
-from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, schema_of
+from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, full_schema_of, schema_of
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES
 
 FREIGHT_CHANGES = f"""
@@ -141,12 +141,37 @@ SELECT topic, arrived_at::DATE AS arrival_day, table_name, count(*) FILTER (op =
 FROM cdc_messages JOIN outcomes USING (msg_id) GROUP BY ALL
 """
 
+_COLUMN_TYPES = ", ".join(
+    f"('{table}', '{column.name}', '{column.dataType.simpleString()}')"
+    for table in TABLES_OF[FREIGHT]
+    for column in full_schema_of(table)
+)
+
+
+def _column_value(image: str) -> str:
+    text = f"json_extract_string({image}, '$.' || name)"
+    numbers = " ".join(f"WHEN '{kind}' THEN {typed(text, kind)}::VARCHAR" for kind in ("int", "bigint", "double"))
+    return f"CASE kind {numbers} ELSE {text} END"
+
+
 LOST_CHANGE_REPORT = f"""
-SELECT msg_id, table_name, id, op, {field("before.udt", of="doc")} AS found_udt, lag(msg_id) OVER w AS previous_msg_id,
-    lag(CASE WHEN op <> 'delete' THEN {field("udt")} END) OVER w AS left_udt
-FROM {_DELIVERED_ONCE}
-WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
-QUALIFY previous_msg_id IS NOT NULL AND found_udt IS NOT NULL AND found_udt IS DISTINCT FROM left_udt
+WITH chained AS MATERIALIZED (
+    SELECT msg_id, table_name, id, op, lag(msg_id) OVER w AS previous_msg_id,
+        CASE WHEN json_type(doc, '$.before') = 'OBJECT' THEN old_image END AS found,
+        lag(CASE WHEN op <> 'delete' THEN image END) OVER w AS left_behind
+    FROM {_DELIVERED_ONCE}
+    WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
+),
+differing AS (
+    SELECT msg_id FROM chained JOIN (VALUES {_COLUMN_TYPES}) declared(table_name, name, kind) USING (table_name)
+    WHERE {_column_value("found")} IS DISTINCT FROM {_column_value("left_behind")}
+)
+SELECT msg_id, table_name, id, op,
+    CASE WHEN left_behind IS NULL THEN if(op = 'insert', NULL, 'lost_insert')
+        WHEN found IS NULL THEN if(op = 'insert', 'lost_delete', NULL)
+        WHEN msg_id IN (SELECT msg_id FROM differing) THEN 'lost_update' END AS break_kind,
+    {field("udt", of="found")} AS found_udt, previous_msg_id, {field("udt", of="left_behind")} AS left_udt
+FROM chained WHERE previous_msg_id IS NOT NULL AND break_kind IS NOT NULL
 """
 
 

@@ -19,8 +19,14 @@ from parcelhouse.plans import (
     feed_refresh_sql,
     file_loads,
     file_loads_sql,
+    fleet,
+    fleet_sql,
+    night_cycle,
+    night_cycle_sql,
     nightly,
     nightly_sql,
+    profiles,
+    profiles_sql,
     search,
     search_sql,
     table_changes,
@@ -104,6 +110,11 @@ EXPECTED = {
     business.top_couriers: business_sql.TOP_COURIERS,
     business.area_tree_rollup: business_sql.AREA_TREE_ROLLUP,
     feed_refresh.changes_to_bill_summary: feed_refresh_sql.CHANGES_TO_BILL_SUMMARY,
+    night_cycle.warehouse_night_cycle: night_cycle_sql.WAREHOUSE_NIGHT_CYCLE,
+    profiles.mirror_column_profile: profiles_sql.MIRROR_COLUMN_PROFILE,
+    search.search_index_facets: search_sql.SEARCH_INDEX_FACETS,
+    search.search_index_update: search_sql.SEARCH_INDEX_UPDATE,
+    fleet.vehicle_utilisation: fleet_sql.VEHICLE_UTILISATION,
     live_views.live_bill_detail_stream: live_views_sql.LIVE_BILL_DETAIL_STREAM,
     live_views.waybill_tracking_stream: live_views_sql.WAYBILL_TRACKING_STREAM,
     live_views.bill_waybill_match_stream: live_views_sql.BILL_WAYBILL_MATCH_STREAM,
@@ -126,6 +137,8 @@ SIZE_DEPENDENT = [
     nightly.express_bill_daily_run,
     nightly.waybill_daily_run,
     nightly.warehouse_daily_run,
+    nightly.customer_daily_run,
+    search.search_index_update,
     change_logs.freight_changes,
     change_logs.crm_changes,
     change_logs.replication_lag_report,
@@ -136,6 +149,8 @@ SIZE_DEPENDENT = [
     transport.route_punctuality,
     transport.shortest_routes,
     business.company_revenue_rollup,
+    live_views.live_bill_detail_stream,
+    live_views.waybill_tracking_stream,
     live_views.bill_waybill_match_stream,
 ]
 
