@@ -1,7 +1,8 @@
 """How long legs really take.
 
 The model learns the factor by which a leg overruns its plan, as a sum of effects (on a log scale) of the hour,
-the weekday, both warehouses and the route. Hashing them keeps its size fixed and accepts unseen values.
+the weekday, both warehouses and the route. Hashing them keeps its size fixed and accepts unseen values. The
+Huber loss keeps one breakdown from making its whole route look slow, yet follows a route that is always slow.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from parcelhouse.functions.times import seconds_between
 from parcelhouse.models.training import ModelFolder, weighted, with_prior
 from parcelhouse.plans.dates import legs_with_times
 from parcelhouse.sources.snapshot import Snapshot
-from parcelhouse.workspace import new_folder
+from parcelhouse.workspace import materialize, new_folder
 
 FEATURES = {
     "hour": "hour(started)",
@@ -31,12 +32,9 @@ FEATURES = {
 
 # The minutes assumed for a leg with neither a planned duration nor a promised arrival.
 GUESSED_MINUTES = 180.0
-# Log overruns are limited to this, so that a breakdown does not make its whole route look slow.
-LARGEST_OVERRUN = 0.7
-
-
-def _limited(overrun: Column) -> Column:
-    return F.greatest(F.lit(-LARGEST_OVERRUN), F.least(overrun, F.lit(LARGEST_OVERRUN)))
+# The Huber loss is fitted by reweighted least squares. Misses beyond this, on the log scale, count only linearly.
+USUAL_MISS = 0.15
+REWEIGHTINGS = 2
 
 
 def _legs(records: DataFrame) -> DataFrame:
@@ -58,19 +56,22 @@ def _legs(records: DataFrame) -> DataFrame:
 def train(records: DataFrame, before: date, folder: ModelFolder) -> None:
     """Learn from the legs that arrived before a day."""
     finished = _legs(records).where(f"actual_minutes IS NOT NULL AND date(arrived) < DATE '{before}'")
-    overrun = _limited(F.log(F.col("actual_minutes") / F.col("expected_minutes")))
-    stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16),
-        LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25),
-    ]
+    overrun = F.log(F.col("actual_minutes") / F.col("expected_minutes"))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16)
+    regression = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25)
+    pipeline = Pipeline(stages=[hasher, regression])
     examples = with_prior(finished.select(overrun.alias("label"), *FEATURES), 0.0)
-    folder.train(Pipeline(stages=stages), weighted(examples, *FEATURES))
+    examples = trusted = materialize(weighted(examples, *FEATURES), "overruns")
+    for _ in range(REWEIGHTINGS):
+        weight = F.expr(f"weight / greatest(abs(label - prediction) / {USUAL_MISS}, 1)")
+        trusted = pipeline.fit(trusted).transform(examples).withColumn("weight", weight).select(examples.columns)
+    folder.train(pipeline, trusted)
 
 
 def score(records: DataFrame, since: date, folder: ModelFolder) -> DataFrame:
     """Predict the legs that start on or after a day with the saved model, and report the error against the plan's."""
     legs = folder.model().transform(_legs(records).where(f"date(started) >= DATE '{since}'"))
-    predicted = F.col("expected_minutes") * F.exp(_limited(F.col("prediction")))
+    predicted = F.col("expected_minutes") * F.exp("prediction")
     scores = folder.store_scores(
         legs.select("id", "actual_minutes", "planned_minutes", predicted.alias("predicted_minutes"))
     )

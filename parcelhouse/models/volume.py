@@ -18,9 +18,11 @@ from parcelhouse.plans.lookups import with_company
 from parcelhouse.sources.snapshot import Snapshot, Sources
 from parcelhouse.workspace import materialize, new_folder
 
-HISTORY_DAYS = 364
 BASELINE_DAYS = 28
-SHARE_HALF_LIFE_DAYS = 120
+# All history counts, but a day counts half as much as one this much later.
+HALF_LIFE_DAYS = 120
+# How strongly the trend and the weekdays are drawn to zero. It tells only while there are few days to learn from.
+SHRINKAGE = 0.25
 # The square root of a count varies by about this much from chance alone.
 COUNTING_NOISE = 0.5
 
@@ -35,33 +37,31 @@ def daily_legs(sources: Sources) -> DataFrame:
 def network_forecast(totals: dict[int, int], horizon: int) -> list[float]:
     """Continue daily totals, keyed by day (-1 is the last), over the days 0 to ``horizon`` - 1.
 
-    Fits a level per weekday and a common trend to their square roots, which evens out the noise of counts. The fit
+    Fits a level, a trend and an effect per weekday to their square roots, which evens out the noise of counts. The fit
     minimizes absolute misses (by reweighted least squares), so that peak days and closed days do not bend it.
     """
-    if len(totals) < BASELINE_DAYS:
-        return [sum(totals.values()) / -min(totals, default=-1)] * horizon
 
     def terms(days: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(days)), days / HISTORY_DAYS, np.eye(7)[days % 7]])
+        return np.column_stack([np.ones(len(days)), days / HALF_LIFE_DAYS, np.eye(7)[days % 7]])
 
-    known, roots = terms(np.array(list(totals))), np.sqrt(list(totals.values()))
-    trust = np.ones(len(roots))
+    days, roots = np.array(list(totals), np.int64), np.sqrt(list(totals.values()))
+    known, penalty = terms(days), np.diag([0.0, *[SHRINKAGE] * 8])
+    trust = recency = 2 ** (days / HALF_LIFE_DAYS)
     for _ in range(30):
-        fitted = np.linalg.lstsq(known * trust[:, None], roots * trust)[0]
-        trust = np.maximum(np.abs(known @ fitted - roots), COUNTING_NOISE) ** -0.5
+        fitted = np.linalg.lstsq(known.T * trust @ known + penalty, known.T * trust @ roots)[0]
+        trust = recency / np.maximum(np.abs(known @ fitted - roots), COUNTING_NOISE)
     return (np.maximum(terms(np.arange(horizon)) @ fitted, 0) ** 2).tolist()
 
 
 def forecast(daily: DataFrame, start: date, horizon: int) -> DataFrame:
     """Per company seen before ``start`` and day from it on: ``forecast_count``, and the 28-day mean as ``baseline``."""
     history = daily.where(f"day < DATE '{start}'").withColumn("offset", F.datediff("day", F.lit(str(start))))
-    recent = f"offset >= -{HISTORY_DAYS}"
-    # One number per day of the last year, however large the network.
-    present = dict(history.where(recent).groupBy("offset").sum("legs").collect())
+    # One number per calendar day, however large the network.
+    present = dict(history.groupBy("offset").sum("legs").collect())
     totals = {offset: present.get(offset, 0) for offset in range(min(present, default=0), 0)}
-    weighted_total = sum(legs * 2 ** (offset / SHARE_HALF_LIFE_DAYS) for offset, legs in totals.items())
+    weighted_total = sum(legs * 2 ** (offset / HALF_LIFE_DAYS) for offset, legs in totals.items())
     companies = history.groupBy("company_id").agg(
-        F.expr(f"sum(IF({recent}, legs * pow(2, offset / {SHARE_HALF_LIFE_DAYS}), 0)) AS weighted"),
+        F.expr(f"sum(legs * pow(2, offset / {HALF_LIFE_DAYS})) AS weighted"),
         F.expr(f"sum(IF(offset >= -{BASELINE_DAYS}, legs, 0)) / {BASELINE_DAYS} AS baseline"),
     )
     days_ahead = F.posexplode(F.lit(network_forecast(totals, horizon))).alias("ahead", "network")

@@ -2,7 +2,7 @@
 
 import math
 import shutil
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from parcelhouse.plans.customers_sql import CUSTOMER_LIFECYCLE, DATED_SENDINGS
 from parcelhouse.plans.dates_sql import LEGS_WITH_TIMES
 from parcelhouse.plans.warehouse_sql import WAREHOUSE_DETAIL
 from parcelhouse.storage.table import Table
-from tests.support import assert_matches_sql, run_sql, sample_folder, write_data_folder
+from tests.support import assert_matches_sql, records, run_sql, sample_folder, write_data_folder
 
 # Everything that a model returns apart from its last column, which is the prediction.
 KNOWN_COLUMNS = {
@@ -140,3 +140,35 @@ def test_peak_and_closed_days_do_not_bend_the_forecast():
 
     totals = {**{day: usual(day) for day in range(-200, 0)}, -3: 0, -4: 0, -10: 5000}
     assert volume.network_forecast(totals, 14) == pytest.approx([usual(day) for day in range(14)], rel=0.01)
+
+
+@pytest.mark.parametrize("days", [1, 5, 27, 28, 1000])
+def test_one_fit_serves_a_history_of_any_length(days):
+    assert volume.network_forecast(dict.fromkeys(range(-days, 0), 100), 7) == pytest.approx([100] * 7)
+
+
+def test_three_weeks_of_history_already_show_the_weekly_rhythm():
+    totals = {day: 25 if day % 7 == 6 else 100 for day in range(-21, 0)}
+    assert volume.network_forecast(totals, 7) == pytest.approx([100] * 6 + [25], rel=0.1)
+
+
+def test_history_older_than_a_year_counts(spark):
+    start = date(2024, 2, 26)
+    legs = [(1, start - timedelta(days=ago), 10) for ago in range(1, 500)]
+    legs += [(2, start - timedelta(days=ago), 10) for ago in range(400, 500)]
+    found = volume.forecast(spark.createDataFrame(legs, "company_id long, day date, legs long"), start, 1)
+    counts = dict(found.select("company_id", "forecast_count").collect())
+    assert 0.1 < counts[2] < 1 < counts[1]
+
+
+def test_an_always_slow_route_is_predicted_slow_and_one_breakdown_is_not(spark, tmp_path):
+    legs = []
+    for number in range(600):
+        started, route = datetime(2023, 9, 1) + timedelta(hours=5 * number), number % 5
+        arrived = started + timedelta(minutes=400 if route == 0 else 50_000 if number == 1 else 95 + number % 11)
+        legs.append((number, route, 100, str(started), str(arrived)))
+    legs = records("id route_id duration start_vehicle_dt actual_arrivals_dt", *legs)
+    found = transit.transit_time_model(spark, write_data_folder(tmp_path, tbl_transport_record=legs)).collect()
+    assert len(found) > 10
+    for leg in found:
+        assert leg.predicted_minutes == pytest.approx(100 if leg.id % 5 else 400, rel=0.04)
