@@ -12,7 +12,8 @@ instants AS (
 ),
 stretches AS (SELECT *, lead(since) OVER (PARTITION BY transport_tool_id ORDER BY since) AS until FROM instants),
 occupied AS (
-    SELECT transport_tool_id, since, epoch(until - since) AS seconds, list(id) AS ids, count(DISTINCT route_id) AS routes
+    SELECT transport_tool_id, since, epoch(until - since) AS seconds, list(id) AS ids,
+        count(DISTINCT route_id) AS routes
     FROM stretches JOIN legs USING (transport_tool_id) WHERE started <= since AND since < arrived GROUP BY ALL
 )
 SELECT transport_tool_id, since::DATE AS day, license_plate, len(list_distinct(flatten(list(ids)))) AS leg_count,

@@ -15,7 +15,7 @@ from parcelhouse.sources.snapshot import Sources
 
 
 class Step(NamedTuple):
-    """A link to the ``column`` of a ``table``, from the column ``key`` of the facts or ``of`` an earlier step's table."""
+    """A link to the ``column`` of a ``table``, from the ``key`` of the facts or ``of`` an earlier step's table."""
 
     key: str
     table: str

@@ -17,7 +17,9 @@ from parcelhouse.workspace import new_folder
 _MERGED_UNTIL = "merged_messages_before"
 
 
-def run_night(snapshot: Sources, messages: DataFrame, folder: str, run_date: date, first_run: bool = False) -> Warehouse:
+def run_night(
+    snapshot: Sources, messages: DataFrame, folder: str, run_date: date, first_run: bool = False
+) -> Warehouse:
     """Take the warehouse in ``folder`` through one night. After a stop, the same call finishes what is left.
 
     A first run stores the ``snapshot`` as the source tables and builds everything from them. A later run first

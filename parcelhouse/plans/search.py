@@ -72,7 +72,7 @@ def search_index_facets(
 
 
 def search_index_update(spark: SparkSession, data_dir: str, congested_warehouse: int = 1) -> DataFrame:
-    """Give the indexed waybills their last warehouse, then expedite those that are held up there or were collected late.
+    """Give the indexed waybills their last warehouse, then expedite those held up there or collected late.
 
     ``patched`` and ``matched`` tell which documents the two requests reached.
     """

@@ -162,7 +162,7 @@ class Warehouse:
         return table
 
     def load_summary(self, subject: Subject, run_date: date | None, notes: Notes = None) -> Table:
-        """Summarize the whole detail table: anew for all its days, or for customers as one more row for the run date."""
+        """Summarize the whole detail table: all its days anew, or for customers one more row for the run date."""
         detail, table = self.detail(subject), self.summary(subject)
         built_from, stored = detail.version().number, detail.read()
         if subject.spread is None:

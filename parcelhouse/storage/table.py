@@ -140,7 +140,12 @@ class Table:
         self._publish(replace(version, schema=schema, segments=segments), notes)
 
     def change_column(
-        self, name: str, new_name: str, data_type: DataType, notes: Notes = None, reset: tuple[Column, Any] | None = None
+        self,
+        name: str,
+        new_name: str,
+        data_type: DataType,
+        notes: Notes = None,
+        reset: tuple[Column, Any] | None = None,
     ) -> None:
         """Rename or retype a column, which rewrites the table. Values that do not fit the new type become null.
 
@@ -211,7 +216,7 @@ class Table:
         return self.upsert(hit.withColumns({name: F.expr(updated(name)) for name in columns}).drop("_new"))
 
     def update_where(self, condition: Column, values: Mapping[str, Any]) -> int:
-        """Set columns to ``values``, constants or expressions, in the rows that meet a condition. Returns their number."""
+        """Set columns to constants or expressions in the rows that meet a condition. Returns their number."""
         version = self.version()
         self._files(version).check_known(values)
         if set(values) & {*version.keys, version.order_by}:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -34,9 +35,8 @@ MOST_COLUMNS = 1000
 _OWN_COLUMNS = ("op", CHANGE_ORDER.name, CHANGE_OP.name)
 _ORIGIN = "origin of "
 _HISTORY = "alterations"
-_HISTORY_TYPE = (
-    "array<struct<order: array<bigint>, made: struct<action: string, column: string, new_name: string, default: string>>>"
-)
+_ALTERATION_TYPE = "struct<action: string, column: string, new_name: string, default: string>"
+_HISTORY_TYPE = f"array<struct<order: array<bigint>, made: {_ALTERATION_TYPE}>>"
 # A change's commit time and batch number. Rows of a snapshot have neither, and come first.
 _COMMIT = "array(coalesce(change_order.es, -1), coalesce(change_order.batch_id, -1))"
 
@@ -60,7 +60,9 @@ def _follow(table: Table, statement: Row) -> None:
             log.info("%s: the source announces %s", statement.table_name, alteration)
             later = [other for other in history if other["order"] > entry["order"]]
             notes = {_HISTORY: [*history[: len(history) - len(later)], entry, *later]}
-            _alter(table, _given_way(alteration, [Alteration(**other["made"]) for other in later]), entry, notes)
+            if remaining := _given_way(alteration, [Alteration(**other["made"]) for other in later]):
+                _alter(table, remaining, statement.commit, notes)
+            table.record(notes)
 
 
 def _given_way(alteration: Alteration, later: list[Alteration]) -> Alteration | None:
@@ -77,25 +79,22 @@ def _given_way(alteration: Alteration, later: list[Alteration]) -> Alteration |
     return alteration
 
 
-def _alter(table: Table, alteration: Alteration | None, entry: dict, notes: dict) -> None:
-    if alteration is None:
-        return table.record(notes)
+def _alter(table: Table, alteration: Alteration, commit: list[int], notes: dict) -> None:
     columns = {field.name.lower(): field for field in table.version().schema}
     stored = columns.get(alteration.column.lower()) or columns.get(alteration.new_name.lower())
-    if alteration.action == DROP:
-        return table.drop_column(stored.name, notes) if stored else table.record(notes)
-
-    notes |= {_ORIGIN + alteration.new_name: "announced"}
     data_type = DataType.fromDDL(alteration.data_type or (stored.dataType.simpleString() if stored else "string"))
+    notes = {**notes, _ORIGIN + alteration.new_name: "announced"}
     if stored is None:
-        return table.add_column(alteration.new_name, data_type, alteration.default, notes)
-    if alteration.action == ADD:
+        if alteration.action != DROP:
+            table.add_column(alteration.new_name, data_type, alteration.default, notes)
+    elif alteration.action == DROP:
+        table.drop_column(stored.name, notes)
+    elif alteration.action == ADD:
         # Images have brought the column before its statement did, so only the older rows take the default.
-        is_older = F.expr(_COMMIT) < F.lit(entry["order"]).cast("array<bigint>")
-        return table.change_column(stored.name, alteration.new_name, data_type, notes, (is_older, alteration.default))
-    if (stored.name, stored.dataType) == (alteration.new_name, data_type):
-        return table.record(notes)
-    return table.change_column(stored.name, alteration.new_name, data_type, notes)
+        is_older = F.expr(_COMMIT) < F.lit(commit).cast("array<bigint>")
+        table.change_column(stored.name, alteration.new_name, data_type, notes, (is_older, alteration.default))
+    elif (stored.name, stored.dataType) != (alteration.new_name, data_type):
+        table.change_column(stored.name, alteration.new_name, data_type, notes)
 
 
 def _up_to_date(changes: DataFrame, table: Table) -> DataFrame:
@@ -125,7 +124,7 @@ class EvolvingMirror(Mirror):
     fields that cannot become columns, whose other fields are applied all the same.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: list[str] | tuple[str, ...]):
+    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str]):
         super().__init__(spark, folder, tables, quarantine=True)
 
     def source_columns(self, name: str) -> list[StructField]:

@@ -44,7 +44,7 @@ def mirror_after(spark, tmp_path):
         ("alter table `a`.`t` add `k``ey` INT not null default -1;", [("add", "k`ey", "k`ey", "int", "-1")]),
         ("ALTER TABLE t ADD a text DEFAULT 'it''s, \\'ok\\'' FIRST", [("add", "a", "a", "string", "it's, 'ok'")]),
         ("ALTER TABLE t ADD (a int, b decimal(9,2))", [("add", "a", "a", "int"), ("add", "b", "b", "double")]),
-        ("/* drop a, */ ALTER TABLE t\nCHANGE a b bigint, -- drop c\nADD KEY i (a, b)", [("change", "a", "b", "bigint")]),
+        ("/* drop a, */ ALTER TABLE t\nCHANGE a b int, -- drop c\nADD KEY i (a, b)", [("change", "a", "b", "int")]),
         ("ALTER TABLE t DROP `index`, DROP INDEX i, ENGINE=InnoDB", [("drop", "index", "index")]),
         ("ALTER TABLE t RENAME COLUMN a TO 备注, RENAME TO u", [("change", "a", "备注")]),
         ("CREATE UNIQUE INDEX i ON t (a)", []),
@@ -120,7 +120,8 @@ def test_the_sample_migration_ends_in_the_sources_last_schema_in_any_order(spark
     folder = sample_folder("sf0.01")
     streamed = evolved_mirror(spark, folder, "migration_messages")
     messages = pq.read_table(f"{folder}/migration_messages.parquet").to_pylist()
-    whole = [json.loads(row["value"]) for row in messages if row["topic"] == "crm" and (row["value"] or "").endswith('"}')]
+    texts = [row["value"] or "" for row in messages if row["topic"] == "crm"]
+    whole = [json.loads(text) for text in texts if text.endswith('"}')]
     last = max((message for message in whole if message["data"]), key=lambda message: message["es"])
     rows = streamed.source_rows("tbl_customer")
     assert set(rows.columns) == set(last["mysqlType"]) - {"is_own_reg"}

@@ -13,7 +13,7 @@ from parcelhouse.operators import keys
 from parcelhouse.operators.keys import Keys, with_any_of
 from parcelhouse.plans import details
 from parcelhouse.plans.warehouse import EXPRESS_BILLS, TRANSPORT_RECORDS, WAYBILLS, Warehouse
-from parcelhouse.sources.snapshot import DATASET_OF, Snapshot
+from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.table import Table
 from tests.support import assert_rows, plan_of, run_sql, sample_folder, settings, treated_as_large
 
@@ -98,8 +98,7 @@ def test_alternative_keys_take_one_pass(spark, size):
 
 
 def assert_growing_tables_are_cut_at_the_scan(frame):
-    growing = set(DATASET_OF.values()) - {"ods_network"}
-    read = [scan for scan in scans(frame) if any(f"/{name}.parquet" in scan[0] for name in growing) or "/data/" in scan[0]]
+    read = [scan for scan in scans(frame) if "ods_network" not in scan[0]]
     assert len(read) > 2 and [scan for scan in read if "GreaterThanOrEqual" not in scan[1]] == []
 
 

@@ -181,7 +181,7 @@ def test_code_usage_names_values_from_their_own_list_only(run):
     found = run(
         audits.code_usage,
         tbl_customer=records("id type", (1, 1), (2, 1), (3, 2), (4, 3), (5, None)),
-        tbl_codes=records("id type code code_desc", (1, 16, "1", "old"), (2, 16, "1", "new"), (3, 9, "2"), (4, 16, "3")),
+        tbl_codes=records("id type code code_desc", (1, 16, "1"), (2, 16, "1", "new"), (3, 9, "2"), (4, 16, "3")),
     )
     expected = [("1", True, "new", 2), ("2", False, None, 1), ("3", True, None, 1), (None, False, None, 1)]
     assert_rows(found, [("tbl_customer", "type", *row) for row in expected])

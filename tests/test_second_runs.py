@@ -41,8 +41,8 @@ def test_a_vehicle_allocated_again_leaves_its_old_day_and_one_without_allocation
         rows = {subject.facts: records("id transport_tool_id cdt", *allocations)}
         warehouse = warehouse_over(name, tbl_transport_tool=[{"id": 1}, {"id": 2}], **rows)
         nightly.run_nightly(warehouse, subject, FIRST)
-        tables = {warehouse.detail: ["id", "day"], warehouse.summary: ["id", "sum_city_total"], warehouse.rejects: ["id"]}
-        return [rows_of(table(subject).read().select(columns)) for table, columns in tables.items()]
+        tables = {warehouse.detail: "id day", warehouse.summary: "id sum_city_total", warehouse.rejects: "id"}
+        return [rows_of(table(subject).read().select(columns.split())) for table, columns in tables.items()]
 
     before, after = [(1, 1, OLD), (2, 2, OLD), (3, 8, OLD)], [(1, 1, OLD), (4, 1, NEW), (5, 9, NEW)]
     expected = [[(1, "20240301"), (2, "20240301")], [("20240301", 2)], [(3,)]]
@@ -77,7 +77,8 @@ def test_a_layout_keeps_each_rejected_row_once(spark, tmp_path):
 
 def test_a_night_in_service_survives_a_stop_and_can_be_repeated(spark, tmp_path):
     bills = records("id cid cdt", (1, 1, OLD), (2, 1, "2024-03-02 10:00:00"))
-    folder = write_data_folder(tmp_path / "in", tbl_express_bill=bills, tbl_customer=records("id name", (1, "A"), (2, "B")))
+    people = records("id name", (1, "A"), (2, "B"))
+    folder = write_data_folder(tmp_path / "in", tbl_express_bill=bills, tbl_customer=people)
     arrived = [
         freight("tbl_express_bill", "U", 1, {"id": 1, "cid": 1, "cdt": NEW}),
         freight("tbl_express_bill", "D", 2, {"id": 2}),
