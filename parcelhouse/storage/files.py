@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same place to libraries other than Spark."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
