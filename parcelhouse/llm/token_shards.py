@@ -23,6 +23,7 @@ from parcelhouse.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_by
 from parcelhouse.llm.offsets import seeded_fraction, stored_with_offsets
 from parcelhouse.llm.runtime import map_batches, ship_library, store
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
+from parcelhouse.storage.files import Folder
 
 MANIFEST = "manifest.json"
 _FEISTEL_ROUNDS = 6
@@ -129,8 +130,8 @@ def write_token_shards(
 
     Documents enter the stream in the order of a seeded hash, so the files depend on the rows and the seed alone.
     Each task writes one range of slots and publishes it by renaming, which makes retries harmless. The shards are
-    written in ``waves``, so that only a share of the ids is in the shuffle at any time. ``folder`` is an absolute
-    path or URI that Arrow can open on every executor.
+    written in ``waves``, so that only a share of the ids is in the shuffle at any time. ``folder`` must be on
+    a file system that Arrow can open too, on every executor.
 
     A null or empty text is the end id alone, and a long one spans many sequences. The strings of special tokens are
     ordinary text. Rows with a null or repeated ``doc_id`` are all written. Other columns are ignored, and no rows
@@ -138,6 +139,7 @@ def write_token_shards(
     """
     if min(sequence_length, sequences_per_shard, waves) < 1:
         raise ValueError("the sequence length, shard size and number of waves must be positive")
+    folder = Folder(documents.sparkSession, folder).uri
     system, path = FileSystem.from_uri(folder)
     if system.get_file_info(path).type != FileType.NotFound:
         raise FileExistsError(f"{folder} exists already")
