@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return rows with the columns of ``documents``.
+return rows with the columns of ``documents``. As a job: ``spark-submit corpus_pipeline.py SOURCE TARGET``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from parcelhouse.llm.quality import apply_rules
 from parcelhouse.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS
 from parcelhouse.llm.repeats import remove_repeats
 from parcelhouse.llm.runtime import store
+from parcelhouse.session import build_session
 from parcelhouse.sources.snapshot import Snapshot
 
 # Short enough for a passage of fifty words to count as a repeat even if its words are short.
@@ -80,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name).rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.source).write.parquet(arguments.target)
