@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.runtime import row_with, store, whole_row
-from parcelhouse.operators.joins import having_keys, lookup
+from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.operators.ordered import OrderedGroups, following, running_max
 
 # What an entry can do. Of several for one pattern and instant, the last named here wins.
@@ -90,7 +90,10 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     domains = parts.selectExpr("*", f"explode(sequence(1, least(size(labels), {max(1, most_labels)}))) AS kept_labels")
     paths = domains.selectExpr("*", f"explode(sequence(0, least(size(steps), {most_steps}))) AS kept_steps")
     pattern = _pattern(F.expr("slice(labels, -kept_labels, kept_labels)"), F.expr("slice(steps, 1, kept_steps)"))
-    return having_keys(paths.select("capture", pattern.alias("pattern")), intervals, ["pattern"])
+    probes = paths.select("capture", pattern.alias("pattern")).withColumn("code", F.xxhash64("pattern"))
+    listed = store(intervals.select(F.xxhash64("pattern").alias("code")).distinct(), "listed-patterns")
+    marked = lookup(probes, Skewed(probes, "code", spread_by="capture"), listed.for_join(), "code", listed="code")
+    return marked.where("listed IS NOT NULL").select("capture", "pattern")
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
