@@ -25,12 +25,14 @@ _SAMPLE_BYTES = 1 << 20
 class Skewed:
     """A join key that may have hot values, such as one customer or a default number on a third of all rows.
 
-    They are looked for in ``rows``, which should be a plain scan, and spread by the columns ``spread_by``.
+    They are looked for in ``rows``, which should be a plain scan, and spread by the columns ``spread_by``. Small
+    inputs are spared that, unless it is asked for ``at_any_size``: hot rows can compress to almost nothing.
     """
 
     rows: DataFrame
     column: str
     spread_by: str = "id"
+    at_any_size: bool = False
 
     def hot_values(self) -> list:
         """The values, null included, that by themselves would fill half a shuffle partition."""
@@ -89,7 +91,7 @@ def lookup(
         return rows.join(found, F.expr(f"{key.column} = _found"), "left").drop("_found")
     found = source.selectExpr(f"{_unpartitioned(on)} AS _found", *added)
     probes = rows.selectExpr("*", f"{_unpartitioned(key.column if isinstance(key, Skewed) else key)} AS _sought")
-    if not isinstance(key, Skewed) or is_small(key.rows) or is_small(source):
+    if not isinstance(key, Skewed) or (not key.at_any_size and (is_small(key.rows) or is_small(source))):
         return probes.join(found, F.expr("_sought = _found"), "left").drop("_sought", "_found")
 
     # Null is always spread: the misses of an earlier lookup do not show in a sample of the source table.
