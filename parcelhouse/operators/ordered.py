@@ -112,13 +112,23 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_stored: bool = False) -> OrderedGroups:
-        """Slice the large groups. That reads ``rows`` several times, so they are written first unless ``is_stored``."""
-        if is_small(rows):
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        is_stored: bool = False,
+        smallest_slice: int | None = None,
+    ) -> OrderedGroups:
+        """Slice the large groups. That reads ``rows`` several times, so they are written first unless ``is_stored``.
+
+        Small inputs are left whole, unless a number of rows is given as the ``smallest_slice``.
+        """
+        if smallest_slice is None and is_small(rows):
             return cls(rows, keys, order)
         rows = rows if is_stored else materialize(rows, "ordered")
         place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
-        cuts = _cut_points(rows.select(place.alias("place")))
+        cuts = _cut_points(rows.select(place.alias("place")), smallest_slice or SMALLEST_SLICE_ROWS)
         return cls(rows if cuts is None else _with_slices(rows, place, *cuts), keys, order)
 
     @property
@@ -163,14 +173,14 @@ class OrderedGroups:
         )
 
 
-def _cut_points(places: DataFrame) -> tuple[Column, int] | None:
+def _cut_points(places: DataFrame, smallest_slice: int) -> tuple[Column, int] | None:
     """A sorted constant array of the places at which large groups are cut, and its length.
 
     The sample only chooses where to cut, so it affects balance and never results. Fixing the cuts as a
     constant keeps them the same when a task is retried.
     """
     total = places.count()
-    slices = min(total // SMALLEST_SLICE_ROWS, 4 * shuffle_partitions(places), MOST_SLICES)
+    slices = min(total // smallest_slice, 4 * shuffle_partitions(places), MOST_SLICES)
     if slices < 2:
         return None
     sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
