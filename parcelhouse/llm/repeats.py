@@ -57,7 +57,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
     found = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes)
     found = found.groupBy("key").agg(spans.joined(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = lookup(rows, "key", store(found, "repeats").rows, "key", spans="spans")
+    marked = lookup(rows, "key", store(found, "repeats", listed="spans").for_join(), "key", spans="spans")
 
     text, removed = F.col("row.text"), F.coalesce("spans", F.array().cast(spans.SPANS_TYPE))
     return row_with(

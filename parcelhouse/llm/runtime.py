@@ -89,23 +89,27 @@ def row_with(rows: DataFrame, *added: Column | str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows in the shared work folder, and how many they are."""
+    """Rows in the shared work folder, and their ``count``: of rows, or of entries if the rows hold lists."""
 
     rows: DataFrame
     count: int
 
     def for_join(self) -> DataFrame:
-        """The rows, which must be narrow and of fixed width: broadcast if they are few, else left to be shuffled."""
+        """The rows, whose entries must be narrow and of fixed width: broadcast if few, else left to be shuffled."""
         return F.broadcast(self.rows) if self.count <= MOST_BROADCAST_ROWS else self.rows
 
 
-def store(rows: DataFrame, label: str) -> Stored:
-    """Write a step to the shared work folder, where it outlives any executor, and free the shuffles that led to it."""
+def store(rows: DataFrame, label: str, listed: str | None = None) -> Stored:
+    """Write a step to the shared work folder, where it outlives any executor, and free the shuffles that led to it.
+
+    The entries of the array column ``listed`` are counted in place of the rows.
+    """
+    count = F.coalesce(F.sum(F.size(listed)), F.lit(0)) if listed else F.count("*")
     spark = rows.sparkSession
     folder, seen, before = new_folder(spark, label), Observation(), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder, compression="zstd")
+        rows.observe(seen, count.alias("rows")).write.parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return Stored(spark.read.schema(rows.schema).parquet(folder), seen.get["rows"])
