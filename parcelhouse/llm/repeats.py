@@ -56,7 +56,6 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     texts = rows.select("key", F.col("row.text").cast("binary").alias("text"), F.lit(1).cast("long").alias("copies"))
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
     found = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes)
-    found = found.groupBy("key").agg(spans.joined(F.collect_set(F.struct("start", "end"))).alias("spans"))
     marked = lookup(rows, "key", store(found, "repeats", listed="spans").for_join(), "key", spans="spans")
 
     text, removed = F.col("row.text"), F.coalesce("spans", F.array().cast(spans.SPANS_TYPE))
@@ -69,19 +68,20 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
 
 
 def _repeats(texts: DataFrame, window: int, anchor_sizes: list[int], bucket_bytes: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the runs of repeated windows in ``(key, text, copies)``."""
+    """The ``spans`` that repeated windows cover, for each ``key`` of ``(key, text, copies)`` that has any."""
     occurrences = _shared_segments(texts, window, anchor_sizes[0])
     strings = _distinct_strings(occurrences, texts)
     is_crowded = (F.col("anchor_load") > bucket_bytes) & F.lit(len(anchor_sizes) > 1)
     sizes = dict(strings.groupBy(is_crowded).agg(F.sum("length")).collect())
 
-    found = _merge_buckets(strings.where(~is_crowded), window, sizes.get(False, 0) // bucket_bytes + 1)
+    runs = _merge_buckets(strings.where(~is_crowded), window, sizes.get(False, 0) // bucket_bytes + 1)
+    found = runs.groupBy("digest").agg(spans.joined(F.collect_list(F.struct("start", "end"))).alias("spans"))
     if True in sizes:
         crowded = strings.where(is_crowded).select(F.col("digest").alias("key"), "text", "copies")
         found = found.union(_repeats(crowded, window, anchor_sizes[1:], bucket_bytes))
-    runs = found.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    placed = join_on_keys(occurrences, runs, ["digest"], "inner").select("key", "start", F.explode("runs").alias("run"))
-    return placed.selectExpr("key", "start + run.start AS start", "start + run.end AS end")
+    moved = F.expr("transform(spans, span -> struct(start + span.start AS start, start + span.end AS end))")
+    placed = join_on_keys(occurrences, found, ["digest"], "inner")
+    return placed.groupBy("key").agg(spans.joined(F.flatten(F.collect_set(moved))).alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
