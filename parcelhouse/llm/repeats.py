@@ -28,7 +28,7 @@ from parcelhouse.llm import bwt, spans
 from parcelhouse.llm.anchors import cut_segments
 from parcelhouse.llm.arrays import bounds_of, flat_bytes, list_array
 from parcelhouse.llm.runtime import document_key, map_batches, row_with, store, whole_row
-from parcelhouse.operators.joins import join_on_keys, lookup
+from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.sizing import shuffle_partitions
 
 BUCKET_BYTES = 128 << 10
@@ -80,8 +80,14 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: list[int], bucket_byte
         crowded = strings.where(is_crowded).select(F.col("digest").alias("key"), "text", "copies")
         found = found.union(_repeats(crowded, window, anchor_sizes[1:], bucket_bytes))
     moved = F.expr("transform(spans, span -> struct(start + span.start AS start, start + span.end AS end))")
-    placed = join_on_keys(occurrences, found, ["digest"], "inner")
-    return placed.groupBy("key").agg(spans.joined(F.flatten(F.collect_set(moved))).alias("spans"))
+    placed = _salted_lookup(occurrences, "digest", found, spans="spans")
+    united = spans.joined(F.flatten(F.collect_set(moved)))
+    return placed.where("spans IS NOT NULL").groupBy("key").agg(united.alias("spans"))
+
+
+def _salted_lookup(segments: DataFrame, on: str, source: DataFrame, /, **columns: str) -> DataFrame:
+    """Add columns to segments by anchor or digest, either of which a large group of copies makes hot."""
+    return lookup(segments, Skewed(segments, on, spread_by="key, start", at_any_size=True), source, on, **columns)
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -91,8 +97,8 @@ def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     cut = partial(cut_segments, window=window, anchor_bytes=anchor_bytes)
     segments = store(map_batches(texts, cut, schema), "segments").rows
     counts = segments.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) AS occurrences"))
-    shared = counts.where("occurrences > 1").select("anchor")
-    return store(join_on_keys(segments.drop("recurs"), shared, ["anchor"], "left_semi"), "shared-segments").rows
+    marked = _salted_lookup(segments, "anchor", counts.where("occurrences > 1"), shared="anchor")
+    return store(marked.where("shared IS NOT NULL").drop("recurs", "shared"), "shared-segments").rows
 
 
 def _distinct_strings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def _distinct_strings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     )
     distinct = store(counted.select("anchor", "digest", "length", "copies", "first.*"), "distinct-segments")
     loads = distinct.rows.groupBy("anchor").agg(F.sum("length").alias("load"))
-    wanted = lookup(distinct.rows, "anchor", loads, "anchor", anchor_load="load")
+    wanted = _salted_lookup(distinct.rows, "anchor", loads, anchor_load="load")
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("wanted"))
     filled = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
     strings = store(texts.join(wanted, "key").select(F.inline(filled)).drop("start"), "strings")
