@@ -24,8 +24,8 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of ``data`` at which the anchor moves, the places it moves to, and its hashes there."""
+def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """The windows of ``data`` at which the anchor changes; its place and hash there, and whether it recurs at once."""
     rising, falling = _powers(_WINDOWS_AT_ONCE + window)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * rising[: len(data)], out=sums[1:])
@@ -40,17 +40,20 @@ def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarr
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     moves = np.flatnonzero(run_starts(least))
     places = (least[moves] & place_mask).astype(np.int64)
-    return moves, places, hashes[places].view(np.int64)
+    changes = np.flatnonzero(run_starts(hashes[places]))
+    recurs = np.diff(changes, append=len(moves)) > 1
+    return moves[changes], places[changes], hashes[places[changes]].view(np.int64), recurs
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """Row, first window, end and anchor of each run of a text's windows whose anchor stays in one place."""
-    found = [(np.zeros(0, np.int64),) * 3]
+    """Row, first window, end and anchor of runs of a text's windows that have one anchor, and whether it recurs."""
+    found = [(*np.zeros((3, 0), np.int64), np.zeros(0, bool))]
     for origin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        moves, places, hashes = _anchors(data[origin : origin + _WINDOWS_AT_ONCE + window - 1], window, anchor_bytes)
-        found.append((moves + origin, places + origin, hashes))
-    moves, places, hashes = map(np.concatenate, zip(*found))
-    moves, hashes = moves[run_starts(places)], hashes[run_starts(places)]
+        moves, places, *rest = _anchors(data[origin : origin + _WINDOWS_AT_ONCE + window - 1], window, anchor_bytes)
+        found.append((moves + origin, places + origin, *rest))
+    moves, places, hashes, recurs = map(np.concatenate, zip(*found))
+    is_new = run_starts(places) | recurs
+    moves, hashes, recurs = moves[is_new], hashes[is_new], recurs[is_new]
 
     # The windows that reach from one text into the next are left out.
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
@@ -58,7 +61,8 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes:
     rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] < limits[rows]
     firsts = cuts[:-1][inside]
-    return rows[inside], firsts, cuts[1:][inside], hashes[np.searchsorted(moves, firsts, "right") - 1]
+    current = np.searchsorted(moves, firsts, "right") - 1
+    return rows[inside], firsts, cuts[1:][inside], hashes[current], recurs[current]
 
 
 def cut_segments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
@@ -68,8 +72,8 @@ def cut_segments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.Re
     ``anchor``, and whether the anchor ``recurs`` right there, as in periodic text.
     """
     data, bounds = flat_bytes(batch["text"])
-    rows, firsts, ends, anchors = _stretches(data, bounds, window, anchor_bytes)
-    # Periodic text would give a segment per period, so neighbours with one anchor are joined and cut evenly.
+    rows, firsts, ends, anchors, recurs = _stretches(data, bounds, window, anchor_bytes)
+    # Periodic text keeps one anchor for any length, so its stretches are joined and then cut evenly.
     heads = np.flatnonzero(run_starts(rows) | run_starts(anchors))
     tails = np.append(heads, len(rows))[1:] - 1
     runs, parts = numbered(-(-(ends[tails] - firsts[heads]) // window))
@@ -85,6 +89,6 @@ def cut_segments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.Re
             "length": (stops - starts).astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
             "anchor": anchors[heads][runs],
-            "recurs": (tails > heads)[runs],
+            "recurs": ((tails > heads) | recurs[heads])[runs],
         }
     )

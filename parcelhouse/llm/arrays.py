@@ -41,14 +41,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def batch_slices(column: pa.Array) -> list[slice]:
-    """Cut a column of texts or lists into slices of about ``BATCH_BYTES``. A row is never cut."""
+def batch_slices(column: pa.Array, size: int = BATCH_BYTES) -> list[slice]:
+    """Cut a column of texts or lists into slices of about ``size`` bytes. A row is never cut."""
     if pa.types.is_list(column.type):
         lengths = pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
         sizes = lengths * (column.nbytes // max(1, int(lengths.sum())))
     else:
         sizes = pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // BATCH_BYTES)).tolist() or [0]
+    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // size)).tolist() or [0]
     return [slice(*pair) for pair in pairwise([*starts, len(column)])]
 
 

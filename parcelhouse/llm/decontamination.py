@@ -101,7 +101,7 @@ class ItemMatcher:
                 if matched >= self._shortest and (windows := list(self._windows(state, matched))):
                     first = after - max(windows)[0]
                     span = (first - origin, after - origin, words.starts[first], words.ends[after - 1])
-                    result["spans"].append(dict(zip(_SPAN_FIELDS, span)))
+                    result["spans"][-1:] = _united([*result["spans"][-1:], dict(zip(_SPAN_FIELDS, span))])
                     result["longest_match"] = max(result["longest_match"], matched)
                     items.update(item for _, item in windows)
             result["item_ids"] += [self._item_ids[item] for item in items]

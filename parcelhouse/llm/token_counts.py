@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from parcelhouse.llm.arrays import as_list, bounds_of, distinct_slices, flat_bytes, run_starts
+from parcelhouse.llm.arrays import as_list, batch_slices, bounds_of, distinct_slices, flat_bytes, run_starts
 from parcelhouse.llm.runtime import batch_function
 
 WORD_MARK = "▁"
 # How much worse than the worst piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
-_WORDS_AT_ONCE = 8192
+_WORD_BYTES_AT_ONCE = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ class PieceCounter:
         distinct, codes = distinct_slices(data, cuts)
         words = [WORD_MARK + word.decode(errors="replace").removeprefix(" ") for word in as_list(distinct)]
         counts = np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            counts[first : first + _WORDS_AT_ONCE] = self._count_words(words[first : first + _WORDS_AT_ONCE])
+        for part in batch_slices(distinct, _WORD_BYTES_AT_ONCE) if words else ():
+            counts[part] = self._count_words(words[part])
         return np.diff(bounds_of(counts[codes])[np.searchsorted(cuts, bounds)])
 
     def _matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:

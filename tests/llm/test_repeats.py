@@ -122,3 +122,11 @@ def test_a_passage_in_most_documents_is_split_with_longer_anchors(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_a_corpus_without_any_window(spark, rows):
     assert_rows(repeats.remove_repeats(frame(spark, rows)).select("doc_id", "kept_text"), rows)
+
+
+@pytest.mark.parametrize("start", [100, 32_760, 32_767, 32_768, 32_769])
+def test_a_window_that_repeats_only_by_overlap_is_marked_wherever_it_lies(start):
+    data = random.Random(0).randbytes(start) + b"a" * 41 + random.Random(1).randbytes(100)
+    segments = cut_segments(pa.record_batch({"key": [0], "text": [data], "copies": [1]}), 40, 10).to_pylist()
+    holding = [found for found in segments if b"a" * 40 in data[found["start"] :][: found["length"]]]
+    assert sum(1 + found["recurs"] for found in holding) > 1
