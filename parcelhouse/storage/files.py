@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from parcelhouse.workspace import new_folder
+
 
 class Folder:
     """A folder on any file system the session can reach. Names are relative to it."""
@@ -49,3 +53,13 @@ class Folder:
 
     def set_modified(self, name: str, epoch_ms: int) -> None:
         self._system.setTimes(self._at(name), epoch_ms, -1)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new work folder that is removed, with all that was written to it, when the block ends."""
+    folder = Folder(spark, new_folder(spark, label))
+    try:
+        yield folder.path
+    finally:
+        folder._system.delete(folder._hadoop_path(folder.path), True)
