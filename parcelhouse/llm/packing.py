@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import binary_array, bounds_of, flat_bytes, numbered
-from parcelhouse.llm.runtime import groups_needed, map_batches
+from parcelhouse.llm.runtime import grouped_evenly, groups_needed, map_batches
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
 
 GROUP_BYTES = 32 << 20
@@ -121,9 +121,7 @@ def pack_documents(
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     piece_schema = "doc_id long, piece int, start long, length long, ids binary"
-    return (
-        map_batches(texts, cut, piece_schema)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), groups_needed(texts, group_bytes)))
-        .groupBy("group")
-        .applyInArrow(place, f"{piece_schema}, sequence_id long, offset long")
-    )
+    groups = groups_needed(texts, group_bytes)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), groups).cast("int")
+    pieces = grouped_evenly(map_batches(texts, cut, piece_schema).withColumn("group", group), "group", groups)
+    return pieces.applyInArrow(place, f"{piece_schema}, sequence_id long, offset long")

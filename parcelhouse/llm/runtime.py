@@ -10,11 +10,12 @@ from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import name_sql
 from parcelhouse.llm.arrays import batch_slices
+from parcelhouse.sizing import shuffle_partitions
 from parcelhouse.storage.files import Folder
 from parcelhouse.workspace import new_folder
 
@@ -120,3 +121,11 @@ def groups_needed(documents: DataFrame, group_bytes: int) -> int:
     row_overhead = 64
     total = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0]
     return (total or 0) // group_bytes + 1
+
+
+def grouped_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an int column that numbers the ``groups`` from 0, and deal them to the tasks in turn.
+
+    Hashing a few large groups would give some tasks several times their share, and others nothing.
+    """
+    return rows.repartitionById(min(groups, shuffle_partitions(rows)), number).groupBy(number)
