@@ -28,7 +28,7 @@ from parcelhouse.llm.arrays import (
     ranges,
     run_starts,
 )
-from parcelhouse.llm.runtime import document_key, groups_needed, ship_library
+from parcelhouse.llm.runtime import document_key, grouped_evenly, groups_needed, ship_library
 
 HASH_BITS = 58
 BLOCK_BYTES = 4 << 20
@@ -89,8 +89,8 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
         listed = np.column_stack([places, counts[several]]).astype("<u4").ravel()
         return pa.table(
             {
-                "bucket": addresses[heads] >> 32,
-                "block": np.full(len(heads), block["block"][0].as_py()),
+                "bucket": (addresses[heads] >> 32).astype(np.int32),
+                "block": np.full(len(heads), block["block"][0].as_py(), np.int32),
                 "shingles": binary_array(addresses.astype("<u4"), bounds),
                 "counts": binary_array(listed, 2 * np.searchsorted(several, bounds)),
             }
@@ -124,8 +124,10 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
         return pa.table({"key": block["key"], **columns})
 
     keyed = documents.select(document_key(), "text")
-    blocks = keyed.withColumn("block", F.pmod(F.xxhash64("key"), buckets)).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, block long, shingles binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, rarities binary")
+    dealt = keyed.withColumn("block", F.pmod(F.xxhash64("key"), buckets).cast("int"))
+    blocks = grouped_evenly(dealt, "block", buckets)
+    questions = blocks.applyInArrow(ask, "bucket int, block int, shingles binary, counts binary")
+    by_bucket = grouped_evenly(questions, "bucket", buckets)
+    answers = by_bucket.applyInArrow(answer, "block int, bucket int, rarities binary")
     schema = StructType([keyed.schema["key"], *StructType.fromDDL("size long, digest binary, shared array<long>")])
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(arrange, schema)
+    return blocks.cogroup(grouped_evenly(answers, "block", buckets)).applyInArrow(arrange, schema)
