@@ -22,7 +22,7 @@ from parcelhouse.llm.arrays import flat_values, numbered
 from parcelhouse.llm.components import components
 from parcelhouse.llm.runtime import Stored, document_key, map_batches, store, whole_row
 from parcelhouse.llm.shingles import BLOCK_BYTES, HASH_BITS, ordered_sets
-from parcelhouse.operators.joins import join_on_keys, lookup
+from parcelhouse.operators.joins import Skewed, join_on_keys, lookup
 
 TILE_ENTRIES = 256
 # A suffix is split by hash into 64 parts per word, and described by which of them have an odd size.
@@ -92,11 +92,12 @@ class _PrefixJoin:
     def classed_members(self) -> DataFrame:
         """Each document's ``key`` and ``size``, with the ``first`` key of its component and the ``component_size``."""
         linkable = self.members.where("digest IS NOT NULL")
-        linkable = lookup(linkable, "digest", self._components().for_join(), "node", label="component")
-        linkable = linkable.withColumn("label", F.coalesce("label", "digest"))
+        linkable = lookup(linkable, Skewed(linkable, "digest", "key"), self._components().rows, "node", to="component")
+        linkable = store(linkable.selectExpr("key", "size", "coalesce(to, digest) AS label"), "labels").rows
         least = F.expr("min((key.doc_id IS NULL, key)) AS least")
         classes = linkable.groupBy("label").agg(least, F.count("*").alias("n"))
-        classed = lookup(linkable, "label", classes, "label", first="least.key", component_size="n")
+        by_label = Skewed(linkable, "label", spread_by="key")
+        classed = lookup(linkable, by_label, classes, "label", first="least.key", component_size="n")
         alone = self.members.where("digest IS NULL").selectExpr("key", "size", "key", "1L")
         return classed.select("key", "size", "first", "component_size").union(alone)
 
