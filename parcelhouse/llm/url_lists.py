@@ -14,6 +14,7 @@ ACTIONS = ("remove", "allow", "block")
 
 # Scheme, user, host (group 1), port and path (group 2). All but the host may be missing.
 _URL_PATTERN = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SMALLEST_SLICE_EVENTS = 50
 
 
 def _host_labels(url: Column) -> Column:
@@ -106,7 +107,8 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     starts = intervals.select("pattern", F.col("valid_from").alias("at"), entry.alias("starting"))
     visits = probes.selectExpr("pattern", "capture.fetched_at AS at", "xxhash64(capture) AS visit", "capture")
     # An interval has no ``visit``, and null sorts first, so it already holds at its very first instant.
-    timeline = OrderedGroups.of(starts.unionByName(visits, allowMissingColumns=True), ["pattern"], ["at", "visit"])
+    events = starts.unionByName(visits, allowMissingColumns=True)
+    timeline = OrderedGroups.of(events, ["pattern"], ["at", "visit"], smallest_slice=_SMALLEST_SLICE_EVENTS)
     carried = timeline.with_columns(entry=running_max("starting")).rows
     is_valid = "entry IS NOT NULL AND (entry.valid_to IS NULL OR at < entry.valid_to)"
     return carried.where(f"visit IS NOT NULL AND {is_valid}").select("capture", "entry")
