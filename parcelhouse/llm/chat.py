@@ -8,22 +8,30 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from parcelhouse.llm.arrays import as_list, bounds_of, flat_values, list_array, struct_array
-from parcelhouse.llm.runtime import batch_function, ship_library
+from parcelhouse.llm.runtime import batch_function
 from parcelhouse.llm.tokenizing import Encoder, encoder_for, tokenizer_file
-from parcelhouse.operators.ordered import OrderedGroups, running_sum
+from parcelhouse.operators.ordered import OrderedGroups, following, running_sum
 
 PART_BYTES = 1 << 20
+_AUDIT_SCHEMA = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "n_tokens long, n_loss_tokens long"
+)
 
 
 @dataclass(frozen=True)
@@ -109,7 +117,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, input_ids, loss_mask)``.
+    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, is_last, input_ids, loss_mask)``.
 
     A conversation is one row, with ``part`` 0. Only one beyond ``part_bytes`` is cut, between turns, into rising
     parts that different tasks format; strung together they are the whole conversation.
@@ -123,11 +131,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None, part_by
     order = ["turn", "role", "text"]
     size = F.octet_length("role") + F.octet_length("text") + len(template.start + template.end)
     groups = OrderedGroups.of(turns.select("conv_id", "turn", *filled), ["conv_id"], order, is_stored=True)
-    parted = groups.with_columns(through=running_sum(size)).rows
+    parted = groups.with_columns(through=running_sum(size), goes_on=following(F.lit(True))).rows
     parted = parted.groupBy("conv_id", F.floor((F.col("through") - size) / part_bytes).alias("part"))
-    parts = parted.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    is_last = F.expr("bool_or(goes_on IS NULL) AS is_last")
+    parts = parted.agg(is_last, F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     assemble = batch_function(turns.sparkSession, template.assemble, "input_ids array<int>, loss_mask array<boolean>")
-    return parts.select("conv_id", "part", assemble("turns").alias("tokens")).select("conv_id", "part", "tokens.*")
+    return parts.withColumn("tokens", assemble("turns")).select("conv_id", "part", "is_last", "tokens.*")
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -135,36 +144,45 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, the ``turns_sha256`` of each role and text with a line feed after it, the
     ``loss_chars`` and ``loss_sha256`` of the text under the mask, the ``formatted_chars`` of the rendered
-    conversation, ``n_tokens`` and ``n_loss_tokens``. Parts stream through the digests one at a time.
+    conversation, ``n_tokens`` and ``n_loss_tokens``. A conversation of one part is decoded where it lies. Only the
+    ids of longer ones are shuffled, and stream through their digests one part at a time.
     """
-    ship_library(formatted.sparkSession)
-    counts = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_loss_tokens")
-    columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", *counts[2:])
-    schema = pa.schema({name: pa.string() if name.endswith("sha256") else pa.int64() for name in columns})
-
-    def parts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            (ids, bounds), (mask, _) = flat_values(batch["input_ids"]), flat_values(batch["loss_mask"])
-            for conv_id, (start, end) in zip(batch["conv_id"].to_pylist(), pairwise(bounds)):
-                yield conv_id, ids[start:end], mask[start:end]
-
-    def digested(conv_id: int, parts: Iterator[tuple]) -> dict:
-        of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(len(counts), np.int64)
-        for _, ids, mask in parts:
-            turns, learned = template.turns(ids), template.learned_text(ids, mask)
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            of_loss.update(learned.encode())
-            totals += (len(turns), len(learned), len(template.render(ids)), len(ids), mask.sum())
-        digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-        return {"conv_id": conv_id, **digests, **dict(zip(counts, totals))}
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (digested(conv_id, parts) for conv_id, parts in groupby(parts_in(batches), lambda part: part[0]))
-        for some in batched(rows, 1024):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
-
-    # A window brings the parts together in order, and unlike ``repartition`` shuffles only if they are apart.
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("part"))
-    ordered = formatted.select(F.col("conv_id").cast("long"), "input_ids", "loss_mask", place.alias("place"))
-    types = ", ".join(f"{name} {'string' if name.endswith('sha256') else 'long'}" for name in columns)
-    return ordered.mapInArrow(audit, types)
+
+    def audit_whole(ids: pa.ListArray, masks: pa.ListArray, is_whole: pa.BooleanArray) -> pa.Array:
+        parts = zip(_parts(ids, masks), as_list(is_whole))
+        return pa.array([_audited([part], template) if whole else None for part, whole in parts], audit_type)
+
+    def audit_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+            heads = zip(batch["conv_id"].to_pylist(), batch["audit"].to_pylist())
+            return zip(heads, _parts(batch["input_ids"], batch["loss_mask"]))
+
+        conversations = groupby(chain.from_iterable(map(rows_of, batches)), itemgetter(0))
+        audits = ((key, done or _audited(map(itemgetter(1), rows), template)) for (key, done), rows in conversations)
+        for some in batched(audits, 1024):
+            keys, found = zip(*some)
+            yield pa.record_batch({"conv_id": pa.array(keys, pa.int64()), "audit": pa.array(found, audit_type)})
+
+    audit_type = pa.struct(to_arrow_schema(StructType.fromDDL(_AUDIT_SCHEMA)))
+    is_whole, tokens = F.expr("part = 0 AND is_last"), ("input_ids", "loss_mask")
+    audit = batch_function(formatted.sparkSession, audit_whole, _AUDIT_SCHEMA)(*tokens, is_whole)
+    remaining = [F.when(is_whole, F.array()).otherwise(F.col(name)).alias(name) for name in tokens]
+    rows = formatted.select(F.col("conv_id").cast("long"), "part", audit.alias("audit"), *remaining)
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(audit_rest, f"conv_id long, audit struct<{_AUDIT_SCHEMA}>").select("conv_id", "audit.*")
+
+
+def _parts(ids: pa.ListArray, masks: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    (ids, bounds), (masks, _) = flat_values(ids), flat_values(masks)
+    return ((ids[start:end], masks[start:end]) for start, end in pairwise(bounds))
+
+
+def _audited(parts: Iterable[tuple[np.ndarray, np.ndarray]], template: ChatTemplate) -> dict:
+    of_turns, of_loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for ids, mask in parts:
+        turns, learned = template.turns(ids), template.learned_text(ids, mask)
+        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        of_loss.update(learned.encode())
+        counts.update(n_turns=len(turns), loss_chars=len(learned), formatted_chars=len(template.render(ids)))
+        counts.update(n_tokens=len(ids), n_loss_tokens=int(mask.sum()))
+    return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
