@@ -9,6 +9,8 @@ SMALL_INPUT_BYTES = 4 << 20
 # The least input that is worth a task of its own, and the least for which Spark starts one when it reads files.
 SMALLEST_SHARE_BYTES = 256 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# A Parquet file can be shared out only between its row groups, which are commonly this large.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,4 +35,7 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_SHARE_BYTES)
-    return rows.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+    readers = size // _ROW_GROUP_BYTES + 1
+    if tasks > 2 * readers:
+        readers = max(readers, min(size // _SMALLEST_SPLIT_BYTES + 1, len(rows.inputFiles())))
+    return rows.repartition(tasks, key) if tasks > 2 * readers else rows
