@@ -19,6 +19,7 @@ from parcelhouse.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS
 from parcelhouse.llm.repeats import remove_repeats
 from parcelhouse.llm.runtime import store
 from parcelhouse.session import build_session
+from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources.snapshot import Snapshot
 
 # Short enough for a passage of fifty words to count as a repeat even if its words are short.
@@ -42,7 +43,7 @@ def _shortened(cut: DataFrame, new_text: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass all quality rules. Null and empty texts fail; repeated rows fare alike."""
-    return apply_rules(_wrapped(docs)).where("kept").select("document.*")
+    return apply_rules(_wrapped(over_all_cores(docs, "doc_id"))).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
