@@ -16,7 +16,7 @@ EDGES_PER_TASK = 1_000_000
 def components(edges: DataFrame, count: int) -> Stored:
     """One row per ``node`` of the ``count`` edges ``(a, b)`` between binary values, with a member as ``component``.
 
-    The edges are dealt into parts of bounded size, and each part is contracted to stars. If there are several
+    The edges are dealt into parts of bounded size, and each part is reduced to stars. If there are several
     parts, repeated joins then unite their stars.
     """
     ship_library(edges.sparkSession)

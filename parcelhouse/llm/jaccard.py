@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import flat_values, numbered
 from parcelhouse.llm.components import components
-from parcelhouse.llm.runtime import Stored, document_key, map_batches, store, whole_row
+from parcelhouse.llm.runtime import Stored, document_key, map_batches, store, temporary_steps, whole_row
 from parcelhouse.llm.shingles import BLOCK_BYTES, HASH_BITS, ordered_sets
 from parcelhouse.operators.joins import Skewed, join_on_keys, lookup
 
@@ -43,13 +43,13 @@ def near_duplicate_classes(
     used whole. Rows are compared by text alone, so repeated rows are copies and each gets its row in the result; a
     component whose ids are all null has a null id. Other columns are ignored, and no rows give no rows.
     """
-    classed = _PrefixJoin(documents, width, percent, block_bytes).classed_members()
+    classed = _classed_members(documents, width, percent, block_bytes)
     return classed.selectExpr("key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "component_size")
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of ``near_duplicate_classes``, one row with the least id. All columns pass untouched."""
-    classed = _PrefixJoin(documents, width, percent, BLOCK_BYTES).classed_members().where("component_size > 1")
+    classed = _classed_members(documents, width, percent, BLOCK_BYTES).where("component_size > 1")
     # Rows that are equal in id and text share a key, so the first key of a component can stand for several.
     verdicts = classed.groupBy("key", F.expr("key = first AS is_first")).count().where("NOT is_first OR count > 1")
     verdicts = store(verdicts, "near-duplicates")
@@ -69,9 +69,18 @@ def similar_pairs(
     The links are ``(a, b, overlap, similarity)``, where ``a`` and ``b`` are values of ``digest`` in the members
     ``(doc_id, digest)``. Documents that cannot link may be missing from the members.
     """
-    join = _PrefixJoin(documents, width, percent, block_bytes)
-    links = join.verified(join.all_pairs(join.entries.withColumn("component", F.col("digest")))).rows.where("is_link")
-    return links.drop("is_link"), join.members.where("digest IS NOT NULL").select("key.doc_id", "digest")
+    with temporary_steps(documents.sparkSession):
+        join = _PrefixJoin(documents, width, percent, block_bytes)
+        pairs = join.verified(join.all_pairs(join.entries.withColumn("component", F.col("digest")))).rows
+        members = join.members.where("digest IS NOT NULL").select("key.doc_id", "digest")
+        links = pairs.where("is_link").drop("is_link")
+        return store(links, "links", is_result=True).rows, store(members, "members", is_result=True).rows
+
+
+def _classed_members(documents: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
+    with temporary_steps(documents.sparkSession):
+        members = _PrefixJoin(documents, width, percent, block_bytes).classed_members()
+        return store(members, "classes", is_result=True).rows
 
 
 class _PrefixJoin:

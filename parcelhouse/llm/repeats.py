@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm import bwt, spans
 from parcelhouse.llm.anchors import cut_segments
 from parcelhouse.llm.arrays import bounds_of, flat_bytes, list_array
-from parcelhouse.llm.runtime import document_key, map_batches, row_with, store, whole_row
+from parcelhouse.llm.runtime import document_key, map_batches, row_with, store, temporary_steps, whole_row
 from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.sizing import shuffle_partitions
 
@@ -55,8 +55,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     rows = documents.select(whole_row(), document_key())
     texts = rows.select("key", F.col("row.text").cast("binary").alias("text"), F.lit(1).cast("long").alias("copies"))
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
-    found = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes)
-    marked = lookup(rows, "key", store(found, "repeats", listed="spans").for_join(), "key", spans="spans")
+    with temporary_steps(documents.sparkSession):
+        found = store(_repeats(texts, min_bytes, anchor_sizes, bucket_bytes), "repeats", "spans", is_result=True)
+    marked = lookup(rows, "key", found.for_join(), "key", spans="spans")
 
     text, removed = F.col("row.text"), F.coalesce("spans", F.array().cast(spans.SPANS_TYPE))
     return row_with(

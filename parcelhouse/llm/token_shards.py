@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, mix, numbered
 from parcelhouse.llm.offsets import seeded_fraction, stored_with_offsets
-from parcelhouse.llm.runtime import map_batches, ship_library, store
+from parcelhouse.llm.runtime import map_batches, ship_library, store, temporary_steps
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
 from parcelhouse.storage.files import Folder
 
@@ -151,15 +151,15 @@ def write_token_shards(
 
     texts = documents.select(seeded_fraction(seed, "doc_id", "text").alias("draw"), "text")
     encoded = map_batches(texts, encode, "draw double, length long, ids binary")
-    stream = stored_with_offsets(encoded, ["draw", "ids"], F.col("length"), "token-stream")
-    tokens = stream.agg(F.sum("length")).first()[0] or 0
     id_type = encoder_for(tokenizer, True).id_type(end_id).str
-    layout = TokenShards(folder, tokens, sequence_length, sequences_per_shard, id_type, end_id, seed)
-
-    system.create_dir(path)
-    shards_per_wave = max(1, -(-layout.shards // waves))
-    for first in range(0, layout.shards, shards_per_wave):
-        _write_wave(stream.select("offset", "ids"), layout, range(first, min(first + shards_per_wave, layout.shards)))
+    with temporary_steps(documents.sparkSession):
+        stream = stored_with_offsets(encoded, ["draw", "ids"], F.col("length"), "token-stream")
+        tokens = stream.agg(F.sum("length")).first()[0] or 0
+        layout = TokenShards(folder, tokens, sequence_length, sequences_per_shard, id_type, end_id, seed)
+        system.create_dir(path)
+        per_wave = max(1, -(-layout.shards // waves))
+        for first in range(0, layout.shards, per_wave):
+            _write_wave(stream.select("offset", "ids"), layout, range(layout.shards)[first : first + per_wave])
     _publish(folder, MANIFEST, json.dumps(asdict(layout)).encode())
     return layout
 
