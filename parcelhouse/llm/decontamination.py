@@ -5,20 +5,21 @@ from __future__ import annotations
 import math
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import Words
 from parcelhouse.llm.automaton import SuffixAutomaton
 from parcelhouse.llm.offsets import seeded_fraction, with_offsets
-from parcelhouse.llm.runtime import batch_function, row_with, store, whole_row
+from parcelhouse.llm.runtime import batch_function, document_key, row_with, store, temporary_steps, whole_row
 from parcelhouse.llm.spans import remaining_text
+from parcelhouse.operators.joins import lookup, stack
 
 BLOCK_BYTES = 4 << 20
 
@@ -127,7 +128,7 @@ def decontaminate(
     min_coverage: float = 1.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Remove from each ``text`` the runs of words that it shares with a test item of ``(item_id, text)``.
+    """Remove from each ``(doc_id, text)`` the runs of words that it shares with a test item of ``(item_id, text)``.
 
     Both are normalised by lower-casing A-Z and splitting at all other ASCII but digits. A shared run goes if it has
     ``min_words`` words, or covers ``min_coverage`` of the item. Adds ``n_words``, the ``longest_match`` that goes (0 if
@@ -135,7 +136,8 @@ def decontaminate(
     and the ``clean_text`` without them.
 
     The items are cut into blocks of at most ``block_bytes`` plus one item. Each block's automaton is broadcast for one
-    pass over the documents, which are never shuffled.
+    pass over the documents. All passes but the last store only their hits, which one join hands to the last. So the
+    documents are shuffled once at most, and not at all if there is one block or the hits are few.
 
     A null or empty text has no words, and keeps its text; such an item matches nothing. Long texts are streamed
     whole. Items with one id count once, and a null id is the empty string. Every row is judged on its own. Columns
@@ -148,20 +150,30 @@ def decontaminate(
     items = items.where("text IS NOT NULL").distinct().withColumn("draw", seeded_fraction(0, "item_id", "text"))
     items = with_offsets(items, ["draw", "item_id", "text"], F.octet_length("item_id") + F.octet_length("text") + 1)
     items = store(items.selectExpr("item_id", "text", f"offset div {block_bytes} AS block"), "test-items").rows
-    blocks = sorted(row.block for row in items.select("block").distinct().collect()) or [0]
+    *earlier, last = sorted(row.block for row in items.select("block").distinct().collect()) or [0]
 
-    rows = documents.select(whole_row(), F.lit(None).cast(_FOUND_SCHEMA).alias("found"))
-    for block in blocks:
-        if block != blocks[0]:
-            rows = store(rows, "scanned").rows
+    def scanner(block: int) -> Callable[..., Column]:
         matcher = ItemMatcher(items.where(F.col("block") == block).toArrow(), min_words, min_coverage)
-        rows = _scanned(rows, spark.sparkContext.broadcast(matcher))
+        shared = spark.sparkContext.broadcast(matcher)
+        return batch_function(spark, lambda texts, found: shared.value.scan(texts, found), _FOUND_SCHEMA)
+
+    rows = documents.select(whole_row(), document_key(), F.lit(None).cast(_FOUND_SCHEMA).alias("found"))
+    if earlier:
+        rows = lookup(rows.drop("found"), "key", _hits(rows, map(scanner, earlier)), "key", found="found")
+    rows = rows.select("row", scanner(last)("row.text", "found").alias("found"))
 
     hit_words = F.expr("aggregate(found.spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     clean_text = remaining_text(F.col("row.text"), F.col("found.spans"))
     return row_with(rows, "found.*", hit_words.alias("n_hit"), clean_text.alias("clean_text"))
 
 
-def _scanned(rows: DataFrame, matcher) -> DataFrame:
-    scan = batch_function(rows.sparkSession, lambda texts, earlier: matcher.value.scan(texts, earlier), _FOUND_SCHEMA)
-    return rows.withColumn("found", scan("row.text", "found"))
+def _hits(rows: DataFrame, scanners: Iterable[Callable[..., Column]]) -> DataFrame:
+    """All that the scanners ``found``, each in a pass of its own, for every ``key`` with a hit."""
+    together = F.struct(
+        *[F.max(f"found.{name}").alias(name) for name in ("n_words", "longest_match")],
+        *[F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in ("item_ids", "spans")],
+    )
+    with temporary_steps(rows.sparkSession):
+        scanned = (rows.select("key", scan("row.text", "found").alias("found")) for scan in scanners)
+        hits = stack(store(one.where("size(found.spans) > 0"), "block-hits").rows for one in scanned)
+        return store(hits.groupBy("key").agg(together.alias("found")), "hits", is_result=True).rows
