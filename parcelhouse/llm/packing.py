@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import binary_array, bounds_of, flat_bytes, numbered
 from parcelhouse.llm.runtime import grouped_evenly, groups_needed, map_batches
+from parcelhouse.llm.ties import with_tiebreak
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
 
 GROUP_BYTES = 32 << 20
@@ -82,8 +83,8 @@ def pack_documents(
     32-bit numbers), ``sequence_id`` (not consecutive) and the ``offset`` in that sequence.
 
     Texts are tokenized once and the ids shuffled once: pieces are dealt by a hash of their id and number into groups
-    of about ``group_bytes`` of text, and each group is packed on its own. Copies and long documents thus spread
-    evenly, and the result does not depend on how the input is partitioned.
+    of about ``group_bytes`` of text, and each group is packed on its own. Copies, repeated rows and long documents
+    thus spread evenly, and the result does not depend on how the input is partitioned.
 
     A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are packed like any other.
     Other columns are ignored, and no rows give no rows.
@@ -105,6 +106,7 @@ def pack_documents(
                 "start": piece_bounds[:-1] - bounds[rows],
                 "length": lengths,
                 "ids": binary_array(ids, piece_bounds),
+                "tiebreak": batch["tiebreak"].take(rows),
             }
         )
 
@@ -122,6 +124,7 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     piece_schema = "doc_id long, piece int, start long, length long, ids binary"
     groups = groups_needed(texts, group_bytes)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), groups).cast("int")
-    pieces = grouped_evenly(map_batches(texts, cut, piece_schema).withColumn("group", group), "group", groups)
-    return pieces.applyInArrow(place, f"{piece_schema}, sequence_id long, offset long")
+    pieces = map_batches(with_tiebreak(texts, "doc_id"), cut, f"{piece_schema}, tiebreak long")
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids", "tiebreak"), groups).cast("int")
+    dealt = grouped_evenly(pieces.withColumn("group", group).drop("tiebreak"), "group", groups)
+    return dealt.applyInArrow(place, f"{piece_schema}, sequence_id long, offset long")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.offsets import seeded_fraction, with_offsets
 from parcelhouse.llm.runtime import row_with, whole_row
+from parcelhouse.llm.ties import with_tiebreak
 
 
 def assign_shards(
@@ -19,19 +20,15 @@ def assign_shards(
     stratum keeps small strata from piling up in the middle. Both orders are ranked in slices, so a dominant stratum
     is spread over all tasks; the result depends on the seed and not on the partitioning.
 
-    A null stratum is a stratum of its own. Rows with equal or null keys all stay and take consecutive ranks, in no
-    stated order. Columns named ``shard`` or ``slot`` are replaced and all others pass untouched. With fewer rows than
-    shards some shards stay empty, and no rows give no rows.
+    A null stratum is a stratum of its own. Rows with equal or null keys, repeated rows too, all stay and are shuffled
+    like any others. Columns named ``shard`` or ``slot`` are replaced and all others pass untouched, however long. With
+    fewer rows than shards some shards stay empty, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    shuffled = rows.select(
-        whole_row(),
-        F.struct(F.col(stratum).alias("name")).alias("stratum"),
-        F.col(key).alias("key"),
-        seeded_fraction(seed, key).alias("draw"),
-    )
-    ranked = with_offsets(shuffled, ["draw", "key"], F.lit(1), group=["stratum"])
+    keyed = rows.select(whole_row(), F.struct(F.col(stratum).alias("name")).alias("stratum"), F.col(key).alias("key"))
+    shuffled = with_tiebreak(keyed, "key").withColumn("draw", seeded_fraction(seed, "key", "tiebreak"))
+    ranked = with_offsets(shuffled, ["draw", "key", "tiebreak"], F.lit(1), group=["stratum"])
     fraction = (F.col("offset") + seeded_fraction(seed, "stratum")) / F.col("total")
     interleaved = with_offsets(ranked.select("row", "stratum", fraction.alias("at")), ["at", "stratum"], F.lit(1))
     placed = interleaved.withColumn("shard", F.expr(f"int(offset * {shards} div total)"))

@@ -29,6 +29,7 @@ from parcelhouse.llm.arrays import (
     run_starts,
 )
 from parcelhouse.llm.runtime import document_key, grouped_evenly, groups_needed, ship_library
+from parcelhouse.llm.ties import with_tiebreak
 
 HASH_BITS = 58
 BLOCK_BYTES = 4 << 20
@@ -123,8 +124,8 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
         columns = {"size": sizes, "digest": pa.array(digests, pa.binary()), "shared": list_array(shared, shared_bounds)}
         return pa.table({"key": block["key"], **columns})
 
-    keyed = documents.select(document_key(), "text")
-    dealt = keyed.withColumn("block", F.pmod(F.xxhash64("key"), buckets).cast("int"))
+    keyed = with_tiebreak(documents.select("doc_id", "text"), "doc_id").select(document_key(), "text", "tiebreak")
+    dealt = keyed.select("key", "text", F.pmod(F.xxhash64("key", "tiebreak"), buckets).cast("int").alias("block"))
     blocks = grouped_evenly(dealt, "block", buckets)
     questions = blocks.applyInArrow(ask, "bucket int, block int, shingles binary, counts binary")
     by_bucket = grouped_evenly(questions, "bucket", buckets)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, mix, numbered
 from parcelhouse.llm.offsets import seeded_fraction, stored_with_offsets
 from parcelhouse.llm.runtime import map_batches, ship_library, store, temporary_steps
+from parcelhouse.llm.ties import with_tiebreak
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
 from parcelhouse.storage.files import Folder
 
@@ -149,10 +150,11 @@ def write_token_shards(
         ids, bounds = encoder_for(tokenizer, True).encode(batch["text"], end_id)
         return pa.record_batch({"draw": batch["draw"], "length": np.diff(bounds), "ids": binary_array(ids, bounds)})
 
-    texts = documents.select(seeded_fraction(seed, "doc_id", "text").alias("draw"), "text")
-    encoded = map_batches(texts, encode, "draw double, length long, ids binary")
     id_type = encoder_for(tokenizer, True).id_type(end_id).str
     with temporary_steps(documents.sparkSession):
+        texts = with_tiebreak(documents.select("doc_id", "text"), "doc_id")
+        drawn = texts.select(seeded_fraction(seed, "doc_id", "text", "tiebreak").alias("draw"), "text")
+        encoded = map_batches(drawn, encode, "draw double, length long, ids binary")
         stream = stored_with_offsets(encoded, ["draw", "ids"], F.col("length"), "token-stream")
         tokens = stream.agg(F.sum("length")).first()[0] or 0
         layout = TokenShards(folder, tokens, sequence_length, sequences_per_shard, id_type, end_id, seed)
