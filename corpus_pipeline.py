@@ -17,7 +17,7 @@ from parcelhouse.llm.packing import pack_documents
 from parcelhouse.llm.quality import apply_rules
 from parcelhouse.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS
 from parcelhouse.llm.repeats import remove_repeats
-from parcelhouse.llm.runtime import store
+from parcelhouse.llm.runtime import store, temporary_steps
 from parcelhouse.session import build_session
 from parcelhouse.sizing import over_all_cores
 from parcelhouse.sources.snapshot import Snapshot
@@ -79,10 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written to the shared work folder. No rows give no rows."""
+    """Take ``documents`` through all stages. No rows give no rows.
+
+    Each stage is written to the shared work folder, and only the last is left there.
+    """
     docs = Snapshot(spark, sf_dir).dataset("documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name).rows
+    with temporary_steps(spark):
+        for place, (name, stage) in enumerate(STAGES, 1):
+            docs = store(stage(spark, docs, sf_dir), name, is_result=place == len(STAGES)).rows
     return docs
 
 
