@@ -1,12 +1,15 @@
 """The planted documents and test items are made up."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from parcelhouse.llm.tokenizing import tokenizer_file
+from parcelhouse.workspace import shared_root
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_pass, frame, prose
 from tests.support import sample_folder
 
@@ -45,9 +48,12 @@ def test_each_stage_catches_its_planted_cases_and_leaves_the_rest(spark, tmp_pat
     assert {doc_id: tokenizer.decode(found[:-1]) for doc_id, found in ids.items()} == expected
 
 
-def test_most_of_the_sample_comes_through(spark):
+def test_most_of_the_sample_comes_through_and_only_the_last_stage_is_left(spark):
+    root = Path(urlsplit(shared_root(spark)).path)
+    before = set(root.rglob("*"))
     pieces = corpus_pipeline.run(spark, sample_folder("sf0.001"))
     assert 120 < pieces.select("doc_id").distinct().count() < 200
+    assert [name for name, _ in corpus_pipeline.STAGES if set(root.rglob(f"{name}-*")) - before] == ["best_fit_packing"]
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
