@@ -37,6 +37,7 @@ from parcelhouse.sources import order_files, streams, text_files
 from parcelhouse.sources.registry import TABLES, TABLES_OF
 from parcelhouse.sources.snapshot import SNAPSHOT_TABLES, Snapshot
 from parcelhouse.storage.analytics_store import DEFAULT_TRIGGER, AnalyticsMirror
+from parcelhouse.storage.files import temporary_steps
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.search_index import SearchIndexes
 from parcelhouse.storage.table import Table
@@ -304,6 +305,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelhouse").setLevel(logging.INFO)
-    stream = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if stream is not None:
-        stream.awaitTermination()
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_steps(spark):
+        stream = args.run(spark, args)
+        if stream is not None:
+            stream.awaitTermination()

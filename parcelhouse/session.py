@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "Asia/Shanghai",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.enabled": "true",
@@ -51,5 +53,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     All actions run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]

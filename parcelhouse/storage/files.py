@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from parcelhouse.workspace import new_folder
+from parcelhouse.workspace import new_folder, steps_in
 
 
 class Folder:
@@ -63,3 +63,10 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder.path
     finally:
         folder._system.delete(folder._hadoop_path(folder.path), True)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps that a block stores when it ends. Frames that read them must not be used after that."""
+    with temporary_folder(spark, "steps") as folder, steps_in(folder):
+        yield

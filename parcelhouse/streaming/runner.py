@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelhouse.storage.files import temporary_steps
 from parcelhouse.storage.table import Table
 from parcelhouse.workspace import new_folder
 
@@ -46,12 +47,16 @@ def start(
     every: str | None = CONTINUOUSLY,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Give each batch of ``stream`` to ``handle``, and record the progress made in the folder ``progress``."""
+    """Give each batch of ``stream`` to ``handle``, and record the progress made in the folder ``progress``.
+
+    The steps that ``handle`` stores are removed after each batch, so an endless stream does not pile them up.
+    """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         # The id belongs to the progress folder, so a stream started afresh is not mistaken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, stream_id or progress, number))
+        with temporary_steps(rows.sparkSession):
+            handle(Batch(rows, stream_id or progress, number))
 
     trigger = {"availableNow": True} if every is UNTIL_CAUGHT_UP else {"processingTime": every}
     writer = stream.writeStream.queryName(f"parcelhouse {progress}").option("checkpointLocation", progress)

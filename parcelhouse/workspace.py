@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The folders of the open ``steps_in`` blocks, innermost last.
+_step_homes: ContextVar[tuple[str, ...]] = ContextVar("step_homes", default=())
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -28,13 +32,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/parcelhouse/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def steps_in(folder: str) -> Iterator[None]:
+    """Put the steps that a block stores below ``folder``."""
+    token = _step_homes.set((*_step_homes.get(), folder))
+    try:
+        yield
+    finally:
+        _step_homes.reset(token)
+
+
+def step_folder(spark: SparkSession, label: str, is_result: bool = False) -> str:
+    """A new path for a step of the innermost ``steps_in`` block. Its result is a step of the block around it."""
+    homes = _step_homes.get()[:-1] if is_result else _step_homes.get()
+    return f"{homes[-1]}/{label}-{uuid.uuid4().hex}" if homes else new_folder(spark, label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a work folder and read them back.
 
     That cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    folder = step_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
