@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import Words
 from parcelhouse.llm.automaton import SuffixAutomaton
 from parcelhouse.llm.offsets import seeded_fraction, with_offsets
-from parcelhouse.llm.runtime import batch_function, document_key, row_with, store, temporary_steps, whole_row
+from parcelhouse.llm.runtime import batch_function, document_key, row_with, store, whole_row
 from parcelhouse.llm.spans import remaining_text
 from parcelhouse.operators.joins import lookup, stack
+from parcelhouse.storage.files import temporary_steps
 
 BLOCK_BYTES = 4 << 20
 

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 from weakref import WeakSet
@@ -19,13 +16,12 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.text import name_sql
 from parcelhouse.llm.arrays import batch_slices
 from parcelhouse.sizing import shuffle_partitions
-from parcelhouse.storage.files import Folder, temporary_folder
-from parcelhouse.workspace import new_folder
+from parcelhouse.storage.files import Folder
+from parcelhouse.workspace import new_folder, step_folder
 
 MOST_BROADCAST_ROWS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
-_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -104,24 +100,13 @@ class Stored:
         return F.broadcast(self.rows) if self.count <= MOST_BROADCAST_ROWS else self.rows
 
 
-@contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the steps that a block stores when it ends, apart from those that it stores as a result."""
-    with temporary_folder(spark, "steps") as folder:
-        token = _steps_folder.set(folder)
-        try:
-            yield
-        finally:
-            _steps_folder.reset(token)
-
-
 def store(rows: DataFrame, label: str, listed: str | None = None, is_result: bool = False) -> Stored:
     """Write a step to the shared work folder, where it outlives any executor, and free the shuffles that led to it.
 
     The entries of the array column ``listed`` are counted in place of the rows.
     """
-    spark, steps = rows.sparkSession, _steps_folder.get()
-    folder = f"{steps}/{label}-{uuid.uuid4().hex}" if steps and not is_result else new_folder(spark, label)
+    spark = rows.sparkSession
+    folder = step_folder(spark, label, is_result)
     count = F.coalesce(F.sum(F.size(listed)), F.lit(0)) if listed else F.count("*")
     seen, before = Observation(), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

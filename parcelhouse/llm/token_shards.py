@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, mix, numbered
 from parcelhouse.llm.offsets import seeded_fraction, stored_with_offsets
-from parcelhouse.llm.runtime import map_batches, ship_library, store, temporary_steps
+from parcelhouse.llm.runtime import map_batches, ship_library, store
 from parcelhouse.llm.ties import with_tiebreak
 from parcelhouse.llm.tokenizing import encoder_for, tokenizer_file
-from parcelhouse.storage.files import Folder
+from parcelhouse.storage.files import Folder, temporary_steps
 
 MANIFEST = "manifest.json"
 _FEISTEL_ROUNDS = 6
