@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import Words
 from parcelhouse.llm.automaton import SuffixAutomaton
 from parcelhouse.llm.offsets import seeded_fraction, with_offsets
-from parcelhouse.llm.runtime import batch_function, document_key, row_with, store, whole_row
+from parcelhouse.llm.runtime import batch_function, row_with, store, whole_row
 from parcelhouse.llm.spans import remaining_text
+from parcelhouse.llm.ties import keyed_rows
 from parcelhouse.operators.joins import lookup, stack
 from parcelhouse.storage.files import temporary_steps
 
@@ -158,7 +159,8 @@ def decontaminate(
         shared = spark.sparkContext.broadcast(matcher)
         return batch_function(spark, lambda texts, found: shared.value.scan(texts, found), _FOUND_SCHEMA)
 
-    rows = documents.select(whole_row(), document_key(), F.lit(None).cast(_FOUND_SCHEMA).alias("found"))
+    rows = keyed_rows(documents) if earlier else documents.select(whole_row())
+    rows = rows.withColumn("found", F.lit(None).cast(_FOUND_SCHEMA))
     if earlier:
         rows = lookup(rows.drop("found"), "key", _hits(rows, map(scanner, earlier)), "key", found="found")
     rows = rows.select("row", scanner(last)("row.text", "found").alias("found"))

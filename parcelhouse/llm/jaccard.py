@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import flat_values, numbered
 from parcelhouse.llm.components import components
-from parcelhouse.llm.runtime import Stored, document_key, map_batches, store, whole_row
+from parcelhouse.llm.runtime import Stored, map_batches, store
 from parcelhouse.llm.shingles import BLOCK_BYTES, HASH_BITS, ordered_sets
+from parcelhouse.llm.ties import keyed_rows
 from parcelhouse.operators.joins import Skewed, join_on_keys, lookup
 from parcelhouse.storage.files import temporary_steps
 
@@ -44,22 +45,19 @@ def near_duplicate_classes(
     used whole. Rows are compared by text alone, so repeated rows are copies and each gets its row in the result; a
     component whose ids are all null has a null id. Other columns are ignored, and no rows give no rows.
     """
-    classed = _classed_members(documents, width, percent, block_bytes)
+    with temporary_steps(documents.sparkSession):
+        join = _PrefixJoin(keyed_rows(documents.select("doc_id", "text")), width, percent, block_bytes)
+        classed = store(join.classed_members(), "classes", is_result=True).rows
     return classed.selectExpr("key.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "component_size")
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of ``near_duplicate_classes``, one row with the least id. All columns pass untouched."""
-    classed = _classed_members(documents, width, percent, BLOCK_BYTES).where("component_size > 1")
-    # Rows that are equal in id and text share a key, so the first key of a component can stand for several.
-    verdicts = classed.groupBy("key", F.expr("key = first AS is_first")).count().where("NOT is_first OR count > 1")
-    verdicts = store(verdicts, "near-duplicates")
-    rows = documents.select(whole_row(), document_key())
-    kept = join_on_keys(rows, verdicts.for_join(), ["key"], "left_anti")
-    repeated = verdicts.rows.where("is_first")
-    if not repeated.isEmpty():
-        kept = kept.union(join_on_keys(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    rows = keyed_rows(documents)
+    with temporary_steps(documents.sparkSession):
+        classed = _PrefixJoin(rows, width, percent, BLOCK_BYTES).classed_members()
+        dropped = store(classed.where("key != first").select("key"), "near-duplicates", is_result=True)
+    return join_on_keys(rows, dropped.for_join(), ["key"], "left_anti").select("row.*")
 
 
 def similar_pairs(
@@ -71,27 +69,21 @@ def similar_pairs(
     ``(doc_id, digest)``. Documents that cannot link may be missing from the members.
     """
     with temporary_steps(documents.sparkSession):
-        join = _PrefixJoin(documents, width, percent, block_bytes)
+        join = _PrefixJoin(keyed_rows(documents.select("doc_id", "text")), width, percent, block_bytes)
         pairs = join.verified(join.all_pairs(join.entries.withColumn("component", F.col("digest")))).rows
         members = join.members.where("digest IS NOT NULL").select("key.doc_id", "digest")
         links = pairs.where("is_link").drop("is_link")
         return store(links, "links", is_result=True).rows, store(members, "members", is_result=True).rows
 
 
-def _classed_members(documents: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    with temporary_steps(documents.sparkSession):
-        members = _PrefixJoin(documents, width, percent, block_bytes).classed_members()
-        return store(members, "classes", is_result=True).rows
-
-
 class _PrefixJoin:
     """The distinct sets that may link, their prefix entries, and the ways from entries to verified pairs."""
 
-    def __init__(self, documents: DataFrame, width: int, percent: int, block_bytes: int):
+    def __init__(self, rows: DataFrame, width: int, percent: int, block_bytes: int):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
         self._percent = percent
-        stored = store(ordered_sets(documents, width, percent, block_bytes), "shingle-sets").rows
+        stored = store(ordered_sets(rows, width, percent, block_bytes), "shingle-sets").rows
         self.members = stored.drop("shared")
         self._sets = store(stored.where("digest IS NOT NULL").drop("key").dropDuplicates(["digest"]), "sets").rows
         parities = ", ".join(f"{name} long" for name in _PARITY_WORDS)

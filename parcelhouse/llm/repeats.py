@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from parcelhouse.llm import bwt, spans
 from parcelhouse.llm.anchors import cut_segments
 from parcelhouse.llm.arrays import bounds_of, flat_bytes, list_array
-from parcelhouse.llm.runtime import document_key, map_batches, row_with, store, whole_row
+from parcelhouse.llm.runtime import map_batches, row_with, store
+from parcelhouse.llm.ties import keyed_rows
 from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.sizing import shuffle_partitions
 from parcelhouse.storage.files import temporary_steps
@@ -48,12 +49,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_bytes: int
     the ``kept_text``, which also lacks any character that a span cuts through.
 
     Null, empty and short texts have no spans; null keeps no bytes and a null text. Texts of any length are handled
-    whole. Repeated rows are occurrences like any other, and a null ``doc_id`` does no harm. Columns named like the
-    added ones are replaced, all others pass untouched, and no rows give no rows.
+    whole. Repeated rows are occurrences like any other and spread over the tasks, and a null ``doc_id`` does no harm.
+    Columns named like the added ones are replaced, all others pass untouched, and no rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    rows = documents.select(whole_row(), document_key())
+    rows = keyed_rows(documents)
     texts = rows.select("key", F.col("row.text").cast("binary").alias("text"), F.lit(1).cast("long").alias("copies"))
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
     with temporary_steps(documents.sparkSession):
@@ -108,14 +109,12 @@ def _distinct_strings(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     counted = occurrences.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    distinct = store(counted.select("anchor", "digest", "length", "copies", "first.*"), "distinct-segments")
-    loads = distinct.rows.groupBy("anchor").agg(F.sum("length").alias("load"))
-    wanted = _salted_lookup(distinct.rows, "anchor", loads, anchor_load="load")
+    distinct = store(counted.select("anchor", "digest", "length", "copies", "first.*"), "distinct-segments").rows
+    loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
+    wanted = _salted_lookup(distinct, "anchor", loads, anchor_load="load")
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("wanted"))
     filled = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
-    strings = store(texts.join(wanted, "key").select(F.inline(filled)).drop("start"), "strings")
-    # Rows that are equal in id and text each hand in the strings that were asked of one of them.
-    return strings.rows if strings.count == distinct.count else strings.rows.distinct()
+    return store(texts.join(wanted, "key").select(F.inline(filled)).drop("start"), "strings").rows
 
 
 def _merge_buckets(strings: DataFrame, window: int, buckets: int) -> DataFrame:

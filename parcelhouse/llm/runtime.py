@@ -70,11 +70,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def document_key() -> Column:
-    """A ``key`` that tells documents apart even if ids are null or repeated. Only rows equal in text too share it."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-
-
 def whole_row() -> Column:
     """All columns inside one named ``row``, where their names cannot clash with those an operator works with."""
     return F.struct("*").alias("row")

@@ -28,8 +28,7 @@ from parcelhouse.llm.arrays import (
     ranges,
     run_starts,
 )
-from parcelhouse.llm.runtime import document_key, grouped_evenly, groups_needed, ship_library
-from parcelhouse.llm.ties import with_tiebreak
+from parcelhouse.llm.runtime import grouped_evenly, groups_needed, ship_library
 
 HASH_BITS = 58
 BLOCK_BYTES = 4 << 20
@@ -71,14 +70,15 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF
 
 
-def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per row of ``(doc_id, text)``: its ``key``, and the ``size``, ``digest`` and ``shared`` part of its set.
+def ordered_sets(rows: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per document of ``keyed_rows``: its ``key``, and the ``size``, ``digest`` and ``shared`` part of its set.
 
     ``shared`` are the shingles that other documents have too, rarest first; the others come before them in the order.
     It is empty, and ``digest`` null, if too little is shared for a Jaccard similarity of ``percent`` with anything.
     """
-    ship_library(documents.sparkSession)
-    buckets = groups_needed(documents, block_bytes)
+    ship_library(rows.sparkSession)
+    texts = rows.select("key", "row.text")
+    buckets = groups_needed(texts, block_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
         addresses, counts = np.unique(_addresses(shingle_sets(block["text"], width)[0], buckets), return_counts=True)
@@ -124,11 +124,10 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
         columns = {"size": sizes, "digest": pa.array(digests, pa.binary()), "shared": list_array(shared, shared_bounds)}
         return pa.table({"key": block["key"], **columns})
 
-    keyed = with_tiebreak(documents.select("doc_id", "text"), "doc_id").select(document_key(), "text", "tiebreak")
-    dealt = keyed.select("key", "text", F.pmod(F.xxhash64("key", "tiebreak"), buckets).cast("int").alias("block"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), buckets).cast("int"))
     blocks = grouped_evenly(dealt, "block", buckets)
     questions = blocks.applyInArrow(ask, "bucket int, block int, shingles binary, counts binary")
     by_bucket = grouped_evenly(questions, "bucket", buckets)
     answers = by_bucket.applyInArrow(answer, "block int, bucket int, rarities binary")
-    schema = StructType([keyed.schema["key"], *StructType.fromDDL("size long, digest binary, shared array<long>")])
+    schema = StructType([texts.schema["key"], *StructType.fromDDL("size long, digest binary, shared array<long>")])
     return blocks.cogroup(grouped_evenly(answers, "block", buckets)).applyInArrow(arrange, schema)

@@ -32,6 +32,15 @@ def with_tiebreak(rows: DataFrame, key: str) -> DataFrame:
     return alone.select("row.*", none).union(store(marked, "tied-rows").rows)
 
 
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each whole ``row`` with a ``key`` of its ``doc_id`` and ``tiebreak``, which not even a copy of it shares.
+
+    So no join or group by that key can be hot, whatever the ids are.
+    """
+    told_apart = with_tiebreak(documents.select(whole_row(), "doc_id"), "doc_id")
+    return told_apart.select("row", F.struct("doc_id", "tiebreak").alias("key"))
+
+
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """Each ``row`` with a digest of its ``content`` and its number ``copy`` among the rows equal to it.
 

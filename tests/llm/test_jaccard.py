@@ -12,6 +12,7 @@ from parcelhouse.llm import components, jaccard
 from parcelhouse.llm.queries import near_duplicate_components
 from parcelhouse.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
 from parcelhouse.llm.shingles import HASH_BITS, ordered_sets
+from parcelhouse.llm.ties import keyed_rows
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_pass, frame, prose
 from tests.support import assert_matches_sql, assert_rows, sample_folder
 
@@ -67,7 +68,7 @@ def test_the_suffix_filter_never_overestimates(one, other, depth):
 
 def test_shingles_are_ordered_by_their_count_over_all_blocks(spark):
     rows = [(number, f"all own{number} half{number % 2} pair{number // 2}") for number in range(16)]
-    for row in ordered_sets(frame(spark, rows), 1, 50, block_bytes=300).collect():
+    for row in ordered_sets(keyed_rows(frame(spark, rows)), 1, 50, block_bytes=300).collect():
         assert row.size == 4 and [2 ** (shingle >> HASH_BITS) for shingle in row.shared] == [2, 8, 16]
 
 

@@ -3,13 +3,16 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.jaccard import near_duplicate_classes
+from parcelhouse.llm.decontamination import decontaminate
+from parcelhouse.llm.jaccard import near_duplicate_classes, without_near_duplicates
 from parcelhouse.llm.packing import pack_documents
+from parcelhouse.llm.repeats import remove_repeats
 from parcelhouse.llm.sharding import assign_shards
 from parcelhouse.llm.shingles import ordered_sets
-from parcelhouse.llm.ties import with_tiebreak
+from parcelhouse.llm.ties import keyed_rows, with_tiebreak
 from parcelhouse.llm.token_shards import write_token_shards
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_pass, frame, prose
 from tests.support import plan_of, settings
@@ -19,6 +22,22 @@ ROWS = [*((number, prose(number, 30)) for number in range(2 * COPIES)), *[(HOT_I
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.fixture
+def shuffled_joins(spark, monkeypatch):
+    """Plan as for a corpus so large that nothing is broadcast."""
+    monkeypatch.setattr("parcelhouse.llm.runtime.MOST_BROADCAST_ROWS", 0)
+    with settings(spark, UNCOALESCED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def spread_rows(rows):
+    """The rows, of which no task may have produced a quarter."""
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+    assert_other_columns_pass(found)
+    return found
+
+
 def test_every_row_stays_and_is_told_apart_whatever_the_partitioning(spark):
     rows = [*ROWS, *((None, text) for text in ODD_TEXTS * 2), *((-n, "again") for n in range(2, 11) for _ in range(n))]
     found, again = (with_tiebreak(frame(spark, rows, partitions), "doc_id").collect() for partitions in (1, 5))
@@ -64,7 +83,8 @@ def test_a_repeated_row_is_packed_in_many_groups(spark):
 
 def test_a_repeated_row_is_shingled_by_many_tasks_and_is_one_class(spark):
     with settings(spark, UNCOALESCED):
-        sets = ordered_sets(frame(spark, ROWS), 5, 80, block_bytes=20_000).withColumn("task", F.spark_partition_id())
+        sets = ordered_sets(keyed_rows(frame(spark, ROWS)), 5, 80, block_bytes=20_000)
+        sets = sets.withColumn("task", F.spark_partition_id())
         tasks = Counter(row.task for row in sets.collect() if row.key.doc_id == HOT_ID)
     assert tasks.total() == COPIES and max(tasks.values()) < COPIES / 3
     classes = near_duplicate_classes(frame(spark, ROWS), block_bytes=20_000).collect()
@@ -72,6 +92,27 @@ def test_a_repeated_row_is_shingled_by_many_tasks_and_is_one_class(spark):
     assert sorted(map(tuple, classes)) == expected
 
 
+def test_a_repeated_row_loses_its_text_in_many_tasks(spark, shuffled_joins):
+    found = spread_rows(remove_repeats(frame(spark, ROWS), 40))
+    expected = [(doc_id, "" if doc_id == HOT_ID else text) for doc_id, text in ROWS]
+    assert sorted((row.doc_id, row.kept_text) for row in found) == expected
+
+
+def test_a_repeated_row_meets_the_hits_of_earlier_blocks_in_many_tasks(spark, shuffled_joins):
+    words = prose(HOT_ID, 30).split()
+    items = spark.createDataFrame([("a", " ".join(words[:10])), ("b", " ".join(words[20:]))], ["item_id", "text"])
+    found = spread_rows(decontaminate(frame(spark, ROWS), items, block_bytes=20))
+    expected = [(doc_id, 20, ["a", "b"]) if doc_id == HOT_ID else (doc_id, 0, []) for doc_id, _ in ROWS]
+    assert sorted((row.doc_id, row.n_hit, row.item_ids) for row in found) == expected
+
+
+def test_of_copies_with_one_id_the_same_stays_whatever_their_order(spark, shuffled_joins):
+    rows = [(*row, f"source {place}") for place, row in enumerate(ROWS)]
+    frames = (spark.createDataFrame(order, ["doc_id", "text", "source"]) for order in (rows, rows[::-1]))
+    kept, again = (sorted(without_near_duplicates(documents).collect()) for documents in frames)
+    assert kept == again and [row[:2] for row in kept] == sorted(set(ROWS))
+
+
 def test_a_repeated_row_is_spread_along_the_token_stream(spark, tmp_path):
     end_id, rows = 50256, [(doc_id, None if doc_id == HOT_ID else text) for doc_id, text in ROWS]
     shards = write_token_shards(frame(spark, rows), str(tmp_path / "shards"), end_id, sequence_length=1 << 17)
