@@ -9,7 +9,7 @@ from parcelhouse.cli import main
 from parcelhouse.session import concurrently
 from parcelhouse.storage.files import temporary_steps
 from parcelhouse.streaming.runner import UNTIL_CAUGHT_UP, start
-from parcelhouse.workspace import materialize, shared_root, step_folder
+from parcelhouse.workspace import materialize, step_folder
 from tests.support import sample_folder
 
 
@@ -48,8 +48,9 @@ def test_a_stream_holds_the_steps_of_one_batch_at_a_time(spark, tmp_path):
     assert held == [1, 1, 1] and not steps[-1].exists()
 
 
-def test_a_command_leaves_its_output_and_no_steps(spark, tmp_path):
-    root, target = Path(urlsplit(shared_root(spark)).path), str(tmp_path / "report")
-    before = set(root.rglob("*.parquet"))
+def test_a_command_leaves_its_output_and_no_steps(spark, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's own work folder.
+    root, target = tmp_path / "work", str(tmp_path / "report")
+    monkeypatch.setattr("parcelhouse.workspace.shared_root", lambda _: str(root))
     main(["report", "route_punctuality", "--source", sample_folder("sf0.001"), "--target", target])
-    assert set(root.rglob("*.parquet")) == before and not spark.read.parquet(target).isEmpty()
+    assert root.exists() and not list(root.rglob("*.parquet")) and not spark.read.parquet(target).isEmpty()
