@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelhouse.operators.joins import stack
 from parcelhouse.plans.nightly import ONE_DAY, run_warehouse
 from parcelhouse.plans.warehouse import SUBJECTS, Warehouse
+from parcelhouse.sizing import dealt_anew
 from parcelhouse.sources.snapshot import SNAPSHOT_DATE, SNAPSHOT_TABLES, Snapshot, Sources
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.workspace import new_folder
@@ -31,7 +32,8 @@ def run_night(
     merged_until = progress.note(_MERGED_UNTIL, str(date.min))
     if not first_run and merged_until < str(run_date):
         since, until = (F.lit(str(day)).cast("timestamp_ntz") for day in (merged_until, run_date))
-        mirror.apply(messages.where((F.col("arrived_at") >= since) & (F.col("arrived_at") < until)))
+        arrived = messages.where((F.col("arrived_at") >= since) & (F.col("arrived_at") < until))
+        mirror.apply(dealt_anew(arrived, "msg_id"))
         progress.record({_MERGED_UNTIL: str(run_date)})
     warehouse = Warehouse(mirror, folder)
     run_warehouse(warehouse, run_date, first_run)

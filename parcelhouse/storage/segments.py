@@ -19,11 +19,15 @@ from parcelhouse.functions.text import name_sql, text_sql
 from parcelhouse.operators.changes import EXISTS, EXISTS_SINCE
 from parcelhouse.operators.joins import join_on_keys, stack
 from parcelhouse.operators.keys import Keys, restricted
+from parcelhouse.sizing import is_small
 from parcelhouse.storage.versions import Segment, Version
+from parcelhouse.workspace import materialize
 
 MOST_SEGMENTS = 16
 # A read or a compaction leaves rows alone while they outnumber the newer ones this many times.
 SIZE_RATIO = 4
+# Parquet looks up every value in its column's dictionary. Larger ones, as of names or times, slow a write down.
+_WRITE_OPTIONS = {"parquet.dictionary.page.size": 64 << 10}
 
 SEGMENT = "_segment"
 RESERVED_NAMES = (EXISTS, EXISTS_SINCE, SEGMENT)
@@ -82,13 +86,16 @@ class SegmentFiles:
         }
         name, seen = f"{version.number + 1:012d}-{uuid.uuid4().hex[:12]}", Observation()
         entries = entries.observe(seen, *[F.expr(f"{figure} AS {label}") for label, figure in figures.items()])
-        entries.write.partitionBy(*version.partition_by).parquet(self.path_of(name))
+        writer = entries.drop(*self._null_columns(rows)).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy(*version.partition_by).parquet(self.path_of(name))
         found = seen.get
         if found["keyless"]:
             raise ValueError(f"{found['keyless']} rows for {self.folder} have a null key")
         return Segment(name, found["rows"], found["key_range"], version.schema.names, overrides)
 
     def check_unique(self, segment: Segment) -> None:
+        if len(self.version.keys) == 1 and self._leading_number() and self._distinct_numbers(segment) == segment.rows:
+            return
         copies = self.scan([segment]).groupBy(*self.version.keys).agg(F.count("*").alias("_copies"))
         repeated = copies.where("_copies > 1").drop("_copies").first()
         if repeated is not None:
@@ -128,15 +135,20 @@ class SegmentFiles:
 
         A filter on key columns keeps or drops all entries of a key together. Any other might keep an entry that a
         newer one has replaced, so the entries of the keys it finds are then ranked, by their narrow columns alone.
+        Of a large table with few changes, only the changed keys among them are.
         """
         keys, entries = self.version.keys, self.scan(self.version.segments)
+        newer = [segment for segment in self.version.segments if segment.overrides]
+        older = [segment for segment in self.version.segments if not segment.overrides]
         picked = pick(entries)
-        if not any(segment.overrides for segment in self.version.segments):
+        if not newer:
             return picked.where(EXISTS)
         if is_by_key:
             return self._resolve(picked).where(EXISTS)
         if self.version.schema[keys[0]].nullable:
             rivals = self.match_keys(entries, picked, "left_semi")
+        elif _rows_in(older) > SIZE_RATIO * _rows_in(newer) and not is_small(entries):
+            return self._unless_replaced(picked, entries, self.scan(newer))
         else:
             rivals = restricted(entries, Keys.of(picked, keys[0]))
         winners = self._newest(rivals).where(f"_verdict.{EXISTS}").select(*keys, SEGMENT)
@@ -149,6 +161,30 @@ class SegmentFiles:
             return join_on_keys(rows, other.select(*keys), keys, how)
         return rows.join(other.select(*keys), keys, how)
 
+    def _unless_replaced(self, picked: DataFrame, entries: DataFrame, changed: DataFrame) -> DataFrame:
+        """The current rows among ``picked``. The winners are stored, so each use of the rows takes just one scan."""
+        keys = self.version.keys
+        contested = Keys.of(self.match_keys(picked, changed, "left_semi"), keys[0])
+        winner = F.expr(f"IF(_verdict.{EXISTS}, {SEGMENT}, '') AS _winner")
+        winners = materialize(self._newest(restricted(entries, contested)).select(*keys, winner), "winners")
+        is_current = f"coalesce({SEGMENT} = _winner, {EXISTS})"
+        return join_on_keys(picked, winners, keys, "left").where(is_current).drop("_winner")
+
+    def _distinct_numbers(self, segment: Segment) -> int:
+        """Count the values of the leading key as bits, so that 64 neighbours are grouped and shuffled as one row."""
+        number = f"bigint({self._leading_number()})"
+        bits = F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS bits")
+        runs = self.scan([segment]).groupBy(F.expr(f"shiftright({number}, 6)")).agg(bits)
+        return runs.agg(F.sum(F.bit_count("bits"))).first()[0]
+
+    def _null_columns(self, rows: DataFrame) -> list[str]:
+        """The columns that ``rows`` give as plain ``NULL``. A file may lack them, since they read as null then too."""
+        version, given = self.version, dict(rows.dtypes)
+        nulls = [name for name in version.schema.names if given.get(name) == "void"]
+        if version.order_by in nulls and EXISTS_SINCE not in given:
+            nulls.append(EXISTS_SINCE)
+        return [name for name in nulls if name not in version.partition_by]
+
     def _leading_number(self) -> str | None:
         """The first key column, if it is a whole number that cannot be null."""
         for key in self.version.keys[:1]:
