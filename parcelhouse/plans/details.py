@@ -101,10 +101,9 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
 
 def widen_waybills(waybills: DataFrame, sources: Sources) -> DataFrame:
     """Waybills with their customer, courier and area, and the warehouses, vehicle and route of the newest leg."""
-    rows = with_newest_leg(over_all_cores(waybills, "id"), sources, "sw_id", "ew_id", "route_id", "transport_tool_id")
+    rows, vehicle = over_all_cores(waybills, "id"), {"tt_id": "id", "tt_name": "license_plate"}
     rows = lookup(rows, Skewed(waybills, "cid"), sources.table("tbl_customer"), cname="name", ctype="type")
-    vehicles = sources.table("tbl_transport_tool")
-    rows = lookup(rows, "transport_tool_id", vehicles, tt_id="id", tt_name="license_plate")
+    rows = with_newest_leg(rows, sources, "sw_id", "ew_id", "route_id", vehicle=vehicle)
     rows = with_courier_dot(rows, sources)
     rows = lookup(rows, "manage_area_id", sources.table("tbl_areas"), area_id="id", area_name="name")
     rows = with_warehouse(rows, "sw", sources)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,10 +72,22 @@ def with_courier_dot(rows: DataFrame, sources: Sources) -> DataFrame:
     return lookup(rows, "_dot", sources.table("tbl_dot"), **dot).drop("_dot")
 
 
-def with_newest_leg(waybills: DataFrame, sources: Sources, *columns: str) -> DataFrame:
-    """Add ``columns`` of the transport record that was entered last under each ``waybill_number``."""
-    legs = newest_per(sources.table("tbl_transport_record"), "pw_waybill_number", *columns)
-    return lookup(waybills, Skewed(waybills, "waybill_number"), legs, "pw_waybill_number", **same_names(*columns))
+def with_newest_leg(
+    waybills: DataFrame, sources: Sources, *columns: str, vehicle: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add ``columns`` of the transport record that was entered last under each ``waybill_number``.
+
+    Any columns of its ``vehicle`` are looked up for the narrow legs. Done for the waybills, that would shuffle them
+    once more, and send all those without a leg to one task.
+    """
+    records = sources.table("tbl_transport_record")
+    if vehicle:
+        legs = newest_per(records, "pw_waybill_number", *columns, "transport_tool_id")
+        legs = lookup(legs, "transport_tool_id", sources.table("tbl_transport_tool"), **vehicle)
+    else:
+        legs = newest_per(records, "pw_waybill_number", *columns)
+    added = same_names(*columns, *vehicle or ())
+    return lookup(waybills, Skewed(waybills, "waybill_number"), legs, "pw_waybill_number", **added)
 
 
 def with_warehouse(rows: DataFrame, end: str, sources: Sources) -> DataFrame:

@@ -9,12 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.keys import Keys, restricted
+from parcelhouse.plans.details import widen_waybills
 from parcelhouse.plans.night_cycle import run_night, warehouse_night_cycle
 from parcelhouse.plans.night_cycle_sql import WAREHOUSE_NIGHT_CYCLE
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.table import Table
-from tests.support import Stop, assert_matches_sql, assert_rows, plan_of, sample_folder, treated_as_large
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    records,
+    sample_folder,
+    settings,
+    treated_as_large,
+    write_data_folder,
+)
 
 
 def test_the_messages_of_one_night_are_parsed_on_all_cores(spark, tmp_path):
@@ -73,6 +84,25 @@ def test_a_repeated_key_is_found_among_any_numbers(spark, tmp_path):
             table.replace(spark.createDataFrame(zip([*ids, repeated]), "id long"))
 
 
+def test_waybills_without_a_leg_do_not_meet_in_one_task(spark, tmp_path):
+    legs = (1, "W1", 5), (2, "W1", 7), (3, "W2", 5), (4, "W2", None), (5, "W3", -1), (6, None, 5), (7, "W4", 8)
+    vehicles = [(n, f"plate {n}") for n in (*range(50_000), 8)]
+    folder = write_data_folder(
+        tmp_path,
+        tbl_waybill=records("id waybill_number", (0, None), *[(n, f"W{n}") for n in range(1, 400)]),
+        tbl_transport_record=records("id pw_waybill_number transport_tool_id", *legs),
+        tbl_transport_tool=records("id license_plate", *vehicles),
+    )
+    sources = Snapshot(spark, folder)
+    # Only the vehicles are too large to broadcast.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"}):
+        rows = widen_waybills(sources.table("tbl_waybill"), sources)
+        shares = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 401 and max(shares) < 100
+    with_vehicle = rows.select("id", "tt_id", "tt_name").dropna(thresh=2)
+    assert_rows(with_vehicle, [(1, 7, "plate 7"), (4, 8, "plate 8"), (4, 8, "plate 8")])
+
+
 def test_the_night_cycle_matches_its_sql_on_the_paths_for_large_tables(spark):
     folder = sample_folder("sf0.01")
     with treated_as_large():
