@@ -2,6 +2,7 @@
 
 Lookups into tables that grow with the business come first, while the rows are narrow, and are combined so
 that the facts are shuffled as rarely as possible. The small network tables follow in the last stage.
+Where ``tasks`` is given, the facts are shuffled to that many, so that each holds a bounded share of them.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ COMPANY_COLUMNS = {
 }
 
 
-def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
+def widen_express_bills(bills: DataFrame, sources: Sources, tasks: int | None = None) -> DataFrame:
     """Bills with their customer, address, courier, scanning dot, company and code names.
 
     ``type`` becomes the customer's type, and ``order_terminal_type`` is null where its code is unlisted.
@@ -88,8 +89,8 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
     scans = newest_per(sources.table("tbl_pkg"), "pw_bill", "pw_dot_id")
 
     rows = over_all_cores(bills, "id").drop("type").withColumnRenamed("order_terminal_type", "terminal")
-    rows = lookup(rows, Skewed(bills, "express_number"), scans, "pw_bill", scanned_at="pw_dot_id")
-    rows = lookup(rows, Skewed(bills, "cid"), customers, cname="name", type="type", caddress="address")
+    rows = lookup(rows, Skewed(bills, "express_number", tasks=tasks), scans, "pw_bill", scanned_at="pw_dot_id")
+    rows = lookup(rows, Skewed(bills, "cid", tasks=tasks), customers, cname="name", type="type", caddress="address")
     rows = lookup(rows, "eid", sources.table("tbl_courier"), ename="name")
     rows = lookup(rows, "scanned_at", sources.table("tbl_dot"), dot_id="id", dot_name="dot_name")
     rows = with_company(rows, "dot_id", sources, "dot", company_name="company_name")
@@ -99,11 +100,12 @@ def widen_express_bills(bills: DataFrame, sources: Sources) -> DataFrame:
     return rows.selectExpr(*BILL_COLUMNS).withColumn("day", day_label("cdt"))
 
 
-def widen_waybills(waybills: DataFrame, sources: Sources) -> DataFrame:
+def widen_waybills(waybills: DataFrame, sources: Sources, tasks: int | None = None) -> DataFrame:
     """Waybills with their customer, courier and area, and the warehouses, vehicle and route of the newest leg."""
+    by_customer, by_number = (Skewed(waybills, key, tasks=tasks) for key in ("cid", "waybill_number"))
     rows, vehicle = over_all_cores(waybills, "id"), {"tt_id": "id", "tt_name": "license_plate"}
-    rows = lookup(rows, Skewed(waybills, "cid"), sources.table("tbl_customer"), cname="name", ctype="type")
-    rows = with_newest_leg(rows, sources, "sw_id", "ew_id", "route_id", vehicle=vehicle)
+    rows = lookup(rows, by_customer, sources.table("tbl_customer"), cname="name", ctype="type")
+    rows = with_newest_leg(rows, sources, "sw_id", "ew_id", "route_id", vehicle=vehicle, key=by_number)
     rows = with_courier_dot(rows, sources)
     rows = lookup(rows, "manage_area_id", sources.table("tbl_areas"), area_id="id", area_name="name")
     rows = with_warehouse(rows, "sw", sources)
@@ -130,11 +132,11 @@ def _senders_by_waybill_number(sources: Sources) -> DataFrame:
     return lookup(numbers, by_customer, senders, "ciid", **sender)
 
 
-def widen_transport_records(records: DataFrame, sources: Sources) -> DataFrame:
+def widen_transport_records(records: DataFrame, sources: Sources, tasks: int | None = None) -> DataFrame:
     """Legs with their start warehouse, its company, city and receiving dot, and the sender and package."""
     sender = same_names("package_id", "package_name", "cid", "cname", "type")
     senders = _senders_by_waybill_number(sources)
-    rows = lookup(records, Skewed(records, "pw_waybill_number"), senders, "waybill_number", **sender)
+    rows = lookup(records, Skewed(records, "pw_waybill_number", tasks=tasks), senders, "waybill_number", **sender)
 
     receipts = newest_per(sources.table("tbl_push_warehouse"), "warehouse_id", "pw_dot_id")
     rows = lookup(rows, "sw_id", sources.table("tbl_warehouse"), warehouse_id="id", sw_name="name")

@@ -73,12 +73,16 @@ def with_courier_dot(rows: DataFrame, sources: Sources) -> DataFrame:
 
 
 def with_newest_leg(
-    waybills: DataFrame, sources: Sources, *columns: str, vehicle: Mapping[str, str] | None = None
+    waybills: DataFrame,
+    sources: Sources,
+    *columns: str,
+    vehicle: Mapping[str, str] | None = None,
+    key: Skewed | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the transport record that was entered last under each ``waybill_number``.
 
     Any columns of its ``vehicle`` are looked up for the narrow legs. Done for the waybills, that would shuffle them
-    once more, and send all those without a leg to one task.
+    once more, and send all those without a leg to one task. Waybills that are no plain scan need their own ``key``.
     """
     records = sources.table("tbl_transport_record")
     if vehicle:
@@ -87,7 +91,7 @@ def with_newest_leg(
     else:
         legs = newest_per(records, "pw_waybill_number", *columns)
     added = same_names(*columns, *vehicle or ())
-    return lookup(waybills, Skewed(waybills, "waybill_number"), legs, "pw_waybill_number", **added)
+    return lookup(waybills, key or Skewed(waybills, "waybill_number"), legs, "pw_waybill_number", **added)
 
 
 def with_warehouse(rows: DataFrame, end: str, sources: Sources) -> DataFrame:

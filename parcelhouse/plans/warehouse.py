@@ -15,6 +15,7 @@ from parcelhouse.operators.keys import Keys
 from parcelhouse.plans import details, summaries
 from parcelhouse.plans.lookups import Narrowed, Step
 from parcelhouse.plans.sendings import CustomerTotals
+from parcelhouse.sizing import sorting_tasks
 from parcelhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot, Sources, created_before, created_on
 from parcelhouse.storage.table import Notes, Table
 from parcelhouse.workspace import cached, new_folder
@@ -36,7 +37,7 @@ class Subject:
 
     name: str
     facts: str
-    widen: Callable[[DataFrame, Sources], DataFrame]
+    widen: Callable[..., DataFrame]
     spread: summaries.DailySpread | None
     by_day: bool = False
     trail: Sequence[Step] = ()
@@ -144,7 +145,7 @@ class Warehouse:
             written = self.customer_totals().load(before, notes)
         elif subject.by_day:
             facts = facts.where(created_before(before)) if before else facts
-            written = table.upsert_changed(subject.widen(facts, self.sources), notes)
+            written = table.upsert_changed(subject.widen(facts, self.sources, tasks=sorting_tasks(facts)), notes)
         else:
             written = table.replace(subject.widen(facts, self.sources), notes)
         log.info("%s: %d detail rows written", subject.name, written)

@@ -1,6 +1,7 @@
 """A night over large tables uses all cores, reads nothing twice without need, and gives the rows of a small one."""
 
 import random
+import re
 from datetime import date
 from unittest.mock import patch
 
@@ -8,10 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from parcelhouse import sizing
+from parcelhouse.operators.joins import Skewed, lookup
 from parcelhouse.operators.keys import Keys, restricted
+from parcelhouse.plans import warehouse_sql
 from parcelhouse.plans.details import widen_waybills
 from parcelhouse.plans.night_cycle import run_night, warehouse_night_cycle
 from parcelhouse.plans.night_cycle_sql import WAREHOUSE_NIGHT_CYCLE
+from parcelhouse.plans.warehouse import SUBJECTS, Warehouse
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.table import Table
@@ -103,6 +108,31 @@ def test_waybills_without_a_leg_do_not_meet_in_one_task(spark, tmp_path):
     assert_rows(with_vehicle, [(1, 7, "plate 7"), (4, 8, "plate 8"), (4, 8, "plate 8")])
 
 
+@pytest.mark.parametrize("name", ["express_bill", "waybill", "warehouse"])
+def test_a_whole_load_takes_more_tasks_for_more_facts(spark, tmp_path, dirty_folder, name):
+    subject, sources = SUBJECTS[name], Snapshot(spark, dirty_folder)
+    tasks = 2 * max(8, spark.sparkContext.defaultParallelism)
+    share = sizing.input_bytes(sources.table(subject.facts)) // tasks
+    with treated_as_large(), patch.object(sizing, "SORTED_SHARE_BYTES", share):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(Table, "upsert") as upsert:
+            Warehouse(sources, str(tmp_path)).load_detail(subject)
+            rows = upsert.call_args.args[0]
+            assert str(tasks) in re.findall(r"_salt#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
+            assert_matches_sql(rows, dirty_folder, getattr(warehouse_sql, f"{name.upper()}_DETAIL"))
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles", "tasks"), [("-1", 2, 20), ("1m", 0, 2)])
+def test_a_lookup_in_many_tasks_spreads_hot_and_null_keys_and_adds_no_shuffle(spark, broadcast_limit, shuffles, tasks):
+    key = "CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows, source = spark.range(4000, numPartitions=2).selectExpr("id", key), spark.range(3000)
+    with treated_as_large(), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = lookup(rows, Skewed(rows, "key", tasks=20), source, doubled="2 * id")
+        assert plan_of(found).count("hashpartitioning") == shuffles
+        shares = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == tasks and max(shares) < 2 * 4000 / tasks
+    assert_rows(found, rows.selectExpr("*", "IF(key < 3000, 2 * key, NULL)").collect())
+
+
 def test_the_night_cycle_matches_its_sql_on_the_paths_for_large_tables(spark):
     folder = sample_folder("sf0.01")
     with treated_as_large():
