@@ -37,6 +37,12 @@ def _rows_in(segments: Sequence[Segment]) -> int:
     return sum(segment.rows for segment in segments)
 
 
+def _supersede(newer: Sequence[Segment], older: Sequence[Segment]) -> bool:
+    """Whether the entries of ``older`` have no say about any key of ``newer``, as a snapshot has none after changes."""
+    is_outranked = older[-1].name < newer[0].name and not any(segment.has_order for segment in older)
+    return is_outranked and not any(segment.has_updates for segment in newer)
+
+
 def first_to_merge(segments: Sequence[Segment]) -> int | None:
     """Where a compaction should start, if one is due.
 
@@ -79,10 +85,13 @@ class SegmentFiles:
             entries = entries.sortWithinPartitions(*version.partition_by, *version.sort_by)
         keyless = " OR ".join(f"{name_sql(field.name)} IS NULL" for field in version.schema if not field.nullable)
         leading = self._leading_number() or "NULL"
+        ordered = f"{name_sql(version.order_by)} IS NOT NULL" if version.order_by else "false"
         figures = {
             "rows": "count(1)",
             "keyless": f"count_if({keyless or 'false'})",
             "key_range": f"array(min({leading}), max({leading}))",
+            "has_updates": f"count_if({EXISTS} IS NULL) > 0",
+            "has_order": f"count_if({ordered}) > 0",
         }
         name, seen = f"{version.number + 1:012d}-{uuid.uuid4().hex[:12]}", Observation()
         entries = entries.observe(seen, *[F.expr(f"{figure} AS {label}") for label, figure in figures.items()])
@@ -91,7 +100,8 @@ class SegmentFiles:
         found = seen.get
         if found["keyless"]:
             raise ValueError(f"{found['keyless']} rows for {self.folder} have a null key")
-        return Segment(name, found["rows"], found["key_range"], version.schema.names, overrides)
+        content = {label: found[label] for label in ("rows", "key_range", "has_updates", "has_order")}
+        return Segment(name, columns=version.schema.names, overrides=overrides, **content)
 
     def check_unique(self, segment: Segment) -> None:
         if len(self.version.keys) == 1 and self._leading_number() and self._distinct_numbers(segment) == segment.rows:
@@ -127,7 +137,9 @@ class SegmentFiles:
         if is_beyond_reach:
             parts.append(settled.where(is_beyond_reach))
             settled = settled.where(f"NOT ({is_beyond_reach})")
-        contested = self.match_keys(settled, changed, "left_semi").unionByName(changed)
+        contested = changed
+        if not _supersede(newer, older):
+            contested = self.match_keys(settled, changed, "left_semi").unionByName(changed)
         return stack([*parts, self.match_keys(settled, changed, "left_anti"), self._resolve(contested)])
 
     def current_rows(self, pick: Callable[[DataFrame], DataFrame], is_by_key: bool) -> DataFrame:

@@ -19,6 +19,8 @@ class Segment:
     """One Parquet folder, written once, with at most one entry per key.
 
     A segment that ``overrides`` may replace or remove rows of earlier segments; any other is known not to.
+    ``has_updates`` says that an entry may leave it to others whether its row exists, and ``has_order`` that an entry
+    may have a value in the table's order column. Both are assumed where a version file does not say.
     """
 
     name: str
@@ -26,6 +28,8 @@ class Segment:
     key_range: list[int | None]
     columns: list[str]
     overrides: bool
+    has_updates: bool = True
+    has_order: bool = True
 
 
 @dataclass(frozen=True)

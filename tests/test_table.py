@@ -1,5 +1,6 @@
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -142,6 +143,43 @@ def test_a_small_change_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_p
     assert_rows(stored.read().groupBy("name").count(), [("start", 4999), ("new", 1)])
 
 
+@pytest.mark.parametrize("order_by", [None, "at"])
+def test_a_snapshot_under_inserts_and_deletes_is_scanned_once(spark, tmp_path, rows, order_by):
+    stored = Table(spark, str(tmp_path), null_keys=True, order_by=order_by)
+    start = [(key, "start", None) for key in (None, 1, 9, *range(40))]
+    stored.append(rows(*start, schema="id long, name string, at int"))
+    changes = [(1, "a", 1, "insert"), (1, "", 2, "insert"), (2, None, None, "insert"), (3, "b", 1, "delete")]
+    changes += [(None, "c", 1, "insert"), (50, "d", 1, "insert"), (50, "d", 1, "insert"), (51, "e", 1, "delete")]
+    log = rows(*changes, schema="id long, name string, at int, op string")
+    stored.apply(log if order_by else log.selectExpr("*", "at AS turn"), order=order_by or "turn")
+    assert "LeftAnti" in plan_of(stored.read()) and "LeftSemi" not in plan_of(stored.read())
+    untouched = [(key, "start") for key, *_ in start if key not in (None, 1, 2, 3)]
+    assert_rows(stored.read().drop("at"), [*untouched, (1, ""), (2, None), (None, "c"), (50, "d")])
+
+
+def test_old_rows_keep_their_say_against_late_changes_updates_and_earlier_deletes(spark, tmp_path, rows):
+    start, schema = spark.range(40).selectExpr("id", "'start' AS name", "5 AS at"), "id long, name string, at int"
+    late = Table(spark, f"{tmp_path}/late", order_by="at")
+    updated, returned = Table(spark, f"{tmp_path}/updated"), Table(spark, f"{tmp_path}/returned")
+    for table in (late, updated, returned):
+        table.append(start)
+    late.upsert(rows((1, "stale", 4), (2, "new", 6), schema=schema))
+    updated.apply(rows((2, "new", 6, "update"), (50, "absent", 6, "update"), schema=f"{schema}, op string"))
+    returned.delete(spark.range(2, 3))
+    returned.insert(rows((2, "new", 6), schema=schema))
+    for table in (late, updated, returned):
+        assert_rows(table.read(), [*start.where("id != 2").collect(), (2, "new", 6)])
+
+
+def test_a_version_file_that_does_not_describe_its_entries_is_read_with_care(spark, tmp_path, rows):
+    stored = Table(spark, str(tmp_path), order_by="name")
+    stored.append(spark.range(40).selectExpr("id", "'m' AS name"))
+    stored.upsert(rows((1, "a"), (2, "z")))
+    read_text = Folder.read_text
+    with patch.object(Folder, "read_text", lambda *given: re.sub(r', "has_\w+": \w+', "", read_text(*given))):
+        assert_rows(Table(spark, str(tmp_path)).read().where("name != 'm'"), [(2, "z")])
+
+
 def test_old_rows_bypass_the_join_when_only_the_newest_ids_change(spark, tmp_path, rows):
     stored = Table(spark, str(tmp_path))
     stored.append(spark.range(5000).selectExpr("id", "'start' AS name"))
