analytics_mirror_stream: parse both feeds in one scan of a batch

Symptom: Every batch was read three times: for freight, for the CRM and for unknown topics.
Evidence: On the 0.03 GB feed the query read 1,044,512 rows, 849,144 of them in those three scans. Each table's write then ran over three times as many cached partitions as the batch had.
Fix: Messages pass through both parsers in one scan. As a task now sorts both feeds, images are first cut down to the texts of their table's columns. A mirror that follows schema changes needs whole images, and keeps separate tasks for each feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 1184 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 50.74 -> 28.52 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3175 -> 3607 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 305.02 -> 171.73 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1203 -> 908 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 50.74 -> 28.52 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -16,16 +16,15 @@ columns (CRM changes with a null ``value``) and gain:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from parcelhouse.functions.json_text import TEXT_FIELDS, keep_digits, with_json_object
 from parcelhouse.functions.text import is_blank_sql, list_sql, name_sql, typed_sql
 from parcelhouse.operators.changes import DELETE, INSERT, UPDATE
-from parcelhouse.operators.joins import stack
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES_OF, schema_of, topic_of
 
 Fields = Sequence[str] | None
@@ -92,6 +91,7 @@ def _id_sql(image: str) -> str:
 
 def _reason_sql(topic: str, lacks_id: str, has_image: str) -> str:
     return f"""CASE
+        WHEN NOT topic <=> '{topic}' THEN 'unknown_topic'
         WHEN envelope IS NULL THEN IF({is_blank_sql("value")}, 'blank', 'malformed')
         WHEN (table_name IN {list_sql(TABLES_OF[topic])}) IS NOT TRUE THEN 'unknown_table'
         WHEN {lacks_id} THEN IF({has_image}, 'no_id', 'no_image')
@@ -113,6 +113,11 @@ def envelopes(messages: DataFrame, topic: str, fields: Fields = None) -> DataFra
     return parsed.where("envelope IS NOT NULL")
 
 
+def _with_envelope(messages: DataFrame, topic: str, declared: str) -> DataFrame:
+    """Messages of other topics pass unparsed, with a null ``envelope``."""
+    return with_json_object(messages, "envelope", F.when(F.col("topic") == topic, keep_digits("value")), declared)
+
+
 def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     """``before`` doubles the size of an update, so it is parsed only where there is no ``after``."""
     image_type = _image_type(fields)
@@ -122,7 +127,7 @@ def _parse_freight(messages: DataFrame, fields: Fields) -> DataFrame:
     before = F.when(lacks_after, F.from_json(keep_digits("value"), f"before {image_type}")["before"])
     found = F.expr(freight_table_sql("envelope.table")), F.coalesce("envelope.after", before)
     return (
-        with_json_object(messages.where(f"topic = '{FREIGHT}'"), "envelope", keep_digits("value"), envelope)
+        _with_envelope(messages, FREIGHT, envelope)
         .select("*", F.inline(F.array(F.struct(*found))).alias("table_name", "image"))
         .selectExpr("*", f"{_id_sql('image')} AS id")
         .selectExpr(
@@ -144,7 +149,7 @@ def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
     """
     envelope = "table string, type string, es string, id string, data array<string>, old array<string>"
     # An element that is a text reads like the object it spells. Such a text needs escapes, which few messages have.
-    elements = r"IF(contains(value, '\\'), from_json(value, 'data array<variant>').data, NULL)"
+    elements = rf"IF(topic = '{CRM}' AND contains(value, '\\'), from_json(value, 'data array<variant>').data, NULL)"
     image = f"""from_json(IF(startswith(to_json(get(elements, row_no)), '"'), NULL, item), '{_image_type(fields)}')"""
     images = f"""transform(
         IF(table_name IN {list_sql(TABLES_OF[CRM])}, envelope.data, NULL),
@@ -152,7 +157,7 @@ def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
     )"""
     has_image = "get_json_object(value, '$.data') != '[]'"
     return (
-        with_json_object(messages.where(f"topic = '{CRM}'"), "envelope", keep_digits("value"), envelope)
+        _with_envelope(messages, CRM, envelope)
         .selectExpr("*", f"{crm_table_sql('envelope.table')} AS table_name", f"explode(array({elements})) AS elements")
         .selectExpr("*", f"explode(array(filter({images}, found -> {_id_sql('found.image')} IS NOT NULL))) AS images")
         .selectExpr(
@@ -181,18 +186,25 @@ def _parse_crm(messages: DataFrame, fields: Fields) -> DataFrame:
 
 
 _PARSERS = {FREIGHT: _parse_freight, CRM: _parse_crm}
+_PARSED = ("table_name", "id", "op", "known_op", "image", CHANGE_ORDER.name, "reason")
 
 
 def parse_messages(messages: DataFrame, topics: Sequence[str] | None = None, fields: Fields = None) -> DataFrame:
-    """Account for every message of ``topics`` (of any topic by default) with one parse.
+    """Account for every message of ``topics`` (of any topic by default) with one scan and one parse.
 
-    A message gives its changes, with a null ``reason``, or else one row with the ``reason`` why it has none.
+    A message gives its changes, with a null ``reason``, or else one row with the ``reason`` why it has none. It
+    passes through each feed's parser in turn, and keeps the columns from that of its own topic.
     """
-    parsed = stack(_PARSERS[topic](messages, fields).drop("given") for topic in topics or _PARSERS)
-    if topics:
-        return parsed
-    strays = messages.where(f"(topic IN {list_sql(_PARSERS)}) IS NOT TRUE").selectExpr("*", "'unknown_topic' AS reason")
-    return parsed.unionByName(strays, allowMissingColumns=True)
+    rows, known = messages.where(f"topic IN {list_sql(topics)}") if topics else messages, topics or _PARSERS
+    for topic in known:
+        rows = _PARSERS[topic](rows, fields).withColumnsRenamed({name: f"{topic}_{name}" for name in _PARSED})
+
+    def of_own_topic(name: str) -> str:
+        cases = " ".join(f"WHEN '{topic}' THEN {topic}_{name}" for topic in known)
+        otherwise = "'unknown_topic'" if name == "reason" else "NULL"
+        return f"CASE topic {cases} ELSE {otherwise} END AS {name}"
+
+    return rows.selectExpr(*messages.columns, *map(of_own_topic, _PARSED))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -216,6 +228,7 @@ def changes(messages: DataFrame, topic: str, tables: Sequence[str] | None = None
 
     CRM changes also have ``given``: the names of the columns that an update says it has changed.
     """
+    messages = messages.where(f"topic = '{topic}'")
     if tables is None:
         return accepted(_PARSERS[topic](messages, fields))
     return accepted(_PARSERS[topic](may_concern(messages, tables), fields)).where(f"table_name IN {list_sql(tables)}")
@@ -233,6 +246,12 @@ def schema_statements(messages: DataFrame) -> DataFrame:
     return statements.where(f"table_name IN {list_sql(TABLES_OF[CRM])} AND statement != ''")
 
 
+def with_listed_images(found: DataFrame, schemas: Mapping[str, Iterable[StructField]]) -> DataFrame:
+    """Cut each image down to the texts of its table's columns, in their order, for ``typed_rows`` with that schema."""
+    names = [f"'{table}', array{list_sql(column.name for column in schema)}" for table, schema in schemas.items()]
+    return found.withColumn("image", F.expr(f"transform(map({', '.join(names)})[table_name], name -> image[name])"))
+
+
 def typed_rows(found: DataFrame, schema: Iterable[StructField], *kept: str) -> DataFrame:
     """Turn images into typed columns, null where absent or unfit, after the ``kept`` columns of their changes."""
     columns = list(schema)
@@ -242,6 +261,8 @@ def typed_rows(found: DataFrame, schema: Iterable[StructField], *kept: str) -> D
         names = list_sql(column.name for column in columns)
         found = found.selectExpr("*", f"transform(array{names}, name -> image[name]) AS texts")
         texts = [f"get(texts, {place})" for place in range(len(columns))]
+    elif isinstance(found.schema["image"].dataType, ArrayType):
+        texts = [f"get(image, {place})" for place in range(len(columns))]
     typed = [
         f"{typed_sql(text, column.dataType.simpleString())} AS {name_sql(column.name)}"
         for text, column in zip(texts, columns)

@@ -103,7 +103,7 @@ class Mirror:
     def apply(self, messages: DataFrame) -> None:
         """Parse a batch of messages once and hand every table its share, each table all or nothing."""
         # Sorted by table, most cached blocks can be skipped when one table's share is read.
-        with cached(self._parse(messages).sortWithinPartitions("table_name")) as parsed:
+        with cached(self._pruned(self._parse(messages)).sortWithinPartitions("table_name")) as parsed:
             figures = F.count("*").alias("size"), F.expr("count_if(NOT known_op AND reason IS NULL) AS unknown")
             # One row per mirrored table, and one for the quarantine.
             shares = sorted(parsed.groupBy("table_name").agg(*figures).collect(), key=lambda share: -share.size)
@@ -124,6 +124,10 @@ class Mirror:
         parsed = feeds.parse_messages(messages, self._topics).where(wanted)
         return parsed.withColumns({name: F.expr(value) for name, value in lean.items()})
 
+    def _pruned(self, parsed: DataFrame) -> DataFrame:
+        """Field names are about half of an image, so they go before a batch is sorted and cached."""
+        return feeds.with_listed_images(parsed, {name: self.source_columns(name) for name in self.stored})
+
     def _store_share(self, name: str | None, share: DataFrame) -> None:
         if name is None:
             self.quarantine.upsert(feeds.rejected(share).dropDuplicates(["msg_id", "topic"]), check_unique=False)

@@ -21,6 +21,7 @@ from parcelhouse.operators.joins import stack
 from parcelhouse.sources import feeds
 from parcelhouse.sources.alterations import ADD, CHANGE, DROP, Alteration, UnusableStatement, alterations_in
 from parcelhouse.sources.feeds import CHANGE_ORDER
+from parcelhouse.sources.registry import FREIGHT
 from parcelhouse.sources.snapshot import Snapshot
 from parcelhouse.storage.mirror import CHANGE_OP, Mirror
 from parcelhouse.storage.table import Table
@@ -148,8 +149,14 @@ class EvolvingMirror(Mirror):
                     self._add_fields(row.table_name, fields.where(F.col("table_name") == row.table_name), messages)
 
     def _parse(self, messages: DataFrame) -> DataFrame:
-        """A statement has no image, which is no fault here."""
-        return super()._parse(messages).where(f"NOT (reason <=> 'no_image' AND {feeds.IS_ANNOUNCEMENT})")
+        """A statement has no image, which is no fault here. Whole images are large, so each feed has its own tasks."""
+        parse, is_freight = super()._parse, F.col("topic").eqNullSafe(FREIGHT)
+        parsed = stack(parse(messages.where(part)) for part in (is_freight, ~is_freight))
+        return parsed.where(f"NOT (reason <=> 'no_image' AND {feeds.IS_ANNOUNCEMENT})")
+
+    def _pruned(self, parsed: DataFrame) -> DataFrame:
+        """Images stay whole, since any field may become a column."""
+        return parsed
 
     def _new_fields(self, name: str, changes: DataFrame) -> DataFrame:
         """One row for each ``field`` of an image that has no column, with how many such ``fields`` the image has."""

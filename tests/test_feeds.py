@@ -5,11 +5,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from parcelhouse.plans import change_logs, table_changes
 from parcelhouse.sources import feeds
 from parcelhouse.sources.registry import CRM, FREIGHT, TABLES, TABLES_OF, schema_of
 from parcelhouse.sources.streams import kafka_messages
+from parcelhouse.storage.analytics_store import AnalyticsMirror
 from parcelhouse.storage.mirror import Mirror
 from parcelhouse.storage.table import Table
 from tests.support import assert_rows, crm, freight, message_frame, plan_of
@@ -65,6 +67,39 @@ def test_a_message_is_parsed_once_however_its_changes_are_filtered(spark):
     assert plan_of(found.where("op = 'insert' AND id > 1")).count("StructField(op_type,") == 1
 
 
+def test_a_mirror_reads_each_message_once_whatever_its_topic(spark, tmp_path):
+    # The broken and misdirected messages are made up for the test.
+    dot = freight("tbl_dot", "I", 1, {"extra": "x", "remark": ' a"b ', "id": 5})
+    homes = crm("crm_address", "INSERT", 1, [{"id": "1", "remark": ""}, {"id": None}, {"id": "2"}])
+    twice_named = FREIGHT, '{"table":"tbl_dot","after":{"id":6,"remark":null,"remark":"second"}}'
+    faulty = [(FREIGHT, None), (CRM, "{"), (CRM, dot[1]), (FREIGHT, homes[1]), ("other", dot[1]), (None, homes[1])]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda topic: reads.add(1) or topic, "string").asNondeterministic()
+    messages = message_frame(spark, [dot, dot, homes, twice_named, *faulty]).withColumn("topic", counted("topic"))
+    mirror = AnalyticsMirror(spark, str(tmp_path), ["tbl_dot", "tbl_address"])
+    mirror.apply(messages)
+    mirror.apply(message_frame(spark, []))
+
+    stored = [("tbl_dot", 5, 2, 'a"b'), ("tbl_dot", 6, 4, None), ("tbl_address", 1, 3, ""), ("tbl_address", 2, 3, None)]
+    assert_rows(mirror.overview({"remark": "string"}), stored)
+    reasons = "blank malformed unknown_table unknown_table unknown_topic unknown_topic".split()
+    set_aside = mirror.quarantine.read().select("topic", "value", "reason")
+    assert_rows(set_aside, [(*message, reason) for message, reason in zip(faulty, reasons)])
+    assert reads.value == 10
+
+
+def test_a_mirror_holds_only_the_texts_of_its_columns(spark, tmp_path):
+    held = []
+
+    class Watched(Mirror):
+        def prepare(self, messages, shares):
+            held.extend(row.image for row in shares["tbl_job"].collect())
+
+    job = freight("tbl_job", "I", 1, {"job_level": 3, "extra": "x", "id": 5})
+    Watched(spark, str(tmp_path), ["tbl_job"]).apply(message_frame(spark, [job]))
+    assert held == [["5", None, "3", None, None, None]]
+
+
 def test_changes_are_numbered_by_commit_and_unknown_operations_counted(spark, caplog):
     messages = [
         freight("tbl_dot", "U", 2, {"id": 1}),
